@@ -4,10 +4,12 @@ A series has at most one row per day, so the calendar bounds every window partit
 however many raw rows a place or state has. Reduce raw rows to that grain first, by an aggregation.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casetally.functions.numbers import sorted_median
 from casetally.functions.predicates import all_null
@@ -91,13 +93,6 @@ def fill_calendar(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame
     )
 
 
-def gather(df: DataFrame, keys: Sequence[str], columns: Sequence[str], order: str = "report_date") -> DataFrame:
-    """One row per series, with ``days`` (counted from 1970) and each column as arrays in time order."""
-    points = F.sort_array(F.collect_list(F.struct(F.unix_date(order).alias("days"), *columns)))
-    gathered = df.groupBy(*keys).agg(points.alias("points"))
-    return gathered.select(*keys, *[F.col("points")[name].alias(name) for name in ("days", *columns)])
-
-
 def running_median(df: DataFrame, keys: Sequence[str], column: str, radius: int) -> DataFrame:
     """Add ``<column>_median``, over a row and ``radius`` rows to each side, of a column without nulls.
 
@@ -114,3 +109,31 @@ def running_median(df: DataFrame, keys: Sequence[str], column: str, radius: int)
     )
     centred = windowed.withColumn("_values", F.sort_array(F.slice(values, before - reach + 1, 2 * reach + 1)))
     return centred.select(*df.columns, sorted_median(values).alias(f"{column}_median"))
+
+
+def fit_each(
+    df: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    fit: Callable[..., tuple | None],
+    schema: str,
+    order: str = "report_date",
+) -> DataFrame:
+    """Run a numpy function on every series, for what no window can express. Gives one row per series.
+
+    ``fit`` gets the days, counted from 1970, and then each of ``columns``, as arrays in time order with NaN for
+    null. It returns the values of the columns in ``schema``, or ``None`` if the series has no result. Series
+    reach Python as rows of arrays, thousands to a batch, which costs far less than one group at a time.
+    """
+    points = F.sort_array(F.collect_list(F.struct(F.unix_date(order).alias("days"), *columns)))
+    series = df.groupBy(*keys).agg(points.alias("points"))
+    arrays = series.select(*keys, *[F.col("points")[name].alias(name) for name in ("days", *columns)])
+    result_schema = StructType([*series.select(*keys).schema, *StructType.fromDDL(schema)])
+
+    def fit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            fits = ((row[: len(keys)], fit(*row[len(keys) :])) for row in batch.itertuples(index=False, name=None))
+            if results := [key + values for key, values in fits if values is not None]:
+                yield pd.DataFrame(results, columns=result_schema.names)
+
+    return arrays.mapInPandas(fit_batches, result_schema)
