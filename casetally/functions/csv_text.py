@@ -1,7 +1,8 @@
 """Reading file names, headers, cells and counts from the text of snapshot files.
 
 Spark's CSV reader applies one header to a whole folder and guesses its way past broken quotes. Snapshots
-change layout from file to file, and a broken line must be named, so lines are read as text and split here.
+change layout from file to file, and a broken line must be named. So lines are read as text and checked, and
+only then given to the CSV parser.
 """
 
 from pyspark.sql import Column
@@ -12,9 +13,9 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
 
 _DATED_NAME = r"^([0-9]{1,2})-([0-9]{1,2})-(?!0000)([0-9]{4})\.csv\z"
 _COUNT = r"^-?[0-9]{1,15}(\.0+)?\z"
-# One cell and its comma, starting where the last one ended. The quantifiers are possessive, which keeps
-# matching linear and off the stack however long a cell is.
-_NEXT_CELL = r'\G("[^"]*+(?:""[^"]*+)*+"|[^,"]*+),'
+# A cell is wholly quoted, with inner quotes doubled, or has neither comma nor quote. The quantifiers are
+# possessive, which keeps matching linear and off the stack however long a cell is.
+_CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 
 
 def file_date(name: Column) -> Column:
@@ -32,21 +33,26 @@ def header_cells(header_line: Column) -> Column:
     return F.split(without_byte_order_mark(header_line), ",")
 
 
-def raw_cells(line: Column) -> Column:
-    """The cells of a line with their quotes still on, up to the first cell whose quoting is broken."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_CELL), 1)
+def is_well_quoted(line: Column) -> Column:
+    """Whether every cell of a line is quoted properly or not at all."""
+    return line.rlike(rf"^{_CELL}(?:,{_CELL})*+\z")
 
 
-def is_well_quoted(line: Column, cells: Column) -> Column:
-    """Whether ``cells``, the line's :func:`raw_cells`, cover all of it."""
-    return F.array_join(cells, ",") == line
+def record_pattern(width: Column) -> Column:
+    """A regular expression for the well quoted lines that have at most ``width`` cells."""
+    return F.format_string(rf"^{_CELL}(?:,{_CELL}){{0,%d}}+\z", width - 1)
 
 
-def cell_content(raw_cell: Column) -> Column:
-    """What a cell holds once its quotes are off, or null if that stands for a missing value."""
-    missing = raw_cell.isin(*MISSING_TOKENS, *(f'"{token}"' for token in MISSING_TOKENS))
-    unquoted = F.replace(F.substring(raw_cell, 2, F.length(raw_cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(missing, None).when(raw_cell.startswith('"'), unquoted).otherwise(raw_cell)
+def parse_record(line: Column, width: int) -> Column:
+    """The first ``width`` cells of a well quoted line, as a struct of texts. Cells past its end are null."""
+    return F.from_csv(line, ", ".join(f"cell_{at} string" for at in range(width)), {"escape": '"'})
+
+
+def record_cells(record: Column, width: int) -> Column:
+    """A result of :func:`parse_record` as an array, with null for each cell that stands for a missing value."""
+    missing = F.lit(list(MISSING_TOKENS))
+    cells = [record[f"cell_{at}"] for at in range(width)]
+    return F.array(*[F.when(~F.array_contains(missing, cell), cell) for cell in cells])
 
 
 def parse_count(content: Column) -> Column:

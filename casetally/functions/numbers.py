@@ -19,6 +19,11 @@ def per_100k(count: Column, population: Column) -> Column:
     return ratio(count.cast("double") * 100_000, population)
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """``value`` moved into the range from ``low`` to ``high``. Null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def log_count(count: Column) -> Column:
     """``ln(1 + count)``, a negative count being taken as 0. Null stays null."""
     return F.log1p(F.when(count < 0, 0).otherwise(count))
@@ -39,4 +44,4 @@ def pearson(x: Column, y: Column) -> Column:
     x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     r = F.try_divide(F.covar_pop(x, y), F.sqrt(F.covar_pop(x, x) * F.covar_pop(y, y)))
-    return F.when(both_vary, F.when(F.abs(r) > 1, F.signum(r)).otherwise(r))
+    return F.when(both_vary, clamp(finite(r), -1.0, 1.0))

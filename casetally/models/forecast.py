@@ -10,6 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casetally.functions.numbers import clamp
 from casetally.names import PLACE
 from casetally.operators.cleaning import between_dates
 from casetally.operators.combining import enrich
@@ -30,33 +31,34 @@ MAX_PACE_PCT = 1000
 
 
 def _situations(history: DataFrame, last_day: date, horizon: int) -> DataFrame:
-    """Each place's last report in each ``period`` of ``horizon`` days, counted back from 0, and what followed."""
+    """Each place at its last report in each ``period`` of ``horizon`` days, counted back from 0, and ``later``."""
     day, level, pace = F.col("report_date"), F.col("confirmed_median"), F.col("pace")
-    a_week_back = within_days(PLACE, Window.unboundedPreceding, -7)
-    from_start = within_days(PLACE, Window.unboundedPreceding, 0)
-    base_level, base_day = (F.coalesce(F.last(value).over(a_week_back), F.first(value).over(from_start)) for value in (level, day))
-    steps = F.round(F.ln((pace + 0.5) / (F.last(pace).over(a_week_back) + 0.5)) / TREND_STEP)
+    a_week_back, so_far = (within_days(PLACE, Window.unboundedPreceding, until) for until in (-7, 0))
+    base_level, base_day = (
+        F.coalesce(F.last(value).over(a_week_back), F.first(value).over(so_far)) for value in (level, day)
+    )
+    steps = F.zeroifnull(F.rint(F.ln((pace + 0.5) / (F.col("pace_before") + 0.5)) / TREND_STEP))
     # A last report may be a whole period old, so forecasts reach up to two periods ahead of it.
-    ahead = within_days(PLACE, 1, 2 * horizon - 1)
+    following = [F.coalesce(F.lag("points", step).over(along(PLACE, "period")), F.array()) for step in (1, 2)]
+    at_last_report = ["report_date", "confirmed", "confirmed_median", "pace", "pace_before"]
     return (
         running_median(history, PLACE, "confirmed", radius=2)
-        .withColumn("period", F.floor(F.datediff(F.lit(last_day), day) / horizon))
-        .withColumn("ends_period", ~F.lead("period").over(along(PLACE)).eqNullSafe(F.col("period")))
         .withColumn("pace", F.greatest(F.try_divide(level - base_level, F.datediff(day, base_day)), F.lit(0.0)))
-        .withColumns(
-            {
-                "trend": F.least(F.greatest(F.zeroifnull(steps), F.lit(-MAX_TREND)), F.lit(MAX_TREND)).cast("int"),
-                "later": F.collect_list(F.struct(day.alias("later_day"), level.alias("later_level"))).over(ahead),
-            }
+        .withColumn("pace_before", F.last(pace).over(a_week_back))
+        .groupBy("place_id", F.floor(F.datediff(F.lit(last_day), day) / horizon).alias("period"))
+        .agg(
+            *[F.max_by(name, day).alias(name) for name in at_last_report],
+            F.collect_list(F.struct(day.alias("later_day"), level.alias("later_level"))).alias("points"),
         )
-        .filter("ends_period")
+        .withColumns({"trend": clamp(steps, -MAX_TREND, MAX_TREND).cast("int"), "later": F.concat(*following)})
+        .drop("points")
     )
 
 
 def _learn_kept_pace(situations: DataFrame) -> DataFrame:
     """The median percentage of its pace that a place kept up, per ``trend`` and ``days_ahead``."""
     later_pace = (F.col("later_level") - F.col("confirmed_median")) / F.col("days_ahead")
-    percentage = F.least(F.greatest(F.rint(100 * later_pace / F.col("pace")), F.lit(0)), F.lit(MAX_PACE_PCT))
+    percentage = clamp(F.rint(100 * later_pace / F.col("pace")), 0, MAX_PACE_PCT)
     outcomes = (
         situations.filter(F.col("pace") > 0)
         .select("report_date", "confirmed_median", "pace", "trend", F.inline("later"))

@@ -1,13 +1,11 @@
 """Estimating a state's output from its population, urban share and development."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions.numbers import finite
 from casetally.names import STATE
-from casetally.operators.least_squares import LinearFit, fit_linear, predict
+from casetally.operators.least_squares import fit_linear, predict
 from casetally.plans.levels import populated_states
 
 # Output per head, in billions, for a fold that holds every known row and so has none to learn from.
@@ -28,11 +26,6 @@ def _by_fold(values: dict[int, Column], otherwise: Column) -> Column:
     return F.coalesce(*[F.when(F.col("fold") == fold, value) for fold, value in values.items()], otherwise)
 
 
-def _bounded(fit: LinearFit, terms: list[Column]) -> Column:
-    low, high = fit.target_range
-    return F.least(F.greatest(predict(fit, terms), F.lit(low)), F.lit(high))
-
-
 def fill_gdp(demographics: DataFrame, folds: int = 5, min_known: int = 10) -> DataFrame:
     """Give every populated state an ``estimate`` of its GDP, and use it as ``gdp_filled`` where none is known.
 
@@ -55,7 +48,7 @@ def fill_gdp(demographics: DataFrame, folds: int = 5, min_known: int = 10) -> Da
         fits = fit_linear(training, terms, target, F.col("fold"))
         outlier = {fold: F.abs(target - predict(fit, terms)) > 3 * fit.rmse + 1e-6 for fold, fit in fits.items()}
         fits = fit_linear(training.filter(~_by_fold(outlier, F.lit(False))), terms, target, F.col("fold"))
-        per_head = _by_fold({fold: _bounded(fit, terms) for fold, fit in fits.items()}, F.lit(math.log(FALLBACK_GDP_PER_HEAD)))
-        estimate = F.exp(per_head) * F.col("population")
+        per_head = {fold: F.exp(clamp(predict(fit, terms), *fit.target_range)) for fold, fit in fits.items()}
+        estimate = _by_fold(per_head, F.lit(FALLBACK_GDP_PER_HEAD)) * F.col("population")
     estimated = states.withColumn("estimate", estimate)
     return estimated.select(*STATE, gdp.isNull().alias("imputed"), "estimate", F.coalesce(gdp, "estimate").alias("gdp_filled"))

@@ -99,16 +99,10 @@ def running_median(df: DataFrame, keys: Sequence[str], column: str, radius: int)
     Near the ends of a series the window shrinks on both sides, so a series that never falls is unchanged.
     """
     series = along(keys)
-    values, before = F.col("_values"), F.col("_before")
-    reach = F.least(before, F.size(values) - before - 1)
-    windowed = df.withColumns(
-        {
-            "_values": F.collect_list(column).over(series.rowsBetween(-radius, radius)),
-            "_before": F.least(F.row_number().over(series) - 1, F.lit(radius)),
-        }
-    )
-    centred = windowed.withColumn("_values", F.sort_array(F.slice(values, before - reach + 1, 2 * reach + 1)))
-    return centred.select(*df.columns, sorted_median(values).alias(f"{column}_median"))
+    pairs = [(F.lag(column, step).over(series), F.lead(column, step).over(series)) for step in range(1, radius + 1)]
+    complete = [F.when(one.isNotNull() & other.isNotNull(), F.array(one, other)).otherwise(F.array()) for one, other in pairs]
+    windowed = df.withColumn("_values", F.sort_array(F.concat(F.array(column), *complete)))
+    return windowed.select(*df.columns, sorted_median(F.col("_values")).alias(f"{column}_median"))
 
 
 def fit_each(

@@ -133,21 +133,23 @@ class IncrementalSummary:
         self._ledger = LoadLedger(spark, path)
         self._table = StoredTable(spark, f"{path}/summary", SUMMARY_SCHEMA, month_number("report_date"))
 
-    def load(self, folders: Mapping[str, str], batch_start: date, delivered_before: date = date.max) -> None:
+    def load(self, folders: Mapping[str, str], batch_start: date, delivered_before: date = date.max) -> int:
         """Read what is new in the feeds' folders and merge it in, logging the changes under ``batch_start``.
 
         Files delivered on or after the UTC date ``delivered_before`` are left for a later load. Changes are
         found by comparison with the stored rows, so a load that is repeated after a stop logs nothing twice.
+        Returns the number of new files, rejected ones included.
         """
         pending = self._ledger.pending(folders)
         deliveries = [delivery for delivery in pending if delivery.delivered_on < delivered_before]
         if not deliveries:
-            return
+            return 0
         with self._ledger.loading(deliveries) as load:
             if load.days:
                 changes = summary_changes(self.read(), panel_of_snapshots(load.rows, self._rules), load.days)
                 logged = changes.withColumn("batch_start", F.lit(batch_start))
                 self._table.merge(logged, STATE_DAY, delete=F.col("change") == "delete")
+        return len(deliveries)
 
     def read(self) -> DataFrame:
         """The summary as it now stands."""

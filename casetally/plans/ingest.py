@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetally.functions import csv_text
-from casetally.functions.predicates import all_of, any_of
+from casetally.functions.predicates import any_of
 from casetally.names import MEASURES, STATE
 from casetally.operators.cleaning import dedupe_rows
+from casetally.operators.evaluation import compute_once
 from casetally.rules import LAYOUTS, Layout
 from casetally.session import small_table
 from casetally.sources.snapshots import list_deliveries, read_headers, scan_snapshots
@@ -52,15 +53,17 @@ def _choose_layout(layouts: Sequence[Layout]) -> Column:
 
 
 def bind_layouts(files: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Work out from each file's ``header_line`` where its cells are.
+    """Work out from each file's ``header_line`` how its lines are to be read.
 
-    Adds ``width``; ``positions``, the place of each kept column, or null if no layout fits; and
-    ``other_positions``, the further cells in which a line must equal another to be a repeat of it.
+    Adds ``width``; ``record_pattern``, which its lines must match; ``positions``, the place of each kept column,
+    or null if no layout fits; and ``other_positions``, the further cells in which a line must equal another to
+    be a repeat of it.
     """
-    header, layout, found = F.col("header"), F.col("layout"), F.col("found")
+    header, width, layout, found = F.col("header"), F.col("width"), F.col("layout"), F.col("found")
     columns_found = F.transform(layout["positions"], lambda at: layout["headers"][F.get(header, at)])
+    complete = F.size(F.array_intersect(found, F.lit(list(_KEPT_COLUMNS)))) == len(_KEPT_COLUMNS)
     places = [F.get(layout["positions"], F.array_position(found, name) - 1).alias(name) for name in _KEPT_COLUMNS]
-    others = F.array_except(F.sequence(F.lit(0), F.col("width") - 1), layout["positions"])
+    others = F.array_except(F.sequence(F.lit(0), width - 1), layout["positions"])
     return (
         files.withColumn("header", csv_text.header_cells(F.col("header_line")))
         .withColumn("width", F.array_size(header))
@@ -68,10 +71,9 @@ def bind_layouts(files: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataF
         .withColumn("found", columns_found)
         .select(
             *files.columns,
-            "width",
-            F.when(all_of(F.array_contains(found, name) for name in _KEPT_COLUMNS), F.struct(*places)).alias(
-                "positions"
-            ),
+            width,
+            csv_text.record_pattern(width).alias("record_pattern"),
+            F.when(complete, F.struct(*places)).alias("positions"),
             F.when(layout["repeats_match_all_cells"], others).alias("other_positions"),
         )
     )
@@ -105,72 +107,62 @@ def accepted(manifest: DataFrame) -> DataFrame:
     return manifest.filter(F.col("status") == ACCEPTED)
 
 
-def harmonize(lines: DataFrame) -> DataFrame:
+def cells_needed(layouts: Sequence[Layout]) -> int:
+    """How many of a line's first cells it takes to load it, whichever of the layouts it has."""
+    return max(width for layout in layouts for width in layout.widths)
+
+
+def harmonize(lines: DataFrame, width: int) -> DataFrame:
     """Read lines of all layouts, each joined to its file's row of the manifest, into the same columns.
 
-    Adds ``cells``, the five kept columns, and the ``reason`` why a line is bad: ``bad_quotes``, ``too_wide``
-    or ``bad_count``, and null for a good one. Blank lines are dropped.
+    Adds the first ``width`` of its ``cells``, the five kept columns, and the ``reason`` why a line is bad:
+    ``bad_quotes``, ``too_wide`` or ``bad_count``, and null for a good one. Blank lines are dropped.
     """
-    line, raw, cells = F.col("line_text"), F.col("raw"), F.col("cells")
-    split = F.struct(
-        F.transform(raw, csv_text.cell_content).alias("cells"),
-        csv_text.is_well_quoted(line, raw).alias("well_quoted"),
-    )
-    # Passing the cells through a generator has each line split once. A later filter on a plain column would be
-    # rewritten in terms of the text, and split the line again for every cell that it looks at.
-    with_cells = (
+    line, record = F.col("line_text"), F.col("record")
+    readable = F.when(F.rlike(line, F.col("record_pattern")), line)
+    content = {name: F.get("cells", F.col("positions")[name]) for name in _KEPT_COLUMNS}
+    counts = {name: csv_text.parse_count(content[name]) for name in MEASURES}
+    malformed = F.when(csv_text.is_well_quoted(line), "too_wide").otherwise("bad_quotes")
+    bad_count = any_of(content[name].isNotNull() & F.isnull(name) for name in MEASURES)
+    return (
         lines.filter(F.trim(line) != "")
-        .withColumn("raw", csv_text.raw_cells(line))
-        .select(*lines.columns, F.inline(F.array(split)))
+        .transform(compute_once, "record", csv_text.parse_record(readable, width))
+        .transform(compute_once, "cells", csv_text.record_cells(record, width))
+        .withColumns(content | counts)
+        .withColumn("reason", F.when(record.isNull(), malformed).when(bad_count, "bad_count"))
+        .drop("record")
     )
-    content = {name: F.get(cells, F.col("positions")[name]) for name in _KEPT_COLUMNS}
-    unreadable_count = any_of(content[name].isNotNull() & F.isnull(name) for name in MEASURES)
-    reason = (
-        F.when(~F.col("well_quoted"), "bad_quotes")
-        .when(F.size(cells) > F.col("width"), "too_wide")
-        .when(unreadable_count, "bad_count")
-    )
-    typed = content | {name: csv_text.parse_count(content[name]) for name in MEASURES}
-    return with_cells.withColumns(typed).withColumn("reason", reason).drop("well_quoted")
 
 
-def collapse_repeats(harmonized: DataFrame) -> DataFrame:
+def collapse_repeats(harmonized: DataFrame, *also_by: Column) -> DataFrame:
     """One row per distinct line of each file, with its number of ``copies``.
 
-    Good lines are compared by what they hold, so ``7`` equals ``7.0`` and quotes make no difference. Bad lines
-    are compared as text, and only they keep their ``file_name`` and ``line_text``.
+    Lines are compared by what they hold, so ``7`` equals ``7.0`` and quotes make no difference.
     """
-    is_bad = F.isnotnull("reason")
-    other_cells = F.transform("other_positions", lambda at: F.get("cells", at))
-    comparable = harmonized.select(
-        "file_id",
-        "feed",
-        "report_date",
-        *_KEPT_COLUMNS,
-        other_cells.alias("other_cells"),
-        "reason",
-        *[F.when(is_bad, F.col(name)).alias(name) for name in ("file_name", "line_text")],
-    )
+    others = F.transform("other_positions", lambda at: F.get("cells", at)).alias("other_cells")
+    comparable = harmonized.select("file_id", "feed", "report_date", *_KEPT_COLUMNS, others, *also_by)
     return dedupe_rows(comparable, copies="copies").drop("other_cells")
 
 
-def store_lines(lines: DataFrame, manifest: DataFrame, path: str) -> None:
+def store_lines(lines: DataFrame, manifest: DataFrame, path: str, layouts: Sequence[Layout] = LAYOUTS) -> None:
     """Parse scanned lines of the accepted files and store them, in one pass, as two partitions of ``path``.
 
     ``outcome=loaded`` holds the typed rows and ``outcome=quarantined`` the bad lines with their reasons.
     """
-    files = accepted(manifest)
-    distinct = collapse_repeats(harmonize(lines.join(files, ["feed", "entry"])))
-    # A scan cannot tell a file's first line from the rest. It fails as a bad count, and is taken out here.
-    header = csv_text.without_byte_order_mark(F.col("header_line"))
-    is_header = F.col("line_text").eqNullSafe(F.col("header"))
-    stored = (
-        distinct.join(files.select("file_id", header.alias("header")), "file_id")
-        .withColumn("copies", F.col("copies") - is_header.cast("int"))
-        .filter(F.col("copies") > 0)
-        .withColumn("outcome", F.when(F.isnull("reason"), "loaded").otherwise("quarantined"))
+    files = accepted(manifest).withColumn("header", csv_text.without_byte_order_mark(F.col("header_line")))
+    is_bad = F.isnotnull("reason")
+    # A scan cannot tell a file's first line from the rest. It fails as a bad count, and is taken out again.
+    first_lines = F.when(F.col("line_text") == F.col("header"), F.col("part_count")).otherwise(0)
+    distinct = collapse_repeats(
+        harmonize(lines.join(files, ["feed", "entry"]), cells_needed(layouts)),
+        *[F.when(is_bad, F.col(name)).alias(name) for name in ("reason", "file_name", "line_text")],
+        first_lines.alias("first_lines"),
     )
-    write_table(stored.drop("header"), path, partition_by=["outcome"])
+    outcome = F.when(is_bad, "quarantined").otherwise("loaded")
+    stored = distinct.withColumns({"copies": F.col("copies") - F.col("first_lines"), "outcome": outcome})
+    # Sorted files let a later read of one feed or a few days skip the other rows.
+    clustered = stored.filter("copies > 0").drop("first_lines").sortWithinPartitions("outcome", "feed", "report_date")
+    write_table(clustered, path, partition_by=["outcome"])
 
 
 def _read_outcome(spark: SparkSession, paths: Sequence[str], outcome: str, schema: str) -> DataFrame:
@@ -201,5 +193,5 @@ def ingest_folders(
     manifest = write_table(build_manifest(read_headers(spark, deliveries), layouts), f"{output}/manifest")
     file_ids = {file.file_id for file in accepted(manifest).select("file_id").collect()}
     lines = scan_snapshots(spark, [delivery for delivery in deliveries if delivery.file_id in file_ids])
-    store_lines(lines, manifest, f"{output}/lines")
+    store_lines(lines, manifest, f"{output}/lines", layouts)
     return read_loaded(spark, f"{output}/lines")

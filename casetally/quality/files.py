@@ -8,11 +8,12 @@ from casetally.functions.predicates import any_of
 from casetally.names import MEASURES, STATE
 from casetally.operators.cleaning import fill_measures
 from casetally.operators.combining import enrich, sum_by
-from casetally.plans.ingest import REPLACED, accepted, collapse_repeats, harmonize
+from casetally.plans.ingest import REPLACED, accepted, cells_needed, collapse_repeats, harmonize
+from casetally.rules import LAYOUTS
 
 
-def _good_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
-    return harmonize(lines.join(files, "file_id")).filter(F.isnull("reason"))
+def _good_lines(files: DataFrame, lines: DataFrame, width: int) -> DataFrame:
+    return harmonize(lines.join(files, "file_id"), width).filter(F.isnull("reason"))
 
 
 def file_verdicts(manifest: DataFrame, lines: DataFrame) -> DataFrame:
@@ -24,8 +25,8 @@ def file_verdicts(manifest: DataFrame, lines: DataFrame) -> DataFrame:
 
 def bad_lines(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines of accepted files that cannot be read, unchanged, each with its reason."""
-    bad = harmonize(lines.join(accepted(manifest), "file_id")).filter(F.isnotnull("reason"))
-    return bad.select("line_id", "file_id", "file_name", "reason", "line_text")
+    checked = harmonize(lines.join(accepted(manifest), "file_id"), cells_needed(LAYOUTS))
+    return checked.filter(F.isnotnull("reason")).select("line_id", "file_id", "file_name", "reason", "line_text")
 
 
 def changes_on_redelivery(manifest: DataFrame, lines: DataFrame) -> DataFrame:
@@ -41,7 +42,8 @@ def changes_on_redelivery(manifest: DataFrame, lines: DataFrame) -> DataFrame:
         .join(accepted(manifest), day)
         .select("old_file_id", *day, F.explode(signs).alias("file_id", "sign"))
     )
-    rows = collapse_repeats(_good_lines(manifest.join(sides, "file_id", "left_semi"), lines))
+    compared = manifest.join(sides, "file_id", "left_semi")
+    rows = collapse_repeats(_good_lines(compared, lines, cells_needed(LAYOUTS)))
 
     sign = F.col("sign")
     deltas = {f"{measure}_delta": F.sum(sign * F.col(measure)) for measure in MEASURES}
@@ -81,8 +83,9 @@ def profile_columns(manifest: DataFrame, lines: DataFrame) -> DataFrame:
         )
     )
     content = F.col("content")
+    (widest,) = files.agg(F.max("width")).first()
     filling = (
-        _good_lines(files, lines)
+        _good_lines(files, lines, widest or 1)
         .select("feed", "cells", F.inline("columns"))
         .withColumn("content", F.get("cells", "position"))
         .groupBy(*key)

@@ -6,6 +6,7 @@ Queries that write put their tables under ``output``, by default a new folder in
 from pyspark.sql import DataFrame, SparkSession
 
 from casetally.names import PLACE
+from casetally.operators.evaluation import use_all_cores
 from casetally.operators.series import fill_calendar
 from casetally.plans.ingest import build_manifest
 from casetally.plans.levels import place_days
@@ -18,7 +19,7 @@ from casetally.storage.workspace import materialize, output_folder
 
 def _archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     deliveries, lines = read_tables(spark, data_dir, "snapshot_files", "snapshot_lines")
-    return materialize(build_manifest(deliveries)), lines
+    return materialize(build_manifest(deliveries)), use_all_cores(lines, "line_id")
 
 
 def validate_snapshot_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

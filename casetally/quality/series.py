@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from casetally.functions.numbers import sorted_median
 from casetally.names import PLACE, PLACE_DAY, STATE, STATE_DAY
 from casetally.operators.combining import enrich
+from casetally.operators.evaluation import compute_once
 from casetally.operators.series import along, number_runs, previous, to_increments, within_days
 from casetally.plans.levels import place_days, state_increments
 
@@ -86,14 +87,14 @@ def find_spikes(reports: DataFrame, days_around: int = 14, min_values: int = 5,
     """
     around, median = F.col("around"), F.col("local_median")
     excess = F.col("new_confirmed") - median
-    distances = F.sort_array(F.transform(around, lambda value: F.abs(value - median)))
     surroundings = F.collect_list("confirmed").over(within_days(STATE, -days_around, days_around))
     return (
         state_increments(reports)
-        .select(*STATE_DAY, F.col("confirmed").alias("new_confirmed"), F.sort_array(surroundings).alias("around"))
-        .withColumn("local_median", sorted_median(around))
+        .select(*STATE_DAY, F.col("confirmed").alias("new_confirmed"), surroundings.alias("around"))
+        .transform(compute_once, "around", F.sort_array(around))
+        .transform(compute_once, "local_median", sorted_median(around))
         .filter((F.size(around) >= min_values) & (F.abs(excess) > min_score))
-        .withColumn("distances", distances)
+        .transform(compute_once, "distances", F.sort_array(F.transform(around, lambda value: F.abs(value - median))))
         .withColumn("local_deviation", sorted_median(F.col("distances")))
         .withColumn("score", excess / F.greatest("local_deviation", F.lit(1.0)))
         .filter(F.abs("score") > min_score)

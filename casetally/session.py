@@ -44,6 +44,11 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str | int | boo
             spark.conf.unset(name)
 
 
+def listing_settings(spark: SparkSession) -> dict[str, int]:
+    """Settings under which Spark looks up a long list of paths in one task per core, not one per path."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
     """A table of a few rows at hand. Handed over through Arrow, its size is known to Spark's planner."""
     struct = StructType.fromDDL(schema)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.operators.combining import union_all
-from casetally.session import default_settings, small_table
+from casetally.session import default_settings, listing_settings, small_table
 from casetally.storage.files import first_line, list_folder, to_uri
 
 PART_PREFIX = "part-"
@@ -41,6 +41,7 @@ class Delivery(NamedTuple):
     delivered_micros: int
     uri: str
     header_uri: str | None
+    part_count: int
 
     @property
     def delivered_on(self) -> date:
@@ -60,12 +61,12 @@ def stamped_name(file_name: Column, delivered_at: Column, file_id: Column) -> Co
 
 def _describe(feed: str, folder: str, entry: fs.FileInfo) -> Delivery:
     uri = f"{folder}/{entry.base_name}"
-    first, first_uri, ending = entry, uri, ""
+    first, first_uri, part_count, ending = entry, uri, 1, ""
     if not entry.is_file:
         inside = {child.base_name: child for child in list_folder(uri)}
         parts = [name for name in inside if name.startswith(PART_PREFIX)]
         if parts and COMPLETE_MARKER in inside:
-            first, first_uri = inside[parts[0]], f"{uri}/{parts[0]}"
+            first, first_uri, part_count = inside[parts[0]], f"{uri}/{parts[0]}", len(parts)
         else:
             ending = "/"
     if not ending and (stamp := _STAMPED_NAME.fullmatch(entry.base_name)):
@@ -74,7 +75,7 @@ def _describe(feed: str, folder: str, entry: fs.FileInfo) -> Delivery:
         micros, name = (first.mtime_ns or 0) // 1000, entry.base_name + ending
         digest = hashlib.blake2b(f"{feed}/{name}/{micros}/{first.size}".encode(), digest_size=7).digest()
         file_id = int.from_bytes(digest, "big")
-    return Delivery(file_id, feed, entry.base_name, name, micros, uri, first_uri if first.size else None)
+    return Delivery(file_id, feed, entry.base_name, name, micros, uri, first_uri if first.size else None, part_count)
 
 
 def list_deliveries(spark: SparkSession, folders: Mapping[str, str]) -> list[Delivery]:
@@ -101,13 +102,14 @@ def read_headers(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFra
 
     schema = """
         file_id bigint, feed string, entry string, file_name string,
-        delivered_micros bigint, uri string, header_uri string
+        delivered_micros bigint, uri string, header_uri string, part_count int
     """
     return small_table(spark, deliveries, schema).select(
         "file_id",
         "feed",
         "entry",
         "file_name",
+        "part_count",
         header_of("header_uri").alias("header_line"),
         F.timestamp_micros("delivered_micros").alias("delivered_at"),
     )
@@ -131,8 +133,6 @@ def scan_snapshots(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataF
     uris = defaultdict(list)
     for delivery in deliveries:
         uris[delivery.feed, posixpath.dirname(delivery.uri)].append(delivery.uri)
-    # Left alone, Spark would look up each path in a task of its own.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-    with default_settings(spark, listing):
+    with default_settings(spark, listing_settings(spark)):
         scans = [with_origin(spark.read.schema(LINE_SCHEMA).text(paths), *origin) for origin, paths in uris.items()]
     return union_all(*scans) if scans else small_table(spark, [], f"feed string, entry string, {LINE_SCHEMA}")

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from casetally.session import default_settings
+from casetally.session import default_settings, listing_settings
 from casetally.sources.tables import SCHEMAS
 from casetally.storage.stored_table import StoredTable
 
@@ -45,7 +45,8 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:
         """Start, or resume, with any trigger that Spark knows, such as ``processingTime="10 minutes"``."""
-        with default_settings(self.table.spark, _STATE_SETTINGS):
+        spark = self.table.spark
+        with default_settings(spark, _STATE_SETTINGS | listing_settings(spark)):
             return [writer.trigger(**trigger).start() for writer in self.writers]
 
     def catch_up(self) -> DataFrame:

@@ -78,3 +78,18 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         elif not got.equals(wanted):
             at = next(at for at, pair in enumerate(zip(got.to_pylist(), wanted.to_pylist())) if pair[0] != pair[1])
             raise AssertionError(f"{actual.slice(at, 1).to_pylist()} != {expected.slice(at, 1).to_pylist()}")
+
+
+def write_files(folder: Path, files: Mapping[str, Iterable[str]]) -> Path:
+    """Write text files, given as their lines, below a folder."""
+    for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8", newline="")
+    return folder
+
+
+def csv_lines(folder: Path) -> list[str]:
+    """The header that all files of a CSV export share, and then their rows in file name order."""
+    files = [path.read_text(encoding="utf-8").splitlines() for path in sorted(folder.glob("part-*"))]
+    (header,) = {lines[0] for lines in files}
+    return [header, *[line for lines in files for line in lines[1:]]]
