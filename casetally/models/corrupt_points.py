@@ -79,12 +79,12 @@ def score_with_saved_model(reports: DataFrame, model_path: str) -> DataFrame:
 def score_later_points(reports: DataFrame, reviews: DataFrame, output: str, first_day: date = FIRST_SCORED_DAY) -> DataFrame:
     """Learn from the verdicts on days before ``first_day``, and score every place-day from then on.
 
-    The model is saved as ``<output>/model``. Later verdicts are only shown beside the scores.
+    The model is saved as ``<output>/model``, which must not exist yet. Later verdicts are only shown.
     """
     is_later = F.col("report_date") >= first_day
     features, verdicts = materialize(point_features(reports)), latest_verdicts(reviews)
     model = train(features, verdicts.filter(~is_later))
     if model is not None:
-        model.write().overwrite().save(f"{output}/model")
+        model.save(f"{output}/model")
     scores = score(features.filter(is_later), model)
     return enrich(scores, verdicts, PLACE_DAY).select(*PLACE_DAY, "verdict", "score")

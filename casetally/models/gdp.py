@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetally.functions.numbers import finite
+from casetally.functions.numbers import clamp, finite
 from casetally.names import STATE
 from casetally.operators.least_squares import fit_linear, predict
 from casetally.plans.levels import populated_states

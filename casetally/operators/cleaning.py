@@ -1,8 +1,9 @@
 """Projections, key repairs, filters and the removal of repeats."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,9 +91,16 @@ def dedupe_columns(df: DataFrame, columns: Sequence[str], copies: str | None = N
     Copies collapse before the shuffle, so a row that comes a billion times weighs on no single task.
     ``copies`` names a column for the number of rows that each one stands for.
     """
-    if copies is None:
-        return df.select(*columns).distinct()
-    return df.groupBy(*columns).agg(F.count("*").alias(copies))
+    rows = df.select(*columns)
+    if copies is not None:
+        return rows.groupBy(*columns).agg(F.count("*").alias(copies))
+    # Spark collapses copies before the shuffle by itself in a batch, but not in a stream.
+    return (rows.mapInArrow(_distinct_per_batch, rows.schema) if rows.isStreaming else rows).distinct()
+
+
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
 
 def dedupe_rows(df: DataFrame, copies: str | None = None) -> DataFrame:

@@ -7,13 +7,12 @@ worked out with aggregates alone, so it is the same for a table and for a stream
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetally.functions.predicates import none_null
+from casetally.functions.predicates import all_null, none_null
 from casetally.names import MEASURES, STATE, STATE_DAY
 from casetally.operators.cleaning import dedupe_columns
-from casetally.operators.combining import join_suffixed, patch, union_all
+from casetally.operators.combining import join_suffixed, patch
 from casetally.operators.ordering import scan_in_order
-from casetally.operators.series import to_increments
-from casetally.plans.summary import SUMMARY_COLUMNS, SUMMARY_SCHEMA, cumulative_part
+from casetally.plans.summary import SUMMARY_COLUMNS, SUMMARY_SCHEMA, reopen, restate
 from casetally.storage.stored_table import StoredTable
 from casetally.storage.workspace import materialize
 
@@ -104,23 +103,19 @@ def corrected_summary_table(spark: SparkSession, path: str, shards: int = 8) ->
 def merge_into_summary(table: StoredTable, corrections: DataFrame) -> None:
     """Apply corrections to a stored summary as updates, inserts and deletes, in one atomic change.
 
-    A changed day also changes the next day's increments, so each corrected series is worked out anew and put
-    in place of the stored one. Other series are not recomputed.
+    Only the series that have corrections are worked out anew, and only the rows that change are merged.
     """
     overrides = materialize(overrides_in_force(corrections))
-    corrected_series = overrides.select(*STATE).distinct()
-    stored = cumulative_part(table.read().join(corrected_series, list(STATE), "left_semi"))
-    untouched = F.isnull("withdrawn")
+    stored = reopen(table.read().join(overrides.select(*STATE).distinct(), list(STATE), "left_semi"))
+    has_correction = F.isnotnull("last_correction_id")
 
     def final(measure: str) -> Column:
-        surviving = F.when(untouched | ~F.col("ever_withdrawn"), F.col(measure))
-        return F.coalesce(f"{measure}_override", surviving, F.lit(0)).alias(measure)
+        surviving = F.when(~F.col("ever_withdrawn"), F.col(measure))
+        overridden = F.coalesce(f"{measure}_override", surviving, F.lit(0))
+        return F.when(~has_correction, F.col(measure)).when(~F.col("withdrawn"), overridden)
 
-    remaining = (
-        join_suffixed(stored, overrides, STATE_DAY, right_suffix="_override", how="full")
-        .filter(untouched | ~F.col("withdrawn"))
-        .select(*STATE_DAY, *map(final, MEASURES), (~untouched | F.col("corrected")).alias("corrected"))
+    amended = join_suffixed(stored, overrides, STATE_DAY, right_suffix="_override", how="full").withColumns(
+        {**{measure: final(measure) for measure in MEASURES}, "corrected": has_correction | F.col("corrected")}
     )
-    restated = to_increments(remaining, STATE, MEASURES).select(*SUMMARY_COLUMNS, "corrected")
-    # A series whose days were all withdrawn has no new rows, so every corrected series is also named alone.
-    table.merge(union_all(restated, corrected_series), STATE, delete=F.isnull("report_date"))
+    changes = restate(amended).filter(has_correction | F.isnotnull("change")).select(*SUMMARY_COLUMNS, "corrected")
+    table.merge(changes, STATE_DAY, delete=all_null(MEASURES))

@@ -10,19 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.functions.calendar import month_number
-from casetally.names import CUMULATIVES, MEASURES, STATE, STATE_DAY
+from casetally.names import MEASURES, STATE, STATE_DAY
 from casetally.operators.combining import union_all
 from casetally.plans import ingest
 from casetally.plans.panel import panel_of_snapshots
-from casetally.plans.summary import SUMMARY_SCHEMA, cumulative_part, summarize
+from casetally.plans.summary import FIGURES, SUMMARY_SCHEMA, prefer_us_feed, reopen, restate
 from casetally.rules import PANEL_RULES, PanelRules
 from casetally.sources.snapshots import Delivery, list_deliveries, read_headers, scan_snapshots
 from casetally.storage.files import list_folder, publish, read_bytes, to_uri
 from casetally.storage.sinks import write_table
 from casetally.storage.stored_table import StoredTable
 
-_FIGURES = (*MEASURES, *CUMULATIVES)
-
 
 @dataclass(frozen=True)
 class Load:
@@ -108,21 +106,21 @@ def summary_changes(stored: DataFrame, panel: DataFrame, days: Sequence[date]) -
     series' last row is shuffled, to serve as its baseline.
     """
     day, first_day = F.col("report_date"), min(days)
-    history, recent = stored.filter(day < first_day), stored.filter(day >= first_day)
+    known = reopen(stored)
     baselines = (
-        cumulative_part(history)
+        known.filter(day < first_day)
         .groupBy(*STATE)
         .agg(F.max(day).alias("report_date"), *[F.max_by(measure, day).alias(measure) for measure in MEASURES])
     )
-    untouched = cumulative_part(recent.filter(~day.isin(*days)))
-    restated = summarize(union_all(panel, untouched, baselines)).filter(day >= first_day)
-
-    old, new = F.col("old"), F.col("new")
-    before = recent.select(*STATE_DAY, F.struct(*_FIGURES).alias("old"))
-    after = restated.select(*STATE_DAY, F.struct(*_FIGURES).alias("new"))
-    change = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
-    differing = before.join(after, list(STATE_DAY), "full").filter(~old.eqNullSafe(new))
-    return differing.select(*STATE_DAY, change.alias("change"), "new.*")
+    still_holds = ~day.isin(*days)
+    recent = known.filter(day >= first_day).withColumns({name: F.when(still_holds, F.col(name)) for name in MEASURES})
+    amended = (
+        union_all(baselines, recent, prefer_us_feed(panel))
+        .repartition(*STATE)
+        .groupBy(*STATE_DAY)
+        .agg(*[F.first(name, ignorenulls=True).alias(name) for name in (*MEASURES, "stored")])
+    )
+    return restate(amended).filter((day >= first_day) & F.isnotnull("change"))
 
 
 class IncrementalSummary:
@@ -158,4 +156,4 @@ class IncrementalSummary:
     def change_log(self) -> DataFrame:
         """Every insert, update and delete so far, with the figures after it."""
         log = self._table.change_log(f"{SUMMARY_SCHEMA}, batch_start date, change string")
-        return log.select("batch_start", *STATE_DAY, "change", *_FIGURES)
+        return log.select("batch_start", *STATE_DAY, "change", *FIGURES)

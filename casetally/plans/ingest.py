@@ -119,7 +119,8 @@ def harmonize(lines: DataFrame, width: int) -> DataFrame:
     ``bad_quotes``, ``too_wide`` or ``bad_count``, and null for a good one. Blank lines are dropped.
     """
     line, record = F.col("line_text"), F.col("record")
-    readable = F.when(F.rlike(line, F.col("record_pattern")), line)
+    # Unlike rlike, regexp_instr keeps a pattern that comes from a column compiled from one row to the next.
+    readable = F.when(F.regexp_instr(line, F.col("record_pattern")) > 0, line)
     content = {name: F.get("cells", F.col("positions")[name]) for name in _KEPT_COLUMNS}
     counts = {name: csv_text.parse_count(content[name]) for name in MEASURES}
     malformed = F.when(csv_text.is_well_quoted(line), "too_wide").otherwise("bad_quotes")

@@ -1,8 +1,9 @@
 """The daily summary: each state's increments beside its cumulative counts, and views of it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casetally.functions.predicates import all_null
 from casetally.names import CUMULATIVES, MEASURES, STATE, STATE_DAY, US_FEED
 from casetally.operators.cleaning import rename
 from casetally.operators.combining import union_all
@@ -10,7 +11,8 @@ from casetally.operators.ordering import scan_in_order
 from casetally.operators.series import along, previous, to_increments, within_days
 from casetally.storage.workspace import materialize
 
-SUMMARY_COLUMNS = (*STATE_DAY, *MEASURES, *CUMULATIVES)
+FIGURES = (*MEASURES, *CUMULATIVES)
+SUMMARY_COLUMNS = (*STATE_DAY, *FIGURES)
 SUMMARY_SCHEMA = """
     country string, state string, report_date date, confirmed bigint, deaths bigint, recovered bigint,
     confirmed_cumulative bigint, deaths_cumulative bigint, recovered_cumulative bigint
@@ -32,9 +34,28 @@ def summarize(panel: DataFrame) -> DataFrame:
     return to_increments(prefer_us_feed(panel), STATE, MEASURES)
 
 
-def cumulative_part(summary: DataFrame) -> DataFrame:
-    """A summary without its increments, the cumulative counts taking the measures' plain names again."""
-    return rename(summary.drop(*MEASURES), dict(zip(CUMULATIVES, MEASURES)))
+def reopen(summary: DataFrame) -> DataFrame:
+    """Stored rows as cumulative counts again, ready to be amended, with what they held packed into ``stored``."""
+    packed = summary.withColumn("stored", F.struct(*FIGURES))
+    return rename(packed.drop(*MEASURES), dict(zip(CUMULATIVES, MEASURES)))
+
+
+def restate(days: DataFrame) -> DataFrame:
+    """Work out the figures of reopened and amended rows anew, and say in ``change`` what becomes of each.
+
+    A new day has no ``stored``, and a day that is gone has null measures. ``change`` is ``insert``, ``update``,
+    ``delete`` or null. A changed day also updates the next one, whose increments start from it.
+    """
+    earlier = along(STATE).rowsBetween(Window.unboundedPreceding, -1)
+    increments = {name: F.col(name) - F.zeroifnull(F.last(name, ignorenulls=True).over(earlier)) for name in MEASURES}
+    stored = F.col("stored")
+    change = (
+        F.when(all_null(CUMULATIVES), F.when(stored.isNotNull(), "delete"))
+        .when(stored.isNull(), "insert")
+        .when(stored != F.struct(*FIGURES), "update")
+    )
+    with_cumulatives = days.withColumns(dict(zip(CUMULATIVES, map(F.col, MEASURES))))
+    return with_cumulatives.withColumns(increments).withColumn("change", change).drop("stored")
 
 
 def beside_week_before(summary: DataFrame) -> DataFrame:

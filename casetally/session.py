@@ -1,5 +1,6 @@
 """Starting a Spark session, and small helpers for working with one."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -31,6 +32,11 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
     return builder.config(map=settings).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks of the session run on this machine."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
     """Apply, for the length of a block, those of ``settings`` that the session has not chosen itself."""

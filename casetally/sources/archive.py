@@ -13,18 +13,19 @@ from casetally.functions.csv_text import file_date
 from casetally.names import GLOBAL_FEED, US_FEED
 from casetally.operators.combining import union_all
 from casetally.sources.snapshots import COMPLETE_MARKER, PART_PREFIX, stamped_name
-from casetally.storage.files import publish, to_uri
+from casetally.storage.files import publish, to_uri, touch
 from casetally.storage.workspace import materialize
 
-# One task writes one file, so a longer delivery is restored as a folder of parts of about this many lines.
-LINES_PER_PART = 1_000_000
+# One task writes one file. So a delivery with more than one core's share of all lines is restored as a folder
+# of parts, whose numbers of lines lie within these limits.
+LINES_PER_PART = (20_000, 1_000_000)
 
 # Names that are safe to create: dotless folders and then a file with an ending, so nothing can escape or clash.
 _SAFE_NAME = r"^([A-Za-z0-9][\w -]{0,99}/){0,9}[A-Za-z0-9][\w .()-]{0,99}\.\w{1,9}\z"
 
 
 def restore_folders(
-    files: DataFrame, lines: DataFrame, path: str, lines_per_part: int = LINES_PER_PART
+    files: DataFrame, lines: DataFrame, path: str, part_limits: tuple[int, int] = LINES_PER_PART
 ) -> dict[str, str]:
     """Lay out each feed's folder as it stands after all deliveries: a day sent again overwrites its file.
 
@@ -34,15 +35,15 @@ def restore_folders(
     slot = F.coalesce(file_date(name).cast("string"), name)
     newest_first = Window.partitionBy("feed", slot).orderBy(F.desc("delivered_at"), F.desc("file_id"))
     current = files.withColumn("age", F.row_number().over(newest_first)).filter(F.col("age") == 1)
-    return _restore(current.withColumn("entry", name), lines, path, lines_per_part)
+    return _restore(current.withColumn("entry", name), lines, path, part_limits)
 
 
 def restore_deliveries(
-    files: DataFrame, lines: DataFrame, path: str, lines_per_part: int = LINES_PER_PART
+    files: DataFrame, lines: DataFrame, path: str, part_limits: tuple[int, int] = LINES_PER_PART
 ) -> dict[str, str]:
     """Add every delivery in ``files`` to its feed's folder, under a stamped name. Returns those folders."""
     entry = stamped_name(_safe_name(), F.col("delivered_at"), F.col("file_id"))
-    return _restore(files.withColumn("entry", entry), lines, path, lines_per_part)
+    return _restore(files.withColumn("entry", entry), lines, path, part_limits)
 
 
 def _safe_name() -> Column:
@@ -51,18 +52,24 @@ def _safe_name() -> Column:
     return F.when(name.rlike(_SAFE_NAME), name).otherwise(F.format_string("unsafe name %d.csv", "file_id"))
 
 
-def _restore(files: DataFrame, lines: DataFrame, path: str, lines_per_part: int) -> dict[str, str]:
+def _count_parts(files: DataFrame, lines: DataFrame, part_limits: tuple[int, int]) -> DataFrame:
+    """Add the number of ``parts`` in which each file is to be written."""
+    least, most = part_limits
+    part_size = min(max(lines.count() // files.sparkSession.sparkContext.defaultParallelism, least), most)
+    parts = F.when(F.isnotnull("header_line"), F.ceil(F.col("count") / part_size))
+    sized = files.join(lines.groupBy("file_id").count(), "file_id", "left")
+    return sized.withColumn("parts", F.coalesce(parts, F.lit(1)))
+
+
+def _restore(files: DataFrame, lines: DataFrame, path: str, part_limits: tuple[int, int]) -> dict[str, str]:
     root = to_uri(files.sparkSession, path)
     folders = {feed: f"{root}/{feed}" for feed in (GLOBAL_FEED, US_FEED)}
-    parts, has_header = F.col("parts"), F.isnotnull("header_line")
-    line_count = F.when(has_header, F.col("count"))
-    targets = (
-        files.filter(F.col("feed").isin(*folders))
-        .join(lines.groupBy("file_id").count(), "file_id", "left")
-        .withColumn("uri", F.concat_ws("/", F.lit(root), "feed", "entry"))
-        .withColumn("parts", F.greatest(F.ceil(line_count / lines_per_part), F.lit(1)))
+    parts = F.col("parts")
+    targets = materialize(
+        _count_parts(files.filter(F.col("feed").isin(*folders)), lines, part_limits).select(
+            "file_id", F.concat_ws("/", F.lit(root), "feed", "entry").alias("uri"), parts, "header_line"
+        )
     )
-    targets = materialize(targets.select("file_id", "uri", "parts", "header_line"))
 
     def target(part: Column) -> Column:
         in_folder = F.format_string(f"%s/{PART_PREFIX}%05d.csv", "uri", part)
@@ -74,7 +81,7 @@ def _restore(files: DataFrame, lines: DataFrame, path: str, lines_per_part: int)
     headers = targets.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).select(
         target(F.col("part")), terminated("header_line")
     )
-    bodies = lines.join(targets.filter(has_header), "file_id").select(
+    bodies = lines.join(targets.filter(F.isnotnull("header_line")), "file_id").select(
         target(F.pmod(F.xxhash64("line_id"), parts)), terminated("line_text"), "line_id"
     )
     in_order = union_all(headers, bodies).repartition("target").sortWithinPartitions("target", "line_id")
@@ -82,8 +89,7 @@ def _restore(files: DataFrame, lines: DataFrame, path: str, lines_per_part: int)
 
     split_deliveries = [row.uri for row in targets.filter(parts > 1).select("uri").collect()]
     for folder in [*split_deliveries, *folders.values()]:
-        with publish(f"{folder}/{COMPLETE_MARKER}"):
-            pass
+        touch(f"{folder}/{COMPLETE_MARKER}")
     return folders
 
 

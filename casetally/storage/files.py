@@ -4,6 +4,7 @@ They go through ``pyarrow.fs`` and take full URIs, so they work alike inside and
 storage, HDFS and object stores.
 """
 
+import io
 import os
 import posixpath
 import re
@@ -16,8 +17,6 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
-_READ_SIZE = 16_384
-
 
 def to_uri(spark: SparkSession, path: str) -> str:
     """``path`` as Spark understands it: on the cluster's default file system unless it names another."""
@@ -35,6 +34,12 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe="/:@"))
 
 
+def exists(uri: str) -> bool:
+    """Whether there is such a file or folder."""
+    system, path = _locate(uri)
+    return system.get_file_info(path).type != fs.FileType.NotFound
+
+
 def list_folder(uri: str, *, missing_ok: bool = False) -> list[fs.FileInfo]:
     """The files and folders directly inside a folder, by name."""
     system, path = _locate(uri)
@@ -52,11 +57,9 @@ def read_bytes(uri: str) -> bytes:
 def first_line(uri: str) -> str | None:
     """A file's first line, without reading the rest; ``None`` for an empty file."""
     system, path = _locate(uri)
-    start = b""
-    with system.open_input_stream(path, compression=None) as stream:
-        while not re.search(rb"[\r\n]", start) and (chunk := stream.read(_READ_SIZE)):
-            start += chunk
-    return start.splitlines()[0].decode(errors="replace") if start else None
+    with io.TextIOWrapper(system.open_input_stream(path, compression=None), "utf-8", errors="replace") as text:
+        line = text.readline()
+    return line.removesuffix("\n") if line else None
 
 
 @contextmanager
@@ -69,3 +72,9 @@ def publish(uri: str) -> Iterator[pa.NativeFile]:
     with system.open_output_stream(draft, compression=None) as stream:
         yield stream
     system.move(draft, path)
+
+
+def touch(uri: str) -> None:
+    """Write an empty file."""
+    with publish(uri):
+        pass

@@ -1,12 +1,13 @@
 """Writing results as Parquet tables and CSV exports. A rerun replaces what the last run wrote."""
 
+import posixpath
 import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from casetally.storage.files import list_folder, to_uri
+from casetally.storage.files import exists, list_folder, to_uri, touch
 
 # Standard CSV in which every text survives a round trip: quotes are doubled and outer spaces are kept.
 _CSV_FORMAT = {
@@ -19,11 +20,17 @@ _WRITTEN_BY_SPARK = re.compile(r"\.?(part-.*|_SUCCESS(\.crc)?|_temporary|spark-s
 
 
 def _replacing(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that may replace an earlier result at ``path``, but nothing that somebody else put there."""
-    entries = list_folder(to_uri(df.sparkSession, path), missing_ok=True)
-    foreign = [entry.base_name for entry in entries if not _WRITTEN_BY_SPARK.fullmatch(entry.base_name)]
-    if foreign:
-        raise FileExistsError(f"{path} is not an earlier result: it holds {foreign[0]!r}")
+    """A writer that may replace this library's earlier result at ``path``, but nothing else.
+
+    A hidden file beside the folder claims it before the first write, so a half-written result is known too.
+    """
+    uri = to_uri(df.sparkSession, path)
+    claim = f"{posixpath.dirname(uri)}/.{posixpath.basename(uri)}.casetally"
+    claimed = exists(claim)
+    for entry in list_folder(uri, missing_ok=True):
+        if not (claimed and _WRITTEN_BY_SPARK.fullmatch(entry.base_name)):
+            raise FileExistsError(f"{path} holds {entry.base_name!r}, which is not from an earlier run")
+    touch(claim)
     return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from casetally.session import default_settings, listing_settings
+from casetally.session import default_settings, is_local, listing_settings
 from casetally.sources.tables import SCHEMAS
 from casetally.storage.stored_table import StoredTable
 
@@ -46,7 +46,11 @@ class StreamJob:
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:
         """Start, or resume, with any trigger that Spark knows, such as ``processingTime="10 minutes"``."""
         spark = self.table.spark
-        with default_settings(spark, _STATE_SETTINGS | listing_settings(spark)):
+        settings = _STATE_SETTINGS | listing_settings(spark)
+        if is_local(spark):
+            # Each partition has a state store of its own, and Spark's default of 200 would swamp one machine.
+            settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+        with default_settings(spark, settings):
             return [writer.trigger(**trigger).start() for writer in self.writers]
 
     def catch_up(self) -> DataFrame:

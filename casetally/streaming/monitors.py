@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from casetally.functions.calendar import month_number, utc_date
 from casetally.names import GLOBAL_FEED, STATE, US_FEED
+from casetally.operators.cleaning import dedupe_rows
 from casetally.operators.combining import union_all
 from casetally.plans.panel import US_IDENTITY, from_feed
 from casetally.rules import PANEL_RULES, PanelRules
@@ -54,13 +55,11 @@ def watch_mismatches(
     def cases_in(feed: str) -> Column:
         return F.sum(F.when(F.col("feed") == feed, F.zeroifnull("confirmed"))).alias(f"{feed}_confirmed")
 
-    both = union_all(from_feed(comparable(global_reports), GLOBAL_FEED), from_feed(us_reports.select(*US_IDENTITY), US_FEED))
-    sums = (
-        both.filter((F.col("country") == rules.handover_country) & F.isnotnull("state"))
-        .dropDuplicates()
-        .groupBy(*key)
-        .agg(cases_in(GLOBAL_FEED), cases_in(US_FEED))
+    both = union_all(
+        from_feed(comparable(global_reports), GLOBAL_FEED), from_feed(us_reports.select(*US_IDENTITY), US_FEED)
     )
+    states = both.filter((F.col("country") == rules.handover_country) & F.isnotnull("state"))
+    sums = dedupe_rows(states).groupBy(*key).agg(cases_in(GLOBAL_FEED), cases_in(US_FEED))
     us_cases = F.col("us_confirmed")
     mismatch = 100 * F.abs(F.col("global_confirmed") - us_cases) > tolerance_pct * F.abs(us_cases)
     return upsert_job(sums.dropna(), key, month_number("report_date"), output, delete=~mismatch)

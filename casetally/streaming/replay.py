@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from casetally.operators.combining import union_all
 from casetally.session import run_together
-from casetally.storage.files import list_folder
+from casetally.storage.files import exists
 from casetally.storage.sinks import write_table
 from casetally.streaming.job import StreamJob, read_inbox
 
@@ -24,7 +24,7 @@ def arrival_spans(tables: list[DataFrame], arrival: Column, batches: int) -> lis
 
 
 def _deliver(rows: DataFrame, folder: str) -> None:
-    if not any(entry.base_name == "_SUCCESS" for entry in list_folder(folder, missing_ok=True)):
+    if not exists(f"{folder}/_SUCCESS"):
         write_table(rows, folder)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casetally.functions.calendar import month_number
 from casetally.functions.predicates import none_null
 from casetally.names import MEASURES, PLACE, PLACE_DAY, STATE, STATE_DAY
-from casetally.operators.cleaning import fill_measures
+from casetally.operators.cleaning import dedupe_rows, fill_measures
 from casetally.operators.combining import union_all
 from casetally.operators.series import along
 from casetally.plans.levels import place_days, place_reports
@@ -26,8 +26,7 @@ def comparable(reports: DataFrame) -> DataFrame:
 def keep_state_day_totals(reports: DataFrame, output: str) -> StreamJob:
     """Sum each state's day as reports arrive. A repeated row counts once, however much later it comes."""
     totals = (
-        comparable(reports.filter(none_null(STATE)))
-        .dropDuplicates()
+        dedupe_rows(comparable(reports.filter(none_null(STATE))))
         .groupBy(*STATE_DAY)
         .agg(
             F.count("*").alias("report_count"),

@@ -115,7 +115,7 @@ def test_restoring_keeps_line_order_and_stays_inside_its_folder(spark, tmp_path)
 
 def test_deliveries_restored_in_parts_load_like_whole_files(spark, awkward_dir, tmp_path):
     files, lines = read_tables(spark, awkward_dir, "snapshot_files", "snapshot_lines")
-    folders = restore_folders(files, lines, str(tmp_path / "feeds"), lines_per_part=10)
+    folders = restore_folders(files, lines, str(tmp_path / "feeds"), part_limits=(10, 10))
     assert list(tmp_path.glob("feeds/global/*.csv/part-00002.csv"))
     loaded = ingest.ingest_folders(spark, folders, str(tmp_path / "out")).filter("feed = 'global'")
     expected = run_statement("ingest_global_snapshots", awkward_dir)

@@ -24,6 +24,13 @@ def test_a_rerun_replaces_a_result_but_nothing_else(spark, tmp_path):
     assert (tmp_path / "thesis.txt").read_text() == "precious"
 
 
+def test_a_table_that_another_job_wrote_is_not_replaced(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "theirs"))
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), str(tmp_path / "theirs"))
+    assert spark.read.parquet(str(tmp_path / "theirs")).count() == 3
+
+
 def test_a_sheet_saved_on_windows_is_read(spark, tmp_path):
     write_files(tmp_path, {"sheet.csv": ["﻿" + ",".join(SHEET_HEADERS.values()) + "\r", "India,Goa,150,70,30,0.75,\r"]})
     assert rows(read_dimension(spark, str(tmp_path / "sheet.csv"))) == [("India", "Goa", 150, 70, 30, 0.75, None)]
