@@ -17,11 +17,12 @@ from casetally.operators.combining import enrich
 from casetally.operators.series import along
 from casetally.plans.levels import place_days
 from casetally.quality.series import latest_verdicts
+from casetally.session import shuffle_partitions
 from casetally.storage.workspace import materialize
 
 FIRST_SCORED_DAY = date(2020, 12, 1)
 
-_TRAINING_ROWS_PER_TASK = 500_000
+_LEAST_TRAINING_ROWS_PER_TASK = 2000
 
 
 def point_features(reports: DataFrame) -> DataFrame:
@@ -57,7 +58,8 @@ def train(features: DataFrame, verdicts: DataFrame) -> RandomForestClassificatio
     if len(class_sizes) < 2:
         return None
     # The forest samples rows by their place in a partition, so a fixed layout makes it the same on every run.
-    tasks = 1 + sum(class_sizes.values()) // _TRAINING_ROWS_PER_TASK
+    worthwhile = 1 + sum(class_sizes.values()) // _LEAST_TRAINING_ROWS_PER_TASK
+    tasks = min(worthwhile, shuffle_partitions(features.sparkSession))
     laid_out = examples.repartition(tasks, *PLACE_DAY).sortWithinPartitions(*PLACE_DAY)
     forest = RandomForestClassifier(numTrees=24, maxDepth=5, minInstancesPerNode=3, seed=0)
     return forest.fit(laid_out.select(array_to_vector("features").alias("features"), F.col("verdict").cast("int").alias("label")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from casetally.functions.numbers import log_count
 from casetally.names import PLACE, PLACE_DAY, STATE
-from casetally.operators.series import fit_each, within_days
+from casetally.operators.series import fit_each, map_days, within_days
 from casetally.plans import levels
 
 DAY_ZERO = date(2020, 1, 22)
@@ -35,15 +35,13 @@ def pool_falls(counts: np.ndarray) -> np.ndarray:
 
 def monotone_curves(reports: DataFrame) -> DataFrame:
     """Each place's counts beside ``fitted``, the curve that never falls and changes them least."""
-    curves = fit_each(
+    return map_days(
         levels.place_days(reports),
         PLACE,
         ["confirmed"],
         lambda days, counts: (days, counts, pool_falls(counts)),
-        "day array<int>, confirmed array<bigint>, fitted array<double>",
+        "confirmed bigint, fitted double",
     )
-    points = curves.select("place_id", F.inline(F.arrays_zip("day", "confirmed", "fitted")))
-    return points.select("place_id", F.date_from_unix_date("day").alias("report_date"), "confirmed", "fitted")
 
 
 def fit_s_curve(t: np.ndarray, counts: np.ndarray, steps: int = 30) -> tuple[float, float, float, float]:

@@ -29,7 +29,7 @@ def case_curves(totals: DataFrame, keys: Sequence[str], period: str) -> tuple[Da
     shares = F.transform(
         F.lit(periods).cast("array<date>"), lambda start: F.zeroifnull(F.col("cases")[start]) / F.col("total")
     )
-    return sparse.select(*keys, shares.alias("vector")), periods
+    return materialize(sparse.select(*keys, shares.alias("vector"))), periods
 
 
 def similar_places(reports: DataFrame, count: int = 5) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetally.operators.combining import union_all
-from casetally.session import small_table
+from casetally.session import shuffle_partitions, small_table
 from casetally.storage.workspace import materialize
 
 BLOCK_SIZE = 2048
@@ -45,8 +45,7 @@ def nearest_neighbours(
     exact = materialize(_search_for(vectors, ids[:AUDIT_SIZE], units[:AUDIT_SIZE], count))
     audit = exact.select("id", "rank_no", F.col("similarity").alias("attainable"))
 
-    shuffle_partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(max(total * _ORDERS_PER_PASS // block_size, 1), shuffle_partitions)
+    partitions = min(max(total * _ORDERS_PER_PASS // block_size, 1), shuffle_partitions(vectors.sparkSession))
     generator = np.random.default_rng(0)
     found: list[DataFrame] = []
     for _ in range(_MAX_PASSES):

@@ -131,3 +131,14 @@ def fit_each(
                 yield pd.DataFrame(results, columns=result_schema.names)
 
     return arrays.mapInPandas(fit_batches, result_schema)
+
+
+def map_days(
+    df: DataFrame, keys: Sequence[str], columns: Sequence[str], function: Callable[..., tuple], schema: str
+) -> DataFrame:
+    """Like :func:`fit_each`, with one row per day: ``function`` returns an array of days and one per column."""
+    fields = StructType.fromDDL(schema)
+    arrays = ", ".join(f"{field.name} array<{field.dataType.simpleString()}>" for field in fields)
+    series = fit_each(df, keys, columns, function, f"day array<int>, {arrays}")
+    days = series.select(*keys, F.inline(F.arrays_zip("day", *fields.names)))
+    return days.select(*keys, F.date_from_unix_date("day").alias("report_date"), *fields.names)

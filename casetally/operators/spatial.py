@@ -109,11 +109,14 @@ def _link_cells(located: DataFrame, group: str, key: str, max_comparisons: int)
         .otherwise("crowded")
     )
 
-    boxes = _describe_boxes(located, group, key, 0)
-    reaching = boxes.withColumn("offset", F.explode(F.lit(_NEARBY_CELLS))).select(
-        group, (F.col("cell") + F.col("offset")).alias("cell"), F.col("description").alias("a")
+    boxes = _describe_boxes(located, group, key, 0).select(group, "cell", "description")
+    # Most nearby cells are empty, so only numbers travel until one is found.
+    pairs = (
+        boxes.select(group, "cell", F.explode(F.lit(_NEARBY_CELLS)).alias("offset"))
+        .withColumn("nearby", F.col("cell") + F.col("offset"))
+        .join(boxes.toDF(group, "nearby", "b").hint("shuffle_hash"), [group, "nearby"])
+        .join(boxes.toDF(group, "cell", "a"), [group, "cell"])
     )
-    pairs = reaching.join(boxes.select(group, "cell", F.col("description").alias("b")), [group, "cell"])
     links = []
     for halvings in range(_MAX_HALVINGS):
         judged = materialize(pairs.select(group, a, b, verdict.alias("verdict")).filter("verdict != 'apart'"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetally.operators.combining import union_all
+from casetally.session import shuffle_partitions
 
 LONGEST_SHORT_NAME = 64
 
@@ -57,6 +58,9 @@ def close_names(names: DataFrame, listed: DataFrame, groups: Sequence[str], edit
 
     An edit inserts, deletes or substitutes one Unicode code point. Each side should hold a name only once.
     """
+    # Names are few and their keys many, so the work is spread by hand rather than by the size of the input.
+    tasks = shuffle_partitions(names.sparkSession)
+    names, listed = names.repartition(tasks, "name"), listed.repartition(tasks, "listed_name")
     length, listed_length = F.length("name"), F.length("listed_name")
     probes = union_all(
         _deletion_keys(names.filter(length <= LONGEST_SHORT_NAME + edits), "name", edits),

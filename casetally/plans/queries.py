@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from casetally.functions.calendar import utc_date
 from casetally.names import GLOBAL_FEED, MEASURES, PROFILE_VARIABLES, STATE, US_FEED
-from casetally.operators.statistics import correlation_matrix
+from casetally.operators.charts import trend_lines
+from casetally.operators.combining import enrich
+from casetally.operators.statistics import correlation_cells, correlation_matrix, histogram
 from casetally.plans import corrections, end_to_end, exports, ingest, levels, panel, report, summary
 from casetally.plans.incremental import IncrementalSummary
-from casetally.rules import PANEL_RULES, PanelRules
+from casetally.rules import PANEL_RULES, REPORT_RULES, PanelRules
 from casetally.session import run_together
 from casetally.sources import archive, demographics
 from casetally.sources.tables import read_table, read_tables
@@ -24,6 +26,10 @@ def _panel(spark: SparkSession, data_dir: str, rules: PanelRules = PANEL_RULES)
     return panel.build_panel(*read_tables(spark, data_dir, "global_reports", "us_reports"), rules)
 
 
+def _totals_and_demographics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return summary.series_totals(_panel(spark, data_dir)), read_table(spark, data_dir, "demographics")
+
+
 def _restore_feeds(spark: SparkSession, data_dir: str, output: str, *feeds: str) -> dict[str, str]:
     files, lines = read_tables(spark, data_dir, "snapshot_files", "snapshot_lines")
     folders = archive.restore_folders(files.filter(F.col("feed").isin(*feeds)), lines, f"{output}/feeds")
@@ -99,6 +105,11 @@ def state_day_panel(
     return panel.store_panel(_panel(spark, data_dir, PanelRules(countries)), output_folder(spark, output))
 
 
+def feed_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state-days that both feeds supply, with the case count that the summary takes and the one it drops."""
+    return panel.feed_overlaps(_panel(spark, data_dir))
+
+
 def stack_feeds_by_name(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stack both raw feeds into one history table, marking the rows that the hand-over keeps."""
     history = panel.stack_feeds(*read_tables(spark, data_dir, "global_reports", "us_reports"))
@@ -139,7 +150,12 @@ def place_increments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's total cases, deaths and recoveries beside its demographics."""
-    return report.profile_states(daily_summary(spark, data_dir), read_table(spark, data_dir, "demographics"))
+    return report.profile_states(*_totals_and_demographics(spark, data_dir))
+
+
+def state_profile_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state profile with GDP, and with states of one name in different countries kept apart."""
+    return report.profile_by_country(*_totals_and_demographics(spark, data_dir))
 
 
 def country_daily_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -148,6 +164,11 @@ def country_daily_series(spark: SparkSession, data_dir: str, output: str | None
     return report.write_country_series(daily, f"{output_folder(spark, output)}/country_series")
 
 
+def country_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country series with one row per measure, ready to be drawn as lines."""
+    return trend_lines(report.country_daily(daily_summary(spark, data_dir)), report.COUNTRY_DAY, MEASURES)
+
+
 def deaths_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily deaths with one column per country."""
     return report.compare_countries(report.country_daily(daily_summary(spark, data_dir)), "deaths")
@@ -155,7 +176,19 @@ def deaths_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def urban_rural_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's estimated urban and rural cases and deaths."""
-    return report.split_urban_rural(daily_summary(spark, data_dir), read_table(spark, data_dir, "demographics"))
+    return report.split_urban_rural(state_profile_by_country(spark, data_dir), ["country"])
+
+
+def urban_rural_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's estimated urban and rural new cases and deaths per day."""
+    days = report.real_states(daily_summary(spark, data_dir))
+    states = enrich(days, read_table(spark, data_dir, "demographics"), STATE)
+    return report.split_urban_rural(states, report.COUNTRY_DAY)
+
+
+def correlation_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation matrix as heatmap cells, each with the number of states that it rests on."""
+    return correlation_cells(state_profile(spark, data_dir), PROFILE_VARIABLES)
 
 
 def export_correlation_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -170,6 +203,11 @@ def profile_difference_histograms(spark: SparkSession, data_dir: str) -> DataFra
     return report.difference_histograms(state_profile(spark, data_dir))
 
 
+def profile_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms of the profile's own values, which show how totals and demographics are spread over states."""
+    return histogram(state_profile(spark, data_dir), PROFILE_VARIABLES, REPORT_RULES.bins)
+
+
 def build_report_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the tables behind all charts, and return their points as one long table."""
     output = output_folder(spark, output)

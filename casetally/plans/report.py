@@ -1,12 +1,12 @@
 """The report: state totals beside demographics, country series, and the tables behind the charts."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetally.functions.numbers import finite
-from casetally.names import FACTORS, MEASURES, NATIONAL, PROFILE_VARIABLES, STATE
+from casetally.names import MEASURES, NATIONAL, PROFILE_VARIABLES, STATE
 from casetally.operators import charts
 from casetally.operators.cleaning import drop_points, drop_values, rename
 from casetally.operators.combining import enrich, sum_by, union_all
@@ -15,6 +15,7 @@ from casetally.operators.statistics import correlation_matrix, histogram
 from casetally.plans.exports import write_matrix
 from casetally.rules import PANEL_RULES, REPORT_RULES, ReportRules
 from casetally.session import run_together
+from casetally.sources.demographics import without_non_numbers
 from casetally.storage.sinks import write_table
 from casetally.storage.workspace import materialize
 
@@ -22,25 +23,31 @@ COUNTRY_DAY = ("country", "report_date")
 PROFILE_KEY = ("state", "matched_country")
 
 
-def state_totals(
-    summary: DataFrame, keys: tuple[str, ...] = ("state",), rules: ReportRules = REPORT_RULES
-) -> DataFrame:
-    """Total the increments of real states over all dates.
+def real_states(increments: DataFrame, rules: ReportRules = REPORT_RULES) -> DataFrame:
+    """Leave out national counts and the excluded states."""
+    return drop_values(increments, "state", [NATIONAL, *rules.excluded_states])
 
-    By default the state's name is the only key, so one name in two countries gives one total.
-    """
-    return sum_by(drop_values(summary, "state", [NATIONAL, *rules.excluded_states]), keys, MEASURES)
 
+def state_totals(increments: DataFrame, keys: Sequence[str], rules: ReportRules = REPORT_RULES) -> DataFrame:
+    """Total the real states' increments over all dates. These are the daily summary or its series' totals."""
+    return sum_by(real_states(increments, rules), keys, MEASURES)
 
-def profile_states(summary: DataFrame, demographics: DataFrame, rules: ReportRules = REPORT_RULES) -> DataFrame:
-    """State totals beside the demographics of every state of that name, found in ``matched_country``."""
-    factors = demographics.select(
-        "state", F.col("country").alias("matched_country"), *[finite(F.col(name)).alias(name) for name in FACTORS]
-    )
-    profile = enrich(state_totals(summary, rules=rules), factors, ["state"])
+
+def profile_states(increments: DataFrame, demographics: DataFrame, rules: ReportRules = REPORT_RULES) -> DataFrame:
+    """State totals beside the demographics of every state of that name, found in ``matched_country``.
+
+    The name is the only key, so one name in two countries gives one total, and gives it twice.
+    """
+    factors = rename(without_non_numbers(demographics), {"country": "matched_country"})
+    profile = enrich(state_totals(increments, ["state"], rules), factors, ["state"])
     return profile.select(*PROFILE_KEY, *PROFILE_VARIABLES)
 
 
+def profile_by_country(increments: DataFrame, demographics: DataFrame, rules: ReportRules = REPORT_RULES) -> DataFrame:
+    """State totals beside all their demographics, with namesakes in different countries kept apart."""
+    return enrich(state_totals(increments, STATE, rules), without_non_numbers(demographics), STATE)
+
+
 def country_daily(summary: DataFrame, rules: ReportRules = REPORT_RULES) -> DataFrame:
     """Each country's increments per day, without the excluded states and the known bad points.
 
@@ -68,14 +75,14 @@ def difference_histograms(profile: DataFrame, rules: ReportRules = REPORT_RULES)
     return histogram(row_difference(profile, PROFILE_KEY, PROFILE_VARIABLES), PROFILE_VARIABLES, rules.bins)
 
 
-def split_urban_rural(summary: DataFrame, demographics: DataFrame, rules: ReportRules = REPORT_RULES) -> DataFrame:
-    """Estimate each country's urban and rural cases and deaths by splitting state totals by population share.
+def split_urban_rural(states: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Estimate urban and rural cases and deaths per group, from states' figures beside their demographics.
 
-    The feeds do not say where in a state a case lived. A state without usable shares counts as ``unknown``.
+    The feeds do not say where in a state a case lived, so figures are split like the population. A state
+    without usable shares counts for the ``area`` named ``unknown``.
     """
-    states = enrich(state_totals(summary, STATE, rules), demographics, STATE)
     shares = {"urban": "urban_pct", "rural": "rural_pct"}
-    burden = charts.apportion(states, ["country"], ["confirmed", "deaths"], shares, otherwise="unknown")
+    burden = charts.apportion(states, groups, ["confirmed", "deaths"], shares, otherwise="unknown")
     return rename(burden, {"part": "area", "row_count": "state_count"})
 
 

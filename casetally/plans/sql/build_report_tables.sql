@@ -1,6 +1,5 @@
-SELECT 'trend' AS chart, country AS series, unnest(['confirmed', 'deaths', 'recovered']) AS variable,
-    report_date::VARCHAR AS point, unnest([confirmed, deaths, recovered])::DOUBLE AS amount
-FROM ${country_daily_series}
+SELECT 'trend' AS chart, country AS series, measure AS variable, report_date::VARCHAR AS point, value::DOUBLE AS amount
+FROM ${country_trend_lines}
 UNION ALL
 SELECT 'heatmap', 'states', x, y, r FROM ${correlation_heatmap}
 UNION ALL

@@ -34,6 +34,12 @@ def summarize(panel: DataFrame) -> DataFrame:
     return to_increments(prefer_us_feed(panel), STATE, MEASURES)
 
 
+def series_totals(panel: DataFrame) -> DataFrame:
+    """What each series' increments add up to: its last cumulative counts, which takes no sorting to find."""
+    lateness = 2 * F.unix_date("report_date") + (F.col("feed") == US_FEED).cast("int")
+    return panel.groupBy(*STATE).agg(*[F.max_by(measure, lateness).alias(measure) for measure in MEASURES])
+
+
 def reopen(summary: DataFrame) -> DataFrame:
     """Stored rows as cumulative counts again, ready to be amended, with what they held packed into ``stored``."""
     packed = summary.withColumn("stored", F.struct(*FIGURES))

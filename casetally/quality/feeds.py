@@ -19,10 +19,14 @@ FIRST_CUTOFF = date(2020, 3, 23)
 LAST_CUTOFF = date(2021, 4, 5)
 
 
+def _both_feeds(global_reports: DataFrame, us_reports: DataFrame) -> DataFrame:
+    return union_all(from_feed(global_reports, GLOBAL_FEED), from_feed(us_reports, US_FEED))
+
+
 def reports_without_figures(global_reports: DataFrame, us_reports: DataFrame) -> DataFrame:
     """The rows of either feed in which all measures are null, as often as they come. A zero is a figure."""
-    both = union_all(from_feed(global_reports, GLOBAL_FEED), from_feed(us_reports, US_FEED))
-    return all_null_rows(both, MEASURES).select("feed", "report_date", *STATE, "place_id", "received_at")
+    empty = all_null_rows(_both_feeds(global_reports, us_reports), MEASURES)
+    return empty.select("feed", "report_date", *STATE, "place_id", "received_at")
 
 
 def feed_differences(global_reports: DataFrame, us_reports: DataFrame, rules: PanelRules = PANEL_RULES) -> DataFrame:
@@ -125,6 +129,19 @@ def cases_counted_again(summary: DataFrame) -> DataFrame:
     )
 
 
+def arrival_delays(global_reports: DataFrame, us_reports: DataFrame) -> DataFrame:
+    """How many of each feed's rows per country arrived how many days after their date, and the share in by then."""
+    delay = F.datediff(utc_date("received_at"), "report_date")
+    counts = (
+        _both_feeds(global_reports, us_reports)
+        .filter(F.isnotnull("country"))
+        .groupBy("feed", "country", delay.alias("delay_days"))
+        .agg(F.count("*").alias("row_count"))
+    )
+    source, rows = Window.partitionBy("feed", "country"), F.sum("row_count")
+    return counts.withColumn("share_arrived", rows.over(source.orderBy("delay_days")) / rows.over(source))
+
+
 def totals_as_known(reports: DataFrame, first_cutoff: date = FIRST_CUTOFF, last_cutoff: date = LAST_CUTOFF) -> DataFrame:
     """Each country's case total before weekly cutoffs: as known at the time, and with late reports included.
 

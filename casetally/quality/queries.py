@@ -5,12 +5,15 @@ Queries that write put their tables under ``output``, by default a new folder in
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casetally.names import PLACE
+from casetally.names import MEASURES, PLACE
+from casetally.operators.combining import sum_by
 from casetally.operators.evaluation import use_all_cores
 from casetally.operators.series import fill_calendar
 from casetally.plans.ingest import build_manifest
 from casetally.plans.levels import place_days
+from casetally.plans.panel import PANEL_KEY, build_panel
 from casetally.plans.queries import daily_summary
+from casetally.plans.summary import summarize
 from casetally.quality import feeds, files, series, state_names
 from casetally.sources.tables import read_table, read_tables
 from casetally.storage.sinks import write_table
@@ -67,6 +70,11 @@ def handover_double_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.cases_counted_again(daily_summary(spark, data_dir))
 
 
+def reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each country's reports arrive, and so how many days its figures take to settle."""
+    return feeds.arrival_delays(*read_tables(spark, data_dir, "global_reports", "us_reports"))
+
+
 def country_totals_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's case total as it was known every Monday, beside what late reports made of it."""
     return feeds.totals_as_known(read_table(spark, data_dir, "global_reports"))
@@ -82,6 +90,11 @@ def fill_calendar_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_calendar(place_days(read_table(spark, data_dir, "global_reports")), PLACE, "confirmed")
 
 
+def carried_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's daily case total with silent counties held at their last count, beside the plain sum."""
+    return series.carry_silent_places(read_table(spark, data_dir, "global_reports"))
+
+
 def stale_count_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which a place kept repeating one cumulative count, and the catch-up that followed."""
     return series.find_stale_runs(read_table(spark, data_dir, "global_reports"))
@@ -119,3 +132,10 @@ def resolve_state_aliases(spark: SparkSession, data_dir: str, output: str | None
     names = write_table(state_names.final_names(aliases), f"{output}/final_names")
     write_table(state_names.resolve_states(reports, names), f"{output}/resolved_reports")
     return state_names.with_report_rows(names, reports)
+
+
+def summary_under_final_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary with renamed states joined into one series, so that a new name counts no case again."""
+    global_reports, us_reports, aliases = read_tables(spark, data_dir, "global_reports", "us_reports", "state_aliases")
+    renamed = state_names.resolve_states(build_panel(global_reports, us_reports), state_names.final_names(aliases))
+    return summarize(sum_by(renamed, PANEL_KEY, MEASURES))

@@ -1,14 +1,15 @@
 """Audits of single series: gaps, stalls, falls, spikes and the points that analysts judged corrupt."""
 
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetally.functions.numbers import sorted_median
+from casetally.functions.predicates import none_null
 from casetally.names import PLACE, PLACE_DAY, STATE, STATE_DAY
 from casetally.operators.combining import enrich
-from casetally.operators.evaluation import compute_once
-from casetally.operators.series import along, number_runs, previous, to_increments, within_days
-from casetally.plans.levels import place_days, state_increments
+from casetally.operators.series import along, map_days, number_runs, previous, to_increments
+from casetally.plans.levels import place_days, place_reports, state_increments
 
 
 def find_gaps(reports: DataFrame) -> DataFrame:
@@ -79,27 +80,50 @@ def find_falls(reports: DataFrame) -> DataFrame:
     return falls.withColumn("regained_on", F.array_min(F.filter("rises", regains)["report_date"])).drop("rises")
 
 
+def _row_medians(rows: np.ndarray) -> np.ndarray:
+    """The median of the numbers in each row. NaN, which sorts last, stands for no number."""
+    sizes = np.count_nonzero(~np.isnan(rows), axis=1)
+    return np.take_along_axis(np.sort(rows), np.column_stack([(sizes - 1) // 2, sizes // 2]), axis=1).mean(axis=1)
+
+
 def find_spikes(reports: DataFrame, days_around: int = 14, min_values: int = 5, min_score: float = 10) -> DataFrame:
     """The days on which a state's new cases lie far from the median of the surrounding weeks.
 
     ``score`` measures the distance in median absolute deviations, but in at least single cases. Medians keep
-    a spike from hiding itself by raising the yardstick.
+    a spike from hiding itself by raising the yardstick. Spark would rebuild a sliding window's list of values
+    for every row, so the two medians are taken for a whole series at once.
     """
-    around, median = F.col("around"), F.col("local_median")
-    excess = F.col("new_confirmed") - median
-    surroundings = F.collect_list("confirmed").over(within_days(STATE, -days_around, days_around))
-    return (
-        state_increments(reports)
-        .select(*STATE_DAY, F.col("confirmed").alias("new_confirmed"), surroundings.alias("around"))
-        .transform(compute_once, "around", F.sort_array(around))
-        .transform(compute_once, "local_median", sorted_median(around))
-        .filter((F.size(around) >= min_values) & (F.abs(excess) > min_score))
-        .transform(compute_once, "distances", F.sort_array(F.transform(around, lambda value: F.abs(value - median))))
-        .withColumn("local_deviation", sorted_median(F.col("distances")))
-        .withColumn("score", excess / F.greatest("local_deviation", F.lit(1.0)))
-        .filter(F.abs("score") > min_score)
-        .drop("around", "distances")
+
+    def spikes_of(days: np.ndarray, cases: np.ndarray) -> tuple[np.ndarray, ...]:
+        calendar = np.full(days[-1] - days[0] + 1 + 2 * days_around, np.nan)
+        calendar[days - days[0] + days_around] = cases
+        around = sliding_window_view(calendar, 2 * days_around + 1)[days - days[0]]
+        median = _row_medians(around)
+        deviation = _row_medians(np.abs(around - median[:, None]))
+        score = (cases - median) / np.maximum(deviation, 1)
+        is_spike = (np.abs(score) > min_score) & (np.count_nonzero(~np.isnan(around), axis=1) >= min_values)
+        return tuple(values[is_spike] for values in (days, cases, median, deviation, score))
+
+    schema = "new_confirmed bigint, local_median double, local_deviation double, score double"
+    return map_days(state_increments(reports), STATE, ["confirmed"], spikes_of, schema)
+
+
+def carry_silent_places(reports: DataFrame) -> DataFrame:
+    """Each state's cumulative cases per day, with a place that misses the day counted at its last figure.
+
+    A plain sum of the day's rows dips whenever a county is silent and rebounds when it reports again. Adding up
+    the places' increments gives the level without that noise, and without filling in any place's calendar.
+    """
+    place = [*STATE, "place_id"]
+    counts = place_reports(reports).filter(none_null(STATE)).groupBy(*place, "report_date")
+    steps = previous(counts.agg(F.max("confirmed").alias("confirmed")), place, ["confirmed"])
+    days = steps.groupBy(*STATE_DAY).agg(
+        F.count("*").alias("places_reporting"),
+        F.count_if(F.isnull("confirmed_before")).alias("places_known"),
+        F.sum("confirmed").alias("confirmed_reported"),
+        F.sum(F.col("confirmed") - F.zeroifnull("confirmed_before")).alias("confirmed_carried"),
     )
+    return days.withColumns({name: F.sum(name).over(along(STATE)) for name in ("places_known", "confirmed_carried")})
 
 
 def latest_verdicts(reviews: DataFrame) -> DataFrame:

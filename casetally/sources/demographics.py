@@ -26,11 +26,16 @@ _TYPES = {"country": "string", "state": "string", "population": "bigint", **dict
 SHARE_TOLERANCE = 0.05
 
 
+def without_non_numbers(demographics: DataFrame) -> DataFrame:
+    """Put null in place of NaN and the infinities."""
+    return demographics.withColumns({column: finite(F.col(column)) for column in _DECIMALS})
+
+
 def read_dimension(spark: SparkSession, path: str) -> DataFrame:
     """Read the sheet. Reading fails if its header is not the expected one or a number cannot be parsed."""
     schema = ", ".join(f"`{header}` {_TYPES[column]}" for column, header in SHEET_HEADERS.items())
     sheet = read_csv(spark, path, schema, enforceSchema=False).toDF(*SHEET_HEADERS)
-    return sheet.fillna("", STATE).withColumns({column: finite(F.col(column)) for column in _DECIMALS})
+    return without_non_numbers(sheet.fillna("", STATE))
 
 
 def write_sheet(demographics: DataFrame, path: str) -> None:

@@ -39,12 +39,12 @@ def sample_dir():
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory):
+def awkward_dir(spark, tmp_path_factory):
     """Small tables in which nulls, ties, repeats and strange names are the rule."""
     return write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
+def empty_dir(spark, tmp_path_factory):
     """Tables without rows."""
     return write_data_folder(tmp_path_factory.mktemp("empty"), {})
