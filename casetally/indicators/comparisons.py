@@ -7,6 +7,7 @@ from casetally.functions.numbers import finite, pearson, per_100k
 from casetally.indicators.trends import state_weeks
 from casetally.names import STATE
 from casetally.operators.combining import enrich
+from casetally.operators.evaluation import broadcast_if_small
 from casetally.operators.ordering import scan_in_order
 from casetally.operators.series import along
 from casetally.operators.statistics import spread_by
@@ -43,12 +44,13 @@ def worst_hit_states(reports: DataFrame, demographics: DataFrame, top: int = 10)
         )
     )
     rank = F.row_number().over(Window.partitionBy(*week).orderBy(F.desc("per_100k"), "state"))
-    leaders = rates.withColumn("rank_no", rank).filter(F.col("rank_no") <= top)
+    leaders = materialize(rates.withColumn("rank_no", rank).filter(F.col("rank_no") <= top))
 
     rate_before, rival_rate = F.col("rate_before"), F.col("rival_rate")
-    rivals = rates.select("country", F.date_add("week_start", 7), "state", "per_100k").toDF(*week, "rival", "rival_rate")
+    a_week_on = rates.select("country", F.date_add("week_start", 7), "state", "per_100k")
+    rivals = a_week_on.toDF(*week, "rival", "rival_rate")
     earlier_ranks = (
-        rivals.join(leaders, week)
+        rivals.join(broadcast_if_small(leaders), week)
         .filter((rival_rate > rate_before) | ((rival_rate == rate_before) & (F.col("rival") <= F.col("state"))))
         .groupBy(*week, "rank_no")
         .agg(F.count("*").cast("int").alias("previous_rank"))
@@ -74,7 +76,10 @@ def burden_by_development(reports: DataFrame, demographics: DataFrame, bands: in
     sums = (
         ordered.join(countries, "country")
         .groupBy("country", band.cast("int").alias("band"))
-        .agg(F.count("*").alias("state_count"), *[F.sum(name).alias(name) for name in ("population", "confirmed", "deaths")])
+        .agg(
+            F.count("*").alias("state_count"),
+            *[F.sum(name).alias(name) for name in ("population", "confirmed", "deaths")],
+        )
     )
     return sums.withColumns(
         {f"{name}_per_100k": per_100k(F.col(name), F.col("population")) for name in ("confirmed", "deaths")}
@@ -87,7 +92,8 @@ def correlate_by_month(reports: DataFrame, demographics: DataFrame, min_states:
     observations = (
         levels.monthly_cases(levels.state_increments(reports), STATE)
         .join(levels.populated_states(demographics), list(STATE))
-        .withColumns({"rate": F.col("new_confirmed") / population, "gdp_per_head": F.col("gdp_ppp_billions") / population})
+        .withColumn("rate", F.col("new_confirmed") / population)
+        .withColumn("gdp_per_head", F.col("gdp_ppp_billions") / population)
         .unpivot(["country", "month_start", "rate"], ["urban_pct", "hdi", "gdp_per_head"], "factor", "value")
     )
     return observations.groupBy("country", "month_start", "factor").agg(

@@ -73,13 +73,14 @@ def find_hotspots(reports: DataFrame, min_cases: int = 200, link_km: float = 30)
     One row per month and place with at least ``min_cases``. A cluster is named by its least ``place_id``.
     """
     hot = _positioned_months(reports).filter(F.col("new_confirmed") >= min_cases)
-    members = materialize(connect_points(hot, "month_start", "place_id", link_km))
+    members = connect_points(hot, "month_start", "place_id", link_km)
     clusters = members.groupBy("month_start", "area").agg(
         F.min("place_id").alias("cluster_id"),
         F.count("*").alias("cluster_size"),
         F.sum("new_confirmed").alias("cluster_confirmed"),
     )
-    described = members.join(clusters, ["month_start", "area"])
+    # Spark can split a huge cluster over several tasks only if no aggregation feeds the join directly.
+    described = members.join(materialize(clusters), ["month_start", "area"])
     return described.select("month_start", "place_id", "cluster_id", "cluster_size", "cluster_confirmed")
 
 

@@ -62,7 +62,8 @@ def train(features: DataFrame, verdicts: DataFrame) -> RandomForestClassificatio
     tasks = min(worthwhile, shuffle_partitions(features.sparkSession))
     laid_out = examples.repartition(tasks, *PLACE_DAY).sortWithinPartitions(*PLACE_DAY)
     forest = RandomForestClassifier(numTrees=24, maxDepth=5, minInstancesPerNode=3, seed=0)
-    return forest.fit(laid_out.select(array_to_vector("features").alias("features"), F.col("verdict").cast("int").alias("label")))
+    label = F.col("verdict").cast("int")
+    return forest.fit(laid_out.select(array_to_vector("features").alias("features"), label.alias("label")))
 
 
 def score(features: DataFrame, model: RandomForestClassificationModel | None) -> DataFrame:
@@ -78,7 +79,9 @@ def score_with_saved_model(reports: DataFrame, model_path: str) -> DataFrame:
     return score(point_features(reports), RandomForestClassificationModel.load(model_path))
 
 
-def score_later_points(reports: DataFrame, reviews: DataFrame, output: str, first_day: date = FIRST_SCORED_DAY) -> DataFrame:
+def score_later_points(
+    reports: DataFrame, reviews: DataFrame, output: str, first_day: date = FIRST_SCORED_DAY
+) -> DataFrame:
     """Learn from the verdicts on days before ``first_day``, and score every place-day from then on.
 
     The model is saved as ``<output>/model``, which must not exist yet. Later verdicts are only shown.

@@ -71,4 +71,5 @@ def principal_components(profile: DataFrame, components: int = 3) -> DataFrame:
             loadings = directions[:, -component] * np.copysign(1, directions[0, -component])
             share = variances[-component] / len(PROFILE_VARIABLES)
             rows += [(component, variable, loading, share) for variable, loading in zip(PROFILE_VARIABLES, loadings)]
-    return small_table(profile.sparkSession, rows, "component int, variable string, loading double, variance_share double")
+    schema = "component int, variable string, loading double, variance_share double"
+    return small_table(profile.sparkSession, rows, schema)

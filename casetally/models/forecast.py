@@ -74,7 +74,8 @@ def forecast_cases(reports: DataFrame, last_day: date = LAST_TRAINING_DAY, horiz
 
     Later reports play no part in the forecast. They are only shown beside it, as ``actual``.
     """
-    situations = materialize(_situations(place_days(reports.filter(F.col("report_date") <= last_day)), last_day, horizon))
+    history = place_days(reports.filter(F.col("report_date") <= last_day))
+    situations = materialize(_situations(history, last_day, horizon))
     first_target, last_target = last_day + timedelta(1), last_day + timedelta(horizon)
     targets = (
         situations.filter(F.col("period") == 0)

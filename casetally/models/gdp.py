@@ -50,5 +50,6 @@ def fill_gdp(demographics: DataFrame, folds: int = 5, min_known: int = 10) -> Da
         fits = fit_linear(training.filter(~_by_fold(outlier, F.lit(False))), terms, target, F.col("fold"))
         per_head = {fold: F.exp(clamp(predict(fit, terms), *fit.target_range)) for fold, fit in fits.items()}
         estimate = _by_fold(per_head, F.lit(FALLBACK_GDP_PER_HEAD)) * F.col("population")
-    estimated = states.withColumn("estimate", estimate)
-    return estimated.select(*STATE, gdp.isNull().alias("imputed"), "estimate", F.coalesce(gdp, "estimate").alias("gdp_filled"))
+    return states.withColumn("estimate", estimate).select(
+        *STATE, gdp.isNull().alias("imputed"), "estimate", F.coalesce(gdp, "estimate").alias("gdp_filled")
+    )

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casetally.functions.numbers import ratio
+
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(16)])
 _ROWS_AT_ONCE = 512
 _SUMS = ("n", "x", "y", "xx", "yy", "xy")
@@ -59,7 +61,8 @@ def correlation_bounds(
     def varies(side: str) -> Column:
         return scatter(side, side) > 1e-13 * F.sum("n") * F.sum(side + side)
 
-    r = F.when(varies("x") & varies("y"), F.try_divide(scatter("x", "y"), F.sqrt(scatter("x", "x") * scatter("y", "y"))))
+    spread = F.when(varies("x") & varies("y"), F.sqrt(scatter("x", "x") * scatter("y", "y")))
+    r = ratio(scatter("x", "y"), spread)
     bounds = F.percentile("r", [(1 - coverage) / 2, (1 + coverage) / 2])
     schema = ", ".join(["pair bigint", "replicate bigint", *[f"{name} double" for name in _SUMS]])
     return (

@@ -1,8 +1,10 @@
-"""Two ways to keep costly per-row work cheap. Neither changes a result."""
+"""Ways to steer how Spark does its work. None of them changes a result."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 500_000
+
 
 def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is worked out once per row, however often later steps use it.
@@ -17,3 +19,11 @@ def use_all_cores(scan: DataFrame, unique_key: str) -> DataFrame:
     """Spread a scan that has fewer splits than the cluster has cores. Larger ones are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, unique_key) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def broadcast_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a stored table of narrow rows, and have joins broadcast it if it is small. Otherwise they shuffle.
+
+    Spark does not know a checkpoint's size until it has started to shuffle the other side of the join too.
+    """
+    return F.broadcast(stored) if stored.count() <= max_rows else stored

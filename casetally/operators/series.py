@@ -100,7 +100,7 @@ def running_median(df: DataFrame, keys: Sequence[str], column: str, radius: int)
     """
     series = along(keys)
     pairs = [(F.lag(column, step).over(series), F.lead(column, step).over(series)) for step in range(1, radius + 1)]
-    complete = [F.when(one.isNotNull() & other.isNotNull(), F.array(one, other)).otherwise(F.array()) for one, other in pairs]
+    complete = [F.when(F.isnull(one + other), F.array()).otherwise(F.array(one, other)) for one, other in pairs]
     windowed = df.withColumn("_values", F.sort_array(F.concat(F.array(column), *complete)))
     return windowed.select(*df.columns, sorted_median(F.col("_values")).alias(f"{column}_median"))
 

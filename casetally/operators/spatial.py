@@ -101,7 +101,9 @@ def _link_cells(located: DataFrame, group: str, key: str, max_comparisons: int)
     """
     a, b = F.col("a"), F.col("b")
     cells = [group, a["cell"].alias("a"), b["cell"].alias("b")]
-    gaps = [F.greatest(a["low"][axis] - b["high"][axis], b["low"][axis] - a["high"][axis], F.lit(0.0)) for axis in _AXES]
+    gaps = [
+        F.greatest(a["low"][axis] - b["high"][axis], b["low"][axis] - a["high"][axis], F.lit(0.0)) for axis in _AXES
+    ]
     verdict = (
         F.when(_squared_distance(a["sample"], b["sample"]) <= _STEP_SQUARED, "linked")
         .when(sum(gap * gap for gap in gaps) > _STEP_SQUARED, "apart")

@@ -142,7 +142,9 @@ def arrival_delays(global_reports: DataFrame, us_reports: DataFrame) -> DataFram
     return counts.withColumn("share_arrived", rows.over(source.orderBy("delay_days")) / rows.over(source))
 
 
-def totals_as_known(reports: DataFrame, first_cutoff: date = FIRST_CUTOFF, last_cutoff: date = LAST_CUTOFF) -> DataFrame:
+def totals_as_known(
+    reports: DataFrame, first_cutoff: date = FIRST_CUTOFF, last_cutoff: date = LAST_CUTOFF
+) -> DataFrame:
     """Each country's case total before weekly cutoffs: as known at the time, and with late reports included.
 
     A place contributes its newest figure, however old. Rather than look that up for every place and cutoff,

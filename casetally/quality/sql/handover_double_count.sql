@@ -1,6 +1,7 @@
 WITH held AS (
     SELECT *,
-        coalesce(lead(report_date) OVER (PARTITION BY country, state ORDER BY report_date) - 1, report_date) AS held_until
+        coalesce(lead(report_date) OVER (PARTITION BY country, state ORDER BY report_date) - 1, report_date)
+            AS held_until
     FROM ${daily_summary}
 ), days AS (
     SELECT country, report_date, sum(confirmed)::BIGINT AS summed_new FROM held GROUP BY ALL

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from casetally.functions.csv_text import file_date
 from casetally.names import GLOBAL_FEED, US_FEED
 from casetally.operators.combining import union_all
+from casetally.operators.evaluation import broadcast_if_small
 from casetally.sources.snapshots import COMPLETE_MARKER, PART_PREFIX, stamped_name
 from casetally.storage.files import publish, to_uri, touch
 from casetally.storage.workspace import materialize
@@ -81,7 +82,7 @@ def _restore(files: DataFrame, lines: DataFrame, path: str, part_limits: tuple[i
     headers = targets.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).select(
         target(F.col("part")), terminated("header_line")
     )
-    bodies = lines.join(targets.filter(F.isnotnull("header_line")), "file_id").select(
+    bodies = lines.join(broadcast_if_small(targets.filter(F.isnotnull("header_line"))), "file_id").select(
         target(F.pmod(F.xxhash64("line_id"), parts)), terminated("line_text"), "line_id"
     )
     in_order = union_all(headers, bodies).repartition("target").sortWithinPartitions("target", "line_id")

@@ -79,10 +79,12 @@ class StoredTable:
         shards = {shard: folder for shard, folder in (stored | upserts).items() if shard not in touched}
 
         def read_touched(*sources: dict[str, str]) -> DataFrame:
-            return self._read([source[shard] for source in sources for shard in touched & source.keys()], self._schema)
+            folders = [source[shard] for source in sources for shard in touched & source.keys()]
+            return self._read(folders, self._schema)
 
         if touched:
-            kept = read_touched(stored).join(read_touched(upserts, deletes), list(keys), "left_anti")
+            changed_keys = read_touched(upserts, deletes).select(*keys).distinct()
+            kept = read_touched(stored).join(changed_keys, list(keys), "left_anti")
             merged = changes.removesuffix("changes") + "merged"
             self._write(kept.unionByName(read_touched(upserts)), merged, {"shard": self._shard})
             shards |= self._shards_in(merged)

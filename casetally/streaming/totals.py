@@ -73,7 +73,8 @@ def restated_increments(stored: DataFrame, reports: DataFrame) -> DataFrame:
         union_all(recent, baselines, arrived)
         .withColumn("beaten", F.lead(day).over(winner_last).eqNullSafe(day))
         .filter("NOT beaten")
-        .withColumns({"previous_date": F.lag(day).over(place), "confirmed": count - F.lag(count, default=0).over(place)})
+        .withColumn("previous_date", F.lag(day).over(place))
+        .withColumn("confirmed", count - F.lag(count, default=0).over(place))
         .filter((day >= first_day) & ~figures.eqNullSafe(F.col("stored")))
         .select(*stored.columns)
     )

@@ -80,11 +80,13 @@ def _global_reports(random: Random) -> list[dict]:
     ]
     curves = []
     for place in range(100, 112):
-        cases, where = 0, {"country": "US", "state": STATES[place % 5], "latitude": 40 + place % 7 * 0.2, "longitude": 9.0}
+        where = {"country": "US", "state": STATES[place % 5], "latitude": 40 + place % 7 * 0.2, "longitude": 9.0}
+        cases = 0
         for day in STRETCH:
             cases += random.choice([0, 0, 0, 0, 0, 3, 20, 60, -10])
             if random.random() < 0.85:
-                curves.append(_report(random, day) | where | {"place_id": place, "confirmed": cases, "deaths": cases // 40})
+                figures = {"place_id": place, "confirmed": cases, "deaths": cases // 40}
+                curves.append(_report(random, day) | where | figures)
     return _with_repeats(random, scattered + curves, county="Second version")
 
 
@@ -116,7 +118,7 @@ def _archive(random: Random) -> tuple[list[dict], list[dict]]:
             header = random.choice(headers if random.random() < 0.8 else BAD_HEADERS)
             delivered_at = _at(random.choice([date(2020, 4, 1), date(2021, 1, 1)]), random.choice([-1e-6, 0, 0, 5]))
             files.append(
-                {"file_id": file_id, "feed": feed, "file_name": name, "header_line": header, "delivered_at": delivered_at}
+                dict(file_id=file_id, feed=feed, file_name=name, header_line=header, delivered_at=delivered_at)
             )
             texts = [_line(random, header or headers[0]) for _ in range(random.choice([0, 12, 25, 25]))]
             lines += [{"file_id": file_id, "line_text": text} for text in texts + texts[:3]]

@@ -16,7 +16,8 @@ def reports(spark):
         (4, "US", None, day(3), 7, 1),
         (5, None, "Unknown", day(4), None, 2),
     ]
-    return spark.createDataFrame(records, "id int, country string, state string, report_date date, cases int, deaths int")
+    schema = "id int, country string, state string, report_date date, cases int, deaths int"
+    return spark.createDataFrame(records, schema)
 
 
 def ids(df):

@@ -38,7 +38,8 @@ def test_enrichment_keeps_facts_without_a_match(left, right):
 
 
 def test_only_clashing_columns_get_a_suffix(left, right):
-    assert combining.join_suffixed(left, right, ["key"], "_l").columns == ["key", "cases_l", "deaths", "cases", "tested"]
+    joined = combining.join_suffixed(left, right, ["key"], "_l")
+    assert joined.columns == ["key", "cases_l", "deaths", "cases", "tested"]
     with pytest.raises(ValueError, match="cases"):
         combining.join_suffixed(left, right, ["key"])
 

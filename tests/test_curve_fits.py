@@ -70,7 +70,8 @@ def reports(spark, awkward_dir):
 def test_every_place_gets_its_closest_rising_curve(reports, awkward_dir):
     key = ["place_id", "report_date", "confirmed"]
     fitted = curve_fits.monotone_curves(reports).toPandas().sort_values(key)
-    np.testing.assert_array_equal(fitted[key], run_statement("place_days", awkward_dir).to_pandas().sort_values(key)[key])
+    place_days = run_statement("place_days", awkward_dir).to_pandas().sort_values(key)
+    np.testing.assert_array_equal(fitted[key], place_days[key])
     for _, place in fitted.groupby("place_id"):
         np.testing.assert_allclose(place.fitted, closest_rising_curve(place.confirmed.to_numpy()))
 

@@ -100,7 +100,8 @@ def output(spark, inputs, tmp_path_factory):
     earlier = end_to_end.run(spark, *inputs, str(folder), PanelRules(countries=("Canada",)))
     assert rows(earlier, "country", "state", "confirmed") == [("Canada", "Ontario", 1)]
     global_folder, us_folder, sheet = inputs
-    cli.main(["run", "--global-folder", global_folder, "--us-folder", us_folder, "--demographics", sheet, "--output", str(folder)])
+    feeds = ["--global-folder", global_folder, "--us-folder", us_folder]
+    cli.main(["run", *feeds, "--demographics", sheet, "--output", str(folder)])
     return folder
 
 
@@ -153,7 +154,8 @@ def test_the_matrix_is_one_labelled_file_that_agrees_with_the_heatmap(spark, out
     labels = ["Confirmed", "Deaths", "Recovered", "Population", "Urban Population %", "Rural Population %", "HDI"]
     assert header == ["", *labels]
     assert [line[0] for line in lines] == labels
-    assert [float(lines[0][2]), float(lines[0][4]), float(lines[4][6])] == pytest.approx([0.965608, 0.852922, -1], abs=1e-6)
+    coefficients = [float(lines[0][2]), float(lines[0][4]), float(lines[4][6])]
+    assert coefficients == pytest.approx([0.965608, 0.852922, -1], abs=1e-6)
     heatmap = {(x, y): r for x, y, r in report_table(spark, output, "heatmap").collect()}
     assert len(heatmap) == 49
     assert heatmap["deaths", "confirmed"] == float(lines[0][2])

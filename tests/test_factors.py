@@ -58,8 +58,9 @@ def test_bounds_lie_in_the_tails_of_a_true_resampling(spark, count):
 
 def death_rate_terms(spark, states):
     records = states.to_dict("records")
-    reports = table(spark, "global_reports", records + [record | {"report_date": day(-1), "deaths": 9**9} for record in records])
-    return {row.term: row for row in factors.explain_death_rates(reports, table(spark, "demographics", records)).collect()}
+    outdated = [record | {"report_date": day(-1), "deaths": 9**9} for record in records]
+    reports, demographics = table(spark, "global_reports", records + outdated), table(spark, "demographics", records)
+    return {row.term: row for row in factors.explain_death_rates(reports, demographics).collect()}
 
 
 def test_the_regression_equals_numpy_over_the_usable_states(spark):
@@ -94,18 +95,22 @@ def test_components_equal_a_singular_value_decomposition_of_the_complete_rows(sp
     states.loc[0, "hdi"] = np.nan
     complete = states[list(PROFILE_VARIABLES)].dropna()
     _, singular, directions = np.linalg.svd((complete - complete.mean()) / complete.std())
-    found = factors.principal_components(as_profile(spark, states)).toPandas().pivot(index="component", columns="variable")
+    components = factors.principal_components(as_profile(spark, states))
+    found = components.toPandas().pivot(index="component", columns="variable")
     np.testing.assert_allclose(found.loading[complete.columns], directions[:3] * np.sign(directions[:3, :1]), atol=1e-9)
     np.testing.assert_allclose(found.variance_share.hdi, singular[:3] ** 2 / (singular**2).sum())
 
 
-@pytest.mark.parametrize("states", [made_up_states(3), made_up_states(20).assign(recovered=0)], ids=["too few", "constant"])
+@pytest.mark.parametrize(
+    "states", [made_up_states(3), made_up_states(20).assign(recovered=0)], ids=["too few", "constant"]
+)
 def test_there_are_no_components_without_enough_variation(spark, states):
     assert factors.principal_components(as_profile(spark, states)).isEmpty()
 
 
 def filled_gdp(spark, states):
-    return gdp.fill_gdp(table(spark, "demographics", states.to_dict("records"))).toPandas().set_index("state").sort_index()
+    demographics = table(spark, "demographics", states.to_dict("records"))
+    return gdp.fill_gdp(demographics).toPandas().set_index("state").sort_index()
 
 
 def test_hidden_gdp_is_recovered_despite_odd_rows_and_no_row_informs_its_own_estimate(spark):

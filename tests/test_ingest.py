@@ -17,7 +17,7 @@ LINE = "Goa,India,a,1,2,3"
 
 FILES = {
     "global/1-2-2020.csv": [
-        "﻿" + NARROW + "\r",
+        "\ufeff" + NARROW + "\r",
         "Goa,India,a,7,NA\r",
         '"Goa",India,"a",7.0,,""\r',
         "Goa,India,b,7,,",
@@ -84,7 +84,8 @@ def test_cells_are_bound_by_header_and_repeats_follow_the_rule_of_their_feed(spa
 
 
 def test_bad_lines_are_set_aside_but_first_lines_are_not(spark, output):
-    assert rows(ingest.read_quarantined(spark, str(output / "lines")), "file_name", "reason", "line_text", "copies") == [
+    set_aside = ingest.read_quarantined(spark, str(output / "lines"))
+    assert rows(set_aside, "file_name", "reason", "line_text", "copies") == [
         ("1-2-2020.csv", "bad_count", "Goa,India,a,17.5,1,1", 2),
         ("1-2-2020.csv", "bad_count", NARROW, 1),
         ("1-2-2020.csv", "bad_quotes", 'Goa,"India,a,1,1,1', 1),
@@ -104,7 +105,8 @@ def test_restoring_keeps_line_order_and_stays_inside_its_folder(spark, tmp_path)
         for number, name in enumerate(names)
     ]
     lines = [{"line_id": -number, "file_id": 0, "line_text": text} for number, text in enumerate(["z", "", "州"])]
-    restore_folders(table(spark, "snapshot_files", files), table(spark, "snapshot_lines", lines), str(tmp_path / "feeds"))
+    archive = table(spark, "snapshot_files", files), table(spark, "snapshot_lines", lines)
+    restore_folders(*archive, str(tmp_path / "feeds"))
     assert sorted(str(path.relative_to(tmp_path / "feeds/global")) for path in tmp_path.rglob("*.csv")) == [
         "01-02-2020.csv",
         "old/01-02-2020.csv",

@@ -27,9 +27,13 @@ def test_only_places_that_reported_lately_are_forecast_even_from_a_single_report
     last = date(2021, 2, 28)
     points = [(1, -offset, 1000 - 10 * offset) for offset in range(30)] + [(1, 2, 1017), (1, 2, 1019), (1, 3, None)]
     points += [(2, -13, -5), (3, -14, 70), (3, 1, 71), (None, 0, 9)]
-    reports = [{"place_id": place, "report_date": last + timedelta(shift), "confirmed": cases} for place, shift, cases in points]
+    reports = [
+        {"place_id": place, "report_date": last + timedelta(shift), "confirmed": cases}
+        for place, shift, cases in points
+    ]
     found = rows(forecast.forecast_cases(table(spark, "global_reports", reports), last))
-    steady = [(1, last + timedelta(ahead), 1000, 1000 + 10 * ahead, 1019 if ahead == 2 else None) for ahead in range(1, 15)]
+    actual = {2: 1019}
+    steady = [(1, last + timedelta(ahead), 1000, 1000 + 10 * ahead, actual.get(ahead)) for ahead in range(1, 15)]
     assert found == steady + [(2, last + timedelta(ahead), -5, 0, None) for ahead in range(1, 15)]
 
 
@@ -55,7 +59,8 @@ def test_later_verdicts_change_no_score(spark, sample_dir, scored, tmp_path):
 
 
 def test_the_saved_model_gives_the_same_scores(spark, sample_dir, scored):
-    again = corrupt_points.score_with_saved_model(read_table(spark, sample_dir, "global_reports"), str(scored[0] / "model"))
+    reports = read_table(spark, sample_dir, "global_reports")
+    again = corrupt_points.score_with_saved_model(reports, str(scored[0] / "model"))
     later = again.filter(F.col("report_date") >= corrupt_points.FIRST_SCORED_DAY)
     assert [row[2] for row in rows(later)] == [row[3] for row in scored[1]]
 
@@ -64,6 +69,9 @@ def test_verdicts_of_one_kind_give_a_constant_score(spark, tmp_path):
     days = [date(2020, 11, 30), date(2020, 12, 1), date(2020, 12, 2)]
     reports = table(spark, "global_reports", [{"place_id": 1, "report_date": on, "confirmed": 5} for on in days])
     verdicts = enumerate(zip(days, [False, True, None]))
-    reviews = [{"review_id": number, "place_id": 1, "report_date": on, "corrupt": corrupt} for number, (on, corrupt) in verdicts]
+    reviews = [
+        {"review_id": number, "place_id": 1, "report_date": on, "corrupt": corrupt}
+        for number, (on, corrupt) in verdicts
+    ]
     found = corrupt_points.score_later_points(reports, table(spark, "point_reviews", reviews), str(tmp_path))
     assert rows(found) == [(1, days[1], True, 0.5), (1, days[2], None, 0.5)]

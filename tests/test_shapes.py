@@ -36,7 +36,8 @@ def test_neighbours_are_found_in_small_blocks_although_a_third_of_the_vectors_ar
 @pytest.mark.usefixtures("scattered")
 def test_few_vectors_each_get_all_the_others(spark):
     found = nearest_neighbours(as_table(spark, [[1, 0], [3, 1], [0, 2]]), 5)
-    assert rows(found, "id", "rank_no", "neighbour") == [(0, 1, 1), (0, 2, 2), (1, 1, 0), (1, 2, 2), (2, 1, 1), (2, 2, 0)]
+    expected = [(0, 1, 1), (0, 2, 2), (1, 1, 0), (1, 2, 2), (2, 1, 1), (2, 2, 0)]
+    assert rows(found, "id", "rank_no", "neighbour") == expected
     assert nearest_neighbours(as_table(spark, [[1, 0]]), 5).isEmpty()
 
 
@@ -85,4 +86,5 @@ def test_state_types_come_with_mean_curves_that_add_up_to_one(spark, awkward_dir
     means = curves.groupby(states.cluster_no).mean()
     assert means.index.tolist() == [0, 1, 2, 3, 4]
     np.testing.assert_allclose(mean_curves.pivot(index="cluster_no", columns="month_start"), means, atol=1e-12)
-    np.testing.assert_allclose(states.distance, np.linalg.norm(curves - means.loc[states.cluster_no].to_numpy(), axis=1), atol=1e-9)
+    offsets = curves - means.loc[states.cluster_no].to_numpy()
+    np.testing.assert_allclose(states.distance, np.linalg.norm(offsets, axis=1), atol=1e-9)

@@ -43,9 +43,10 @@ def test_no_close_name_is_missed_at_any_length(spark):
 def test_suggestions_ignore_outer_spaces_and_ascii_case_only(spark):
     reported = ["Ohio", " OHIO ", " OHIO ", "Iowo", "Éire", "Al", "Nowhere", None]
     listed = ["Ohio", "Iowa", "IOWA", "Iowe", "éire", "All"]
+    abroad = {"country": "India", "state": "Nowhere"}
     suggestions = state_names.suggest_spellings(
         table(spark, "global_reports", [{"country": "US", "state": state} for state in reported]),
-        table(spark, "demographics", [{"country": "US", "state": state} for state in listed] + [{"country": "India", "state": "Nowhere"}]),
+        table(spark, "demographics", [{"country": "US", "state": state} for state in listed] + [abroad]),
     )
     assert rows(suggestions.drop("country")) == [
         (" OHIO ", 2, "Ohio", 0),
@@ -59,8 +60,10 @@ def test_suggestions_ignore_outer_spaces_and_ascii_case_only(spark):
 def test_long_chains_end_and_loops_of_any_length_are_found(spark):
     chain = [(number, number + 1) for number in range(70)]
     loops = [(100, 101), (101, 100), (200, 201), (201, 202), (202, 200), (198, 199), (199, 200)]
-    links = spark.createDataFrame([("a", *link) for link in chain + loops] + [("b", 70, 0)], "team string, old int, new int")
-    expected = [("a", old, 70, 70 - old, False) for old, _ in chain] + [("a", old, None, None, True) for old, _ in sorted(loops)]
+    records = [("a", *link) for link in chain + loops] + [("b", 70, 0)]
+    links = spark.createDataFrame(records, "team string, old int, new int")
+    expected = [("a", old, 70, 70 - old, False) for old, _ in chain]
+    expected += [("a", old, None, None, True) for old, _ in sorted(loops)]
     assert rows(follow_chains(links, ["team"], "old", "new")) == [*expected, ("b", 70, 0, 1, False)]
 
 
@@ -71,4 +74,5 @@ def test_reports_take_final_names_except_where_renamings_loop(spark):
     reports = table(spark, "global_reports", [{"country": country, "state": state} for country, state in keys])
     resolved = state_names.resolve_states(reports, state_names.final_names(table(spark, "state_aliases", aliases)))
     assert resolved.columns == reports.columns
-    assert rows(resolved, "country", "state") == [("India", "A"), ("US", None), ("US", "C"), ("US", "Other"), ("US", "X")]
+    expected = [("India", "A"), ("US", None), ("US", "C"), ("US", "Other"), ("US", "X")]
+    assert rows(resolved, "country", "state") == expected

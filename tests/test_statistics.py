@@ -26,7 +26,8 @@ def df(spark, frame):
 
 @pytest.mark.usefixtures("scattered")
 @pytest.mark.parametrize(
-    ("method", "correlate"), [("pearson", statistics.correlation_cells), ("spearman", statistics.rank_correlation_cells)]
+    ("method", "correlate"),
+    [("pearson", statistics.correlation_cells), ("spearman", statistics.rank_correlation_cells)],
 )
 def test_correlations_use_the_rows_that_each_pair_has(df, frame, method, correlate):
     cells = correlate(df, COLUMNS).toPandas().pivot(index="x", columns="y")

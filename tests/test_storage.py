@@ -32,7 +32,8 @@ def test_a_table_that_another_job_wrote_is_not_replaced(spark, tmp_path):
 
 
 def test_a_sheet_saved_on_windows_is_read(spark, tmp_path):
-    write_files(tmp_path, {"sheet.csv": ["﻿" + ",".join(SHEET_HEADERS.values()) + "\r", "India,Goa,150,70,30,0.75,\r"]})
+    header = ",".join(SHEET_HEADERS.values())
+    write_files(tmp_path, {"sheet.csv": [f"\ufeff{header}\r", "India,Goa,150,70,30,0.75,\r"]})
     assert rows(read_dimension(spark, str(tmp_path / "sheet.csv"))) == [("India", "Goa", 150, 70, 30, 0.75, None)]
 
 
