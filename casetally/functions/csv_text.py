@@ -1,21 +1,27 @@
 """Reading file names, headers, cells and counts from the text of snapshot files.
 
 Spark's CSV reader applies one header to a whole folder and guesses its way past broken quotes. Snapshots
-change layout from file to file, and a broken line must be named. So lines are read as text and checked, and
-only then given to the CSV parser.
+change layout from file to file, and a broken line must be named, so lines are read as text and split here.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Cell contents that stand for a missing value.
-MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
+# Cell contents that stand for a missing value, as an empty cell does.
+MISSING_TOKENS = ("NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
 
 _DATED_NAME = r"^([0-9]{1,2})-([0-9]{1,2})-(?!0000)([0-9]{4})\.csv\z"
 _COUNT = r"^-?[0-9]{1,15}(\.0+)?\z"
 # A cell is wholly quoted, with inner quotes doubled, or has neither comma nor quote. The quantifiers are
 # possessive, which keeps matching linear and off the stack however long a cell is.
-_CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+_IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_BARE = r'[^,"]*+'
+_CELL = f'(?:"{_IN_QUOTES}"|{_BARE})'
+_MISSING = "|".join(re.escape(token) for token in MISSING_TOKENS)
+# One cell and its comma. What stands inside the quotes is captured, unless it is a missing value.
+_NEXT_CELL = f'(?:{_MISSING}|"(?:{_MISSING})"|"?((?<="){_IN_QUOTES}|{_BARE})"?),'
 
 
 def file_date(name: Column) -> Column:
@@ -38,21 +44,14 @@ def is_well_quoted(line: Column) -> Column:
     return line.rlike(rf"^{_CELL}(?:,{_CELL})*+\z")
 
 
-def record_pattern(width: Column) -> Column:
-    """A regular expression for the well quoted lines that have at most ``width`` cells."""
-    return F.format_string(rf"^{_CELL}(?:,{_CELL}){{0,%d}}+\z", width - 1)
-
-
-def parse_record(line: Column, width: int) -> Column:
-    """The first ``width`` cells of a well quoted line, as a struct of texts. Cells past its end are null."""
-    return F.from_csv(line, ", ".join(f"cell_{at} string" for at in range(width)), {"escape": '"'})
+def split_cells(line: Column) -> Column:
+    """The cells of a line, to be read with :func:`cell_at`; null if the line is not well quoted."""
+    return F.when(is_well_quoted(line), F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_CELL), 1))
 
 
-def record_cells(record: Column, width: int) -> Column:
-    """A result of :func:`parse_record` as an array, with null for each cell that stands for a missing value."""
-    missing = F.lit(list(MISSING_TOKENS))
-    cells = [record[f"cell_{at}"] for at in range(width)]
-    return F.array(*[F.when(~F.array_contains(missing, cell), cell) for cell in cells])
+def cell_at(cells: Column, position: Column) -> Column:
+    """What the cell at a zero-based position holds; null if it is missing or the line ends before it."""
+    return F.replace(F.nullif(F.get(cells, position), F.lit("")), F.lit('""'), F.lit('"'))
 
 
 def parse_count(content: Column) -> Column:

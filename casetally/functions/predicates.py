@@ -2,6 +2,7 @@
 
 import operator
 from collections.abc import Iterable
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column
@@ -31,3 +32,9 @@ def none_null(columns: Iterable[str]) -> Column:
 def is_listed(column: str, values: Iterable[object]) -> Column:
     """Whether the column holds one of ``values``. Null is never listed."""
     return F.isnotnull(column) & F.col(column).isin(*values)
+
+
+def is_among(column: str, values: Iterable[int | date]) -> Column:
+    """:func:`is_listed` for hundreds of numbers or dates, which ``isin`` would hand to the JVM one at a time."""
+    literals = [f"DATE '{value}'" if isinstance(value, date) else f"{value:d}L" for value in values]
+    return F.expr(f"`{column}` IS NOT NULL AND `{column}` IN ({', '.join(literals)})") if literals else F.lit(False)

@@ -14,16 +14,14 @@ from pyspark.sql import functions as F
 from casetally.functions.numbers import sorted_median
 from casetally.names import PLACE, PLACE_DAY
 from casetally.operators.combining import enrich
+from casetally.operators.evaluation import fixed_layout
 from casetally.operators.series import along
 from casetally.plans.levels import place_days
 from casetally.quality.series import latest_verdicts
-from casetally.session import shuffle_partitions
 from casetally.storage.workspace import materialize
 
 FIRST_SCORED_DAY = date(2020, 12, 1)
 
-_LEAST_TRAINING_ROWS_PER_TASK = 2000
-
 
 def point_features(reports: DataFrame) -> DataFrame:
     """Describe every place-day by an array of ``features``, from two reports to each side of it."""
@@ -57,10 +55,7 @@ def train(features: DataFrame, verdicts: DataFrame) -> RandomForestClassificatio
     class_sizes = dict(examples.groupBy("verdict").count().collect())
     if len(class_sizes) < 2:
         return None
-    # The forest samples rows by their place in a partition, so a fixed layout makes it the same on every run.
-    worthwhile = 1 + sum(class_sizes.values()) // _LEAST_TRAINING_ROWS_PER_TASK
-    tasks = min(worthwhile, shuffle_partitions(features.sparkSession))
-    laid_out = examples.repartition(tasks, *PLACE_DAY).sortWithinPartitions(*PLACE_DAY)
+    laid_out = fixed_layout(examples, sum(class_sizes.values()))
     forest = RandomForestClassifier(numTrees=24, maxDepth=5, minInstancesPerNode=3, seed=0)
     label = F.col("verdict").cast("int")
     return forest.fit(laid_out.select(array_to_vector("features").alias("features"), label.alias("label")))

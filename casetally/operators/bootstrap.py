@@ -8,6 +8,7 @@ again elsewhere, draws the same.
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,35 @@ def _poisson_weights(keys: np.ndarray, replicates: int) -> np.ndarray:
     return np.searchsorted(_POISSON_CDF, bits / 2.0**64).astype(float)
 
 
+def _sum_replicates(
+    batches: Iterator[pa.RecordBatch], pairs: Sequence[tuple[str, str]], replicates: int
+) -> Iterator[pa.RecordBatch]:
+    """One task's weighted sums for each ``pair`` and ``replicate``, over the rows that have both values."""
+    sums = np.zeros((len(_SUMS), len(pairs), replicates))
+    for batch in batches:
+        for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
+            rows = batch.slice(start, _ROWS_AT_ONCE).to_pandas()
+            x, y = (rows[list(side)].to_numpy().T for side in zip(*pairs))
+            terms = np.where(np.isnan(x + y), 0.0, [np.ones_like(x), x, y, x * x, y * y, x * y])
+            sums += terms @ _poisson_weights(rows["key"].to_numpy(), replicates).T
+    pair, replicate = np.indices(sums.shape[1:]).reshape(2, -1)
+    yield pa.record_batch({"pair": pair, "replicate": replicate, **dict(zip(_SUMS, sums.reshape(len(_SUMS), -1)))})
+
+
+def _correlation_of_sums() -> Column:
+    """Aggregate: Pearson's correlation from the tasks' sums; null if a side varies only by rounding error."""
+
+    def scatter(one: str, other: str) -> Column:
+        return F.sum("n") * F.sum(one + other) - F.sum(one) * F.sum(other)
+
+    def varies(side: str) -> Column:
+        return scatter(side, side) > 1e-13 * F.sum("n") * F.sum(side + side)
+
+    spread = F.when(varies("x") & varies("y"), F.sqrt(scatter("x", "x") * scatter("y", "y")))
+    # The last digits depend on the order in which the tasks' sums were added.
+    return F.round(ratio(scatter("x", "y"), spread), 10)
+
+
 def correlation_bounds(
     df: DataFrame, keys: Sequence[str], pairs: Sequence[tuple[str, str]], replicates: int = 2000, coverage: float = 0.95
 ) -> DataFrame:
@@ -43,38 +73,12 @@ def correlation_bounds(
     centred = df.select(
         F.xxhash64(*keys).alias("key"), *[(F.col(name) - centre).alias(name) for name, centre in zip(columns, centres)]
     )
-
-    def weighted_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(_SUMS), len(pairs), replicates))
-        for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
-                rows = batch.slice(start, _ROWS_AT_ONCE)
-                x, y = (np.array([rows[name].to_numpy(zero_copy_only=False) for name in side]) for side in zip(*pairs))
-                terms = np.where(np.isnan(x + y), 0.0, [np.ones_like(x), x, y, x * x, y * y, x * y])
-                sums += terms @ _poisson_weights(rows["key"].to_numpy(), replicates).T
-        pair, replicate = np.indices(sums.shape[1:]).reshape(2, -1)
-        yield pa.record_batch({"pair": pair, "replicate": replicate, **dict(zip(_SUMS, sums.reshape(len(_SUMS), -1)))})
-
-    def scatter(one: str, other: str) -> Column:
-        return F.sum("n") * F.sum(one + other) - F.sum(one) * F.sum(other)
-
-    def varies(side: str) -> Column:
-        return scatter(side, side) > 1e-13 * F.sum("n") * F.sum(side + side)
-
-    spread = F.when(varies("x") & varies("y"), F.sqrt(scatter("x", "x") * scatter("y", "y")))
-    r = ratio(scatter("x", "y"), spread)
-    bounds = F.percentile("r", [(1 - coverage) / 2, (1 + coverage) / 2])
     schema = ", ".join(["pair bigint", "replicate bigint", *[f"{name} double" for name in _SUMS]])
-    return (
-        centred.mapInArrow(weighted_sums, schema)
+    draws = (
+        centred.mapInArrow(partial(_sum_replicates, pairs=pairs, replicates=replicates), schema)
         .groupBy("pair", "replicate")
-        # Rounding hides the order in which the tasks' sums were added.
-        .agg(F.round(r, 10).alias("r"))
-        .groupBy("pair")
-        .agg(
-            *[F.lit(list(side))[F.col("pair")].alias(name) for name, side in zip("xy", zip(*pairs))],
-            bounds[0].alias("lower_bound"),
-            bounds[1].alias("upper_bound"),
-        )
-        .drop("pair")
+        .agg(_correlation_of_sums().alias("r"))
     )
+    x, y = (F.lit(list(side))[F.col("pair")] for side in zip(*pairs))
+    bounds = F.percentile("r", [(1 - coverage) / 2, (1 + coverage) / 2])
+    return draws.groupBy(x.alias("x"), y.alias("y")).agg(bounds[0].alias("lower_bound"), bounds[1].alias("upper_bound"))

@@ -1,50 +1,51 @@
-"""K-means whose groups do not depend on how the rows are partitioned, and of which none stays empty.
+"""K-means that ends with every row nearest to its own group's mean, and with no group empty.
 
-MLlib's version promises neither. Here centres start from a fit to a fixed-size sample of the distinct vectors,
-chosen by hash, which leaves only a few passes over all rows to be made.
+MLlib does the fitting, but promises neither. A few more passes over the rows see to both.
 """
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_SIZE = 10_000
+from casetally.operators.evaluation import fixed_layout
 
-_STARTS = 5
 _MAX_PASSES = 200
 
 
-def k_means(
-    vectors: DataFrame, clusters: int, unsettled_share: float = 0.002, sample_size: int = SAMPLE_SIZE
-) -> tuple[DataFrame, np.ndarray]:
-    """Group rows by their ``vector``, until at most ``unsettled_share`` of them lie nearer another group's mean.
+def k_means(vectors: DataFrame, clusters: int, unsettled_share: float = 0.002) -> tuple[DataFrame, np.ndarray]:
+    """Group stored rows by their ``vector``, until at most ``unsettled_share`` lie nearer another group's mean.
 
     Returns the rows with their ``cluster_no`` and their ``distance`` from its mean, and the means. There are
-    fewer than ``clusters`` groups only if there are fewer different vectors.
+    fewer than ``clusters`` groups only if there are fewer different vectors. A rerun gives the same groups.
     """
-    sample = vectors.groupBy("vector").count().orderBy(F.xxhash64("vector")).limit(sample_size).collect()
-    if not sample:
+    row_count = vectors.count()
+    if row_count == 0:
         return vectors.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)}), np.empty((0, 0))
-    points, weights = (np.array(values) for values in zip(*sample))
-    fits = [_fit_sample(points, weights, min(clusters, len(points)), seed) for seed in range(_STARTS)]
-    centres = min(fits, key=lambda fit: weights @ _squared_distances(points, fit).min(axis=1))
 
-    means, _ = _regroup(vectors, centres, centres)
+    centres = _fit_centres(vectors, clusters, row_count)
     for _ in range(_MAX_PASSES):
-        if (empty := np.isnan(means[:, 0])).any():
-            # The vector that is served worst founds the empty group anew.
-            worst = vectors.orderBy(F.array_min(_distances(centres)).desc(), "vector").first()
-            centres[empty.argmax()] = worst["vector"]
-            means, _ = _regroup(vectors, centres, centres)
-            continue
-        next_means, moved_share = _regroup(vectors, means, centres)
-        if moved_share <= unsettled_share:
-            grouped = vectors.withColumn("cluster_no", _nearest(centres))
+        grouped = vectors.withColumn("cluster_no", _nearest(centres))
+        means = _means(grouped, centres.shape)
+        empty = np.isnan(means).any(axis=1)
+        if empty.any():
+            centres = _refound(vectors, centres, empty)
+        elif grouped.filter(F.col("cluster_no") != _nearest(means)).count() > unsettled_share * row_count:
+            centres = means
+        else:
             return grouped.withColumn("distance", _distances(means)[F.col("cluster_no")]), means
-        centres, means = means, next_means
     raise RuntimeError(f"The groups did not settle in {_MAX_PASSES} passes")
 
 
+def _fit_centres(vectors: DataFrame, clusters: int, row_count: int) -> np.ndarray:
+    """MLlib's centres. If it finds too few, they are repeated, and the repeats show up as empty groups."""
+    estimator = KMeans(k=clusters, maxIter=_MAX_PASSES, tol=1e-4, seed=0)
+    features = fixed_layout(vectors, row_count).select(array_to_vector("vector").alias("features"))
+    found = np.array(estimator.fit(features).clusterCenters())
+    return np.resize(found, (clusters, found.shape[1]))
+
+
 def _distances(centres: np.ndarray) -> Column:
     def distance_to(centre: Column) -> Column:
         squares = F.zip_with("vector", centre, lambda a, b: (a - b) * (a - b))
@@ -58,38 +59,21 @@ def _nearest(centres: np.ndarray) -> Column:
     return F.array_min(numbered)["number"]
 
 
-def _regroup(vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, float]:
-    """The mean of each centre's rows (NaN without any), and the share of rows that ``earlier`` grouped otherwise."""
-    cells = (
-        vectors.withColumn("cluster_no", _nearest(centres))
-        .withColumn("moved", F.col("cluster_no") != _nearest(earlier))
-        .select("cluster_no", "moved", F.posexplode("vector").alias("axis", "value"))
-        .groupBy("cluster_no", "axis")
-        .agg(F.avg("value").alias("mean"), F.count_if("moved").alias("moved"), F.count("*").alias("size"))
-        .collect()
-    )
-    means = np.full_like(centres, np.nan)
-    for cell in cells:
-        means[cell.cluster_no, cell.axis] = cell.mean
-    return means, sum(cell.moved for cell in cells) / sum(cell.size for cell in cells)
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-
-def _fit_sample(points: np.ndarray, weights: np.ndarray, clusters: int, seed: int) -> np.ndarray:
-    """Starting centres: k-means++ and then Lloyd's steps on the weighted sample."""
-    generator = np.random.default_rng(seed)
-    centres, odds = points[:0], weights.astype(float)
-    for _ in range(clusters):
-        centres = np.vstack([centres, generator.choice(points, p=odds / odds.sum())])
-        odds = weights * _squared_distances(points, centres).min(axis=1)
-    for _ in range(_MAX_PASSES):
-        members = (_squared_distances(points, centres).argmin(axis=1) == np.arange(clusters)[:, None]) * weights
-        if not members.any(axis=1).all():
-            break
-        centres, earlier = members @ points / members.sum(axis=1, keepdims=True), centres
-        if np.array_equal(centres, earlier):
-            break
-    return centres
+def _means(grouped: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
+    """Each group's mean vector; NaN for a group without rows."""
+    entries = grouped.select("cluster_no", F.posexplode("vector").alias("axis", "value"))
+    means = np.full(shape, np.nan)
+    for cluster_no, axis, mean in entries.groupBy("cluster_no", "axis").avg("value").collect():
+        means[cluster_no, axis] = mean
+    return means
+
+
+def _refound(vectors: DataFrame, centres: np.ndarray, empty: np.ndarray) -> np.ndarray:
+    """Move one empty group's centre to the vector that is served worst, or drop them all if none is left over."""
+    gaps = vectors.select(F.array_min(_distances(centres)).alias("gap"), "vector")
+    gap, vector = gaps.orderBy(F.desc("gap"), "vector").first()
+    if gap < 1e-12:
+        return centres[~empty]
+    moved = centres.copy()
+    moved[empty.argmax()] = vector
+    return moved

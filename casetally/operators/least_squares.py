@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,19 +41,24 @@ def fit_linear(df: DataFrame, terms: Sequence[Column], target: Column, group: Co
         .select("group", values, F.posexplode(values).alias("i", "a"))
         .select("group", "i", a, F.posexplode(values).alias("j", "b"))
         .groupBy("group", "i", "j")
-        .agg(F.count("*"), F.avg(b), F.min(b), F.max(b), F.covar_pop(a, b))
-        .collect()
+        .agg(
+            F.count("*").alias("rows"),
+            F.covar_pop(a, b).alias("covariance"),
+            F.avg(b).alias("mean"),
+            F.min(b).alias("low"),
+            F.max(b).alias("high"),
+        )
     )
-    size, fits = len(terms) + 1, {}
-    for key in {cell.group for cell in cells}:
-        moments = np.array([cell[3:] for cell in sorted(cells) if cell.group == key]).T.reshape(-1, size, size)
-        counts, means, lows, highs, covariance = moments
-        fits[key] = _solve(int(counts[0, 0]), means[0], lows[0], highs[0], covariance)
-    return fits
+    by_group = cells.toArrow().to_pandas().sort_values(["i", "j"]).groupby("group")
+    return {int(key): _solve(moments) for key, moments in by_group}
 
 
-def _solve(count: int, means: np.ndarray, lows: np.ndarray, highs: np.ndarray, covariance: np.ndarray) -> LinearFit:
+def _solve(moments: pd.DataFrame) -> LinearFit:
     """Solve the normal equations in standard units. The target is the last variable."""
+    variables = moments[moments["i"] == 0]
+    count = int(variables["rows"].iloc[0])
+    means, lows, highs = variables[["mean", "low", "high"]].to_numpy().T
+    covariance = moments["covariance"].to_numpy().reshape(len(means), -1)
     varies = lows < highs
     covariance = covariance * np.outer(varies, varies)
     spread = np.where(varies, np.sqrt(np.diag(covariance)), 1.0)[:-1]

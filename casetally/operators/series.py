@@ -26,6 +26,11 @@ def within_days(keys: Sequence[str], first: int, last: int, order: str = "report
     return Window.partitionBy(*keys).orderBy(F.unix_date(order)).rangeBetween(first, last)
 
 
+def last_rows(df: DataFrame, keys: Sequence[str], columns: Sequence[str], order: str = "report_date") -> DataFrame:
+    """Each series' last row, found by an aggregation so that only one row per series and task is shuffled."""
+    return df.groupBy(*keys).agg(F.max(order).alias(order), *[F.max_by(name, order).alias(name) for name in columns])
+
+
 def previous(
     df: DataFrame,
     keys: Sequence[str],

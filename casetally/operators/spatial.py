@@ -27,6 +27,9 @@ _AXES = ("x", "y", "z")
 _STEP_SQUARED = 3.0
 # A cell's number packs its three coordinates, offset to be positive, into this many bits each.
 _BITS = 20
+# Spare cells around the globe, so that looking for nearby cells never leaves the grid.
+_MARGIN = 3
+# A step reaches at most two cells along each axis. Of two opposite offsets, one is enough to find a pair.
 _NEARBY_CELLS = [
     offset for x, y, z in product(range(-2, 3), repeat=3) if (offset := (x << 2 * _BITS) + (y << _BITS) + z) > 0
 ]
@@ -44,32 +47,37 @@ def connect_points(
     Points have a ``latitude``, a ``longitude`` and a ``key`` that is unique within their ``group``. A step is
     a great-circle distance of at most ``step_km``.
     """
-    side = 2 * math.sin(step_km / (2 * EARTH_RADIUS_KM)) / math.sqrt(_STEP_SQUARED)
-    reach = math.ceil(1 / side) + 2
-    if not 0 < 2 * reach < 2**_BITS:
+    radius = math.sqrt(_STEP_SQUARED) / (2 * math.sin(step_km / (2 * EARTH_RADIUS_KM)))
+    grid_bits = math.ceil(2 * radius + 2 * _MARGIN).bit_length()
+    if radius < 0 or grid_bits > _BITS:
         raise ValueError(f"A step of {step_km} km is too short for the grid")
-    latitude, longitude = F.radians("latitude"), F.radians("longitude")
-    on_unit_sphere = (F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude))
-    cell = sum(F.shiftleft(F.floor(axis) + reach, _BITS * place) for place, axis in enumerate(_AXES))
-    located = materialize(
-        points.withColumns({axis: value / side for axis, value in zip(_AXES, on_unit_sphere)}).withColumn("cell", cell)
-    )
-
+    located = materialize(_locate(points, radius))
     links = _link_cells(located, group, key, max_comparisons)
+
+    # Each stage joins up the cells inside every region, and leaves the next only the links that cross a border.
     labelled = located.select(*points.columns, F.col("cell").alias("area"))
-    for region_bits in range(_REGION_BITS, (2 * reach).bit_length() + _REGION_BITS, _REGION_BITS):
+    for region_bits in range(_REGION_BITS, grid_bits + _REGION_BITS, _REGION_BITS):
         in_one_region = _region("a", region_bits) == _region("b", region_bits)
-        roots = materialize(
-            links.filter(in_one_region)
-            .withColumn("region", _region("a", region_bits))
-            .groupBy(group, "region")
-            .applyInArrow(_to_roots, links.schema)
-        )
+        regions = links.filter(in_one_region).withColumn("region", _region("a", region_bits)).groupBy(group, "region")
+        roots = materialize(regions.applyInArrow(_to_roots, links.schema))
         labelled = _relabel(labelled, "area", roots, group)
         links = _relabel(_relabel(links.filter(~in_one_region), "a", roots, group), "b", roots, group).distinct()
     return labelled
 
 
+def _locate(points: DataFrame, radius: float) -> DataFrame:
+    """Add ``x``, ``y`` and ``z`` on a globe of that radius in cell sides, and the number of the ``cell``."""
+    latitude, longitude = F.radians("latitude"), F.radians("longitude")
+    position = {
+        "x": radius * F.cos(latitude) * F.cos(longitude),
+        "y": radius * F.cos(latitude) * F.sin(longitude),
+        "z": radius * F.sin(latitude),
+    }
+    offset = math.floor(radius) + _MARGIN
+    cell = sum(F.shiftleft(F.floor(axis) + offset, _BITS * place) for place, axis in enumerate(_AXES))
+    return points.withColumns(position).withColumn("cell", cell)
+
+
 def _squared_distance(one: Column, other: Column) -> Column:
     gaps = [one[axis] - other[axis] for axis in _AXES]
     return sum(gap * gap for gap in gaps)
@@ -93,47 +101,57 @@ def _describe_boxes(located: DataFrame, group: str, key: str, halvings: int) ->
     return boxed.groupBy(group, "cell", "parent", "box").agg(description.alias("description"))
 
 
-def _link_cells(located: DataFrame, group: str, key: str, max_comparisons: int) -> DataFrame:
-    """The pairs of cells ``a`` and ``b`` that have points within a step of each other.
+def _nearby_cells(located: DataFrame, group: str, key: str) -> DataFrame:
+    """The descriptions ``a`` and ``b`` of occupied cells that a step might reach across."""
+    cells = _describe_boxes(located, group, key, 0).select(group, "cell", "description")
+    # Most nearby cells are empty, so only numbers travel until an occupied one is found.
+    return (
+        cells.select(group, "cell", F.explode(F.lit(_NEARBY_CELLS)).alias("offset"))
+        .withColumn("nearby", F.col("cell") + F.col("offset"))
+        .join(cells.toDF(group, "nearby", "b").hint("shuffle_hash"), [group, "nearby"])
+        .join(cells.toDF(group, "cell", "a"), [group, "cell"])
+    )
 
-    A pair of boxes is settled if their extents are too far apart, or their sample points close enough. Of the
-    rest, small ones are compared point by point, and crowded ones are halved and looked at again.
-    """
+
+def _verdict(max_comparisons: int) -> Column:
+    """Whether boxes ``a`` and ``b`` are ``linked`` or ``apart``, or else ``small`` or too ``crowded`` to compare."""
     a, b = F.col("a"), F.col("b")
-    cells = [group, a["cell"].alias("a"), b["cell"].alias("b")]
     gaps = [
         F.greatest(a["low"][axis] - b["high"][axis], b["low"][axis] - a["high"][axis], F.lit(0.0)) for axis in _AXES
     ]
-    verdict = (
+    return (
         F.when(_squared_distance(a["sample"], b["sample"]) <= _STEP_SQUARED, "linked")
         .when(sum(gap * gap for gap in gaps) > _STEP_SQUARED, "apart")
         .when(a["size"] * b["size"] <= max_comparisons, "small")
         .otherwise("crowded")
     )
 
-    boxes = _describe_boxes(located, group, key, 0).select(group, "cell", "description")
-    # Most nearby cells are empty, so only numbers travel until one is found.
-    pairs = (
-        boxes.select(group, "cell", F.explode(F.lit(_NEARBY_CELLS)).alias("offset"))
-        .withColumn("nearby", F.col("cell") + F.col("offset"))
-        .join(boxes.toDF(group, "nearby", "b").hint("shuffle_hash"), [group, "nearby"])
-        .join(boxes.toDF(group, "cell", "a"), [group, "cell"])
-    )
-    links = []
+
+def _link_cells(located: DataFrame, group: str, key: str, max_comparisons: int) -> DataFrame:
+    """The pairs of cells ``a`` and ``b`` that have points within a step of each other.
+
+    A pair of boxes is settled if their extents are too far apart, or their sample points close enough. Of the
+    rest, small ones are compared point by point, and crowded ones are halved and looked at again.
+    """
+    a, b, verdict = F.col("a"), F.col("b"), F.col("verdict")
+    cells = {"cell_a": a["cell"], "cell_b": b["cell"]}
+
+    def cells_of(pairs: DataFrame) -> DataFrame:
+        return pairs.withColumns(cells).select(group, *cells)
+
+    pairs, links = _nearby_cells(located, group, key), []
     for halvings in range(_MAX_HALVINGS):
-        judged = materialize(pairs.select(group, a, b, verdict.alias("verdict")).filter("verdict != 'apart'"))
+        judged = materialize(pairs.select(group, a, b, _verdict(max_comparisons).alias("verdict")))
         points = located.select(group, _box(halvings).alias("parent"), F.struct("cell", *_AXES).alias("description"))
-        compared = _pair_contents(judged.filter("verdict = 'small'"), points, group)
+        compared = _pair_contents(judged.filter(verdict == "small"), points, group)
         close = compared.filter(_squared_distance(a, b) <= _STEP_SQUARED)
-        found = union_all(judged.filter("verdict = 'linked'").select(*cells), close.select(*cells))
-        links.append(materialize(found.distinct()))
+        found = materialize(union_all(cells_of(judged.filter(verdict == "linked")), cells_of(close)).distinct())
+        links.append(found.toDF(group, "a", "b"))
 
-        crowded = judged.filter("verdict = 'crowded'")
+        crowded = judged.filter(verdict == "crowded")
         if crowded.isEmpty():
             break
-        unsettled = crowded.withColumns({"cell_a": a["cell"], "cell_b": b["cell"]}).join(
-            links[-1].toDF(group, "cell_a", "cell_b"), [group, "cell_a", "cell_b"], "left_anti"
-        )
+        unsettled = crowded.withColumns(cells).join(found, [group, *cells], "left_anti")
         pairs = _pair_contents(unsettled, _describe_boxes(located, group, key, halvings + 1), group)
     return union_all(*links)
 
@@ -156,6 +174,7 @@ def _to_roots(links: pa.Table) -> pa.Table:
     """Link each cell ``a`` of one region straight to ``b``, the least cell that it is connected with there."""
     cells, ends = np.unique([links["a"].to_numpy(), links["b"].to_numpy()], return_inverse=True)
     root = np.arange(len(cells))
+    # While a link's two ends have different roots, hang the greater under the lesser and flatten the trees.
     while np.ptp(tips := root[ends.reshape(2, -1)], axis=0).any():
         np.minimum.at(root, tips.max(axis=0), tips.min(axis=0))
         while (root[root] != root).any():

@@ -6,7 +6,8 @@ and their true distance decides.
 * Short names: two names within ``k`` edits become equal when at most ``k`` characters are deleted from each.
   Such keys are nearly whole names, so names that only share a common word do not meet.
 * Long names would have too many of those. A listed one is cut into ``k + 1`` pieces, one of which no edit
-  touches; it stands in the other name too, at most ``k`` places away.
+  touches; it stands in the other name too, at most ``k`` places away. Long names that share a third of their
+  text do meet, so the limit is set above the length of any real name.
 """
 
 from collections.abc import Sequence
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from casetally.operators.combining import union_all
 from casetally.session import shuffle_partitions
 
-LONGEST_SHORT_NAME = 64
+LONGEST_SHORT_NAME = 96
 
 
 def _deletion_keys(names: DataFrame, name: str, edits: int) -> DataFrame:

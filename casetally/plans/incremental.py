@@ -1,103 +1,23 @@
 """Keeping a stored daily summary current as snapshot files arrive, late or sent again."""
 
-import json
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.functions.calendar import month_number
+from casetally.functions.predicates import is_among
 from casetally.names import MEASURES, STATE, STATE_DAY
 from casetally.operators.combining import union_all
-from casetally.plans import ingest
+from casetally.operators.series import last_rows
+from casetally.plans.ledger import LoadLedger
 from casetally.plans.panel import panel_of_snapshots
 from casetally.plans.summary import FIGURES, SUMMARY_SCHEMA, prefer_us_feed, reopen, restate
 from casetally.rules import PANEL_RULES, PanelRules
-from casetally.sources.snapshots import Delivery, list_deliveries, read_headers, scan_snapshots
-from casetally.storage.files import list_folder, publish, read_bytes, to_uri
-from casetally.storage.sinks import write_table
 from casetally.storage.stored_table import StoredTable
 
 
-@dataclass(frozen=True)
-class Load:
-    """What one load of new deliveries touched.
-
-    Attributes:
-        days: The days for which a file came.
-        files: The manifest's rows for those days, in both feeds and from all loads so far.
-        rows: The typed rows of the files now accepted for those days.
-    """
-
-    days: list[date]
-    files: DataFrame
-    rows: DataFrame
-
-
-class LoadLedger:
-    """The record of which deliveries are loaded, with their typed rows and bad lines, kept under ``path``.
-
-    Each load has the folders ``manifest/load=<n>``, with the status of every file so far, and
-    ``lines/load=<n>``. It is finished once the file ``finished/<n>`` lists its deliveries.
-    """
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._uri = to_uri(spark, path)
-
-    def pending(self, folders: Mapping[str, str]) -> list[Delivery]:
-        """The deliveries in the feeds' folders that no finished load has dealt with."""
-        done = {file_id for record in self._records() for file_id in json.loads(read_bytes(record))}
-        return [delivery for delivery in list_deliveries(self._spark, folders) if delivery.file_id not in done]
-
-    @contextmanager
-    def loading(self, deliveries: Sequence[Delivery], plain_file_lines: DataFrame | None = None) -> Iterator[Load]:
-        """Parse new deliveries, and record them as loaded only if the block that uses them succeeds.
-
-        After a stop they are pending again, so the block must be safe to repeat. A caller that has already
-        scanned the deliveries that are plain files passes their lines as ``plain_file_lines``.
-        """
-        spark, number = self._spark, len(self._records())
-        files = ingest.bind_layouts(ingest.with_file_date(read_headers(spark, deliveries)))
-        files = files.withColumn("loaded_in", F.lit(number))
-        if number:
-            files = files.unionByName(spark.read.schema(files.schema).parquet(self._folder("manifest", number - 1)))
-        manifest = write_table(ingest.settle_status(files), self._folder("manifest", number))
-
-        dated = manifest.filter(F.isnotnull("report_date"))
-        verdicts = dated.select("file_id", "report_date", "status", "loaded_in").collect()
-        days = sorted({file.report_date for file in verdicts if file.loaded_in == number})
-        current = {
-            file.file_id: file.loaded_in
-            for file in verdicts
-            if file.status == ingest.ACCEPTED and file.report_date in days
-        }
-        wanted = [delivery for delivery in deliveries if delivery.file_id in current]
-        if plain_file_lines is None:
-            lines = scan_snapshots(spark, wanted)
-        else:
-            in_parts = [delivery for delivery in wanted if not delivery.is_plain_file]
-            lines = union_all(scan_snapshots(spark, in_parts), plain_file_lines)
-        ingest.store_lines(lines, manifest.filter(F.col("loaded_in") == number), self._folder("lines", number))
-
-        touched = dated.join(dated.filter(F.col("loaded_in") == number), "report_date", "left_semi")
-        rows = ingest.read_loaded(spark, *[self._folder("lines", load) for load in set(current.values())])
-        yield Load(days, touched, rows.join(ingest.accepted(touched), "file_id", "left_semi"))
-
-        with publish(f"{self._uri}/finished/{number:08d}.json") as record:
-            record.write(json.dumps([delivery.file_id for delivery in deliveries]).encode())
-
-    def _folder(self, table: str, number: int) -> str:
-        return f"{self._uri}/{table}/load={number}"
-
-    def _records(self) -> list[str]:
-        entries = list_folder(f"{self._uri}/finished", missing_ok=True)
-        return [f"{self._uri}/finished/{entry.base_name}" for entry in entries if entry.extension == "json"]
-
-
 def summary_changes(stored: DataFrame, panel: DataFrame, days: Sequence[date]) -> DataFrame:
     """How a stored summary changes when ``panel`` becomes the whole truth about ``days``.
 
@@ -107,12 +27,8 @@ def summary_changes(stored: DataFrame, panel: DataFrame, days: Sequence[date]) -
     """
     day, first_day = F.col("report_date"), min(days)
     known = reopen(stored)
-    baselines = (
-        known.filter(day < first_day)
-        .groupBy(*STATE)
-        .agg(F.max(day).alias("report_date"), *[F.max_by(measure, day).alias(measure) for measure in MEASURES])
-    )
-    still_holds = ~day.isin(*days)
+    baselines = last_rows(known.filter(day < first_day), STATE, MEASURES)
+    still_holds = ~is_among("report_date", days)
     recent = known.filter(day >= first_day).withColumns({name: F.when(still_holds, F.col(name)) for name in MEASURES})
     amended = (
         union_all(baselines, recent, prefer_us_feed(panel))
@@ -124,11 +40,14 @@ def summary_changes(stored: DataFrame, panel: DataFrame, days: Sequence[date]) -
 
 
 class IncrementalSummary:
-    """A daily summary under ``path`` that always equals a full run over the files loaded so far."""
+    """A daily summary under ``path`` that always equals a full run over the files loaded so far.
+
+    Its ``ledger`` tells which files were rejected and which lines were set aside.
+    """
 
     def __init__(self, spark: SparkSession, path: str, rules: PanelRules = PANEL_RULES) -> None:
         self._rules = rules
-        self._ledger = LoadLedger(spark, path)
+        self.ledger = LoadLedger(spark, path)
         self._table = StoredTable(spark, f"{path}/summary", SUMMARY_SCHEMA, month_number("report_date"))
 
     def load(self, folders: Mapping[str, str], batch_start: date, delivered_before: date = date.max) -> int:
@@ -138,11 +57,11 @@ class IncrementalSummary:
         found by comparison with the stored rows, so a load that is repeated after a stop logs nothing twice.
         Returns the number of new files, rejected ones included.
         """
-        pending = self._ledger.pending(folders)
+        pending = self.ledger.pending(folders)
         deliveries = [delivery for delivery in pending if delivery.delivered_on < delivered_before]
         if not deliveries:
             return 0
-        with self._ledger.loading(deliveries) as load:
+        with self.ledger.loading(deliveries) as load:
             if load.days:
                 changes = summary_changes(self.read(), panel_of_snapshots(load.rows, self._rules), load.days)
                 logged = changes.withColumn("batch_start", F.lit(batch_start))

@@ -55,9 +55,8 @@ def _choose_layout(layouts: Sequence[Layout]) -> Column:
 def bind_layouts(files: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Work out from each file's ``header_line`` how its lines are to be read.
 
-    Adds ``width``; ``record_pattern``, which its lines must match; ``positions``, the place of each kept column,
-    or null if no layout fits; and ``other_positions``, the further cells in which a line must equal another to
-    be a repeat of it.
+    Adds ``width``; ``positions``, the place of each kept column, or null if no layout fits; and
+    ``other_positions``, the further cells in which a line must equal another to be a repeat of it.
     """
     header, width, layout, found = F.col("header"), F.col("width"), F.col("layout"), F.col("found")
     columns_found = F.transform(layout["positions"], lambda at: layout["headers"][F.get(header, at)])
@@ -72,7 +71,6 @@ def bind_layouts(files: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataF
         .select(
             *files.columns,
             width,
-            csv_text.record_pattern(width).alias("record_pattern"),
             F.when(complete, F.struct(*places)).alias("positions"),
             F.when(layout["repeats_match_all_cells"], others).alias("other_positions"),
         )
@@ -107,31 +105,25 @@ def accepted(manifest: DataFrame) -> DataFrame:
     return manifest.filter(F.col("status") == ACCEPTED)
 
 
-def cells_needed(layouts: Sequence[Layout]) -> int:
-    """How many of a line's first cells it takes to load it, whichever of the layouts it has."""
-    return max(width for layout in layouts for width in layout.widths)
-
-
-def harmonize(lines: DataFrame, width: int) -> DataFrame:
+def harmonize(lines: DataFrame) -> DataFrame:
     """Read lines of all layouts, each joined to its file's row of the manifest, into the same columns.
 
-    Adds the first ``width`` of its ``cells``, the five kept columns, and the ``reason`` why a line is bad:
-    ``bad_quotes``, ``too_wide`` or ``bad_count``, and null for a good one. Blank lines are dropped.
+    Adds ``cells``, the five kept columns, and the ``reason`` why a line is bad: ``bad_quotes``, ``too_wide``
+    or ``bad_count``, and null for a good one. Blank lines are dropped.
     """
-    line, record = F.col("line_text"), F.col("record")
-    # Unlike rlike, regexp_instr keeps a pattern that comes from a column compiled from one row to the next.
-    readable = F.when(F.regexp_instr(line, F.col("record_pattern")) > 0, line)
-    content = {name: F.get("cells", F.col("positions")[name]) for name in _KEPT_COLUMNS}
+    line, cells = F.col("line_text"), F.col("cells")
+    content = {name: csv_text.cell_at(cells, F.col("positions")[name]) for name in _KEPT_COLUMNS}
     counts = {name: csv_text.parse_count(content[name]) for name in MEASURES}
-    malformed = F.when(csv_text.is_well_quoted(line), "too_wide").otherwise("bad_quotes")
-    bad_count = any_of(content[name].isNotNull() & F.isnull(name) for name in MEASURES)
+    reason = (
+        F.when(cells.isNull(), "bad_quotes")
+        .when(F.size(cells) > F.col("width"), "too_wide")
+        .when(any_of(F.isnull(name) & content[name].isNotNull() for name in MEASURES), "bad_count")
+    )
     return (
         lines.filter(F.trim(line) != "")
-        .transform(compute_once, "record", csv_text.parse_record(readable, width))
-        .transform(compute_once, "cells", csv_text.record_cells(record, width))
+        .transform(compute_once, "cells", csv_text.split_cells(line))
         .withColumns(content | counts)
-        .withColumn("reason", F.when(record.isNull(), malformed).when(bad_count, "bad_count"))
-        .drop("record")
+        .withColumn("reason", reason)
     )
 
 
@@ -140,12 +132,12 @@ def collapse_repeats(harmonized: DataFrame, *also_by: Column) -> DataFrame:
 
     Lines are compared by what they hold, so ``7`` equals ``7.0`` and quotes make no difference.
     """
-    others = F.transform("other_positions", lambda at: F.get("cells", at)).alias("other_cells")
+    others = F.transform("other_positions", lambda at: F.ifnull(F.get("cells", at), F.lit(""))).alias("other_cells")
     comparable = harmonized.select("file_id", "feed", "report_date", *_KEPT_COLUMNS, others, *also_by)
     return dedupe_rows(comparable, copies="copies").drop("other_cells")
 
 
-def store_lines(lines: DataFrame, manifest: DataFrame, path: str, layouts: Sequence[Layout] = LAYOUTS) -> None:
+def store_lines(lines: DataFrame, manifest: DataFrame, path: str) -> None:
     """Parse scanned lines of the accepted files and store them, in one pass, as two partitions of ``path``.
 
     ``outcome=loaded`` holds the typed rows and ``outcome=quarantined`` the bad lines with their reasons.
@@ -155,7 +147,7 @@ def store_lines(lines: DataFrame, manifest: DataFrame, path: str, layouts: Seque
     # A scan cannot tell a file's first line from the rest. It fails as a bad count, and is taken out again.
     first_lines = F.when(F.col("line_text") == F.col("header"), F.col("part_count")).otherwise(0)
     distinct = collapse_repeats(
-        harmonize(lines.join(files, ["feed", "entry"]), cells_needed(layouts)),
+        harmonize(lines.join(files, ["feed", "entry"])),
         *[F.when(is_bad, F.col(name)).alias(name) for name in ("reason", "file_name", "line_text")],
         first_lines.alias("first_lines"),
     )
@@ -194,5 +186,5 @@ def ingest_folders(
     manifest = write_table(build_manifest(read_headers(spark, deliveries), layouts), f"{output}/manifest")
     file_ids = {file.file_id for file in accepted(manifest).select("file_id").collect()}
     lines = scan_snapshots(spark, [delivery for delivery in deliveries if delivery.file_id in file_ids])
-    store_lines(lines, manifest, f"{output}/lines", layouts)
+    store_lines(lines, manifest, f"{output}/lines")
     return read_loaded(spark, f"{output}/lines")

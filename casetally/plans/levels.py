@@ -12,7 +12,7 @@ from casetally.functions.predicates import none_null
 from casetally.names import MEASURES, NATIONAL, PLACE, PLACE_DAY, STATE, STATE_DAY
 from casetally.operators.cleaning import dedupe_rows
 from casetally.operators.combining import sum_by
-from casetally.operators.series import to_increments
+from casetally.operators.series import last_rows, to_increments
 
 
 def state_days(reports: DataFrame) -> DataFrame:
@@ -27,8 +27,7 @@ def state_increments(reports: DataFrame, measures: tuple[str, ...] = ("confirmed
 
 def latest_state_days(reports: DataFrame) -> DataFrame:
     """Each state's measures on its last reported day."""
-    latest = [F.max_by(measure, "report_date").alias(measure) for measure in MEASURES]
-    return state_days(reports).groupBy(*STATE).agg(*latest)
+    return last_rows(state_days(reports), STATE, MEASURES)
 
 
 def populated_states(demographics: DataFrame) -> DataFrame:

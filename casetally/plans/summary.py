@@ -24,7 +24,7 @@ def prefer_us_feed(panel: DataFrame) -> DataFrame:
 
     The window is over whole series, not single days, so that taking increments needs no further shuffle.
     """
-    us_feed_last = along(STATE).orderBy("report_date", F.col("feed") == US_FEED)
+    us_feed_last = Window.partitionBy(*STATE).orderBy("report_date", F.col("feed") == US_FEED)
     superseded = F.lead("report_date").over(us_feed_last).eqNullSafe(F.col("report_date"))
     return panel.withColumn("superseded", superseded).filter("NOT superseded").select(*STATE_DAY, *MEASURES)
 

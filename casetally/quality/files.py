@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetally.functions.csv_text import header_cells
+from casetally.functions.csv_text import cell_at, header_cells
 from casetally.functions.predicates import any_of
 from casetally.names import MEASURES, STATE
 from casetally.operators.cleaning import fill_measures
 from casetally.operators.combining import enrich, sum_by
-from casetally.plans.ingest import REPLACED, accepted, cells_needed, collapse_repeats, harmonize
-from casetally.rules import LAYOUTS
+from casetally.plans.ingest import REPLACED, accepted, collapse_repeats, harmonize
 
 
-def _good_lines(files: DataFrame, lines: DataFrame, width: int) -> DataFrame:
-    return harmonize(lines.join(files, "file_id"), width).filter(F.isnull("reason"))
+def _good_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    return harmonize(lines.join(files, "file_id")).filter(F.isnull("reason"))
 
 
 def file_verdicts(manifest: DataFrame, lines: DataFrame) -> DataFrame:
@@ -25,7 +24,7 @@ def file_verdicts(manifest: DataFrame, lines: DataFrame) -> DataFrame:
 
 def bad_lines(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines of accepted files that cannot be read, unchanged, each with its reason."""
-    checked = harmonize(lines.join(accepted(manifest), "file_id"), cells_needed(LAYOUTS))
+    checked = harmonize(lines.join(accepted(manifest), "file_id"))
     return checked.filter(F.isnotnull("reason")).select("line_id", "file_id", "file_name", "reason", "line_text")
 
 
@@ -43,7 +42,7 @@ def changes_on_redelivery(manifest: DataFrame, lines: DataFrame) -> DataFrame:
         .select("old_file_id", *day, F.explode(signs).alias("file_id", "sign"))
     )
     compared = manifest.join(sides, "file_id", "left_semi")
-    rows = collapse_repeats(_good_lines(compared, lines, cells_needed(LAYOUTS)))
+    rows = collapse_repeats(_good_lines(compared, lines))
 
     sign = F.col("sign")
     deltas = {f"{measure}_delta": F.sum(sign * F.col(measure)) for measure in MEASURES}
@@ -83,11 +82,10 @@ def profile_columns(manifest: DataFrame, lines: DataFrame) -> DataFrame:
         )
     )
     content = F.col("content")
-    (widest,) = files.agg(F.max("width")).first()
     filling = (
-        _good_lines(files, lines, widest or 1)
+        _good_lines(files, lines)
         .select("feed", "cells", F.inline("columns"))
-        .withColumn("content", F.get("cells", "position"))
+        .withColumn("content", cell_at(F.col("cells"), F.col("position")))
         .groupBy(*key)
         .agg(
             F.count("*").alias("line_count"),

@@ -6,6 +6,7 @@ folder of that name, holding ``part-*`` files that each start with the header, a
 start with the time of delivery in microseconds and a serial number: ``1584921600000000_61_03-22-2020.csv``.
 """
 
+import codecs
 import hashlib
 import posixpath
 import re
@@ -28,11 +29,22 @@ PART_PREFIX = "part-"
 COMPLETE_MARKER = "_SUCCESS"
 LINE_SCHEMA = "line_text string"
 
-_STAMPED_NAME = re.compile(r"(-?[0-9]{15,18})_(-?[0-9]{1,19})_(.+)")
+_STAMPED_NAME = re.compile(r"(?P<micros>-?[0-9]{15,18})_(?P<id>-?[0-9]{1,19})_(?P<name>[^/]+)")
 
 
 class Delivery(NamedTuple):
-    """One entry of a feed's folder."""
+    """One entry of a feed's folder.
+
+    Attributes:
+        file_id: What tells it from every other delivery, also from a later one under the same name.
+        feed: The feed whose folder it lies in.
+        entry: Its name in that folder.
+        file_name: That name without a stamp. A folder that is no snapshot ends in a slash.
+        delivered_micros: When it was delivered, in microseconds since 1970.
+        uri: Where it lies.
+        header_uri: The file to read its header from; ``None`` if it is empty.
+        part_count: The number of its files, each of which starts with the header.
+    """
 
     file_id: int
     feed: str
@@ -49,9 +61,9 @@ class Delivery(NamedTuple):
         return date(1970, 1, 1) + timedelta(microseconds=self.delivered_micros)
 
     @property
-    def is_plain_file(self) -> bool:
-        """Whether it is a single file with something in it."""
-        return self.header_uri == self.uri
+    def is_single_csv(self) -> bool:
+        """Whether it is one CSV file with at least one line."""
+        return self.header_uri == self.uri and self.entry.endswith(".csv")
 
 
 def stamped_name(file_name: Column, delivered_at: Column, file_id: Column) -> Column:
@@ -59,23 +71,29 @@ def stamped_name(file_name: Column, delivered_at: Column, file_id: Column) -> Co
     return F.format_string("%016d_%d_%s", F.unix_micros(delivered_at), file_id, file_name)
 
 
+def _complete_parts(folder: str) -> list[fs.FileInfo]:
+    """The parts in a folder that is marked complete."""
+    inside = {entry.base_name: entry for entry in list_folder(folder)}
+    return [entry for name, entry in inside.items() if name.startswith(PART_PREFIX) and COMPLETE_MARKER in inside]
+
+
+def _identify(feed: str, name: str, file: fs.FileInfo) -> tuple[int, str, int]:
+    """A delivery's id, name and time, from its stamp or else from what the file system knows."""
+    if stamp := _STAMPED_NAME.fullmatch(name):
+        return int(stamp["id"]), stamp["name"], int(stamp["micros"])
+    micros = (file.mtime_ns or 0) // 1000
+    digest = hashlib.blake2b(f"{feed}/{name}/{micros}/{file.size}".encode(), digest_size=7).digest()
+    return int.from_bytes(digest, "big"), name, micros
+
+
 def _describe(feed: str, folder: str, entry: fs.FileInfo) -> Delivery:
-    uri = f"{folder}/{entry.base_name}"
-    first, first_uri, part_count, ending = entry, uri, 1, ""
-    if not entry.is_file:
-        inside = {child.base_name: child for child in list_folder(uri)}
-        parts = [name for name in inside if name.startswith(PART_PREFIX)]
-        if parts and COMPLETE_MARKER in inside:
-            first, first_uri, part_count = inside[parts[0]], f"{uri}/{parts[0]}", len(parts)
-        else:
-            ending = "/"
-    if not ending and (stamp := _STAMPED_NAME.fullmatch(entry.base_name)):
-        micros, file_id, name = int(stamp[1]), int(stamp[2]), stamp[3]
-    else:
-        micros, name = (first.mtime_ns or 0) // 1000, entry.base_name + ending
-        digest = hashlib.blake2b(f"{feed}/{name}/{micros}/{first.size}".encode(), digest_size=7).digest()
-        file_id = int.from_bytes(digest, "big")
-    return Delivery(file_id, feed, entry.base_name, name, micros, uri, first_uri if first.size else None, part_count)
+    name, uri = entry.base_name, f"{folder}/{entry.base_name}"
+    parts = [entry] if entry.is_file else _complete_parts(uri)
+    file_id, file_name, micros = _identify(feed, name, parts[0]) if parts else _identify(feed, f"{name}/", entry)
+    header_uri = None
+    if parts and parts[0].size > len(codecs.BOM_UTF8):
+        header_uri = uri if entry.is_file else f"{uri}/{parts[0].base_name}"
+    return Delivery(file_id, feed, name, file_name, micros, uri, header_uri, len(parts))
 
 
 def list_deliveries(spark: SparkSession, folders: Mapping[str, str]) -> list[Delivery]:

@@ -10,15 +10,28 @@ to a new folder, and then publishes a small file that says in which folder each
 A table has one writer at a time. Nothing is ever removed, so earlier versions stay readable.
 """
 
-import json
 import uuid
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.session import small_table
-from casetally.storage.files import list_folder, publish, read_bytes, to_uri
+from casetally.storage.files import list_folder, to_uri
+from casetally.storage.journal import Journal
+
+# The folder of each shard, below the table's own.
+Shards = dict[str, str]
+
+
+class _Change(NamedTuple):
+    """Rows that are written but not yet part of the table."""
+
+    number: int
+    folder: str
+    upserts: Shards
+    deletes: Shards
 
 
 class StoredTable:
@@ -36,33 +49,26 @@ class StoredTable:
         self._uri = to_uri(spark, path)
         self._schema = schema
         self._shard = F.lit(0) if shard is None else shard
-
-    @property
-    def version(self) -> int:
-        """The number of changes published so far."""
-        entries = list_folder(f"{self._uri}/versions", missing_ok=True)
-        return sum(entry.extension == "json" for entry in entries)
+        self._versions = Journal(f"{self._uri}/versions")
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The rows of the latest version, or of an earlier one. Later changes do not affect the result."""
-        return self._read(self._shards(self.version if version is None else version).values(), self._schema)
+        """The rows as they now stand, or as they stood after so many changes. Later ones do not affect the result."""
+        shards = self._shards_after(len(self._versions) if version is None else version)
+        return self._read(shards.values(), self._schema)
 
     def change_log(self, schema: str) -> DataFrame:
         """The rows given to all published changes, with any further columns that ``schema`` declares."""
-        folders = [self._description(version)["changes"] for version in range(1, self.version + 1)]
-        return self._read(folders, schema)
+        return self._read([version["changes"] for version in self._versions], schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        base = self.version
-        changes = self._stage(rows, self._shard, F.lit(False))
-        self._publish(base, changes, self._shards_in(f"{changes}/deleted=false"))
+        change = self._stage(rows, self._shard)
+        self._publish(change, change.upserts)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as a shard of their own. This is for tables that take no merges."""
-        base = self.version
-        changes = self._stage(rows, F.lit(base), F.lit(False))
-        self._publish(base, changes, self._shards(base) | self._shards_in(f"{changes}/deleted=false"))
+        change = self._stage(rows, F.lit(len(self._versions)))
+        self._publish(change, self._shards_after(change.number) | change.upserts)
 
     def merge(self, rows: DataFrame, keys: Sequence[str], delete: Column | None = None) -> None:
         """Put ``rows`` in place of the stored rows with the same keys, which must not be null.
@@ -70,30 +76,33 @@ class StoredTable:
         A row for which ``delete`` holds only removes. Shards without such keys are neither read nor written.
         Merging the same rows again changes nothing, which makes it safe to repeat a batch after a stop.
         """
-        base = self.version
-        changes = self._stage(rows, self._shard, F.lit(False) if delete is None else delete)
-        stored = self._shards(base)
-        upserts = self._shards_in(f"{changes}/deleted=false")
-        deletes = self._shards_in(f"{changes}/deleted=true")
-        touched = stored.keys() & (upserts.keys() | deletes.keys())
-        shards = {shard: folder for shard, folder in (stored | upserts).items() if shard not in touched}
-
-        def read_touched(*sources: dict[str, str]) -> DataFrame:
+        change = self._stage(rows, self._shard, delete)
+        stored = self._shards_after(change.number)
+        touched = stored.keys() & (change.upserts.keys() | change.deletes.keys())
+        # The staged rows of a shard that is new to the table already are that shard.
+        shards = {shard: folder for shard, folder in (stored | change.upserts).items() if shard not in touched}
+
+        def read_touched(*sources: Shards) -> DataFrame:
             folders = [source[shard] for source in sources for shard in touched & source.keys()]
             return self._read(folders, self._schema)
 
         if touched:
-            changed_keys = read_touched(upserts, deletes).select(*keys).distinct()
+            changed_keys = read_touched(change.upserts, change.deletes).select(*keys).distinct()
             kept = read_touched(stored).join(changed_keys, list(keys), "left_anti")
-            merged = changes.removesuffix("changes") + "merged"
-            self._write(kept.unionByName(read_touched(upserts)), merged, {"shard": self._shard})
+            merged = f"{change.folder}/merged"
+            self._write(kept.unionByName(read_touched(change.upserts)), merged, {"shard": self._shard})
             shards |= self._shards_in(merged)
-        self._publish(base, changes, shards)
+        self._publish(change, shards)
+
+    def _stage(self, rows: DataFrame, shard: Column, delete: Column | None = None) -> _Change:
+        number, folder = len(self._versions), f"data/{uuid.uuid4().hex}"
+        deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
+        self._write(rows, f"{folder}/changes", {"deleted": deleted, "shard": shard})
+        upserts, deletes = (self._shards_in(f"{folder}/changes/deleted={flag}") for flag in ("false", "true"))
+        return _Change(number, folder, upserts, deletes)
 
-    def _stage(self, rows: DataFrame, shard: Column, delete: Column) -> str:
-        folder = f"data/{uuid.uuid4().hex}/changes"
-        self._write(rows, folder, {"deleted": delete.eqNullSafe(True), "shard": shard})
-        return folder
+    def _publish(self, change: _Change, shards: Shards) -> None:
+        self._versions.add(change.number, {"changes": f"{change.folder}/changes", "shards": shards})
 
     def _write(self, rows: DataFrame, folder: str, layout: dict[str, Column]) -> None:
         laid_out = rows.withColumns(layout)
@@ -109,18 +118,9 @@ class StoredTable:
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*uris, recursiveFileLookup=True)
 
-    def _shards_in(self, folder: str) -> dict[str, str]:
+    def _shards_in(self, folder: str) -> Shards:
         names = [entry.base_name for entry in list_folder(f"{self._uri}/{folder}", missing_ok=True)]
         return {name: f"{folder}/{name}" for name in names if name.startswith("shard=")}
 
-    def _shards(self, version: int) -> dict[str, str]:
-        return self._description(version)["shards"] if version else {}
-
-    def _description(self, version: int) -> dict:
-        return json.loads(read_bytes(f"{self._uri}/versions/{version:08d}.json"))
-
-    def _publish(self, base: int, changes: str, shards: dict[str, str]) -> None:
-        if self.version != base:
-            raise RuntimeError(f"Another writer changed {self._uri} meanwhile")
-        with publish(f"{self._uri}/versions/{base + 1:08d}.json") as file:
-            file.write(json.dumps({"changes": changes, "shards": shards}, indent=1).encode())
+    def _shards_after(self, changes: int) -> Shards:
+        return self._versions[changes - 1]["shards"] if changes else {}

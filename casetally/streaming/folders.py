@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 
 from casetally.functions.calendar import month_number
 from casetally.operators.combining import union_all
-from casetally.plans.incremental import LoadLedger
-from casetally.plans.ingest import accepted
+from casetally.plans.ledger import LoadLedger
 from casetally.plans.panel import panel_of_snapshots
 from casetally.rules import PANEL_RULES, PanelRules
+from casetally.session import small_table
 from casetally.sources.snapshots import LINE_SCHEMA, with_origin
 from casetally.storage.stored_table import StoredTable
 from casetally.streaming.job import StreamJob, each_batch
 
-_FEED_DAY = ["feed", "report_date"]
 _PANEL_SCHEMA = """
     feed string, country string, state string, report_date date,
     confirmed bigint, deaths bigint, recovered bigint, file_id bigint
@@ -41,15 +40,16 @@ def keep_panel(
         deliveries = [
             delivery
             for delivery in ledger.pending(folders)
-            if (delivery.feed, delivery.entry) in in_batch or not delivery.is_plain_file
+            if (delivery.feed, delivery.entry) in in_batch or not delivery.is_single_csv
         ]
         if not deliveries:
             return
-        with ledger.loading(deliveries, plain_file_lines=lines.filter("NOT is_part")) as load:
-            sources = accepted(load.files).select(*_FEED_DAY, "file_id")
-            rows = panel_of_snapshots(load.rows, rules).join(sources, _FEED_DAY)
-            table.merge(union_all(rows, load.files.select(*_FEED_DAY)), _FEED_DAY, delete=F.isnull("file_id"))
+        with ledger.loading(deliveries, streamed=lines.filter("NOT is_part")) as load:
+            rows = panel_of_snapshots(load.rows, rules).join(load.sources, ["feed", "report_date"])
+            # A day may be left without rows, so each is also named alone, to clear it.
+            cleared = small_table(spark, zip(load.days), "report_date date")
+            table.merge(union_all(rows, cleared), ["report_date"], delete=F.isnull("file_id"))
 
-    reader = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(LINE_SCHEMA).options(recursiveFileLookup=True, pathGlobFilter="*.csv")
     arriving = union_all(*[with_origin(reader.text(folder), feed, folder) for feed, folder in folders.items()])
     return StreamJob(table, (each_batch(arriving, apply, output),))

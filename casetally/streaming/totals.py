@@ -1,6 +1,6 @@
 """Streaming jobs that keep the global feed's figures current. Each keeps its table and checkpoint under ``output``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetally.functions.calendar import month_number
@@ -8,7 +8,7 @@ from casetally.functions.predicates import none_null
 from casetally.names import MEASURES, PLACE, PLACE_DAY, STATE, STATE_DAY
 from casetally.operators.cleaning import dedupe_rows, fill_measures
 from casetally.operators.combining import union_all
-from casetally.operators.series import along
+from casetally.operators.series import along, last_rows
 from casetally.plans.levels import place_days, place_reports
 from casetally.storage.stored_table import StoredTable
 from casetally.streaming.job import StreamJob, each_batch, upsert_job
@@ -59,15 +59,13 @@ def restated_increments(stored: DataFrame, reports: DataFrame) -> DataFrame:
     day, count = F.col("report_date"), F.col("confirmed_cumulative")
     arrived = place_days(reports).withColumnRenamed("confirmed", "confirmed_cumulative")
     (first_day,) = place_reports(reports).agg(F.min(day)).first()
+    if first_day is None:
+        return stored.limit(0)
     figures = F.struct("previous_date", "confirmed", count)
     recent = stored.filter(day >= first_day).select(*PLACE_DAY, count, figures.alias("stored"))
-    baselines = (
-        stored.filter(day < first_day)
-        .groupBy("place_id")
-        .agg(F.max(day).alias("report_date"), F.max_by(count, day).alias("confirmed_cumulative"))
-    )
+    baselines = last_rows(stored.filter(day < first_day), PLACE, ["confirmed_cumulative"])
     # Of a day's stored and new count the greater wins, and on a tie the stored one.
-    winner_last = along(PLACE).orderBy(day, count, F.isnotnull("stored"))
+    winner_last = Window.partitionBy(*PLACE).orderBy(day, count, F.isnotnull("stored"))
     place = along(PLACE)
     return (
         union_all(recent, baselines, arrived)

@@ -4,9 +4,8 @@ from datetime import date
 
 import pytest
 
-from casetally.plans import incremental
 from casetally.plans.incremental import IncrementalSummary
-from casetally.storage import stored_table
+from casetally.storage import files, journal
 from tests.support import day, rows, write_files
 
 NARROW = "Province/State,Country/Region,Updated,Confirmed,Deaths,Recovered"
@@ -17,14 +16,16 @@ def april(day_of_month):
     return date(2020, 4, day_of_month)
 
 
-@pytest.mark.parametrize("stops_in", [stored_table, incremental], ids=["before the merge", "after the merge"])
+@pytest.mark.parametrize("stops_in", ["versions", "finished"], ids=["before the merge", "after the merge"])
 def test_late_and_overwritten_files_are_merged_once_despite_a_stop(spark, tmp_path, monkeypatch, stops_in):
     def load(batch):
         folders = {feed: str(tmp_path / feed) for feed in ("global", "us")}
         return IncrementalSummary(spark, str(tmp_path / "store")).load(folders, day(batch))
 
-    def stop(_):
-        raise InterruptedError
+    def stop(uri):
+        if f"/{stops_in}/" in uri:
+            raise InterruptedError
+        return files.publish(uri)
 
     first_files = {
         "global/04-09-2020.csv": [NARROW, "Ohio,US,a,10,0,0"],
@@ -38,12 +39,13 @@ def test_late_and_overwritten_files_are_merged_once_despite_a_stop(spark, tmp_pa
     # A late day, and a file sent again without its states, which lets the global feed's Ohio show through.
     write_files(tmp_path, {"global/04-10-2020.csv": [NARROW, "Ohio,US,a,18,0,0"], "us/04-11-2020.csv": [US]})
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(stops_in, "publish", stop)
+        patched.setattr(journal, "publish", stop)
         load(1)
     assert load(1) == 2
     assert load(2) == 0
 
     summary = IncrementalSummary(spark, str(tmp_path / "store"))
+    assert rows(summary.ledger.manifest().groupBy("status").count()) == [("accepted", 5), ("replaced", 1)]
     assert rows(summary.read(), "state", "confirmed_cumulative", "confirmed") == [
         ("Ohio", 10, 10),
         ("Ohio", 18, 8),

@@ -46,7 +46,7 @@ def test_place_series_read_three_columns_and_are_reduced_before_the_shuffle(plan
 
 
 def test_each_line_is_parsed_once_however_many_cells_are_filtered_on(plan_of):
-    assert plan_of("redelivery_changes").count("from_csv(") == 1
+    assert plan_of("redelivery_changes").count("regexp_extract_all(") == 1
 
 
 def test_a_counted_side_is_broadcast_only_up_to_its_limit(spark, plan_of):

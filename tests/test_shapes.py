@@ -50,15 +50,15 @@ def test_similar_places_compare_weekly_sums_without_the_negative_ones(spark, awk
     np.testing.assert_allclose([row[3] for row in found], -np.sort(-cosines(curves.to_numpy(float)))[:, :5].ravel())
 
 
-def test_k_means_settles_from_a_small_sample_whatever_the_partitioning(spark):
+def test_k_means_settles_on_the_same_groups_whatever_the_partitioning(spark):
     matrix = np.random.default_rng(0).normal(size=(400, 3)) + np.repeat(np.eye(4, 3) * 4, 100, axis=0)
-    grouped, means = clustering.k_means(as_table(spark, matrix), 4, sample_size=12)
+    grouped, means = clustering.k_means(as_table(spark, matrix), 4)
     _, numbers, distances = map(np.array, zip(*rows(grouped, "id", "cluster_no", "distance")))
     to_means = np.linalg.norm(matrix[:, None] - means, axis=2)
     np.testing.assert_allclose(means, [matrix[numbers == number].mean(axis=0) for number in range(4)])
     np.testing.assert_array_equal(numbers, to_means.argmin(axis=1))
     np.testing.assert_allclose(distances, to_means.min(axis=1))
-    again, _ = clustering.k_means(as_table(spark, matrix).repartition(3), 4, sample_size=12)
+    again, _ = clustering.k_means(as_table(spark, matrix).repartition(3), 4)
     assert rows(again, "id", "cluster_no") == rows(grouped, "id", "cluster_no")
 
 
@@ -68,8 +68,14 @@ def test_there_are_only_as_many_groups_as_different_vectors(spark):
     assert rows(grouped.groupBy("cluster_no").count(), "count") == [(1,), (1,), (50,)]
 
 
+def test_poor_starting_centres_are_moved_until_the_groups_settle(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_fit_centres", lambda *_: np.array([[0.0], [1.0]]))
+    _, means = clustering.k_means(as_table(spark, [[0], [1], [2], [9], [20], [22]]), 2)
+    assert means.ravel().tolist() == [3, 21]
+
+
 def test_a_group_that_runs_empty_is_founded_anew(spark, monkeypatch):
-    monkeypatch.setattr(clustering, "_fit_sample", lambda *_: np.array([[0.0], [100.0], [200.0]]))
+    monkeypatch.setattr(clustering, "_fit_centres", lambda *_: np.array([[0.0], [100.0], [200.0]]))
     _, means = clustering.k_means(as_table(spark, [[0], [1], [10], [20]]), 3)
     assert sorted(means.ravel()) == [0.5, 10, 20]
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casetally.sources.demographics import SHEET_HEADERS, read_dimension
-from casetally.storage import stored_table
+from casetally.storage import journal
 from casetally.storage.sinks import write_table
 from casetally.storage.stored_table import StoredTable
 from casetally.storage.workspace import output_folder, shared_folder
@@ -82,9 +82,17 @@ def test_a_merge_that_stops_before_publishing_leaves_the_old_table(spark, stored
 
     before, changes = rows(stored.read()), spark.createDataFrame([(1, "A"), (21, "D")], SCHEMA)
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(stored_table, "publish", stop)
+        patched.setattr(journal, "publish", stop)
         stored.merge(changes, ["key"])
     assert rows(stored.read()) == before
     stored.merge(changes, ["key"])
     assert rows(stored.read()) == [(1, "A"), (2, "b"), (11, "c"), (21, "D")]
     assert stored.change_log(SCHEMA).count() == len(before) + 2
+
+
+def test_a_second_writer_cannot_overwrite_a_record(tmp_path):
+    records = journal.Journal(tmp_path.as_uri())
+    records.add(0, "first")
+    with pytest.raises(RuntimeError, match="Another writer"):
+        records.add(0, "second")
+    assert list(records) == ["first"]
