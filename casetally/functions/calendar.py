@@ -24,3 +24,8 @@ def month_number(day: Column | str) -> Column:
 def utc_date(instant: Column | str) -> Column:
     """The date in UTC on which ``instant`` falls."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+
+
+def arrival_delay() -> Column:
+    """The number of days from a report's date to the UTC date on which it was received."""
+    return F.datediff(utc_date("received_at"), "report_date")

@@ -36,6 +36,11 @@ def lagged_case_fatality(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.case_fatality(read_table(spark, data_dir, "global_reports"))
 
 
+def weekly_positivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each US state's new tests that found a case, week by week."""
+    return trends.positivity_by_week(read_table(spark, data_dir, "us_reports"))
+
+
 def reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's daily effective reproduction number, with a 95 percent credible interval."""
     return transmission.estimate_reproduction(read_table(spark, data_dir, "global_reports"))

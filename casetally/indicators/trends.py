@@ -1,15 +1,18 @@
-"""How the outbreak moves in each state. Every function takes the global feed's raw reports."""
+"""How the outbreak moves in each state."""
 
 import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casetally.functions.calendar import week_start
 from casetally.functions.numbers import per_100k, ratio
+from casetally.functions.predicates import none_null
 from casetally.names import STATE, STATE_DAY
-from casetally.operators.combining import enrich
-from casetally.operators.series import along, number_runs, previous, within_days
+from casetally.operators.combining import enrich, sum_by
+from casetally.operators.series import along, number_runs, previous, to_increments, within_days
 from casetally.plans.levels import state_days, state_increments, weekly_cases
+from casetally.plans.panel import US_IDENTITY
 
 
 def _follows_last_week() -> Column:
@@ -107,3 +110,21 @@ def case_fatality(reports: DataFrame, lag_days: int = 14) -> DataFrame:
         F.last("report_date").over(long_enough_ago).alias("base_date"),
         ratio(deaths, F.last(confirmed).over(long_enough_ago)).alias("lagged_fatality"),
     )
+
+
+def positivity_by_week(us_reports: DataFrame) -> DataFrame:
+    """Each state's new cases per new test and week, from the US feed. A high share means that cases are missed.
+
+    Only days on which every row of the state gives both counts are used. A row that was sent again with another
+    number of tests counts once, with the greatest.
+    """
+    measures = ["confirmed", "tested"]
+    rows = us_reports.groupBy(*US_IDENTITY).agg(F.max("tested").alias("tested"))
+    days = sum_by(rows.withColumn("lacking", (~none_null(measures)).cast("int")), STATE_DAY, [*measures, "lacking"])
+    weeks = (
+        to_increments(days.filter(F.col("lacking") == 0), STATE, measures)
+        .groupBy(*STATE, week_start("report_date").alias("week_start"))
+        .agg(*[F.sum(measure).alias(f"new_{measure}") for measure in measures])
+    )
+    share = ratio(F.col("new_confirmed"), F.col("new_tested"))
+    return weeks.withColumn("positivity", F.when(share.between(0, 1), share))

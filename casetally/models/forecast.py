@@ -21,6 +21,8 @@ from casetally.storage.workspace import materialize
 
 LAST_TRAINING_DAY = date(2021, 2, 28)
 
+# Small counts may well double between reports, so a slip must be off by this many cases more.
+LEAST_SLIP = 100
 # Trends are steps of this size in the logarithm of the pace, up to so many either way.
 TREND_STEP = 0.3
 MAX_TREND = 4
@@ -30,9 +32,21 @@ MIN_PRECEDENTS = 20
 MAX_PACE_PCT = 1000
 
 
+def _with_level(history: DataFrame) -> DataFrame:
+    """Add ``level``: the count, rid of slips by a running median.
+
+    No later report checks the last one, so it is disbelieved if it is off by more than half of the level before.
+    """
+    place, median = along(PLACE), F.col("confirmed_median")
+    before = F.lag(median).over(place)
+    last_slipped = F.lead(median).over(place).isNull() & (F.abs(median - before) > F.abs(before) / 2 + LEAST_SLIP)
+    smoothed = running_median(history, PLACE, "confirmed", radius=2)
+    return smoothed.withColumn("level", F.when(last_slipped, before).otherwise(median))
+
+
 def _situations(history: DataFrame, last_day: date, horizon: int) -> DataFrame:
     """Each place at its last report in each ``period`` of ``horizon`` days, counted back from 0, and ``later``."""
-    day, level, pace = F.col("report_date"), F.col("confirmed_median"), F.col("pace")
+    day, level, pace = F.col("report_date"), F.col("level"), F.col("pace")
     a_week_back, so_far = (within_days(PLACE, Window.unboundedPreceding, until) for until in (-7, 0))
     base_level, base_day = (
         F.coalesce(F.last(value).over(a_week_back), F.first(value).over(so_far)) for value in (level, day)
@@ -40,9 +54,9 @@ def _situations(history: DataFrame, last_day: date, horizon: int) -> DataFrame:
     steps = F.zeroifnull(F.rint(F.ln((pace + 0.5) / (F.col("pace_before") + 0.5)) / TREND_STEP))
     # A last report may be a whole period old, so forecasts reach up to two periods ahead of it.
     following = [F.coalesce(F.lag("points", step).over(along(PLACE, "period")), F.array()) for step in (1, 2)]
-    at_last_report = ["report_date", "confirmed", "confirmed_median", "pace", "pace_before"]
+    at_last_report = ["report_date", "confirmed", "level", "pace", "pace_before"]
     return (
-        running_median(history, PLACE, "confirmed", radius=2)
+        _with_level(history)
         .withColumn("pace", F.greatest(F.try_divide(level - base_level, F.datediff(day, base_day)), F.lit(0.0)))
         .withColumn("pace_before", F.last(pace).over(a_week_back))
         .groupBy("place_id", F.floor(F.datediff(F.lit(last_day), day) / horizon).alias("period"))
@@ -57,11 +71,11 @@ def _situations(history: DataFrame, last_day: date, horizon: int) -> DataFrame:
 
 def _learn_kept_pace(situations: DataFrame) -> DataFrame:
     """The median percentage of its pace that a place kept up, per ``trend`` and ``days_ahead``."""
-    later_pace = (F.col("later_level") - F.col("confirmed_median")) / F.col("days_ahead")
+    later_pace = (F.col("later_level") - F.col("level")) / F.col("days_ahead")
     percentage = clamp(F.rint(100 * later_pace / F.col("pace")), 0, MAX_PACE_PCT)
     outcomes = (
         situations.filter(F.col("pace") > 0)
-        .select("report_date", "confirmed_median", "pace", "trend", F.inline("later"))
+        .select("report_date", "level", "pace", "trend", F.inline("later"))
         .withColumn("days_ahead", F.datediff("later_day", "report_date"))
         .withColumn("kept_pct", percentage)
     )
@@ -83,7 +97,7 @@ def forecast_cases(reports: DataFrame, last_day: date = LAST_TRAINING_DAY, horiz
         .withColumn("days_ahead", F.datediff("target_date", "report_date"))
     )
     rise = F.col("pace") * F.col("days_ahead") * F.coalesce("kept_pct", F.lit(100.0)) / 100
-    never_falling = F.max(F.col("confirmed") + rise).over(along(PLACE, "target_date"))
+    never_falling = F.max(F.col("level") + rise).over(along(PLACE, "target_date"))
     actuals = place_days(between_dates(reports, "report_date", first_target, last_target))
     expected = enrich(targets, _learn_kept_pace(situations), ["trend", "days_ahead"])
     return enrich(expected, actuals.toDF("place_id", "target_date", "actual"), ["place_id", "target_date"]).select(

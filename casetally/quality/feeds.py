@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetally.functions.calendar import utc_date
+from casetally.functions.calendar import arrival_delay, utc_date
 from casetally.functions.predicates import any_of, is_listed
 from casetally.names import GLOBAL_FEED, MEASURES, PLACE_DAY, STATE, US_FEED
 from casetally.operators.cleaning import all_null_rows, dedupe_columns, dedupe_rows, rename, slice_series
@@ -131,11 +131,10 @@ def cases_counted_again(summary: DataFrame) -> DataFrame:
 
 def arrival_delays(global_reports: DataFrame, us_reports: DataFrame) -> DataFrame:
     """How many of each feed's rows per country arrived how many days after their date, and the share in by then."""
-    delay = F.datediff(utc_date("received_at"), "report_date")
     counts = (
         _both_feeds(global_reports, us_reports)
         .filter(F.isnotnull("country"))
-        .groupBy("feed", "country", delay.alias("delay_days"))
+        .groupBy("feed", "country", arrival_delay().alias("delay_days"))
         .agg(F.count("*").alias("row_count"))
     )
     source, rows = Window.partitionBy("feed", "country"), F.sum("row_count")

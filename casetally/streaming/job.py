@@ -30,9 +30,11 @@ def read_inbox(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[table]).parquet(folder, recursiveFileLookup=True)
 
 
-def each_batch(stream: DataFrame, apply: Callable[[DataFrame], None], output: str) -> DataStreamWriter:
-    """A writer that hands each batch of new or updated rows to ``apply``, and keeps its place under ``output``."""
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/checkpoint")
+def each_batch(
+    stream: DataFrame, apply: Callable[[DataFrame], None], output: str, mode: str = "update"
+) -> DataStreamWriter:
+    """A writer that hands each batch's output to ``apply``, and keeps its place under ``output``."""
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/checkpoint")
     return writer.foreachBatch(lambda batch, _: apply(batch))
 
 

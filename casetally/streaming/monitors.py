@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetally.functions.calendar import month_number, utc_date
+from casetally.functions.calendar import arrival_delay, month_number, utc_date
 from casetally.names import GLOBAL_FEED, STATE, US_FEED
 from casetally.operators.cleaning import dedupe_rows
 from casetally.operators.combining import union_all
@@ -15,27 +15,38 @@ from casetally.streaming.totals import comparable
 
 THRESHOLDS_PCT = (1, 2, 5, 10)
 
+_ARRIVALS_SCHEMA = """
+    country string, window_start date, row_count bigint, late_count bigint, missing_count bigint, max_delay int
+"""
+_ALERTS_SCHEMA = """
+    country string, state string, threshold_pct int, alerted_at timestamp, report_date date, confirmed bigint
+"""
+
 
 def watch_arrivals(reports: DataFrame, output: str, max_timely_delay: int = 1) -> StreamJob:
     """Count each country's rows, late rows and missing counts over sliding weeks of arrival time.
 
     A week starts at every midnight in UTC. A row's delay is the number of days from its date to its arrival.
+    The stream counts single days, so that a row is handled once, and only those few counts slide into weeks.
     """
-    delay = F.datediff(utc_date("received_at"), "report_date")
-    health = {
+    counts = {
         "row_count": F.count("*"),
-        "late_count": F.count_if(F.col("delay") > max_timely_delay),
+        "late_count": F.count_if(arrival_delay() > max_timely_delay),
         "missing_count": F.count_if(F.isnull("confirmed")),
-        "max_delay": F.max("delay"),
     }
-    windows = (
+    days = (
         reports.filter(F.isnotnull("country"))
-        .withColumn("delay", delay)
-        .groupBy("country", F.window("received_at", "7 days", "1 day"))
-        .agg(*[value.alias(name) for name, value in health.items()])
-        .select("country", utc_date("window.start").alias("window_start"), *health)
+        .groupBy("country", utc_date("received_at").alias("received_on"))
+        .agg(*[count.alias(name) for name, count in counts.items()], F.max(arrival_delay()).alias("max_delay"))
     )
-    return upsert_job(windows, ["country", "window_start"], F.year("window_start"), output)
+    table = StoredTable(reports.sparkSession, f"{output}/table", _ARRIVALS_SCHEMA)
+
+    def apply(all_days: DataFrame) -> None:
+        starts = F.explode(F.sequence(F.date_sub("received_on", 6), "received_on"))
+        weeks = all_days.withColumn("window_start", starts).groupBy("country", "window_start")
+        table.replace(weeks.agg(*[F.sum(name).alias(name) for name in counts], F.max("max_delay").alias("max_delay")))
+
+    return StreamJob(table, (each_batch(days, apply, output, mode="complete"),))
 
 
 def watch_mismatches(
@@ -86,10 +97,7 @@ def watch_thresholds(
 
     An alert that the table already holds is never raised again, neither after a fall nor after a stop.
     """
-    schema = """
-        country string, state string, threshold_pct int, alerted_at timestamp, report_date date, confirmed bigint
-    """
-    table = StoredTable(reports.sparkSession, f"{output}/table", schema)
+    table = StoredTable(reports.sparkSession, f"{output}/table", _ALERTS_SCHEMA)
 
     def apply(batch: DataFrame) -> None:
         crossings = first_crossings(batch, demographics, thresholds_pct)

@@ -1,6 +1,8 @@
 """The forecast and the classifier: accuracy on held-out days, and that those days teach them nothing."""
 
+import math
 from datetime import date, timedelta
+from random import Random
 
 import numpy as np
 import pytest
@@ -8,11 +10,37 @@ from pyspark.sql import functions as F
 
 from casetally.models import corrupt_points, forecast
 from casetally.sources.tables import read_table, read_tables
-from tests.support import rows, table
-
-
-def test_the_forecast_beats_standing_still_and_ignores_the_future(spark, sample_dir):
-    reports = read_table(spark, sample_dir, "global_reports")
+from tests.support import rows, table, write_data_folder
+
+
+def simulated_outbreak(places=110, days=200):
+    """Made-up waves with mistyped counts, true revisions, gaps, nulls and repeats, and fallible verdicts on them."""
+    random, reports, reviews = Random(0), [], []
+    for place in range(places):
+        cases, size, phase = 500, random.uniform(5, 200), random.uniform(0, 7)
+        for offset in range(days):
+            point = {"place_id": place, "report_date": date(2020, 9, 1) + timedelta(offset)}
+            revised, mistyped = random.random() < 0.005, random.random() < 0.01
+            cases += round(size * random.uniform(0.7, 1.3) * math.exp(math.sin(phase + offset / 25)))
+            cases -= cases // 30 if revised else 0
+            count = random.choice([0, -cases, cases // 10, 2 * cases, 10 * cases]) if mistyped else cases
+            reports += [point | {"confirmed": count}] * random.choice([0, 1, 1, 1, 1, 2])
+            if mistyped or revised or random.random() < 0.03:
+                verdict = random.choice([mistyped] * 97 + [not mistyped, None, None])
+                reviews.append(point | {"review_id": len(reviews), "corrupt": verdict})
+        reports += [point, point | {"place_id": None, "confirmed": 1}]
+    return {"global_reports": reports, "point_reviews": reviews}
+
+
+@pytest.fixture(scope="module", params=["simulated", "sample"])
+def data_dir(request, spark, sample_dir, tmp_path_factory):
+    if request.param == "sample":
+        return sample_dir
+    return write_data_folder(tmp_path_factory.mktemp("simulated"), simulated_outbreak())
+
+
+def test_the_forecast_beats_standing_still_and_ignores_the_future(spark, data_dir):
+    reports = read_table(spark, data_dir, "global_reports")
     key = ["place_id", "target_date"]
     found = forecast.forecast_cases(reports).toPandas().set_index(key).sort_index()
     assert (np.isfinite(found.forecast) & (found.forecast >= 0)).all()
@@ -38,9 +66,9 @@ def test_only_places_that_reported_lately_are_forecast_even_from_a_single_report
 
 
 @pytest.fixture(scope="module")
-def scored(spark, sample_dir, tmp_path_factory):
+def scored(spark, data_dir, tmp_path_factory):
     output = tmp_path_factory.mktemp("classifier")
-    reports, reviews = read_tables(spark, sample_dir, "global_reports", "point_reviews")
+    reports, reviews = read_tables(spark, data_dir, "global_reports", "point_reviews")
     return output, rows(corrupt_points.score_later_points(reports, reviews, str(output)))
 
 
@@ -50,16 +78,16 @@ def test_scores_separate_the_held_out_verdicts(scored):
     assert (np.sign(corrupt[:, None] - sound).mean() + 1) / 2 >= 0.9
 
 
-def test_later_verdicts_change_no_score(spark, sample_dir, scored, tmp_path):
-    reports, reviews = read_tables(spark, sample_dir, "global_reports", "point_reviews")
+def test_later_verdicts_change_no_score(spark, data_dir, scored, tmp_path):
+    reports, reviews = read_tables(spark, data_dir, "global_reports", "point_reviews")
     is_later = F.col("report_date") >= corrupt_points.FIRST_SCORED_DAY
     flipped = reviews.withColumn("corrupt", F.col("corrupt") != is_later).repartition(4)
     again = corrupt_points.score_later_points(reports.repartition(5), flipped, str(tmp_path))
     assert [row[3] for row in rows(again)] == [row[3] for row in scored[1]]
 
 
-def test_the_saved_model_gives_the_same_scores(spark, sample_dir, scored):
-    reports = read_table(spark, sample_dir, "global_reports")
+def test_the_saved_model_gives_the_same_scores(spark, data_dir, scored):
+    reports = read_table(spark, data_dir, "global_reports")
     again = corrupt_points.score_with_saved_model(reports, str(scored[0] / "model"))
     later = again.filter(F.col("report_date") >= corrupt_points.FIRST_SCORED_DAY)
     assert [row[2] for row in rows(later)] == [row[3] for row in scored[1]]

@@ -1,4 +1,4 @@
-"""Near-matching of names and chains of renamings, against brute force."""
+"""Near-matching of names and chains of renamings, against brute force. The misspellings are made up."""
 
 from random import Random
 
