@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetally.names import FACTORS, MEASURES, PROFILE_VARIABLES, STATE, STATE_DAY
-from casetally.operators.cleaning import fold_aliases, rename
+from casetally.operators.cleaning import fold_aliases
 from casetally.operators.ordering import sort_by_keys
-from casetally.plans.summary import SUMMARY_COLUMNS, SUMMARY_SCHEMA
+from casetally.plans.summary import SUMMARY_SCHEMA
 from casetally.session import small_table
 from casetally.sources.demographics import SHEET_HEADERS
 from casetally.storage.sinks import read_csv, write_csv
@@ -30,25 +30,27 @@ MATRIX_LABELS = {
     **{measure: SUMMARY_HEADERS[measure] for measure in MEASURES},
     **{factor: SHEET_HEADERS[factor] for factor in FACTORS},
 }
+_MATRIX_HEADERS = {"variable": "", **MATRIX_LABELS}
 
 
 def write_summary(summary: DataFrame, path: str, headers: Mapping[str, str] = SUMMARY_HEADERS) -> None:
     """Export the summary as CSV files whose rows, taken in file name order, ascend by country, state and date."""
-    write_csv(rename(sort_by_keys(summary.select(*SUMMARY_COLUMNS), STATE_DAY), headers), path)
+    write_csv(sort_by_keys(summary, STATE_DAY), path, headers)
 
 
-def read_summary(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
+def read_summary(
+    spark: SparkSession, path: str, headers: Mapping[str, str] = SUMMARY_HEADERS, numbered: bool = False
+) -> DataFrame:
     """Read an exported summary; if ``numbered``, with each row's place in the export as ``row_no``."""
-    rows = read_csv(spark, path, SUMMARY_SCHEMA, lineSep="\n")
+    rows = read_csv(spark, path, SUMMARY_SCHEMA, headers, lineSep="\n")
     # Keys are never null, so an empty cell was an empty name.
     return (_number_rows(rows) if numbered else rows).fillna("", STATE)
 
 
 def write_matrix(matrix: DataFrame, path: str) -> None:
     """Export the profile's correlation matrix as one CSV file, with row labels in an unnamed first column."""
-    in_order = matrix.repartition(1).sortWithinPartitions("row_no").select("variable", *PROFILE_VARIABLES)
-    labelled = rename(fold_aliases(in_order, "variable", MATRIX_LABELS), {"variable": "", **MATRIX_LABELS})
-    write_csv(labelled, path, emptyValue="")
+    in_order = matrix.repartition(1).sortWithinPartitions("row_no")
+    write_csv(fold_aliases(in_order, "variable", MATRIX_LABELS), path, _MATRIX_HEADERS, emptyValue="")
 
 
 def read_matrix(spark: SparkSession, path: str) -> DataFrame:
@@ -56,7 +58,8 @@ def read_matrix(spark: SparkSession, path: str) -> DataFrame:
     schema = ", ".join(["variable string", *[f"{name} double" for name in PROFILE_VARIABLES]])
     # The one file is read as one partition, in which the ids count up from 0.
     row_no = (F.monotonically_increasing_id() + 1).cast("int")
-    return read_csv(spark, path, schema).select("variable", row_no.alias("row_no"), *PROFILE_VARIABLES)
+    matrix = read_csv(spark, path, schema, _MATRIX_HEADERS)
+    return matrix.select("variable", row_no.alias("row_no"), *PROFILE_VARIABLES)
 
 
 def _number_rows(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casetally.functions.numbers import finite
 from casetally.functions.predicates import none_null
 from casetally.names import NATIONAL, STATE
-from casetally.operators.cleaning import rename
+from casetally.sources.tables import SCHEMAS
 from casetally.storage.sinks import read_csv, write_csv, write_table
 
 # The sheet's headers, by column.
@@ -20,7 +20,6 @@ SHEET_HEADERS = {
     "gdp_ppp_billions": "GDP-PPP in Billions$",
 }
 _DECIMALS = ("urban_pct", "rural_pct", "hdi", "gdp_ppp_billions")
-_TYPES = {"country": "string", "state": "string", "population": "bigint", **dict.fromkeys(_DECIMALS, "double")}
 
 # How far, in percentage points, rounding may take the urban and rural shares from adding up to 100.
 SHARE_TOLERANCE = 0.05
@@ -33,14 +32,13 @@ def without_non_numbers(demographics: DataFrame) -> DataFrame:
 
 def read_dimension(spark: SparkSession, path: str) -> DataFrame:
     """Read the sheet. Reading fails if its header is not the expected one or a number cannot be parsed."""
-    schema = ", ".join(f"`{header}` {_TYPES[column]}" for column, header in SHEET_HEADERS.items())
-    sheet = read_csv(spark, path, schema, enforceSchema=False).toDF(*SHEET_HEADERS)
+    sheet = read_csv(spark, path, SCHEMAS["demographics"], SHEET_HEADERS)
     return without_non_numbers(sheet.fillna("", STATE))
 
 
 def write_sheet(demographics: DataFrame, path: str) -> None:
     """Write the demographics table in the form of the sheet."""
-    write_csv(rename(demographics.select(*SHEET_HEADERS), SHEET_HEADERS), path)
+    write_csv(demographics, path, SHEET_HEADERS)
 
 
 def flag_rows(demographics: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Writing results as Parquet tables and CSV exports. A rerun replaces what the last run wrote."""
+"""Parquet tables and CSV files, written and read back. A rerun replaces what the last run wrote."""
 
 import posixpath
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from casetally.storage.files import exists, list_folder, to_uri, touch
 
@@ -40,11 +40,17 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def write_csv(df: DataFrame, path: str, **options: str) -> None:
-    """Write a folder of CSV files, one per partition and each with a header."""
-    _replacing(df, path).options(**_CSV_FORMAT, **options).csv(path)
+def write_csv(df: DataFrame, path: str, headers: Mapping[str, str], **options: str) -> None:
+    """Write the columns that have ``headers`` as a folder of CSV files, one per partition, each with the header."""
+    _replacing(df.select(*headers).toDF(*headers.values()), path).options(**_CSV_FORMAT, **options).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options: str | bool) -> DataFrame:
-    """Read CSV with a declared schema, failing on a cell that does not fit it. Cells may span lines."""
-    return spark.read.options(**_CSV_FORMAT, **options).csv(path, schema, multiLine=True, mode="FAILFAST")
+def read_csv(spark: SparkSession, path: str, schema: str, headers: Mapping[str, str], **options: str) -> DataFrame:
+    """Read CSV whose columns have a declared schema and stand under ``headers``. Cells may span lines.
+
+    Reading fails on a file with another header, and on a cell that does not fit its type.
+    """
+    columns = StructType.fromDDL(schema)
+    as_headed = StructType([StructField(headers[column.name], column.dataType) for column in columns])
+    reader = spark.read.options(**_CSV_FORMAT, **options, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(path, as_headed).toDF(*columns.names)

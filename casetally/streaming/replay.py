@@ -41,11 +41,13 @@ def replay(
     resumed from its checkpoint for the next. A replay that is itself run again delivers nothing twice.
     """
     spark = next(iter(tables.values())).sparkSession
+    inboxes = {name: f"{output}/inbox/{name}" for name in tables}
     for batch, span in enumerate(arrival_spans(list(tables.values()), arrival, batches)):
-        run_together(
-            spark,
-            *[partial(_deliver, rows.filter(span), f"{output}/inbox/{name}/{batch}") for name, rows in tables.items()],
-        )
-        streams = [read_inbox(spark, f"{output}/inbox/{name}", name) for name in tables]
+        # After a stop, the last batch that was begun may be half written. The job must not run before it is whole.
+        if any(exists(f"{inbox}/{batch + 1}") for inbox in inboxes.values()):
+            continue
+        deliveries = [partial(_deliver, tables[name].filter(span), f"{inboxes[name]}/{batch}") for name in tables]
+        run_together(spark, *deliveries)
+        streams = [read_inbox(spark, inbox, name) for name, inbox in inboxes.items()]
         result = define_job(*streams, output).catch_up()
     return result
