@@ -71,10 +71,10 @@ def burden_by_development(reports: DataFrame, demographics: DataFrame, bands: in
         ["country"],
         total_before={"people_before": F.col("population")},
     )
-    countries = ordered.groupBy("country").agg(F.sum("population").alias("people"))
+    countries = materialize(ordered.groupBy("country").agg(F.sum("population").alias("people")))
     band = 1 + F.call_function("div", bands * F.col("people_before"), F.col("people"))
     sums = (
-        ordered.join(countries, "country")
+        ordered.join(broadcast_if_small(countries), "country")
         .groupBy("country", band.cast("int").alias("band"))
         .agg(
             F.count("*").alias("state_count"),

@@ -45,7 +45,10 @@ def _with_level(history: DataFrame) -> DataFrame:
 
 
 def _situations(history: DataFrame, last_day: date, horizon: int) -> DataFrame:
-    """Each place at its last report in each ``period`` of ``horizon`` days, counted back from 0, and ``later``."""
+    """Each place's ``level``, ``pace`` and ``trend`` at its last report in each ``period`` of ``horizon`` days.
+
+    Periods are counted backwards, from 0 for the one that ends on ``last_day``. ``later`` lists what followed.
+    """
     day, level, pace = F.col("report_date"), F.col("level"), F.col("pace")
     a_week_back, so_far = (within_days(PLACE, Window.unboundedPreceding, until) for until in (-7, 0))
     base_level, base_day = (
@@ -99,7 +102,8 @@ def forecast_cases(reports: DataFrame, last_day: date = LAST_TRAINING_DAY, horiz
     rise = F.col("pace") * F.col("days_ahead") * F.coalesce("kept_pct", F.lit(100.0)) / 100
     never_falling = F.max(F.col("level") + rise).over(along(PLACE, "target_date"))
     actuals = place_days(between_dates(reports, "report_date", first_target, last_target))
-    expected = enrich(targets, _learn_kept_pace(situations), ["trend", "days_ahead"])
+    # The model has one row per trend and number of days ahead: a few hundred, however many places there are.
+    expected = enrich(targets, F.broadcast(_learn_kept_pace(situations)), ["trend", "days_ahead"])
     return enrich(expected, actuals.toDF("place_id", "target_date", "actual"), ["place_id", "target_date"]).select(
         "place_id",
         "target_date",

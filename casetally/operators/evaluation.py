@@ -24,9 +24,10 @@ def use_all_cores(scan: DataFrame, unique_key: str) -> DataFrame:
 
 
 def broadcast_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a stored table of narrow rows, and have joins broadcast it if it is small. Otherwise they shuffle.
+    """Count a stored table of narrow rows, and have joins broadcast it if it is small.
 
-    Spark does not know a checkpoint's size until it has started to shuffle the other side of the join too.
+    Spark does not know a checkpoint's size until it has started to shuffle the other side of the join too. A
+    larger table is joined by a shuffle, in which adaptive execution splits the partitions of hot keys.
     """
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetally.functions.numbers import finite, pearson
+from casetally.operators.evaluation import broadcast_if_small
 from casetally.operators.ordering import scan_in_order
 from casetally.storage.workspace import materialize
 
@@ -108,6 +109,8 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 50, groups: Seq
     ranges = frequencies.groupBy("series").agg(
         (F.min(value) - margin).alias("low"), (F.max(value) + margin).alias("high")
     )
+    # Without groups there is one range per column.
+    ranges = broadcast_if_small(materialize(ranges)) if groups else F.broadcast(ranges)
     filled_bins = (
         frequencies.join(ranges, "series")
         .withColumn("bin", F.least(F.floor((value - low) * bins / (high - low)), F.lit(bins - 1)).cast("int"))

@@ -18,7 +18,7 @@ from casetally.operators.evaluation import compute_once
 from casetally.rules import LAYOUTS, Layout
 from casetally.session import small_table
 from casetally.sources.snapshots import list_deliveries, read_headers, scan_snapshots
-from casetally.storage.files import list_folder, to_uri
+from casetally.storage.files import exists, to_uri
 from casetally.storage.sinks import write_table
 
 ACCEPTED = "accepted"
@@ -38,6 +38,7 @@ def with_file_date(files: DataFrame) -> DataFrame:
 
 
 def _choose_layout(layouts: Sequence[Layout]) -> Column:
+    """The first layout that suits a file's ``feed`` and ``width``, as a struct."""
     width = F.col("width")
 
     def if_it_fits(layout: Layout) -> Column:
@@ -159,9 +160,7 @@ def store_lines(lines: DataFrame, manifest: DataFrame, path: str) -> None:
 
 
 def _read_outcome(spark: SparkSession, paths: Sequence[str], outcome: str, schema: str) -> DataFrame:
-    partition = f"outcome={outcome}"
-    uris = [to_uri(spark, path) for path in paths]
-    found = [f"{uri}/{partition}" for uri in uris if any(e.base_name == partition for e in list_folder(uri))]
+    found = [uri for path in paths if exists(uri := f"{to_uri(spark, path)}/outcome={outcome}")]
     return spark.read.schema(schema).parquet(*found) if found else small_table(spark, [], schema)
 
 

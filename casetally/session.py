@@ -16,16 +16,22 @@ Result = TypeVar("Result")
 
 
 def local_session(cores: int, memory: str = "8g") -> SparkSession:
-    """Start a session on this machine, set up to spread even small inputs over all cores."""
+    """Start a session on this machine, tuned for the many short stages that small inputs make."""
     settings = {
         "spark.driver.memory": memory,
         "spark.ui.enabled": False,
         "spark.ui.showConsoleProgress": False,
         "spark.sql.session.timeZone": "UTC",
+        # Spread even a few megabytes over all cores.
         "spark.sql.shuffle.partitions": cores,
         "spark.sql.files.openCostInBytes": "512k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # Generate less code and share it between queries, since compiling it takes longer than running it.
         "spark.sql.codegen.cache.maxEntries": 2000,
+        "spark.sql.codegen.useIdInClassName": False,
+        "spark.sql.codegen.aggregate.map.twolevel.enabled": False,
+        # Spare each task the clearing of a large memory page, and each expression the recording of its call site.
+        "spark.buffer.pageSize": "2m",
         "spark.python.sql.dataFrameDebugging.enabled": False,
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("casetally")

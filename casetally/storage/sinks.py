@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField, StructType
 
 from casetally.storage.files import exists, list_folder, to_uri, touch
 
-# Standard CSV in which every text survives a round trip: quotes are doubled and outer spaces are kept.
+# Standard CSV in which every text reads back unchanged: quotes are doubled and outer spaces are kept.
 _CSV_FORMAT = {
     "header": True,
     "escape": '"',
