@@ -17,9 +17,10 @@ from casetally.operators.cleaning import dedupe_rows
 from casetally.operators.evaluation import compute_once
 from casetally.rules import LAYOUTS, Layout
 from casetally.session import small_table
-from casetally.sources.snapshots import list_deliveries, read_headers, scan_snapshots
+from casetally.sources.snapshots import Delivery, list_deliveries, read_headers, scan_snapshots
 from casetally.storage.files import exists, to_uri
 from casetally.storage.sinks import write_table
+from casetally.storage.workspace import materialize
 
 ACCEPTED = "accepted"
 REPLACED = "replaced"
@@ -174,6 +175,23 @@ def read_quarantined(spark: SparkSession, *paths: str) -> DataFrame:
     return _read_outcome(spark, paths, "quarantined", _QUARANTINE_SCHEMA)
 
 
+def _scan_accepted(deliveries: Sequence[Delivery], manifest: DataFrame) -> DataFrame:
+    file_ids = {file.file_id for file in accepted(manifest).select("file_id").collect()}
+    return scan_snapshots(manifest.sparkSession, [delivery for delivery in deliveries if delivery.file_id in file_ids])
+
+
+def scan_columns(spark: SparkSession, feed: str, folder: str, positions: Mapping[str, int]) -> DataFrame:
+    """Read any cells of a feed's good lines, such as those that a load does not keep, beside ``report_date``.
+
+    ``positions`` gives each new column its zero-based place. Cells stay text, and repeats stay too.
+    """
+    deliveries = list_deliveries(spark, {feed: folder})
+    manifest = materialize(build_manifest(read_headers(spark, deliveries)))
+    lines = harmonize(_scan_accepted(deliveries, manifest).join(manifest, ["feed", "entry"]))
+    cells = [csv_text.cell_at(F.col("cells"), F.lit(at)).alias(name) for name, at in positions.items()]
+    return lines.filter(F.isnull("reason")).select("report_date", *cells)
+
+
 def ingest_folders(
     spark: SparkSession, folders: Mapping[str, str], output: str, layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:
@@ -183,7 +201,5 @@ def ingest_folders(
     """
     deliveries = list_deliveries(spark, folders)
     manifest = write_table(build_manifest(read_headers(spark, deliveries), layouts), f"{output}/manifest")
-    file_ids = {file.file_id for file in accepted(manifest).select("file_id").collect()}
-    lines = scan_snapshots(spark, [delivery for delivery in deliveries if delivery.file_id in file_ids])
-    store_lines(lines, manifest, f"{output}/lines")
+    store_lines(_scan_accepted(deliveries, manifest), manifest, f"{output}/lines")
     return read_loaded(spark, f"{output}/lines")

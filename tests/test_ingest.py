@@ -93,6 +93,11 @@ def test_bad_lines_are_set_aside_but_first_lines_are_not(spark, output):
     ]
 
 
+def test_any_cell_can_be_read_by_position_and_is_null_past_the_end_of_a_line(spark, output):
+    cells = ingest.scan_columns(spark, "us", str(output.parent / "us"), {"updated": 2, "cases": 5, "beyond": 30})
+    assert [row[1:] for row in rows(cells)] == [("a", "5", None), ("a", "6", None), ("b", "5", None)]
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         ingest.ingest_folders(spark, {"global": str(tmp_path / "absent")}, str(tmp_path / "out"))
