@@ -62,7 +62,9 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str | int | boo
 
 
 def listing_settings(spark: SparkSession) -> dict[str, int]:
-    """Settings under which Spark looks up a long list of paths in one task per core, not one per path."""
+    """Settings for looking up a long list of paths, to each of which Spark would otherwise give a task."""
+    if is_local(spark):
+        return {"spark.sql.sources.parallelPartitionDiscovery.threshold": 10_000}
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
 
 

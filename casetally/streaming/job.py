@@ -14,15 +14,24 @@ from casetally.session import default_settings, is_local, listing_settings
 from casetally.sources.tables import SCHEMAS
 from casetally.storage.stored_table import StoredTable
 
-# Reports come weeks late and none may be dropped, so no watermark ever clears state. It is kept on disk, and
-# only its changes are uploaded after a batch.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
-}
+
+def _state_settings(spark: SparkSession) -> dict[str, str | int | bool]:
+    """How state is kept. Reports come weeks late and none may be dropped, so no watermark ever clears it.
+
+    It therefore lies on disk, and only its changes are uploaded after a batch.
+    """
+    store = "spark.sql.streaming.stateStore"
+    settings = {
+        f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{store}.rocksdb.changelogCheckpointing.enabled": True,
+        f"{store}.rocksdb.trackTotalNumberOfRows": False,
+    }
+    if is_local(spark):
+        # Each partition has a state store of its own, and Spark's default of 200 would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+        # Local files get a checksum file from Hadoop as it is.
+        settings["spark.sql.streaming.checkpoint.fileChecksum.enabled"] = False
+    return settings
 
 
 def read_inbox(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -47,23 +56,19 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:
         """Start, or resume, with any trigger that Spark knows, such as ``processingTime="10 minutes"``."""
-        spark = self.table.spark
-        settings = _STATE_SETTINGS | listing_settings(spark)
-        if is_local(spark):
-            # Each partition has a state store of its own, and Spark's default of 200 would swamp one machine.
-            settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
-        with default_settings(spark, settings):
+        with default_settings(self.table.spark, _state_settings(self.table.spark)):
             return [writer.trigger(**trigger).start() for writer in self.writers]
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived since the last run, stop, and return the table."""
-        queries = self.start(availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        with default_settings(self.table.spark, listing_settings(self.table.spark)):
+            queries = self.start(availableNow=True)
+            try:
+                for query in queries:
+                    query.awaitTermination()
+            finally:
+                for query in queries:
+                    query.stop()
         return self.table.read()
 
 
