@@ -112,13 +112,13 @@ def reporting_coverage(reports: DataFrame, periods: tuple[int, ...] = (7, 28), s
         .groupBy("country", "report_date")
         .agg(F.count("*").alias("row_count"), F.theta_sketch_agg("place_id", sketch_bits).alias("places"))
     )
-    unions = {days: F.theta_union_agg(F.when(age < days, F.col("places")), sketch_bits) for days in periods}
+    unions = {period: F.theta_union_agg(F.when(age < period, F.col("places")), sketch_bits) for period in periods}
     return (
         days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(periods) - 1))))
         .groupBy("country", F.date_add("report_date", age).alias("report_date"))
         .agg(
             F.max(F.when(age == 0, F.col("row_count"))).alias("row_count"),
-            *[F.theta_sketch_estimate(union).alias(f"places_{days}d") for days, union in unions.items()],
+            *[F.theta_sketch_estimate(union).alias(f"places_{period}d") for period, union in unions.items()],
         )
         .filter(F.isnotnull("row_count"))
     )

@@ -4,10 +4,11 @@ The rules work on two tables, one of files and one of lines, which may come from
 the archive. The table of files has about one row per feed and day, so Spark broadcasts it to the lines.
 """
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetally.functions import csv_text
@@ -22,8 +23,14 @@ from casetally.storage.files import exists, to_uri
 from casetally.storage.sinks import write_table
 from casetally.storage.workspace import materialize
 
-ACCEPTED = "accepted"
+_log = logging.getLogger(__name__)
+
+# What may become of a delivered file, in the order in which it is decided.
+IGNORED = "ignored"
+BAD_NAME = "bad_name"
 REPLACED = "replaced"
+BAD_LAYOUT = "bad_layout"
+ACCEPTED = "accepted"
 
 _KEPT_COLUMNS = (*STATE, *MEASURES)
 _ROW_SCHEMA = """
@@ -84,10 +91,10 @@ def settle_status(files: DataFrame) -> DataFrame:
     name = F.col("file_name")
     newest_first = Window.partitionBy("feed", "report_date").orderBy(F.desc("delivered_at"), F.desc("file_id"))
     status = (
-        F.when(name.contains("/") | ~name.endswith(".csv"), "ignored")
-        .when(F.isnull("report_date"), "bad_name")
+        F.when(name.contains("/") | ~name.endswith(".csv"), IGNORED)
+        .when(F.isnull("report_date"), BAD_NAME)
         .when(F.row_number().over(newest_first) > 1, REPLACED)
-        .when(F.isnull("positions"), "bad_layout")
+        .when(F.isnull("positions"), BAD_LAYOUT)
         .otherwise(ACCEPTED)
     )
     return files.withColumn("status", status)
@@ -175,8 +182,17 @@ def read_quarantined(spark: SparkSession, *paths: str) -> DataFrame:
     return _read_outcome(spark, paths, "quarantined", _QUARANTINE_SCHEMA)
 
 
+def warn_of_rejected(files: Iterable[Row]) -> None:
+    """Log those rows of a manifest that are CSV files and cannot be loaded, as each may leave a day empty."""
+    for file in files:
+        if file.status in (BAD_NAME, BAD_LAYOUT):
+            _log.warning("Rejected %r in the %s feed: %s", file.file_name, file.feed, file.status)
+
+
 def _scan_accepted(deliveries: Sequence[Delivery], manifest: DataFrame) -> DataFrame:
-    file_ids = {file.file_id for file in accepted(manifest).select("file_id").collect()}
+    files = manifest.select("file_id", "feed", "file_name", "status").collect()
+    warn_of_rejected(files)
+    file_ids = {file.file_id for file in files if file.status == ACCEPTED}
     return scan_snapshots(manifest.sparkSession, [delivery for delivery in deliveries if delivery.file_id in file_ids])
 
 

@@ -68,9 +68,11 @@ class LoadLedger:
         """
         number = len(self._finished)
         manifest = self._extend_manifest(number, deliveries)
-        dated = manifest.select("feed", "report_date", "file_id", "status", "loaded_in").dropna().collect()
-        days = {file.report_date for file in dated if file.loaded_in == number}
-        current = {file.file_id: file for file in dated if file.report_date in days and file.status == ingest.ACCEPTED}
+        files = manifest.select("file_id", "feed", "file_name", "report_date", "status", "loaded_in").collect()
+        new = [file for file in files if file.loaded_in == number]
+        ingest.warn_of_rejected(new)
+        days = {file.report_date for file in new} - {None}
+        current = {file.file_id: file for file in files if file.report_date in days and file.status == ingest.ACCEPTED}
 
         lines = self._lines_of([delivery for delivery in deliveries if delivery.file_id in current], streamed)
         ingest.store_lines(lines, manifest.filter(F.col("loaded_in") == number), self._folder("lines", number))

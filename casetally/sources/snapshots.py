@@ -14,7 +14,6 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
-from urllib.parse import urlsplit
 
 import pandas as pd
 from pyarrow import fs
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from casetally.operators.combining import union_all
 from casetally.session import default_settings, listing_settings, small_table
-from casetally.storage.files import first_line, list_folder, to_uri
+from casetally.storage.files import depth, first_line, list_folder, to_uri
 
 PART_PREFIX = "part-"
 COMPLETE_MARKER = "_SUCCESS"
@@ -138,10 +137,9 @@ def with_origin(lines: DataFrame, feed: str, folder: str) -> DataFrame:
 
     That is the ``feed``, the ``entry`` of its folder, and ``is_part`` if that entry is a folder itself.
     """
-    depth = urlsplit(to_uri(lines.sparkSession, folder)).path.count("/")
     uri = F.col("_metadata.file_path")
     pieces_before_path = F.when(uri.contains("://"), 3).otherwise(1)
-    entry = F.split_part(uri, F.lit("/"), pieces_before_path + depth + 1)
+    entry = F.split_part(uri, F.lit("/"), pieces_before_path + depth(to_uri(lines.sparkSession, folder)) + 1)
     is_part = entry != F.col("_metadata.file_name")
     return lines.select(F.lit(feed).alias("feed"), entry.alias("entry"), is_part.alias("is_part"), "line_text")
 

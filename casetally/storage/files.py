@@ -11,23 +11,31 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote, urlsplit
+from pathlib import PurePosixPath
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+_URI = re.compile(r"(?P<system>[A-Za-z][\w+.-]*:(?://[^/]*)?)/*(?P<path>.*)", re.DOTALL)
+
 
 def to_uri(spark: SparkSession, path: str) -> str:
-    """``path`` as Spark understands it: on the cluster's default file system unless it names another."""
-    if urlsplit(path).scheme:
-        return path.rstrip("/")
+    """``path`` as Spark understands it: normalised, and on the default file system unless it names another."""
+    if named := _URI.fullmatch(path):
+        return named["system"] + posixpath.normpath(f"/{named['path']}").rstrip("/")
     default = spark.sql("SET fs.defaultFS").collect()[0]["value"]
     if default.startswith("file:"):
-        return f"file:{os.path.abspath(path)}"
+        return to_uri(spark, f"file://{os.path.abspath(path)}")
     if not path.startswith("/"):
         raise ValueError(f"Give an absolute path or a URI in place of {path!r}")
-    return default.rstrip("/") + path.rstrip("/")
+    return to_uri(spark, default + path)
+
+
+def depth(uri: str) -> int:
+    """How many folders down from the root of its file system a result of :func:`to_uri` leads."""
+    return len(PurePosixPath(_URI.fullmatch(uri)["path"]).parts)
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:

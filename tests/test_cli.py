@@ -21,9 +21,10 @@ def test_a_query_leaves_its_result_and_its_own_tables_under_the_output(spark, aw
         assert dates == sorted(dates)
 
 
-def test_a_second_load_finds_nothing_new(spark, tmp_path, capsys):
+def test_a_load_names_a_rejected_file_and_a_second_one_finds_nothing_new(spark, tmp_path, capsys, caplog):
     write_files(tmp_path, {"global/readme.txt": ["Not a snapshot"], "us/05-01-2020.csv": ["Not,a,known,header"]})
     folders = ["--global-folder", str(tmp_path / "global"), "--us-folder", str(tmp_path / "us")]
     for _ in range(2):
         cli.main(["load", *folders, "--output", str(tmp_path / "store")])
     assert capsys.readouterr().out.splitlines() == ["Dealt with 2 new files", "Dealt with 0 new files"]
+    assert caplog.messages == ["Rejected '05-01-2020.csv' in the us feed: bad_layout"]

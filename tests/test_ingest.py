@@ -98,6 +98,13 @@ def test_any_cell_can_be_read_by_position_and_is_null_past_the_end_of_a_line(spa
     assert [row[1:] for row in rows(cells)] == [("a", "5", None), ("a", "6", None), ("b", "5", None)]
 
 
+@pytest.mark.parametrize("spelling", ["{}/a #1?/", "file:{}//a #1?", "file://{}/./other/../a #1?"])
+def test_a_folder_is_read_however_its_path_is_spelt(spark, tmp_path, spelling):
+    write_files(tmp_path, {"a #1?/01-02-2020.csv": [NARROW, LINE]})
+    cells = ingest.scan_columns(spark, "global", spelling.format(tmp_path), {"state": 0})
+    assert rows(cells) == [(date(2020, 1, 2), "Goa")]
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         ingest.ingest_folders(spark, {"global": str(tmp_path / "absent")}, str(tmp_path / "out"))
