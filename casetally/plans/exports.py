@@ -1,9 +1,8 @@
 """The two CSV exports, the daily summary and the correlation matrix, under their published headers."""
 
 from collections.abc import Mapping
-from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.names import FACTORS, MEASURES, PROFILE_VARIABLES, STATE, STATE_DAY
@@ -13,6 +12,7 @@ from casetally.plans.summary import SUMMARY_SCHEMA
 from casetally.session import small_table
 from casetally.sources.demographics import SHEET_HEADERS
 from casetally.storage.sinks import read_csv, write_csv
+from casetally.storage.workspace import materialize
 
 # The summary's published headers. Readers of the export rely on this spelling, double m and all.
 SUMMARY_HEADERS = {
@@ -63,12 +63,14 @@ def read_matrix(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _number_rows(rows: DataFrame) -> DataFrame:
-    """Number the rows of a scan in file name order: inside each file, and on from one count per file."""
-    sizes = dict(sorted(rows.groupBy("_metadata.file_name").count().collect()))
-    starts = zip(sizes, accumulate(sizes.values(), initial=0))
-    in_file = F.row_number().over(Window.partitionBy("file_name").orderBy("place"))
-    return (
-        rows.select("*", "_metadata.file_name", F.monotonically_increasing_id().alias("place"))
-        .join(small_table(rows.sparkSession, starts, "file_name string, start bigint"), "file_name")
-        .select((F.col("start") + in_file).alias("row_no"), *rows.columns)
-    )
+    """Number the rows of a scan of whole files in file name order, without a shuffle.
+
+    Within a file Spark's row ids already count up by one, so each file only needs a shift.
+    """
+    placed = materialize(rows.select("*", "_metadata.file_name", F.monotonically_increasing_id().alias("row_id")))
+    shifts, next_no = [], 1
+    for file_name, first_id, size in sorted(placed.groupBy("file_name").agg(F.min("row_id"), F.count("*")).collect()):
+        shifts.append((file_name, next_no - first_id))
+        next_no += size
+    shifted = placed.join(small_table(rows.sparkSession, shifts, "file_name string, shift bigint"), "file_name")
+    return shifted.select((F.col("row_id") + F.col("shift")).alias("row_no"), *rows.columns)
