@@ -62,6 +62,12 @@ def read_bytes(uri: str) -> bytes:
         return stream.read()
 
 
+def open_file(uri: str) -> pa.NativeFile:
+    """Open a file of any size for reading at any position."""
+    system, path = _locate(uri)
+    return system.open_input_file(path)
+
+
 def first_line(uri: str) -> str | None:
     """A file's first line, without reading the rest; ``None`` for an empty file."""
     system, path = _locate(uri)
