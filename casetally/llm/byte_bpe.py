@@ -5,18 +5,18 @@ leftmost pair of least rank, until no pair is left. Decoding is an ordered aggre
 tiktoken library without special tokens.
 """
 
+import re
 from collections.abc import Generator, Iterator
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
 from casetally.llm.arrays import byte_view, list_array, offsets_of, slice_by_size, text_slices
 from casetally.llm.frames import batch_udf
-from casetally.llm.vocabulary import SPLIT_PATTERN, Memo, encode_by_segments, join_lists, read_ranks
+from casetally.llm.vocabulary import Memo, compile_split_pattern, encode_by_segments, join_lists, read_ranks
 
 # A row holds a token, its bounds in bytes and the token after it. To find the leftmost pair of least rank in one
 # aggregation, rank and bounds are packed into 21 bits each. The pair's second row becomes the merged token.
@@ -57,11 +57,12 @@ _PACKED_LIMIT = 1 << 21
 
 def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Add ``ids``, the tokens of each whole ``text``. Null and empty texts have none; other columns play no part."""
-    tables = docs.sparkSession.sparkContext.broadcast(_vocabulary_tables(read_ranks(ranks_path)))
+    tokens, merges = _vocabulary_tables(read_ranks(ranks_path))
+    model = docs.sparkSession.sparkContext.broadcast((tokens, merges, compile_split_pattern()))
 
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with _database() as database:
-            segments = Memo(_Merger(database, *tables.value).encode_segments)
+            segments = Memo(_Merger(database, *model.value).encode_segments)
             for texts in text_slices(columns, 4 << 20):
                 yield encode_by_segments(texts, segments)
 
@@ -118,8 +119,8 @@ def _decode(database: duckdb.DuckDBPyConnection, lists: pa.ListArray) -> pa.Arra
 class _Merger:
     """Encodes the words of one partition."""
 
-    def __init__(self, database: duckdb.DuckDBPyConnection, tokens: pa.Table, merges: pa.Table):
-        self._database, self._pattern = database, regex.compile(SPLIT_PATTERN)
+    def __init__(self, database: duckdb.DuckDBPyConnection, tokens: pa.Table, merges: pa.Table, pattern: re.Pattern):
+        self._database, self._pattern = database, pattern
         self._spellings, self._ids = tokens["bytes"].combine_chunks(), tokens["token"].to_numpy()
         single_bytes = pa.array([bytes([byte]) for byte in range(256)], pa.large_binary())
         self._byte_ids = self._ids[pc.index_in(single_bytes, self._spellings).to_numpy()]

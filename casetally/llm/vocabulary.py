@@ -2,14 +2,16 @@
 
 import base64
 import os
+import re
 from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 
-from casetally.llm.arrays import binary_array, byte_view, list_array
+from casetally.llm.arrays import binary_array, byte_view, list_array, runs
 
 # The pattern that cuts a text into the pieces that byte-level vocabularies of about 50,000 ranks were trained on.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,6 +33,27 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
 
 
+def compile_split_pattern() -> re.Pattern:
+    """:data:`SPLIT_PATTERN` with its classes of characters spelled out as the tiktoken library knows them.
+
+    Each version of Unicode adds thousands of letters, and regex engines follow different versions.
+    """
+    everything = np.r_[:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+
+    def spell(name: str) -> str:
+        matcher = tiktoken.Encoding(name, pat_str=name, mergeable_ranks=single_bytes, special_tokens={})
+        points = np.frombuffer(bytes(matcher.encode_ordinary(everything)).decode().encode("utf-32-le"), "<u4")
+        spans = zip(*runs(points - np.arange(len(points))))
+        return "".join(f"\\U{points[first]:08x}-\\U{points[first + count - 1]:08x}" for first, count in spans)
+
+    spelled = {name: spell(name) for name in (r"\s", r"\p{L}", r"\p{N}")}
+    pattern = SPLIT_PATTERN.replace("".join(spelled), "".join(spelled.values()))
+    for name, members in {r"\S": "^" + spelled[r"\s"], **spelled}.items():
+        pattern = pattern.replace(name, f"[{members}]")
+    return re.compile(pattern)
+
+
 class Memo:
     """An encoder that passes on only strings that it has not met. It remembers the first ``capacity`` bytes' worth."""
 
