@@ -46,11 +46,12 @@ def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None)
     folder = output_folder(spark, output)
     write_archives(read_table(spark, data_dir, "pages"), folder, datetime.now(timezone.utc))
     response = [f"response.{name}" for name in ("record_type", "refers_to", "payload_bytes", "payload_sha1")]
-    captures = assemble_captures(store(read_records(spark, folder, payloads=False))).select(
+    transactions = assemble_captures(store(read_records(spark, folder, payloads=False)))
+    is_whole = F.isnotnull("response") & (F.size("requests") == 1) & (F.size("metadata") == 1)
+    captures = transactions.filter(F.assert_true(is_whole, "A capture lacks one of its records").isNull()).select(
         "capture_id",
         F.get("metadata", 0)["fields"]["page-id"].cast("long").alias("page_id"),
         F.struct(*response).alias("response"),
-        F.get("requests", 0)["first_line"].alias("request_line"),
     )
     stored = F.coalesce("original.response", "response")
     return resolve_revisits(checkpoint(captures)).select(
@@ -59,7 +60,6 @@ def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None)
         stored["payload_sha1"].alias("payload_digest"),
         "response.record_type",
         F.col("original.page_id").alias("refers_to"),
-        "request_line",
     )
 
 
