@@ -1,10 +1,11 @@
 """How cases spread over places: within states, across the map and across the whole feed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions.predicates import none_null
 from casetally.names import PLACE, STATE, STATE_DAY
+from casetally.operators.ordering import scan_in_order
 from casetally.operators.spatial import connect_points
 from casetally.plans import levels
 from casetally.storage.workspace import materialize
@@ -16,8 +17,7 @@ def concentration(reports: DataFrame) -> DataFrame:
     """How unevenly each state's cases are spread over its places on each day.
 
     Gives the Gini coefficient, the largest place and its share, and the fewest places that hold half of the
-    cases. Places with equal counts collapse before they are sorted, which leaves a task with at most
-    ``sqrt(2 * cases) + 1`` rows for a state's day, however many places the state has.
+    cases. Places with equal counts collapse first, and the rest are ranked in ranges, so no task sorts a state.
     """
     count, places = F.col("count"), F.col("places")
     tiers = (
@@ -27,22 +27,20 @@ def concentration(reports: DataFrame) -> DataFrame:
         .groupBy(*STATE_DAY, count)
         .agg(F.count("*").alias("places"), F.min("place_id").alias("place_id"))
     )
-    state_day = Window.partitionBy(*STATE_DAY).orderBy(count.desc())
-    whole = state_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    place_count, total, places_so_far = F.col("place_count"), F.col("confirmed"), F.col("places_so_far")
-    ranked = tiers.withColumns(
-        {
-            "place_count": F.sum(places).over(whole),
-            "confirmed": F.sum(count * places).over(whole),
-            "places_so_far": F.sum(places).over(state_day),
-            "cases_so_far": F.sum(count * places).over(state_day),
-            "drop_to_next": count - F.lead(count).over(state_day),
-        }
+    place_count, total = F.col("place_count"), F.col("confirmed")
+    ranked = scan_in_order(
+        tiers.withColumn("largest_first", -count),
+        ["largest_first"],
+        STATE_DAY,
+        total_before={"places_before": places, "cases_before": count * places},
+        group_total={"place_count": places, "confirmed": count * places},
+        next_after={"next_count": count},
     ).filter((place_count >= 2) & (total > 0))
+    places_so_far, cases_so_far = F.col("places_before") + places, F.col("cases_before") + count * places
 
     # The drop from one count to the next is part of the difference of every pair with a place on either side.
-    differences = F.col("drop_to_next").cast("double") * places_so_far * (place_count - places_so_far)
-    beyond_half = 2 * F.col("cases_so_far") - total
+    differences = (count - F.col("next_count")).cast("double") * places_so_far * (place_count - places_so_far)
+    beyond_half = 2 * cases_so_far - total
     places_to_spare = F.least(F.call_function("div", beyond_half, F.nullifzero(2 * count)), places)
     return ranked.groupBy(*STATE_DAY, place_count, total).agg(
         (F.zeroifnull(F.sum(differences)) / place_count / total).alias("gini"),

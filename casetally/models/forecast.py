@@ -5,6 +5,7 @@ before. Over all places and earlier periods, the model learns the median share o
 each trend and number of days ahead. Medians make it indifferent to mistyped counts and catch-ups.
 """
 
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -21,30 +22,40 @@ from casetally.storage.workspace import materialize
 
 LAST_TRAINING_DAY = date(2021, 2, 28)
 
-# Small counts may well double between reports, so a slip must be off by this many cases more.
-LEAST_SLIP = 100
-# Trends are steps of this size in the logarithm of the pace, up to so many either way.
-TREND_STEP = 0.3
-MAX_TREND = 4
-# With fewer precedents than this, a place is simply expected to keep its pace.
-MIN_PRECEDENTS = 20
-# Outcomes are recorded as whole percentages of the pace, up to this one.
-MAX_PACE_PCT = 1000
 
+@dataclass(frozen=True)
+class ForecastModel:
+    """How situations are told apart, and when their precedents are trusted.
 
-def _with_level(history: DataFrame) -> DataFrame:
+    Attributes:
+        least_slip: Small counts may well double between reports, so a slip must be off by this many cases more.
+        trend_step: Trends are classes of this width in the logarithm of the pace.
+        trend_classes: The number of classes on either side of a steady pace. The outermost are open-ended.
+        min_precedents: With fewer than this, a place is simply expected to keep its pace.
+    """
+
+    least_slip: int = 100
+    trend_step: float = 0.3
+    trend_classes: int = 4
+    min_precedents: int = 20
+
+
+DEFAULT_MODEL = ForecastModel()
+
+
+def _with_level(history: DataFrame, least_slip: int) -> DataFrame:
     """Add ``level``: the count, rid of slips by a running median.
 
     No later report checks the last one, so it is disbelieved if it is off by more than half of the level before.
     """
     place, median = along(PLACE), F.col("confirmed_median")
     before = F.lag(median).over(place)
-    last_slipped = F.lead(median).over(place).isNull() & (F.abs(median - before) > F.abs(before) / 2 + LEAST_SLIP)
+    last_slipped = F.lead(median).over(place).isNull() & (F.abs(median - before) > F.abs(before) / 2 + least_slip)
     smoothed = running_median(history, PLACE, "confirmed", radius=2)
     return smoothed.withColumn("level", F.when(last_slipped, before).otherwise(median))
 
 
-def _situations(history: DataFrame, last_day: date, horizon: int) -> DataFrame:
+def _situations(history: DataFrame, last_day: date, horizon: int, model: ForecastModel) -> DataFrame:
     """Each place's ``level``, ``pace`` and ``trend`` at its last report in each ``period`` of ``horizon`` days.
 
     Periods are counted backwards, from 0 for the one that ends on ``last_day``. ``later`` lists what followed.
@@ -54,12 +65,13 @@ def _situations(history: DataFrame, last_day: date, horizon: int) -> DataFrame:
     base_level, base_day = (
         F.coalesce(F.last(value).over(a_week_back), F.first(value).over(so_far)) for value in (level, day)
     )
-    steps = F.zeroifnull(F.rint(F.ln((pace + 0.5) / (F.col("pace_before") + 0.5)) / TREND_STEP))
+    steps = F.zeroifnull(F.rint(F.ln((pace + 0.5) / (F.col("pace_before") + 0.5)) / model.trend_step))
+    trend = clamp(steps, -model.trend_classes, model.trend_classes).cast("int")
     # A last report may be a whole period old, so forecasts reach up to two periods ahead of it.
     following = [F.coalesce(F.lag("points", step).over(along(PLACE, "period")), F.array()) for step in (1, 2)]
     at_last_report = ["report_date", "confirmed", "level", "pace", "pace_before"]
     return (
-        _with_level(history)
+        _with_level(history, model.least_slip)
         .withColumn("pace", F.greatest(F.try_divide(level - base_level, F.datediff(day, base_day)), F.lit(0.0)))
         .withColumn("pace_before", F.last(pace).over(a_week_back))
         .groupBy("place_id", F.floor(F.datediff(F.lit(last_day), day) / horizon).alias("period"))
@@ -67,32 +79,33 @@ def _situations(history: DataFrame, last_day: date, horizon: int) -> DataFrame:
             *[F.max_by(name, day).alias(name) for name in at_last_report],
             F.collect_list(F.struct(day.alias("later_day"), level.alias("later_level"))).alias("points"),
         )
-        .withColumns({"trend": clamp(steps, -MAX_TREND, MAX_TREND).cast("int"), "later": F.concat(*following)})
+        .withColumns({"trend": trend, "later": F.concat(*following)})
         .drop("points")
     )
 
 
-def _learn_kept_pace(situations: DataFrame) -> DataFrame:
+def _learn_kept_pace(situations: DataFrame, min_precedents: int) -> DataFrame:
     """The median percentage of its pace that a place kept up, per ``trend`` and ``days_ahead``."""
     later_pace = (F.col("later_level") - F.col("level")) / F.col("days_ahead")
-    percentage = clamp(F.rint(100 * later_pace / F.col("pace")), 0, MAX_PACE_PCT)
     outcomes = (
         situations.filter(F.col("pace") > 0)
         .select("report_date", "level", "pace", "trend", F.inline("later"))
         .withColumn("days_ahead", F.datediff("later_day", "report_date"))
-        .withColumn("kept_pct", percentage)
+        .withColumn("kept_pct", F.rint(100 * later_pace / F.col("pace")))
     )
-    spread = spread_by(outcomes, ["trend", "days_ahead"], "kept_pct").filter(F.col("count") >= MIN_PRECEDENTS)
-    return spread.select("trend", "days_ahead", F.col("median").alias("kept_pct"))
+    spread = spread_by(outcomes, ["trend", "days_ahead"], "kept_pct").filter(F.col("count") >= min_precedents)
+    return spread.select("trend", "days_ahead", F.greatest("median", F.lit(0.0)).alias("kept_pct"))
 
 
-def forecast_cases(reports: DataFrame, last_day: date = LAST_TRAINING_DAY, horizon: int = 14) -> DataFrame:
+def forecast_cases(
+    reports: DataFrame, last_day: date = LAST_TRAINING_DAY, horizon: int = 14, model: ForecastModel = DEFAULT_MODEL
+) -> DataFrame:
     """Forecast the ``horizon`` days after ``last_day`` for the places that reported in as many days before it.
 
     Later reports play no part in the forecast. They are only shown beside it, as ``actual``.
     """
     history = place_days(reports.filter(F.col("report_date") <= last_day))
-    situations = materialize(_situations(history, last_day, horizon))
+    situations = materialize(_situations(history, last_day, horizon, model))
     first_target, last_target = last_day + timedelta(1), last_day + timedelta(horizon)
     targets = (
         situations.filter(F.col("period") == 0)
@@ -103,7 +116,7 @@ def forecast_cases(reports: DataFrame, last_day: date = LAST_TRAINING_DAY, horiz
     never_falling = F.max(F.col("level") + rise).over(along(PLACE, "target_date"))
     actuals = place_days(between_dates(reports, "report_date", first_target, last_target))
     # The model has one row per trend and number of days ahead: a few hundred, however many places there are.
-    expected = enrich(targets, F.broadcast(_learn_kept_pace(situations)), ["trend", "days_ahead"])
+    expected = enrich(targets, F.broadcast(_learn_kept_pace(situations, model.min_precedents)), ["trend", "days_ahead"])
     return enrich(expected, actuals.toDF("place_id", "target_date", "actual"), ["place_id", "target_date"]).select(
         "place_id",
         "target_date",

@@ -1,7 +1,5 @@
 """Ways to steer how Spark does its work. None of them changes a result."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,10 +30,10 @@ def broadcast_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
-def fixed_layout(df: DataFrame, row_count: int) -> DataFrame:
+def fixed_layout(df: DataFrame, row_count: int, rows_per_partition: int = 10_000) -> DataFrame:
     """Partition and order rows by their content alone, whatever the cluster or the order they came in.
 
     MLlib draws rows by their place in a partition, so this is what makes a seeded fit the same on every run.
     """
-    partitions = 1 + math.isqrt(row_count // 1000)
+    partitions = 1 + row_count // rows_per_partition
     return df.repartition(partitions, *df.columns).sortWithinPartitions(*df.columns)

@@ -6,7 +6,6 @@ no crowd of similar vectors can swell. Every order misses some neighbours, so fu
 are added until the result passes an audit against the exact neighbours of a sample.
 """
 
-import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,17 +24,22 @@ _PIVOT_POOL = 1024
 _PIVOT_BITS = 6
 _RANKS_IN_KEY = 9
 _ORDERS_PER_PASS = 4
-_MAX_PASSES = 32
 _PAIR_SCHEMA = "id bigint, neighbour bigint, similarity double"
 
 
 def nearest_neighbours(
-    vectors: DataFrame, count: int, tolerance: float = 0.01, recall: float = 0.96, block_size: int = BLOCK_SIZE
+    vectors: DataFrame,
+    count: int,
+    tolerance: float = 0.01,
+    recall: float = 0.96,
+    block_size: int = BLOCK_SIZE,
+    max_passes: int = 32,
 ) -> DataFrame:
     """Give each ``id`` the ``count`` others whose non-zero ``vector`` is most like its own, by ``rank_no``.
 
     Every ``similarity`` is exact. The choice of ``neighbour`` is good enough that, in the audit, the share
-    ``recall`` of rows is within ``tolerance`` of the true similarity for its rank.
+    ``recall`` of rows is within ``tolerance`` of the true similarity for its rank. If ``max_passes`` do not get
+    there, or leave a vector short of neighbours, the search fails.
     """
     total = vectors.count()
     if total < 2:
@@ -48,7 +52,7 @@ def nearest_neighbours(
     partitions = min(max(total * _ORDERS_PER_PASS // block_size, 1), shuffle_partitions(vectors.sparkSession))
     generator = np.random.default_rng(0)
     found: list[DataFrame] = []
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         pivot_sets = [generator.permutation(units[-_PIVOT_POOL:])[: 2**_PIVOT_BITS] for _ in range(_ORDERS_PER_PASS)]
         in_order = _with_sort_keys(vectors, pivot_sets).repartitionByRange(partitions, "key", "id")
         candidates = _search_blocks(in_order.sortWithinPartitions("key", "id"), count, block_size)
@@ -59,8 +63,7 @@ def nearest_neighbours(
         rows, reached = best.join(audit, ["id", "rank_no"], "left").agg(F.count("*"), F.avg(close_enough)).first()
         if rows == total * min(count, total - 1) and reached >= recall:
             return best
-    warnings.warn(f"The neighbour search reached a recall of {reached}, short of {recall}", stacklevel=2)
-    return best
+    raise RuntimeError(f"{max_passes} passes did not reach a recall of {recall}; allow more, or larger blocks")
 
 
 def _unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

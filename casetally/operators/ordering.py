@@ -9,8 +9,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from casetally.session import shuffle_partitions
 from casetally.storage.workspace import materialize
 
+# Sampled ranges differ in size. With several to a task, the differences even out.
+_RANGES_PER_PARTITION = 8
+
 
 def sort_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sort across all partitions: ascending, text by Unicode code point, and missing keys last."""
@@ -23,6 +27,7 @@ def scan_in_order(
     groups: Sequence[str] = (),
     *,
     total_before: Mapping[str, Column] | None = None,
+    group_total: Mapping[str, Column] | None = None,
     last_before: Mapping[str, Column] | None = None,
     next_after: Mapping[str, Column] | None = None,
 ) -> DataFrame:
@@ -33,30 +38,30 @@ def scan_in_order(
         order: Columns that order them, ascending.
         groups: Columns within whose values to look; none for the whole table.
         total_before: Columns to add, each the sum of an expression over the earlier rows, or 0.
+        group_total: Columns to add, each the sum of an expression over the whole group, or 0.
         last_before: Columns to add, each the last non-null value of an expression on the earlier rows.
         next_after: Columns to add, each the value of an expression on the next row.
     """
-    totals, lasts, nexts = total_before or {}, last_before or {}, next_after or {}
+    totals, wholes, lasts, nexts = total_before or {}, group_total or {}, last_before or {}, next_after or {}
 
     def look(window: WindowSpec) -> dict[str, Column]:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        everywhere = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return {
             **{name: F.sum(name).over(earlier) for name in totals},
+            **{name: F.sum(name).over(everywhere) for name in wholes},
             **{name: F.last(name, ignorenulls=True).over(earlier) for name in lasts},
             # The struct tells a next row whose value is null from there being no next row.
             **{name: F.lead(F.struct(F.col(name).alias("value"))).over(window) for name in nexts},
         }
 
-    # Range bounds come from a sample, so the ranges are stored once for both of their readers.
-    ranges = materialize(
-        df.withColumns({**totals, **lasts, **nexts})
-        .repartitionByRange(*groups, *order)
-        .withColumns({"_group": F.struct(*groups) if groups else F.lit(0), "_range": F.spark_partition_id()})
-    )
+    stored = materialize(df.withColumns({**totals, **wholes, **lasts, **nexts}))
+    ranges = _with_range(stored, F.struct(*groups, *order))
+    ranges = ranges.withColumn("_group", F.struct(*groups) if groups else F.lit(0))
 
     position = F.struct(*order)
     summaries = ranges.groupBy("_group", "_range").agg(
-        *[F.sum(name).alias(name) for name in totals],
+        *[F.sum(name).alias(name) for name in (*totals, *wholes)],
         *[F.max_by(name, F.when(F.isnotnull(name), position)).alias(name) for name in lasts],
         *[F.min_by(name, position).alias(name) for name in nexts],
     )
@@ -73,11 +78,28 @@ def scan_in_order(
     return within.join(F.broadcast(carried), ["_group", "_range"], "left").select(
         *df.columns,
         *[(F.zeroifnull(name) + F.zeroifnull(f"_carried_{name}")).alias(name) for name in totals],
+        *[F.coalesce(f"_carried_{name}", name, F.lit(0)).alias(name) for name in wholes],
         *[F.coalesce(name, f"_carried_{name}").alias(name) for name in lasts],
         *[F.coalesce(name, f"_carried_{name}")["value"].alias(name) for name in nexts],
     )
 
 
+def _with_range(stored: DataFrame, key: Column) -> DataFrame:
+    """Add ``_range``, the number of splitters below a row's key, by a binary search that moves no row.
+
+    A key's hash decides whether it is a splitter, so every reader and every repeated task finds the same ranges.
+    """
+    wanted = _RANGES_PER_PARTITION * shuffle_partitions(stored.sparkSession)
+    sampled = stored.filter(F.pmod(F.xxhash64(key), max(stored.count() // wanted, 1)) == 0)
+    splitters = sampled.agg(F.sort_array(F.collect_set(key))).scalar()
+    below = F.col("_range")
+    ranges = stored.withColumn("_range", F.lit(0))
+    for step in (1 << bit for bit in range(wanted.bit_length(), -1, -1)):
+        further = F.get(splitters, below + step - 1) < key
+        ranges = ranges.withColumn("_range", F.when(further, below + step).otherwise(below))
+    return ranges
+
+
 def row_difference(df: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Replace ``columns`` with each row's value minus that of the row before it in the whole table.
 

@@ -35,7 +35,7 @@ _NEARBY_CELLS = [
 ]
 # Cells are joined up within regions that are 2 ** _REGION_BITS times wider at each stage.
 _REGION_BITS = 7
-# Boxes halved this often are as small as double precision can tell apart.
+# Boxes halved this often are as small as double precision can tell apart, and are compared however crowded.
 _MAX_HALVINGS = 40
 
 
@@ -113,7 +113,7 @@ def _nearby_cells(located: DataFrame, group: str, key: str) -> DataFrame:
     )
 
 
-def _verdict(max_comparisons: int) -> Column:
+def _verdict(max_comparisons: float) -> Column:
     """Whether boxes ``a`` and ``b`` are ``linked`` or ``apart``, or else ``small`` or too ``crowded`` to compare."""
     a, b = F.col("a"), F.col("b")
     gaps = [
@@ -140,8 +140,9 @@ def _link_cells(located: DataFrame, group: str, key: str, max_comparisons: int)
         return pairs.withColumns(cells).select(group, *cells)
 
     pairs, links = _nearby_cells(located, group, key), []
-    for halvings in range(_MAX_HALVINGS):
-        judged = materialize(pairs.select(group, a, b, _verdict(max_comparisons).alias("verdict")))
+    for halvings in range(_MAX_HALVINGS + 1):
+        limit = max_comparisons if halvings < _MAX_HALVINGS else math.inf
+        judged = materialize(pairs.select(group, a, b, _verdict(limit).alias("verdict")))
         points = located.select(group, _box(halvings).alias("parent"), F.struct("cell", *_AXES).alias("description"))
         compared = _pair_contents(judged.filter(verdict == "small"), points, group)
         close = compared.filter(_squared_distance(a, b) <= _STEP_SQUARED)

@@ -5,12 +5,15 @@ and their true distance decides.
 
 * Short names: two names within ``k`` edits become equal when at most ``k`` characters are deleted from each.
   Such keys are nearly whole names, so names that only share a common word do not meet.
-* Long names would have too many of those. A listed one is cut into ``k + 1`` pieces, one of which no edit
-  touches; it stands in the other name too, at most ``k`` places away. Long names that share a third of their
-  text do meet, so the limit is set above the length of any real name.
+* Long names would have too many of those. A listed one is cut into ``k + 2`` pieces, two of which no edit
+  touches; both stand in the other name too, at most ``k`` places away. A key is such a pair, so one shared piece
+  does not make names meet.
+
+Either way the result is exact. The limit between the two is above the length of any real name.
 """
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,22 +39,22 @@ def _deletion_keys(names: DataFrame, name: str, edits: int) -> DataFrame:
 
 
 def _piece_keys(names: DataFrame, name: str, edits: int, slack: int) -> DataFrame:
-    """Keys of the pieces of any name whose length, and whose pieces' places, differ by at most ``slack``."""
-    length, piece = F.col("length"), F.col("piece")
+    """Keys of the pairs of pieces of any name whose length, and whose pieces' places, differ by at most ``slack``."""
+    length, pieces = F.col("length"), edits + 2
+    pairs = F.lit([list(pair) for pair in combinations(range(pieces), 2)])
 
     def start_of(number: Column) -> Column:
-        return F.floor(number * length / (edits + 1)).cast("int")
+        return F.floor(number * length / pieces).cast("int")
 
     def near(value: Column) -> Column:
         return F.explode(F.sequence(F.greatest(value - slack, F.lit(0)), value + slack))
 
-    text = F.substring(name, F.col("start") + 1, start_of(piece + 1) - start_of(piece))
-    return (
-        names.withColumn("length", near(F.length(name)))
-        .withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(edits))))
-        .withColumn("start", near(start_of(piece)))
-        .select(*names.columns, F.xxhash64(length, piece, text).alias("key"))
-    )
+    keyed = names.withColumn("length", near(F.length(name))).withColumn("pair", F.explode(pairs))
+    keyed = keyed.withColumn("key", F.xxhash64(length, "pair"))
+    for piece in (F.col("pair")[0], F.col("pair")[1]):
+        text = F.substring(name, F.col("start") + 1, start_of(piece + 1) - start_of(piece))
+        keyed = keyed.withColumn("start", near(start_of(piece))).withColumn("key", F.xxhash64("key", text))
+    return keyed.select(*names.columns, "key")
 
 
 def close_names(names: DataFrame, listed: DataFrame, groups: Sequence[str], edits: int) -> DataFrame:

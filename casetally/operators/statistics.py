@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions.numbers import finite, pearson
@@ -132,18 +132,12 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 50, groups: Seq
 def spread_by(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """The ``count``, ``min``, exact ``median`` and ``max`` of a column of counts per key. Nulls are skipped.
 
-    Equal values collapse before the shuffle, so a task sorts only a group's distinct values. Counts that add
-    up to ``n`` take at most ``sqrt(2 * n) + 1`` distinct values, however many rows the group has.
+    Equal values collapse before the shuffle, and the distinct ones are ranked in ranges, so no task sorts a group.
     """
     value, copies = F.col(column), F.col("copies")
-    group = Window.partitionBy(*keys)
-    ranked = (
-        df.filter(value.isNotNull())
-        .groupBy(*keys, column)
-        .agg(F.count("*").alias("copies"))
-        .withColumns({"up_to": F.sum(copies).over(group.orderBy(value)), "size": F.sum(copies).over(group)})
-    )
-    touches_middle = (F.col("size") / 2).between(F.col("up_to") - copies, F.col("up_to"))
+    tiers = df.filter(value.isNotNull()).groupBy(*keys, column).agg(F.count("*").alias("copies"))
+    ranked = scan_in_order(tiers, [column], keys, total_before={"below": copies}, group_total={"size": copies})
+    touches_middle = (F.col("size") / 2).between(F.col("below"), F.col("below") + copies)
     return ranked.groupBy(*keys).agg(
         F.sum(copies).alias("count"),
         F.min(value).alias("min"),

@@ -94,3 +94,9 @@ def test_state_types_come_with_mean_curves_that_add_up_to_one(spark, awkward_dir
     np.testing.assert_allclose(mean_curves.pivot(index="cluster_no", columns="month_start"), means, atol=1e-12)
     offsets = curves - means.loc[states.cluster_no].to_numpy()
     np.testing.assert_allclose(states.distance, np.linalg.norm(offsets, axis=1), atol=1e-9)
+
+
+def test_a_search_that_misses_its_recall_fails(spark):
+    vectors = as_table(spark, np.random.default_rng(0).random((200, 12)))
+    with pytest.raises(RuntimeError, match="did not reach a recall"):
+        nearest_neighbours(vectors, 5, tolerance=0, block_size=2, max_passes=1)

@@ -17,8 +17,11 @@ def least_connected_key(points, step_km):
     return labels
 
 
-@pytest.mark.parametrize("max_comparisons", [MAX_COMPARISONS, 2], ids=["compared", "halved"])
-def test_areas_equal_brute_force_at_poles_date_line_and_in_crowds(spark, max_comparisons):
+@pytest.mark.parametrize(
+    ("max_comparisons", "halvings"), [(MAX_COMPARISONS, 40), (2, 40), (0, 1)], ids=["compared", "halved", "at limit"]
+)
+def test_areas_equal_brute_force_at_poles_date_line_and_in_crowds(spark, monkeypatch, max_comparisons, halvings):
+    monkeypatch.setattr("casetally.operators.spatial._MAX_HALVINGS", halvings)
     generator = np.random.default_rng(0)
     positions = np.vstack(
         [

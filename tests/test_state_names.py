@@ -3,7 +3,7 @@
 from random import Random
 
 from casetally.operators.chains import follow_chains
-from casetally.operators.spelling import LONGEST_SHORT_NAME, close_names
+from casetally.operators.spelling import LONGEST_SHORT_NAME, _piece_keys, close_names
 from casetally.quality import state_names
 from tests.support import day, rows, table
 
@@ -76,3 +76,10 @@ def test_reports_take_final_names_except_where_renamings_loop(spark):
     assert resolved.columns == reports.columns
     expected = [("India", "A"), ("US", None), ("US", "C"), ("US", "Other"), ("US", "X")]
     assert rows(resolved, "country", "state") == expected
+
+
+def test_long_names_that_share_a_third_of_their_text_share_no_key(spark):
+    random = Random(1)
+    names = [("x" * 40 + "".join(random.choices("abcdef", k=80)),) for _ in range(30)]
+    keys = _piece_keys(spark.createDataFrame(names, "name string"), "name", edits=2, slack=2)
+    assert keys.distinct().groupBy("key").count().filter("count > 1").isEmpty()
