@@ -4,6 +4,7 @@ A mistyped count leaves the curve and comes back, whereas a true revision or cat
 point is described by the steps around it, on a log scale that treats large and small places alike.
 """
 
+import re
 from datetime import date
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -18,10 +19,13 @@ from casetally.operators.evaluation import fixed_layout
 from casetally.operators.series import along
 from casetally.plans.levels import place_days
 from casetally.quality.series import latest_verdicts
+from casetally.storage.sinks import claim_folder
 from casetally.storage.workspace import materialize
 
 FIRST_SCORED_DAY = date(2020, 12, 1)
 
+_SAVED_FOREST = re.compile("data|metadata|treesMetadata")
+
 
 def point_features(reports: DataFrame) -> DataFrame:
     """Describe every place-day by an array of ``features``, from two reports to each side of it."""
@@ -79,12 +83,13 @@ def score_later_points(
 ) -> DataFrame:
     """Learn from the verdicts on days before ``first_day``, and score every place-day from then on.
 
-    The model is saved as ``<output>/model``, which must not exist yet. Later verdicts are only shown.
+    The model is saved as ``<output>/model``, in place of that of an earlier run. Later verdicts are only shown.
     """
     is_later = F.col("report_date") >= first_day
     features, verdicts = materialize(point_features(reports)), latest_verdicts(reviews)
     model = train(features, verdicts.filter(~is_later))
     if model is not None:
-        model.save(f"{output}/model")
+        claim_folder(reports.sparkSession, f"{output}/model", _SAVED_FOREST)
+        model.write().overwrite().save(f"{output}/model")
     scores = score(features.filter(is_later), model)
     return enrich(scores, verdicts, PLACE_DAY).select(*PLACE_DAY, "verdict", "score")

@@ -19,18 +19,22 @@ _CSV_FORMAT = {
 _WRITTEN_BY_SPARK = re.compile(r"\.?(part-.*|_SUCCESS(\.crc)?|_temporary|spark-staging-.*|\w+=.*)")
 
 
-def _replacing(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that may replace this library's earlier result at ``path``, but nothing else.
+def claim_folder(spark: SparkSession, path: str, own_entries: re.Pattern) -> None:
+    """Make sure that ``path`` holds nothing but this library's earlier result, which may then be replaced.
 
     A hidden file beside the folder claims it before the first write, so a half-written result is known too.
     """
-    uri = to_uri(df.sparkSession, path)
+    uri = to_uri(spark, path)
     claim = f"{posixpath.dirname(uri)}/.{posixpath.basename(uri)}.casetally"
     claimed = exists(claim)
     for entry in list_folder(uri, missing_ok=True):
-        if not (claimed and _WRITTEN_BY_SPARK.fullmatch(entry.base_name)):
+        if not (claimed and own_entries.fullmatch(entry.base_name)):
             raise FileExistsError(f"{path} holds {entry.base_name!r}, which is not from an earlier run")
     touch(claim)
+
+
+def _replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    claim_folder(df.sparkSession, path, _WRITTEN_BY_SPARK)
     return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 

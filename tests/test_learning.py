@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from casetally.models import corrupt_points, forecast
 from casetally.sources.tables import read_table, read_tables
-from tests.support import rows, table, write_data_folder
+from tests.support import rows, table, write_data_folder, write_files
 
 
 def simulated_outbreak(places=110, days=200):
@@ -103,3 +103,26 @@ def test_verdicts_of_one_kind_give_a_constant_score(spark, tmp_path):
     ]
     found = corrupt_points.score_later_points(reports, table(spark, "point_reviews", reviews), str(tmp_path))
     assert rows(found) == [(1, days[1], True, 0.5), (1, days[2], None, 0.5)]
+
+
+def test_a_rerun_replaces_its_own_model_but_no_other_files(spark, data_dir, scored, tmp_path):
+    tables = read_tables(spark, data_dir, "global_reports", "point_reviews")
+    assert rows(corrupt_points.score_later_points(*tables, str(scored[0]))) == scored[1]
+    write_files(tmp_path, {"model/thesis.txt": ["precious"]})
+    with pytest.raises(FileExistsError, match="thesis.txt"):
+        corrupt_points.score_later_points(*tables, str(tmp_path))
+
+
+def test_a_surge_of_any_size_is_learnt_once_it_has_enough_precedents(spark):
+    # Place 1 gained a case a day and then fifty. Place 2 now stands where it stood two weeks ago.
+    last = forecast.LAST_TRAINING_DAY
+    counts = {1: lambda shift: 9000 + shift + 49 * max(shift + 14, 0), 2: lambda shift: 9000 + shift}
+    reports = [
+        {"place_id": place, "report_date": last + timedelta(shift), "confirmed": counts[place](shift)}
+        for place, first in ((1, -27), (2, -13))
+        for shift in range(first, 1)
+    ]
+    for precedents, rise in ((1, 14 * 50), (2, 14)):
+        model = forecast.ForecastModel(min_precedents=precedents)
+        found = forecast.forecast_cases(table(spark, "global_reports", reports), model=model)
+        assert rows(found, "place_id", "forecast")[-1] == (2, 9000 + rise)
