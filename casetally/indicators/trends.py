@@ -117,6 +117,9 @@ def positivity_by_week(us_reports: DataFrame) -> DataFrame:
 
     Only days on which every row of the state gives both counts are used. A row that was sent again with another
     number of tests counts once, with the greatest.
+
+    ``days_covered`` runs from the state's last such day before the week to its last one in it, and so is more than
+    seven after a gap. A state's first week ``is_backlog``: it holds all earlier tests, and has no positivity.
     """
     measures = ["confirmed", "tested"]
     rows = us_reports.groupBy(*US_IDENTITY).agg(F.max("tested").alias("tested"))
@@ -124,7 +127,10 @@ def positivity_by_week(us_reports: DataFrame) -> DataFrame:
     weeks = (
         to_increments(days.filter(F.col("lacking") == 0), STATE, measures)
         .groupBy(*STATE, week_start("report_date").alias("week_start"))
-        .agg(*[F.sum(measure).alias(f"new_{measure}") for measure in measures])
+        .agg(*[F.sum(measure).alias(f"new_{measure}") for measure in measures], F.max("report_date").alias("last_day"))
+        .withColumn("days_covered", F.datediff("last_day", F.lag("last_day").over(along(STATE, "week_start"))))
+        .withColumn("is_backlog", F.isnull("days_covered"))
+        .drop("last_day")
     )
     share = ratio(F.col("new_confirmed"), F.col("new_tested"))
-    return weeks.withColumn("positivity", F.when(share.between(0, 1), share))
+    return weeks.withColumn("positivity", F.when(~F.col("is_backlog") & share.between(0, 1), share))

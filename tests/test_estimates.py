@@ -70,10 +70,55 @@ def test_the_reproduction_number_of_a_simulated_outbreak_is_recovered_through_re
         for offset, total in series[state].items()
     ]
     found = transmission.estimate_reproduction(table(spark, "global_reports", reports)).toPandas()
-    assert set(found.state) == {"Clean", "Faulty"}
+    assert found.groupby("state").size().to_dict() == dict.fromkeys(series, 100)
+    assert found[found.state == "Quiet"].status.value_counts().to_dict() == {"too_early": 21, "few_cases": 79}
+    # A window that holds only one of a slip's two steps is not judged.
+    assert sorted(found[found.status == "irregular"].report_date) == [day(25), day(32), day(72), day(79)]
+    found = found.dropna(subset="r_estimate")
+    assert found.groupby("state").size().to_dict() == {"Clean": 79, "Faulty": 75}
     assert ((0 < found.r_lower) & (found.r_lower < found.r_estimate) & (found.r_estimate < found.r_upper)).all()
     for true_r, days in ((1.3, found.report_date < day(60)), (0.8, found.report_date > day(66))):
         clean_days = found[days & (found.state == "Clean")]
         np.testing.assert_allclose(clean_days.r_estimate, true_r, atol=0.005)
         assert ((clean_days.r_lower < true_r) & (true_r < clean_days.r_upper)).all()
         np.testing.assert_allclose(found[days & (found.state == "Faulty")].r_estimate, true_r, rtol=0.25)
+
+
+@pytest.mark.parametrize("place_id", [1, None])
+def test_jumps_catch_ups_and_revisions_neither_inflate_nor_hide_a_steady_outbreak(spark, place_id):
+    # Made-up faults in a count that truly rises by 50 a day, so that R is 1.
+    faults = {
+        "jump on the last day": lambda offset: 50 * offset + 90_000 * (offset == 79),
+        "backlog on one day": lambda offset: 50 * offset + 20_000 * (offset >= 40),
+        "catch-up after a stall": lambda offset: 50 * (30 if 30 < offset < 45 else offset),
+        "lasting revision": lambda offset: 50 * offset - 1500 * (offset >= 40),
+    }
+    reports = [
+        {"country": "US", "state": name, "place_id": place_id, "report_date": day(offset), "confirmed": count(offset)}
+        for name, count in faults.items()
+        for offset in range(80)
+    ]
+    found = transmission.estimate_reproduction(table(spark, "global_reports", reports)).toPandas()
+    found = found[found.status != "too_early"]
+    np.testing.assert_allclose(found.window_cases, 350)
+    np.testing.assert_allclose(found.r_estimate.dropna(), 1, atol=0.01)
+    withheld = found[found.r_estimate.isna()]
+    assert set(withheld.status) == {"irregular"}
+    assert withheld.groupby("state").cases_set_aside.agg(list).to_dict() == {
+        "jump on the last day": [90_000],
+        "backlog on one day": [20_000] * 7,
+        "lasting revision": [-1500] * 7,
+    }
+    assert set(found[found.report_date > day(72)].status) == {"provisional", "irregular"}
+
+
+def test_scattered_cases_give_a_wider_interval(spark):
+    weeks = {"Even": [100] * 7, "Scattered": [20, 180, 30, 170, 100, 40, 160]}
+    reports = [
+        {"country": "US", "state": name, "report_date": day(offset), "confirmed": total}
+        for name, week in weeks.items()
+        for offset, total in enumerate(np.cumsum(week * 8).tolist())
+    ]
+    found = transmission.estimate_reproduction(table(spark, "global_reports", reports))
+    widths = dict(found.groupBy("state").agg(F.avg(F.col("r_upper") - F.col("r_lower"))).collect())
+    assert widths["Scattered"] > 3 * widths["Even"]
