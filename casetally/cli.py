@@ -11,7 +11,8 @@ from casetally.catalog import QUERIES
 from casetally.names import GLOBAL_FEED, US_FEED
 from casetally.plans import end_to_end
 from casetally.plans.incremental import IncrementalSummary
-from casetally.rules import PANEL_RULES, PanelRules
+from casetally.plans.ingest import BlockedLoad
+from casetally.rules import COUNTRIES, PanelRules
 from casetally.session import local_session
 from casetally.storage.sinks import write_table
 
@@ -20,21 +21,35 @@ def _session(options: argparse.Namespace) -> SparkSession:
     return local_session(options.local) if options.local else SparkSession.builder.appName("casetally").getOrCreate()
 
 
+def _choices(options: argparse.Namespace) -> dict[str, object]:
+    """The choice of countries and of strictness, as far as the user made one."""
+    choices = {name: value for name, value in vars(options).items() if name in ("countries", "strict")}
+    return {name: tuple(value) if isinstance(value, list) else value for name, value in choices.items()}
+
+
+def _rules(options: argparse.Namespace) -> PanelRules:
+    return PanelRules(_choices(options).get("countries", COUNTRIES))
+
+
 def _run(options: argparse.Namespace) -> None:
     inputs = options.global_folder, options.us_folder, options.demographics
-    exported = end_to_end.run(_session(options), *inputs, options.output, PanelRules(tuple(options.countries)))
+    exported = end_to_end.run(_session(options), *inputs, options.output, _rules(options), strict="strict" in options)
     print(f"Exported {exported.count()} rows to {options.output}/summary_csv")
 
 
 def _load(options: argparse.Namespace) -> None:
-    summary = IncrementalSummary(_session(options), options.output, PanelRules(tuple(options.countries)))
+    summary = IncrementalSummary(_session(options), options.output, _rules(options), strict="strict" in options)
     folders = {GLOBAL_FEED: options.global_folder, US_FEED: options.us_folder}
     print(f"Dealt with {summary.load(folders, datetime.now(timezone.utc).date())} new files")
 
 
 def _query(options: argparse.Namespace) -> None:
-    query = QUERIES[options.name]
-    arguments = {"output": options.output} if "output" in inspect.signature(query).parameters else {}
+    query, arguments = QUERIES[options.name], _choices(options)
+    parameters = inspect.signature(query).parameters
+    if unknown := arguments.keys() - parameters.keys():
+        raise SystemExit(f"{options.name} has no choice of {' or '.join(sorted(unknown))}")
+    if "output" in parameters:
+        arguments["output"] = options.output
     result = query(_session(options), options.data_dir, **arguments)
     if options.output:
         result = write_table(result, f"{options.output}/result")
@@ -58,7 +73,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command.add_argument("--global-folder", required=True, help="the global feed's daily CSV files")
         command.add_argument("--us-folder", required=True, help="the US feed's daily CSV files")
         command.add_argument("--output", required=True, help="the folder for all results")
-        command.add_argument("--countries", nargs="+", default=PANEL_RULES.countries, help="the countries to keep")
     run.add_argument("--demographics", required=True, help="the demographics sheet, as CSV")
 
     query = commands.add_parser("query", help="run one query over a folder of Parquet tables")
@@ -67,5 +81,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     query.add_argument("--output", help="a folder for the result and for any tables that the query writes")
     commands.add_parser("list", help="show all queries")
 
+    for command in (run, load, query):
+        choice = command.add_argument_group("choices", argument_default=argparse.SUPPRESS)
+        choice.add_argument("--countries", nargs="+", help=f"the countries to keep, as a rule {', '.join(COUNTRIES)}")
+        choice.add_argument("--all-countries", dest="countries", action="store_const", const=None, help="keep all")
+        choice.add_argument("--strict", action="store_true", help="fail rather than set a CSV file or line aside")
+
     options = parser.parse_args(arguments)
-    {"run": _run, "load": _load, "query": _query, "list": _list}[options.command](options)
+    try:
+        {"run": _run, "load": _load, "query": _query, "list": _list}[options.command](options)
+    except BlockedLoad as blocked:
+        raise SystemExit(str(blocked)) from blocked

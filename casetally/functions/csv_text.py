@@ -9,11 +9,16 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from casetally.functions.predicates import any_of
+
 # Cell contents that stand for a missing value, as an empty cell does.
 MISSING_TOKENS = ("NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
 
 _DATED_NAME = r"^([0-9]{1,2})-([0-9]{1,2})-(?!0000)([0-9]{4})\.csv\z"
 _COUNT = r"^-?[0-9]{1,15}(\.0+)?\z"
+_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
+_ISO_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_SHORT_TIME = r"^([0-9]{2})/([0-9]{2})/([0-9]{2}) ([0-9]{2}:[0-9]{2})\z"
 # A cell is wholly quoted, with inner quotes doubled, or has neither comma nor quote. The quantifiers are
 # possessive, which keeps matching linear and off the stack however long a cell is.
 _IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
@@ -46,7 +51,10 @@ def is_well_quoted(line: Column) -> Column:
 
 def split_cells(line: Column) -> Column:
     """The cells of a line, to be read with :func:`cell_at`; null if the line is not well quoted."""
-    return F.when(is_well_quoted(line), F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_CELL), 1))
+    # Most lines have neither a quote nor anything like a missing value, and need no pattern.
+    is_plain = ~any_of(line.contains(special) for special in ('"', *MISSING_TOKENS))
+    by_pattern = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_CELL), 1)
+    return F.when(is_plain, F.split(line, ",")).when(is_well_quoted(line), by_pattern)
 
 
 def cell_at(cells: Column, position: Column) -> Column:
@@ -57,3 +65,14 @@ def cell_at(cells: Column, position: Column) -> Column:
 def parse_count(content: Column) -> Column:
     """The whole number in a cell such as ``28``, ``-3`` or ``28.0``; null for anything else."""
     return F.when(content.rlike(_COUNT), F.substring_index(content, ".", 1).try_cast("bigint"))
+
+
+def parse_decimal(content: Column) -> Column:
+    """The number in a cell such as ``-12`` or ``40.25``; null for anything else."""
+    return F.when(content.rlike(_DECIMAL), content.try_cast("double"))
+
+
+def parse_time(content: Column) -> Column:
+    """The real UTC time in a cell such as ``2020-03-22 23:45:00`` or ``03/22/20 23:45``; null for anything else."""
+    spelt_out = F.regexp_replace(content, _SHORT_TIME, "20$3-$1-$2 $4:00")
+    return F.when(spelt_out.rlike(_ISO_TIME), F.concat(spelt_out, F.lit("Z")).try_cast("timestamp"))

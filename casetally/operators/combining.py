@@ -4,8 +4,9 @@ No join here forces a broadcast. Dimensions grow with the number of places, so S
 when its measured size is under the session's threshold, and otherwise shuffles and splits skewed partitions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +20,17 @@ def union_all(*tables: DataFrame) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
 
 
-def stitch(feeds: Sequence[tuple[DataFrame, Column]]) -> DataFrame:
-    """Join feeds end to end, taking from each the rows for which its condition of validity holds."""
-    return union_all(*[feed.filter(valid) for feed, valid in feeds])
+class Feed(NamedTuple):
+    """A source of rows, the condition under which they hold as written, and a step that repairs those that do."""
+
+    rows: DataFrame
+    valid: Column
+    repair: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+
+def stitch(feeds: Sequence[Feed]) -> DataFrame:
+    """Join feeds end to end, taking the valid rows of each. Filtering before repairing lets a scan skip the rest."""
+    return union_all(*[feed.repair(feed.rows.filter(feed.valid)) for feed in feeds])
 
 
 def sum_by(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:

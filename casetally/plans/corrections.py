@@ -7,13 +7,14 @@ worked out with aggregates alone, so it is the same for a table and for a stream
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetally.functions.calendar import month_number
 from casetally.functions.predicates import all_null, none_null
 from casetally.names import MEASURES, STATE, STATE_DAY
 from casetally.operators.cleaning import dedupe_columns
 from casetally.operators.combining import join_suffixed, patch
 from casetally.operators.ordering import scan_in_order
 from casetally.plans.summary import SUMMARY_COLUMNS, SUMMARY_SCHEMA, reopen, restate
-from casetally.storage.stored_table import StoredTable
+from casetally.storage.stored_table import SERIES_PER_BUCKET, StoredTable
 from casetally.storage.workspace import materialize
 
 ISSUE_ORDER = ("issued_at", "correction_id")
@@ -95,9 +96,10 @@ def version_history(corrections: DataFrame) -> DataFrame:
     )
 
 
-def corrected_summary_table(spark: SparkSession, path: str, shards: int = 8) -> StoredTable:
-    """The stored summary that takes corrections. Its shards hold whole series, and their number must not change."""
-    return StoredTable(spark, path, f"{SUMMARY_SCHEMA}, corrected boolean", F.pmod(F.xxhash64(*STATE), shards))
+def corrected_summary_table(spark: SparkSession, path: str, states_per_bucket: int = SERIES_PER_BUCKET) -> StoredTable:
+    """The stored summary that takes corrections. One of them rewrites a month or two of its state's bucket."""
+    schema = f"{SUMMARY_SCHEMA}, corrected boolean"
+    return StoredTable(spark, path, schema, month_number("report_date"), STATE, states_per_bucket)
 
 
 def merge_into_summary(table: StoredTable, corrections: DataFrame) -> None:
@@ -106,7 +108,8 @@ def merge_into_summary(table: StoredTable, corrections: DataFrame) -> None:
     Only the series that have corrections are worked out anew, and only the rows that change are merged.
     """
     overrides = materialize(overrides_in_force(corrections))
-    stored = reopen(table.read().join(overrides.select(*STATE).distinct(), list(STATE), "left_semi"))
+    series = overrides.select(*STATE).distinct()
+    stored = reopen(table.read_buckets_of(series).join(series, list(STATE), "left_semi"))
     has_correction = F.isnotnull("last_correction_id")
 
     def final(measure: str) -> Column:

@@ -21,23 +21,33 @@ def run(
     output: str,
     panel_rules: PanelRules = PANEL_RULES,
     report_rules: ReportRules = REPORT_RULES,
+    strict: bool = False,
 ) -> DataFrame:
     """Run every stage for the countries in ``panel_rules``, and return the exported summary as read back.
 
     Under ``output`` it leaves ``manifest`` and ``lines`` (what was loaded and what was set aside, and why),
     ``demographics``, ``panel``, ``feed_overlaps``, ``summary``, the export ``summary_csv`` and the tables of
     ``report``. Each is rebuilt from the inputs, so a rerun, also after a stop, gives the same outputs.
+
+    If ``strict`` and anything was set aside, it raises :class:`casetally.plans.ingest.BlockedLoad` and leaves the
+    panel, the summary and the report of the last run as they are.
     """
     folders = {GLOBAL_FEED: global_folder, US_FEED: us_folder}
     demographics, panel = run_together(
         spark,
         lambda: load_dimension(spark, demographics_sheet, f"{output}/demographics"),
-        lambda: load_panel(spark, folders, output, panel_rules),
+        lambda: load_panel(spark, folders, output, panel_rules, strict),
     )
+    publish(panel, demographics, output, report_rules)
+    return read_summary(spark, f"{output}/summary_csv")
+
+
+def publish(panel: DataFrame, demographics: DataFrame, output: str, rules: ReportRules = REPORT_RULES) -> DataFrame:
+    """Replace ``summary``, ``summary_csv`` and ``report`` under ``output``, and return the stored summary."""
     summary = write_table(summarize(panel), f"{output}/summary")
     run_together(
-        spark,
+        panel.sparkSession,
         lambda: write_summary(summary, f"{output}/summary_csv"),
-        lambda: build_report(summary, demographics, f"{output}/report", report_rules),
+        lambda: build_report(summary, demographics, f"{output}/report", rules),
     )
-    return read_summary(spark, f"{output}/summary_csv")
+    return summary

@@ -10,45 +10,61 @@ from casetally.functions.calendar import month_number
 from casetally.functions.predicates import is_among
 from casetally.names import MEASURES, STATE, STATE_DAY
 from casetally.operators.combining import union_all
-from casetally.operators.series import last_rows
+from casetally.operators.restating import rows_around_changes
 from casetally.plans.ledger import LoadLedger
 from casetally.plans.panel import panel_of_snapshots
 from casetally.plans.summary import FIGURES, SUMMARY_SCHEMA, prefer_us_feed, reopen, restate
 from casetally.rules import PANEL_RULES, PanelRules
-from casetally.storage.stored_table import StoredTable
+from casetally.storage.stored_table import SERIES_PER_BUCKET, StoredTable
+from casetally.storage.workspace import materialize
 
 
-def summary_changes(stored: DataFrame, panel: DataFrame, days: Sequence[date]) -> DataFrame:
+def summary_changes(table: StoredTable, panel: DataFrame, days: Sequence[date]) -> DataFrame:
     """How a stored summary changes when ``panel`` becomes the whole truth about ``days``.
 
     ``change`` is ``insert``, ``update`` or ``delete``, and the figures are the new ones. A changed day also
-    alters the increments of its series' next row. Of the history before the first of ``days``, only each
-    series' last row is shuffled, to serve as its baseline.
+    alters the increments of its series' next row. Of the history, only the rows next to days whose counts differ
+    are shuffled, so a file that is sent again with one state amended reworks that state alone.
     """
-    day, first_day = F.col("report_date"), min(days)
-    known = reopen(stored)
-    baselines = last_rows(known.filter(day < first_day), STATE, MEASURES)
-    still_holds = ~is_among("report_date", days)
-    recent = known.filter(day >= first_day).withColumns({name: F.when(still_holds, F.col(name)) for name in MEASURES})
+    before = reopen(table.read().filter(is_among("report_date", days)))
+    counts = F.struct(*MEASURES)
+    # A day that is gone has null measures.
+    differing = materialize(
+        prefer_us_feed(panel)
+        .join(before.select(*STATE_DAY, counts.alias("before")), list(STATE_DAY), "full")
+        .filter(~counts.eqNullSafe(F.col("before")))
+        .select(*STATE_DAY, *MEASURES, F.lit(True).alias("is_new"))
+    )
+    nearby = reopen(rows_around_changes(table.read_buckets_of(differing), differing, STATE))
+    newest = [F.max_by(name, F.isnotnull("is_new")).alias(name) for name in MEASURES]
     amended = (
-        union_all(baselines, recent, prefer_us_feed(panel))
+        union_all(nearby, differing)
         .repartition(*STATE)
         .groupBy(*STATE_DAY)
-        .agg(*[F.first(name, ignorenulls=True).alias(name) for name in (*MEASURES, "stored")])
+        .agg(*newest, *[F.first(name, ignorenulls=True).alias(name) for name in ("stored", "is_baseline")])
     )
-    return restate(amended).filter((day >= first_day) & F.isnotnull("change"))
+    return restate(amended).filter("change IS NOT NULL AND is_baseline IS NOT TRUE").drop("is_baseline")
 
 
 class IncrementalSummary:
     """A daily summary under ``path`` that always equals a full run over the files loaded so far.
 
-    Its ``ledger`` tells which files were rejected and which lines were set aside.
+    Its ``ledger`` tells which files were rejected and which lines were set aside. If ``strict``, a load that
+    would set anything aside fails instead, and its files stay pending.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rules: PanelRules = PANEL_RULES) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        rules: PanelRules = PANEL_RULES,
+        strict: bool = False,
+        states_per_bucket: int = SERIES_PER_BUCKET,
+    ) -> None:
         self._rules = rules
-        self.ledger = LoadLedger(spark, path)
-        self._table = StoredTable(spark, f"{path}/summary", SUMMARY_SCHEMA, month_number("report_date"))
+        self.ledger = LoadLedger(spark, path, strict)
+        month = month_number("report_date")
+        self._table = StoredTable(spark, f"{path}/summary", SUMMARY_SCHEMA, month, STATE, states_per_bucket)
 
     def load(self, folders: Mapping[str, str], batch_start: date, delivered_before: date = date.max) -> int:
         """Read what is new in the feeds' folders and merge it in, logging the changes under ``batch_start``.
@@ -63,7 +79,7 @@ class IncrementalSummary:
             return 0
         with self.ledger.loading(deliveries) as load:
             if load.days:
-                changes = summary_changes(self.read(), panel_of_snapshots(load.rows, self._rules), load.days)
+                changes = summary_changes(self._table, panel_of_snapshots(load.rows, self._rules), load.days)
                 logged = changes.withColumn("batch_start", F.lit(batch_start))
                 self._table.merge(logged, STATE_DAY, delete=F.col("change") == "delete")
         return len(deliveries)

@@ -21,7 +21,6 @@ from casetally.session import small_table
 from casetally.sources.snapshots import Delivery, list_deliveries, read_headers, scan_snapshots
 from casetally.storage.files import exists, to_uri
 from casetally.storage.sinks import write_table
-from casetally.storage.workspace import materialize
 
 _log = logging.getLogger(__name__)
 
@@ -31,6 +30,9 @@ BAD_NAME = "bad_name"
 REPLACED = "replaced"
 BAD_LAYOUT = "bad_layout"
 ACCEPTED = "accepted"
+# The statuses of CSV files that cannot be loaded, and the fault of an accepted one with lines that cannot.
+REJECTIONS = (BAD_NAME, BAD_LAYOUT)
+BAD_LINES = "bad_lines"
 
 _KEPT_COLUMNS = (*STATE, *MEASURES)
 _ROW_SCHEMA = """
@@ -40,6 +42,15 @@ _ROW_SCHEMA = """
 _QUARANTINE_SCHEMA = "file_id bigint, feed string, file_name string, reason string, line_text string, copies bigint"
 
 
+class BlockedLoad(Exception):
+    """A strict load met files that it cannot use in full. ``files`` has the feed, name and fault of each."""
+
+    def __init__(self, files: Iterable[tuple[str, str, str]]) -> None:
+        self.files = sorted(map(tuple, files))
+        faults = "".join(f"\n  {name!r} in the {feed} feed: {fault}" for feed, name, fault in self.files)
+        super().__init__(f"Nothing was published, because of{faults}")
+
+
 def with_file_date(files: DataFrame) -> DataFrame:
     """Add ``report_date``, whose only source is ``file_name``; null if that spells no date."""
     return files.withColumn("report_date", csv_text.file_date(F.col("file_name")))
@@ -49,22 +60,23 @@ def _choose_layout(layouts: Sequence[Layout]) -> Column:
     """The first layout that suits a file's ``feed`` and ``width``, as a struct."""
     width = F.col("width")
 
-    def if_it_fits(layout: Layout) -> Column:
+    def if_it_fits(number: int, layout: Layout) -> Column:
         wider = F.lit(layout.may_be_wider) & (width > max(layout.widths))
         description = F.struct(
+            F.lit(number).alias("number"),
             F.lit(list(layout.positions)).alias("positions"),
             F.create_map(*map(F.lit, chain.from_iterable(layout.headers.items()))).alias("headers"),
             F.lit(layout.repeats_match_all_cells).alias("repeats_match_all_cells"),
         )
         return F.when((F.col("feed") == layout.feed) & (width.isin(*layout.widths) | wider), description)
 
-    return F.coalesce(*map(if_it_fits, layouts))
+    return F.coalesce(*[if_it_fits(*numbered) for numbered in enumerate(layouts)])
 
 
 def bind_layouts(files: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Work out from each file's ``header_line`` how its lines are to be read.
 
-    Adds ``width``; ``positions``, the place of each kept column, or null if no layout fits; and
+    Adds ``width``; ``layout_no``; ``positions``, the place of each kept column, or null if no layout fits; and
     ``other_positions``, the further cells in which a line must equal another to be a repeat of it.
     """
     header, width, layout, found = F.col("header"), F.col("width"), F.col("layout"), F.col("found")
@@ -80,6 +92,7 @@ def bind_layouts(files: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataF
         .select(
             *files.columns,
             width,
+            layout["number"].alias("layout_no"),
             F.when(complete, F.struct(*places)).alias("positions"),
             F.when(layout["repeats_match_all_cells"], others).alias("other_positions"),
         )
@@ -154,7 +167,7 @@ def store_lines(lines: DataFrame, manifest: DataFrame, path: str) -> None:
     files = accepted(manifest).withColumn("header", csv_text.without_byte_order_mark(F.col("header_line")))
     is_bad = F.isnotnull("reason")
     # A scan cannot tell a file's first line from the rest. It fails as a bad count, and is taken out again.
-    first_lines = F.when(F.col("line_text") == F.col("header"), F.col("part_count")).otherwise(0)
+    first_lines = (F.col("line_text") == F.col("header")).cast("int")
     distinct = collapse_repeats(
         harmonize(lines.join(files, ["feed", "entry"])),
         *[F.when(is_bad, F.col(name)).alias(name) for name in ("reason", "file_name", "line_text")],
@@ -185,37 +198,41 @@ def read_quarantined(spark: SparkSession, *paths: str) -> DataFrame:
 def warn_of_rejected(files: Iterable[Row]) -> None:
     """Log those rows of a manifest that are CSV files and cannot be loaded, as each may leave a day empty."""
     for file in files:
-        if file.status in (BAD_NAME, BAD_LAYOUT):
+        if file.status in REJECTIONS:
             _log.warning("Rejected %r in the %s feed: %s", file.file_name, file.feed, file.status)
 
 
-def _scan_accepted(deliveries: Sequence[Delivery], manifest: DataFrame) -> DataFrame:
-    files = manifest.select("file_id", "feed", "file_name", "status").collect()
-    warn_of_rejected(files)
-    file_ids = {file.file_id for file in files if file.status == ACCEPTED}
-    return scan_snapshots(manifest.sparkSession, [delivery for delivery in deliveries if delivery.file_id in file_ids])
+def fail_if_set_aside(files: Iterable[Row], quarantined: DataFrame) -> None:
+    """Raise :class:`BlockedLoad` if any of these rows of a manifest is rejected, or any line is in quarantine."""
+    rejected = [(file.feed, file.file_name, file.status) for file in files if file.status in REJECTIONS]
+    damaged = quarantined.select("feed", "file_name", F.lit(BAD_LINES)).distinct().collect()
+    if rejected or damaged:
+        raise BlockedLoad([*rejected, *damaged])
 
 
-def scan_columns(spark: SparkSession, feed: str, folder: str, positions: Mapping[str, int]) -> DataFrame:
-    """Read any cells of a feed's good lines, such as those that a load does not keep, beside ``report_date``.
-
-    ``positions`` gives each new column its zero-based place. Cells stay text, and repeats stay too.
-    """
-    deliveries = list_deliveries(spark, {feed: folder})
-    manifest = materialize(build_manifest(read_headers(spark, deliveries)))
-    lines = harmonize(_scan_accepted(deliveries, manifest).join(manifest, ["feed", "entry"]))
-    cells = [csv_text.cell_at(F.col("cells"), F.lit(at)).alias(name) for name, at in positions.items()]
-    return lines.filter(F.isnull("reason")).select("report_date", *cells)
+def scan_accepted(spark: SparkSession, deliveries: Sequence[Delivery], files: Iterable[Row]) -> DataFrame:
+    """The lines of those deliveries that the rows of their manifest accept."""
+    file_ids = {file.file_id for file in files if file.status == ACCEPTED}
+    return scan_snapshots(spark, [delivery for delivery in deliveries if delivery.file_id in file_ids])
 
 
 def ingest_folders(
-    spark: SparkSession, folders: Mapping[str, str], output: str, layouts: Sequence[Layout] = LAYOUTS
+    spark: SparkSession,
+    folders: Mapping[str, str],
+    output: str,
+    layouts: Sequence[Layout] = LAYOUTS,
+    strict: bool = False,
 ) -> DataFrame:
     """Load the folder of each feed, and return the typed rows without repeated lines.
 
-    Writes ``<output>/manifest``, which names every file with its status, and ``<output>/lines``.
+    Writes ``<output>/manifest``, which names every file with its status, and ``<output>/lines``. If ``strict``, it
+    then raises :class:`BlockedLoad` unless every CSV file and every line could be used.
     """
     deliveries = list_deliveries(spark, folders)
     manifest = write_table(build_manifest(read_headers(spark, deliveries), layouts), f"{output}/manifest")
-    store_lines(_scan_accepted(deliveries, manifest), manifest, f"{output}/lines")
+    files = manifest.select("file_id", "feed", "file_name", "status").collect()
+    warn_of_rejected(files)
+    store_lines(scan_accepted(spark, deliveries, files), manifest, f"{output}/lines")
+    if strict:
+        fail_if_set_aside(files, read_quarantined(spark, f"{output}/lines"))
     return read_loaded(spark, f"{output}/lines")

@@ -1,6 +1,6 @@
 """Loading deliveries a few at a time, each exactly once."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -37,11 +37,12 @@ class LoadLedger:
     """The record of which deliveries are loaded, with their typed rows and bad lines, kept under ``path``.
 
     Each load writes ``manifest/load=<n>``, with the status of every file so far, and ``lines/load=<n>``. It
-    counts once ``finished`` lists its deliveries.
+    counts once ``finished`` lists its deliveries. If ``strict``, a load that would set anything aside fails instead.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, strict: bool = False) -> None:
         self._spark = spark
+        self._strict = strict
         self._uri = to_uri(spark, path)
         self._finished = Journal(f"{self._uri}/finished")
 
@@ -60,11 +61,13 @@ class LoadLedger:
         return ingest.read_quarantined(self._spark, *folders)
 
     @contextmanager
-    def loading(self, deliveries: Sequence[Delivery], streamed: DataFrame | None = None) -> Iterator[Load]:
+    def loading(
+        self, deliveries: Sequence[Delivery], lines_of: Callable[[list[Delivery]], DataFrame] | None = None
+    ) -> Iterator[Load]:
         """Parse new deliveries, and record them as loaded only if the block that uses them succeeds.
 
-        After a stop they are pending again, so the block must be safe to repeat. A caller that already has the
-        lines of those that are single CSV files passes them as ``streamed``.
+        After a stop they are pending again, so the block must be safe to repeat. A caller that has its own
+        way to the lines of the accepted ones passes it as ``lines_of``.
         """
         number = len(self._finished)
         manifest = self._extend_manifest(number, deliveries)
@@ -74,8 +77,11 @@ class LoadLedger:
         days = {file.report_date for file in new} - {None}
         current = {file.file_id: file for file in files if file.report_date in days and file.status == ingest.ACCEPTED}
 
-        lines = self._lines_of([delivery for delivery in deliveries if delivery.file_id in current], streamed)
+        accepted = [delivery for delivery in deliveries if delivery.file_id in current]
+        lines = lines_of(accepted) if lines_of else scan_snapshots(self._spark, accepted)
         ingest.store_lines(lines, manifest.filter(F.col("loaded_in") == number), self._folder("lines", number))
+        if self._strict:
+            ingest.fail_if_set_aside(new, ingest.read_quarantined(self._spark, self._folder("lines", number)))
 
         folders = {self._folder("lines", file.loaded_in) for file in current.values()}
         sources = [(file.feed, file.report_date, file.file_id) for file in current.values()]
@@ -95,11 +101,5 @@ class LoadLedger:
             files = union_all(files, earlier)
         return write_table(ingest.settle_status(files), self._folder("manifest", number))
 
-    def _lines_of(self, deliveries: Sequence[Delivery], streamed: DataFrame | None) -> DataFrame:
-        if streamed is None:
-            return scan_snapshots(self._spark, deliveries)
-        in_parts = [delivery for delivery in deliveries if not delivery.is_single_csv]
-        return union_all(streamed, scan_snapshots(self._spark, in_parts))
-
     def _folder(self, table: str, number: int) -> str:
         return f"{self._uri}/{table}/load={number}"

@@ -15,9 +15,14 @@ from casetally.operators.combining import sum_by
 from casetally.operators.series import last_rows, to_increments
 
 
+def distinct_reports(reports: DataFrame, copies: str | None = None) -> DataFrame:
+    """The feed's distinct rows. A ``note`` may be thousands of characters long, so its digest stands in for it."""
+    return dedupe_rows(reports.withColumn("note", F.unhex(F.sha2("note", 256))), copies)
+
+
 def state_days(reports: DataFrame) -> DataFrame:
     """Each state's cumulative measures per day, summed over the feed's distinct rows."""
-    return sum_by(dedupe_rows(reports), STATE_DAY, MEASURES)
+    return sum_by(distinct_reports(reports), STATE_DAY, MEASURES)
 
 
 def state_increments(reports: DataFrame, measures: tuple[str, ...] = ("confirmed",)) -> DataFrame:

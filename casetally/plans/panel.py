@@ -5,11 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetally.functions.predicates import is_listed
+from casetally.functions.predicates import any_of, is_listed
 from casetally.names import GLOBAL_FEED, MEASURES, NATIONAL, STATE_DAY, US_FEED
 from casetally.operators import cleaning
-from casetally.operators.combining import stitch, sum_by, union_all
+from casetally.operators.combining import Feed, stitch, sum_by, union_all
 from casetally.plans.ingest import ingest_folders
+from casetally.plans.levels import distinct_reports
 from casetally.rules import PANEL_RULES, PanelRules
 from casetally.storage.sinks import write_table
 
@@ -34,21 +35,27 @@ def repair_keys(reports: DataFrame, rules: PanelRules = PANEL_RULES) -> DataFram
     return cleaning.coarsen_key(reports, "state", NATIONAL, too_early_for_states)
 
 
-def global_feed_in_force(rules: PanelRules = PANEL_RULES) -> Column:
-    """Whether the global feed speaks for a row's country on its day. Never null."""
-    handed_over = F.col("country").eqNullSafe(rules.handover_country)
+def global_feed_in_force(rules: PanelRules = PANEL_RULES, repaired: bool = True) -> Column:
+    """Whether the global feed speaks for a row's country on its day, after the repairs or before. Never null."""
+    names = [rules.handover_country] if repaired else rules.as_written(rules.handover_country)
+    handed_over = any_of(F.col("country").eqNullSafe(name) for name in names)
     return ~handed_over | F.col("report_date").between(rules.global_from, rules.global_until)
 
 
 def stitch_panel(global_rows: DataFrame, us_rows: DataFrame, rules: PanelRules = PANEL_RULES) -> DataFrame:
     """Build the panel from rows that all count. A key that both feeds supply gives two rows, never their sum."""
-    # Choosing countries by their names as written, before the repairs, lets the filter reach the scan.
-    global_rows = repair_keys(cleaning.keep_values(global_rows, "country", rules.countries_as_written), rules)
-    us_rows = cleaning.keep_values(us_rows, "country", rules.countries)
+    # Rows are chosen by their names as written, before the repairs, so that the filters reach the scan.
+    if rules.countries is not None:
+        global_rows = cleaning.keep_values(global_rows, "country", rules.as_written(*rules.countries))
+        us_rows = cleaning.keep_values(us_rows, "country", rules.countries)
     history = stitch(
         [
-            (from_feed(global_rows, GLOBAL_FEED), global_feed_in_force(rules)),
-            (from_feed(us_rows, US_FEED), F.lit(True)),
+            Feed(
+                from_feed(global_rows, GLOBAL_FEED),
+                valid=global_feed_in_force(rules, repaired=False),
+                repair=lambda rows: repair_keys(rows, rules),
+            ),
+            Feed(from_feed(us_rows, US_FEED), valid=F.lit(True)),
         ]
     )
     return sum_by(history, PANEL_KEY, MEASURES)
@@ -56,9 +63,7 @@ def stitch_panel(global_rows: DataFrame, us_rows: DataFrame, rules: PanelRules =
 
 def build_panel(global_reports: DataFrame, us_reports: DataFrame, rules: PanelRules = PANEL_RULES) -> DataFrame:
     """Build the panel from the typed feeds, counting repeated rows once."""
-    return stitch_panel(
-        cleaning.dedupe_rows(global_reports), cleaning.dedupe_columns(us_reports, US_IDENTITY), rules
-    )
+    return stitch_panel(distinct_reports(global_reports), cleaning.dedupe_columns(us_reports, US_IDENTITY), rules)
 
 
 def feed_overlaps(panel: DataFrame) -> DataFrame:
@@ -84,10 +89,10 @@ def panel_of_snapshots(rows: DataFrame, rules: PanelRules = PANEL_RULES) -> Data
 
 
 def load_panel(
-    spark: SparkSession, folders: Mapping[str, str], output: str, rules: PanelRules = PANEL_RULES
+    spark: SparkSession, folders: Mapping[str, str], output: str, rules: PanelRules = PANEL_RULES, strict: bool = False
 ) -> DataFrame:
     """Ingest the feeds' folders and store the panel, with everything that was set aside, under ``output``."""
-    return store_panel(panel_of_snapshots(ingest_folders(spark, folders, output), rules), output)
+    return store_panel(panel_of_snapshots(ingest_folders(spark, folders, output, strict=strict), rules), output)
 
 
 def stack_feeds(global_reports: DataFrame, us_reports: DataFrame, rules: PanelRules = PANEL_RULES) -> DataFrame:

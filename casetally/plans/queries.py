@@ -1,7 +1,8 @@
 """The main job and its stages, each run over the tables of a data folder.
 
 Queries that write put their tables under ``output``, by default a new folder in the cluster's shared one.
-Those that work on CSV files first restore them there from the archive tables.
+Those that work on CSV files first restore them there from the archive tables. Those that build the panel take the
+``countries`` to keep, or ``None`` for all.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,22 +13,22 @@ from casetally.names import GLOBAL_FEED, MEASURES, PROFILE_VARIABLES, STATE, US_
 from casetally.operators.charts import trend_lines
 from casetally.operators.combining import enrich
 from casetally.operators.statistics import correlation_cells, correlation_matrix, histogram
-from casetally.plans import corrections, end_to_end, exports, ingest, levels, panel, report, summary
+from casetally.plans import corrections, details, end_to_end, exports, ingest, levels, panel, report, summary
 from casetally.plans.incremental import IncrementalSummary
-from casetally.rules import PANEL_RULES, REPORT_RULES, PanelRules
+from casetally.rules import COUNTRIES, REPORT_RULES, Countries, PanelRules
 from casetally.session import run_together
 from casetally.sources import archive, demographics
 from casetally.sources.tables import read_table, read_tables
 from casetally.storage.sinks import write_table
-from casetally.storage.workspace import output_folder
+from casetally.storage.workspace import materialize, output_folder
 
 
-def _panel(spark: SparkSession, data_dir: str, rules: PanelRules = PANEL_RULES) -> DataFrame:
-    return panel.build_panel(*read_tables(spark, data_dir, "global_reports", "us_reports"), rules)
+def _panel(spark: SparkSession, data_dir: str, countries: Countries) -> DataFrame:
+    return panel.build_panel(*read_tables(spark, data_dir, "global_reports", "us_reports"), PanelRules(countries))
 
 
-def _totals_and_demographics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return summary.series_totals(_panel(spark, data_dir)), read_table(spark, data_dir, "demographics")
+def _totals_and_demographics(spark: SparkSession, data_dir: str, countries: Countries) -> tuple[DataFrame, DataFrame]:
+    return summary.series_totals(_panel(spark, data_dir, countries)), read_table(spark, data_dir, "demographics")
 
 
 def _restore_feeds(spark: SparkSession, data_dir: str, output: str, *feeds: str) -> dict[str, str]:
@@ -48,7 +49,7 @@ def _ingest_feed(spark: SparkSession, data_dir: str, output: str, feed: str) ->
 
 
 def run_end_to_end(
-    spark: SparkSession, data_dir: str, output: str | None = None, countries: tuple[str, ...] = PANEL_RULES.countries
+    spark: SparkSession, data_dir: str, output: str | None = None, countries: Countries = COUNTRIES
 ) -> DataFrame:
     """Run the whole job, from CSV snapshots and the demographics sheet to the export and the report tables."""
     output = output_folder(spark, output)
@@ -61,7 +62,7 @@ def run_end_to_end(
 
 
 def build_panel_from_files(
-    spark: SparkSession, data_dir: str, output: str | None = None, countries: tuple[str, ...] = PANEL_RULES.countries
+    spark: SparkSession, data_dir: str, output: str | None = None, countries: Countries = COUNTRIES
 ) -> DataFrame:
     """Merge both folders of CSV snapshots into one table of cumulative counts by feed, state and day."""
     output = output_folder(spark, output)
@@ -79,35 +80,44 @@ def ingest_us_snapshots(spark: SparkSession, data_dir: str, output: str | None =
     return _ingest_feed(spark, data_dir, output_folder(spark, output), US_FEED)
 
 
+def ingest_snapshot_details(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Read the cells that a load discards: place codes, counties, the sender's stamps, coordinates and tests."""
+    output = output_folder(spark, output)
+    folders = _restore_feeds(spark, data_dir, output, GLOBAL_FEED, US_FEED)
+    return write_table(details.read_details(spark, folders), f"{output}/details")
+
+
 def load_demographics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the demographics sheet from CSV, flagging incomplete and impossible rows."""
     output = output_folder(spark, output)
     return demographics.load_dimension(spark, _restore_sheet(spark, data_dir, output), f"{output}/demographics")
 
 
-def incremental_summary_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def incremental_summary_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, countries: Countries = COUNTRIES
+) -> DataFrame:
     """Load the deliveries quarter by quarter into a stored summary, and return the log of its changes."""
     output = output_folder(spark, output)
     files, lines = read_tables(spark, data_dir, "snapshot_files", "snapshot_lines")
     folders = archive.restore_deliveries(files, lines, f"{output}/inbox")
     start = F.trunc(utc_date("delivered_at"), "quarter")
     quarters = files.select(start, F.add_months(start, 3)).distinct().collect()
-    stored = IncrementalSummary(spark, output)
+    stored = IncrementalSummary(spark, output, PanelRules(countries))
     for batch_start, batch_end in sorted(quarters):
         stored.load(folders, batch_start, delivered_before=batch_end)
     return stored.change_log()
 
 
 def state_day_panel(
-    spark: SparkSession, data_dir: str, output: str | None = None, countries: tuple[str, ...] = PANEL_RULES.countries
+    spark: SparkSession, data_dir: str, output: str | None = None, countries: Countries = COUNTRIES
 ) -> DataFrame:
     """Clean and stitch the typed feeds into cumulative counts by feed, state and day, and list their overlaps."""
-    return panel.store_panel(_panel(spark, data_dir, PanelRules(countries)), output_folder(spark, output))
+    return panel.store_panel(_panel(spark, data_dir, countries), output_folder(spark, output))
 
 
-def feed_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_overlaps(spark: SparkSession, data_dir: str, countries: Countries = COUNTRIES) -> DataFrame:
     """The state-days that both feeds supply, with the case count that the summary takes and the one it drops."""
-    return panel.feed_overlaps(_panel(spark, data_dir))
+    return panel.feed_overlaps(_panel(spark, data_dir, countries))
 
 
 def stack_feeds_by_name(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -116,31 +126,34 @@ def stack_feeds_by_name(spark: SparkSession, data_dir: str, output: str | None =
     return write_table(history, f"{output_folder(spark, output)}/history")
 
 
-def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_summary(spark: SparkSession, data_dir: str, countries: Countries = COUNTRIES) -> DataFrame:
     """Each state's daily increments, with its cumulative counts alongside."""
-    return summary.summarize(_panel(spark, data_dir))
+    return summary.summarize(_panel(spark, data_dir, countries))
 
 
-def export_summary_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_summary_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None, countries: Countries = COUNTRIES
+) -> DataFrame:
     """Export the daily summary as sorted CSV, and return it as read back, with row numbers."""
     path = f"{output_folder(spark, output)}/summary_csv"
-    exports.write_summary(daily_summary(spark, data_dir), path)
+    # Sorting reads its input twice, first for a sample.
+    exports.write_summary(materialize(daily_summary(spark, data_dir, countries)), path)
     return exports.read_summary(spark, path, numbered=True)
 
 
-def summary_beside_week_before(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_beside_week_before(spark: SparkSession, data_dir: str, countries: Countries = COUNTRIES) -> DataFrame:
     """Each state's daily figures beside those of seven days and of seven reports earlier."""
-    return summary.beside_week_before(daily_summary(spark, data_dir))
+    return summary.beside_week_before(daily_summary(spark, data_dir, countries))
 
 
-def summary_row_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_row_differences(spark: SparkSession, data_dir: str, countries: Countries = COUNTRIES) -> DataFrame:
     """Row-to-row differences over the whole daily summary in key order, across the borders of series."""
-    return summary.differences_in_key_order(daily_summary(spark, data_dir))
+    return summary.differences_in_key_order(daily_summary(spark, data_dir, countries))
 
 
-def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_rollup(spark: SparkSession, data_dir: str, countries: Countries = COUNTRIES) -> DataFrame:
     """New cases, deaths and recoveries by state, country and overall, per month and for all time."""
-    return summary.roll_up_by_month(daily_summary(spark, data_dir))
+    return summary.roll_up_by_month(daily_summary(spark, data_dir, countries))
 
 
 def place_increments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,87 +161,105 @@ def place_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.latest_version_increments(read_table(spark, data_dir, "global_reports"))
 
 
-def state_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_profile(spark: SparkSession, data_dir: str, countries: Countries = COUNTRIES) -> DataFrame:
     """Each state's total cases, deaths and recoveries beside its demographics."""
-    return report.profile_states(*_totals_and_demographics(spark, data_dir))
+    return report.profile_states(*_totals_and_demographics(spark, data_dir, countries))
 
 
-def state_profile_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_profile_by_country(spark: SparkSession, data_dir: str, countries: Countries = COUNTRIES) -> DataFrame:
     """The state profile with GDP, and with states of one name in different countries kept apart."""
-    return report.profile_by_country(*_totals_and_demographics(spark, data_dir))
+    return report.profile_by_country(*_totals_and_demographics(spark, data_dir, countries))
 
 
-def country_daily_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def country_daily_series(
+    spark: SparkSession, data_dir: str, output: str | None = None, countries: Countries = COUNTRIES
+) -> DataFrame:
     """Each country's new cases, deaths and recoveries per day, written as one series per country."""
-    daily = report.country_daily(daily_summary(spark, data_dir))
+    daily = report.country_daily(daily_summary(spark, data_dir, countries))
     return report.write_country_series(daily, f"{output_folder(spark, output)}/country_series")
 
 
-def country_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_trend_lines(spark: SparkSession, data_dir: str, countries: Countries = COUNTRIES) -> DataFrame:
     """The country series with one row per measure, ready to be drawn as lines."""
-    return trend_lines(report.country_daily(daily_summary(spark, data_dir)), report.COUNTRY_DAY, MEASURES)
+    return trend_lines(report.country_daily(daily_summary(spark, data_dir, countries)), report.COUNTRY_DAY, MEASURES)
 
 
-def deaths_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def deaths_by_country(spark: SparkSession, data_dir: str, countries: Countries = COUNTRIES) -> DataFrame:
     """Daily deaths with one column per country."""
-    return report.compare_countries(report.country_daily(daily_summary(spark, data_dir)), "deaths")
+    daily = report.country_daily(daily_summary(spark, data_dir, countries))
+    return report.compare_countries(daily, "deaths", countries)
 
 
-def urban_rural_burden(spark: SparkSession, data_dir: str) -> DataFrame:
+def urban_rural_burden(spark: SparkSession, data_dir: str, countries: Countries = COUNTRIES) -> DataFrame:
     """Each country's estimated urban and rural cases and deaths."""
-    return report.split_urban_rural(state_profile_by_country(spark, data_dir), ["country"])
+    return report.split_urban_rural(state_profile_by_country(spark, data_dir, countries), ["country"])
 
 
-def urban_rural_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def urban_rural_trend(spark: SparkSession, data_dir: str, countries: Countries = COUNTRIES) -> DataFrame:
     """Each country's estimated urban and rural new cases and deaths per day."""
-    days = report.real_states(daily_summary(spark, data_dir))
+    days = report.real_states(daily_summary(spark, data_dir, countries))
     states = enrich(days, read_table(spark, data_dir, "demographics"), STATE)
     return report.split_urban_rural(states, report.COUNTRY_DAY)
 
 
-def correlation_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlation_heatmap(spark: SparkSession, data_dir: str, countries: Countries = COUNTRIES) -> DataFrame:
     """The correlation matrix as heatmap cells, each with the number of states that it rests on."""
-    return correlation_cells(state_profile(spark, data_dir), PROFILE_VARIABLES)
+    return correlation_cells(state_profile(spark, data_dir, countries), PROFILE_VARIABLES)
 
 
-def export_correlation_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_correlation_matrix(
+    spark: SparkSession, data_dir: str, output: str | None = None, countries: Countries = COUNTRIES
+) -> DataFrame:
     """Correlate state totals with demographics, export the matrix as CSV, and return it as read back."""
     path = f"{output_folder(spark, output)}/correlation_matrix"
-    exports.write_matrix(correlation_matrix(state_profile(spark, data_dir), PROFILE_VARIABLES), path)
+    exports.write_matrix(correlation_matrix(state_profile(spark, data_dir, countries), PROFILE_VARIABLES), path)
     return exports.read_matrix(spark, path)
 
 
-def profile_difference_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_difference_histograms(spark: SparkSession, data_dir: str, countries: Countries = COUNTRIES) -> DataFrame:
     """Histograms of the differences between alphabetically neighbouring states of the profile."""
-    return report.difference_histograms(state_profile(spark, data_dir))
+    return report.difference_histograms(state_profile(spark, data_dir, countries))
 
 
-def profile_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_histograms(spark: SparkSession, data_dir: str, countries: Countries = COUNTRIES) -> DataFrame:
     """Histograms of the profile's own values, which show how totals and demographics are spread over states."""
-    return histogram(state_profile(spark, data_dir), PROFILE_VARIABLES, REPORT_RULES.bins)
+    return histogram(state_profile(spark, data_dir, countries), PROFILE_VARIABLES, REPORT_RULES.bins)
 
 
-def build_report_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def build_report_tables(
+    spark: SparkSession, data_dir: str, output: str | None = None, countries: Countries = COUNTRIES
+) -> DataFrame:
     """Write the tables behind all charts, and return their points as one long table."""
     output = output_folder(spark, output)
-    stored = write_table(daily_summary(spark, data_dir), f"{output}/summary")
+    stored = write_table(daily_summary(spark, data_dir, countries), f"{output}/summary")
     tables = report.build_report(stored, read_table(spark, data_dir, "demographics"), f"{output}/report")
     return tables.chart_points()
 
 
-def patch_panel_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_chosen_countries(
+    spark: SparkSession, data_dir: str, output: str | None = None, countries: Countries = None
+) -> DataFrame:
+    """Write the summary and the report for any countries, and compare their totals, rates and worst weeks."""
+    sheet = read_table(spark, data_dir, "demographics")
+    stored = end_to_end.publish(_panel(spark, data_dir, countries), sheet, output_folder(spark, output))
+    return report.country_overview(report.country_daily(stored), sheet)
+
+
+def patch_panel_cells(spark: SparkSession, data_dir: str, countries: Countries = COUNTRIES) -> DataFrame:
     """The panel with single cells overwritten by corrected values."""
-    return corrections.patch_panel(_panel(spark, data_dir), read_table(spark, data_dir, "corrections"))
+    return corrections.patch_panel(_panel(spark, data_dir, countries), read_table(spark, data_dir, "corrections"))
 
 
-def merge_corrections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_corrections(
+    spark: SparkSession, data_dir: str, output: str | None = None, countries: Countries = COUNTRIES
+) -> DataFrame:
     """Store the daily summary, merge the corrections into it, and set aside those without a full key."""
     output = output_folder(spark, output)
     issued = read_table(spark, data_dir, "corrections")
     table = corrections.corrected_summary_table(spark, f"{output}/corrected_summary")
     run_together(
         spark,
-        lambda: table.replace(daily_summary(spark, data_dir).withColumn("corrected", F.lit(False))),
+        lambda: table.replace(daily_summary(spark, data_dir, countries).withColumn("corrected", F.lit(False))),
         lambda: write_table(corrections.rejected_corrections(issued), f"{output}/rejected_corrections"),
     )
     corrections.merge_into_summary(table, issued)

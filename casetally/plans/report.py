@@ -6,14 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casetally.functions.numbers import per_100k
 from casetally.names import MEASURES, NATIONAL, PROFILE_VARIABLES, STATE
 from casetally.operators import charts
-from casetally.operators.cleaning import drop_points, drop_values, rename
+from casetally.operators.cleaning import drop_points, drop_values, rename, slice_series
 from casetally.operators.combining import enrich, sum_by, union_all
 from casetally.operators.ordering import row_difference
+from casetally.operators.series import within_days
 from casetally.operators.statistics import correlation_matrix, histogram
 from casetally.plans.exports import write_matrix
-from casetally.rules import PANEL_RULES, REPORT_RULES, ReportRules
+from casetally.rules import COUNTRIES, REPORT_RULES, Countries, ReportRules
 from casetally.session import run_together
 from casetally.sources.demographics import without_non_numbers
 from casetally.storage.sinks import write_table
@@ -62,14 +64,33 @@ def write_country_series(daily: DataFrame, path: str) -> DataFrame:
     return write_table(daily.repartition("country").sortWithinPartitions(*COUNTRY_DAY), path, ["country"])
 
 
-def compare_countries(
-    daily: DataFrame, measure: str, countries: tuple[str, ...] = PANEL_RULES.countries
-) -> DataFrame:
+def compare_countries(daily: DataFrame, measure: str, countries: Countries = COUNTRIES) -> DataFrame:
     """One row per day with a column for each country's measure, such as ``india_deaths``."""
-    labels = {country: f"{country.lower()}_{measure}" for country in countries}
+    labels = {country: f"{country.lower()}_{measure}" for country in countries or ()}
+    if countries is None or len(set(labels.values())) < len(labels):
+        raise ValueError("A column per country needs a list of countries that differ in more than case")
     return charts.compare(daily, "report_date", "country", measure, labels)
 
 
+def country_overview(daily: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Each country's totals, their rates per 100,000 people, and the seven days with most cases, earliest first."""
+    week = F.col("cases_7d")
+    totals = (
+        daily.withColumn("cases_7d", F.sum("confirmed").over(within_days(["country"], -6, 0)))
+        .groupBy("country")
+        .agg(
+            F.min("report_date").alias("first_date"),
+            F.max("report_date").alias("last_date"),
+            *[F.sum(measure).alias(measure) for measure in MEASURES],
+            F.min_by("report_date", F.struct(-week, "report_date")).alias("peak_date"),
+            F.max(week).alias("peak_confirmed_7d"),
+        )
+    )
+    nations = slice_series(demographics, "state", NATIONAL).select("country", "population")
+    rates = {f"{name}_per_100k": per_100k(F.col(name), F.col("population")) for name in ("confirmed", "deaths")}
+    return enrich(totals, nations, ["country"]).withColumns(rates)
+
+
 def difference_histograms(profile: DataFrame, rules: ReportRules = REPORT_RULES) -> DataFrame:
     """Bin, for each variable of the profile, the differences between alphabetically neighbouring states."""
     return histogram(row_difference(profile, PROFILE_KEY, PROFILE_VARIABLES), PROFILE_VARIABLES, rules.bins)

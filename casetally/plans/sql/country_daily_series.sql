@@ -1,5 +1 @@
-SELECT country, report_date, sum(COLUMNS('^(confirmed|deaths|recovered)$'))::BIGINT AS "\1"
-FROM ${reportable_summary}
-WHERE NOT (country = 'US' AND report_date = DATE '2021-02-23')
-    AND NOT (country = 'India' AND report_date = DATE '2020-06-10')
-GROUP BY ALL
+SELECT * FROM ${series_of_all_countries} WHERE country IN ('US', 'China', 'India')

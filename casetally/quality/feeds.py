@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from casetally.functions.calendar import arrival_delay, utc_date
 from casetally.functions.predicates import any_of, is_listed
 from casetally.names import GLOBAL_FEED, MEASURES, PLACE_DAY, STATE, US_FEED
-from casetally.operators.cleaning import all_null_rows, dedupe_columns, dedupe_rows, rename, slice_series
+from casetally.operators.cleaning import all_null_rows, dedupe_columns, rename, slice_series
 from casetally.operators.combining import subtract_aligned, sum_by, union_all
 from casetally.operators.series import along
-from casetally.plans.levels import place_reports
+from casetally.plans.levels import distinct_reports, place_reports
 from casetally.plans.panel import US_IDENTITY, from_feed, global_feed_in_force, repair_keys
 from casetally.rules import PANEL_RULES, PanelRules
 
@@ -34,7 +34,7 @@ def feed_differences(global_reports: DataFrame, us_reports: DataFrame, rules: Pa
     key = ["state", "report_date"]
     us_feed, global_feed = (
         sum_by(slice_series(rows, "country", rules.handover_country), key, MEASURES)
-        for rows in (dedupe_columns(us_reports, US_IDENTITY), dedupe_rows(global_reports))
+        for rows in (dedupe_columns(us_reports, US_IDENTITY), distinct_reports(global_reports))
     )
     differences = subtract_aligned(us_feed, global_feed, key, side_names=(US_FEED, GLOBAL_FEED))
     return rename(differences, {measure: f"{measure}_diff" for measure in MEASURES})
@@ -46,7 +46,7 @@ def row_fates(global_reports: DataFrame, us_reports: DataFrame, rules: PanelRule
     ``fate`` is ``repeat``, ``other_country``, ``outside_cutover``, ``no_state`` or ``counted``.
     """
     distinct = union_all(
-        from_feed(repair_keys(dedupe_rows(global_reports, "copies"), rules), GLOBAL_FEED),
+        from_feed(repair_keys(distinct_reports(global_reports, "copies"), rules), GLOBAL_FEED),
         from_feed(dedupe_columns(us_reports, US_IDENTITY, "copies"), US_FEED),
     )
     fate_of_first_copy = (
@@ -76,7 +76,7 @@ def conflicting_versions(reports: DataFrame) -> DataFrame:
         return partly_missing | ~F.min(measure).eqNullSafe(F.max(measure))
 
     return (
-        dedupe_rows(reports.filter(F.isnotnull("place_id")), "copies")
+        distinct_reports(reports.filter(F.isnotnull("place_id")), "copies")
         .groupBy(*PLACE_DAY)
         .agg(
             F.sum("copies").alias("row_count"),

@@ -8,7 +8,16 @@ from casetally.functions.predicates import any_of
 from casetally.names import MEASURES, STATE
 from casetally.operators.cleaning import fill_measures
 from casetally.operators.combining import enrich, sum_by
-from casetally.plans.ingest import REPLACED, accepted, collapse_repeats, harmonize
+from casetally.plans.ingest import (
+    ACCEPTED,
+    BAD_LINES,
+    REJECTIONS,
+    REPLACED,
+    BlockedLoad,
+    accepted,
+    collapse_repeats,
+    harmonize,
+)
 
 
 def _good_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -28,6 +37,46 @@ def bad_lines(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     return checked.filter(F.isnotnull("reason")).select("line_id", "file_id", "file_name", "reason", "line_text")
 
 
+def daily_verdicts(manifest: DataFrame, lines: DataFrame) -> DataFrame:
+    """A verdict on each day of each feed, from its first to its last, and on each CSV file that names no day.
+
+    A day is ``missing``, ``bad_layout``, ``bad_lines``, ``empty`` or ``ok``. The verdicts on which a strict load
+    fails are ``blocking``: a gap is the sender's right, but something sent and not usable is lost data.
+    """
+    status, good, bad = F.col("status"), F.col("good_lines"), F.col("bad_lines")
+    calendar = (
+        manifest.groupBy("feed")
+        .agg(F.sequence(F.min("report_date"), F.max("report_date")).alias("days"))
+        .select("feed", F.explode("days").alias("report_date"))
+    )
+    counts = (
+        harmonize(lines.join(accepted(manifest), "file_id"))
+        .groupBy("file_id")
+        .agg(F.count_if(F.isnull("reason")).alias("good_lines"), F.count("reason").alias("bad_lines"))
+    )
+    files = enrich(manifest.filter(status.isin(ACCEPTED, *REJECTIONS)), counts, ["file_id"]).withColumns(
+        {name: F.when(status == ACCEPTED, F.zeroifnull(name)) for name in ("good_lines", "bad_lines")}
+    )
+    verdict = (
+        F.when(status.isNull(), "missing")
+        .when(status != ACCEPTED, status)
+        .when(bad > 0, BAD_LINES)
+        .when(good == 0, "empty")
+        .otherwise("ok")
+    )
+    return (
+        files.join(calendar, ["feed", "report_date"], "full")
+        .select("feed", "report_date", "file_id", "file_name", good, bad, verdict.alias("verdict"))
+        .withColumn("blocking", F.col("verdict").isin(*REJECTIONS, BAD_LINES))
+    )
+
+
+def fail_if_blocked(verdicts: DataFrame) -> None:
+    """Raise :class:`BlockedLoad` with the files that :func:`daily_verdicts` found blocking, if there are any."""
+    if blocking := verdicts.filter("blocking").select("feed", "file_name", "verdict").collect():
+        raise BlockedLoad(blocking)
+
+
 def changes_on_redelivery(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     """The states whose sums differ between a replaced file and the file now accepted for its feed and day.
 

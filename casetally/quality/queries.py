@@ -5,7 +5,7 @@ Queries that write put their tables under ``output``, by default a new folder in
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casetally.names import MEASURES, PLACE
+from casetally.names import MEASURES, PLACE, STATE
 from casetally.operators.combining import sum_by
 from casetally.operators.evaluation import use_all_cores
 from casetally.operators.series import fill_calendar
@@ -14,7 +14,7 @@ from casetally.plans.levels import place_days
 from casetally.plans.panel import PANEL_KEY, build_panel
 from casetally.plans.queries import daily_summary
 from casetally.plans.summary import summarize
-from casetally.quality import feeds, files, series, state_names
+from casetally.quality import feeds, files, place_identity, series, state_names
 from casetally.sources.tables import read_table, read_tables
 from casetally.storage.sinks import write_table
 from casetally.storage.workspace import materialize, output_folder
@@ -35,6 +35,16 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, output: str | None
     return write_table(files.bad_lines(*_archive(spark, data_dir)), f"{output_folder(spark, output)}/quarantine")
 
 
+def gate_snapshot_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Check both feeds day by day before a load; if strict, fail where files or lines would be set aside."""
+    verdicts = write_table(files.daily_verdicts(*_archive(spark, data_dir)), f"{output_folder(spark, output)}/verdicts")
+    if strict:
+        files.fail_if_blocked(verdicts)
+    return verdicts
+
+
 def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which states' figures changed when a day's file was sent again."""
     return files.changes_on_redelivery(*_archive(spark, data_dir))
@@ -134,6 +144,21 @@ def resolve_state_aliases(spark: SparkSession, data_dir: str, output: str | None
     return state_names.with_report_rows(names, reports)
 
 
+def link_uncoded_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Find the place behind each report that lacks a code, and write the global feed with those ids filled in."""
+    reports = read_table(spark, data_dir, "global_reports")
+    linked = place_identity.link_uncoded(reports)
+    write_table(place_identity.with_linked_places(reports, linked), f"{output_folder(spark, output)}/linked_reports")
+    described = ["report_date", *STATE, "county", "latitude", "longitude", "confirmed"]
+    return linked.select(*described, "place_id", "matched_by")
+
+
+def place_name_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The directory of places, with the names that each was reported under and from when to when."""
+    history = place_identity.name_history(read_table(spark, data_dir, "global_reports"))
+    return write_table(history, f"{output_folder(spark, output)}/place_directory")
+
+
 def summary_under_final_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary with renamed states joined into one series, so that a new name counts no case again."""
     global_reports, us_reports, aliases = read_tables(spark, data_dir, "global_reports", "us_reports", "state_aliases")

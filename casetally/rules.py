@@ -20,6 +20,10 @@ HEADERS = {
 # How the earliest files spell the two keys.
 EARLY_HEADERS = {"Province/State": "state", "Country/Region": "country"}
 
+# A choice of countries. ``None`` chooses every one.
+Countries = tuple[str, ...] | None
+COUNTRIES = ("US", "China", "India")
+
 # Names under which the global feed first reported China.
 COUNTRY_ALIASES = {"Mainland China": "China", "Hong Kong": "China", "Macau": "China"}
 
@@ -53,6 +57,7 @@ class Layout:
         may_be_wider: Whether files with more cells than the greatest width qualify too.
         repeats_match_all_cells: Whether a repeated line must equal another in every cell, rather than in
             the kept ones only. Two counties of a state may well report the same counts.
+        details: Zero-based places of the further cells that describe a place or its report.
     """
 
     feed: str
@@ -61,11 +66,24 @@ class Layout:
     headers: Mapping[str, str]
     may_be_wider: bool = False
     repeats_match_all_cells: bool = True
+    details: Mapping[str, int] = field(default_factory=dict)
 
 
 LAYOUTS = (
-    Layout(GLOBAL_FEED, widths=(6, 8), positions=(0, 1, 3, 4, 5), headers=HEADERS | EARLY_HEADERS),
-    Layout(GLOBAL_FEED, widths=(12, 14), positions=(2, 3, 7, 8, 9), headers=HEADERS),
+    Layout(
+        GLOBAL_FEED,
+        widths=(6, 8),
+        positions=(0, 1, 3, 4, 5),
+        headers=HEADERS | EARLY_HEADERS,
+        details={"last_update": 2, "latitude": 6, "longitude": 7},
+    ),
+    Layout(
+        GLOBAL_FEED,
+        widths=(12, 14),
+        positions=(2, 3, 7, 8, 9),
+        headers=HEADERS,
+        details={"place_code": 0, "county": 1, "last_update": 4, "latitude": 5, "longitude": 6},
+    ),
     Layout(
         US_FEED,
         widths=(8,),
@@ -73,6 +91,7 @@ LAYOUTS = (
         headers=HEADERS,
         may_be_wider=True,
         repeats_match_all_cells=False,
+        details={"last_update": 2, "latitude": 3, "longitude": 4, "tested": 8},
     ),
 )
 
@@ -82,7 +101,7 @@ class PanelRules:
     """How the two feeds are repaired and stitched into one panel.
 
     Attributes:
-        countries: The countries to keep, under their repaired names.
+        countries: The countries to keep, under their repaired names; ``None`` for all.
         country_aliases: Former country names of the global feed, with the present ones.
         undivided_countries: Countries whose rows without a state are national counts.
         handover_country: The country that moved from the global feed to a feed of its own.
@@ -91,7 +110,7 @@ class PanelRules:
         national_until: Last day on which that country's states are too unreliable to tell apart.
     """
 
-    countries: tuple[str, ...] = ("US", "China", "India")
+    countries: Countries = COUNTRIES
     country_aliases: Mapping[str, str] = field(default_factory=COUNTRY_ALIASES.copy)
     undivided_countries: tuple[str, ...] = ("India",)
     handover_country: str = "US"
@@ -99,11 +118,10 @@ class PanelRules:
     global_until: date = date(2020, 4, 11)
     national_until: date = date(2020, 3, 21)
 
-    @property
-    def countries_as_written(self) -> list[str]:
+    def as_written(self, *countries: str) -> list[str]:
         """Every name in the global feed that is one of ``countries`` once aliases are folded."""
-        names = dict.fromkeys([*self.countries, *self.country_aliases])
-        return [name for name in names if self.country_aliases.get(name, name) in self.countries]
+        names = dict.fromkeys([*countries, *self.country_aliases])
+        return [name for name in names if self.country_aliases.get(name, name) in countries]
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,7 @@
-"""Restoring the feeds' folders from the archive tables ``snapshot_files`` and ``snapshot_lines``."""
+"""Restoring the feeds' folders from the archive tables ``snapshot_files`` and ``snapshot_lines``.
+
+Every delivery becomes the one file that it came as. A file has a single writer, which streams its sorted lines.
+"""
 
 from collections.abc import Iterator
 from itertools import groupby
@@ -12,100 +15,74 @@ from pyspark.sql import functions as F
 from casetally.functions.csv_text import file_date
 from casetally.names import GLOBAL_FEED, US_FEED
 from casetally.operators.combining import union_all
-from casetally.operators.evaluation import broadcast_if_small
-from casetally.sources.snapshots import COMPLETE_MARKER, PART_PREFIX, stamped_name
+from casetally.sources.snapshots import NAME_FILE, stamped_name
 from casetally.storage.files import publish, to_uri, touch
-from casetally.storage.workspace import materialize
-
-# One task writes one file. So a delivery with more than one core's share of all lines is restored as a folder
-# of parts, whose numbers of lines lie within these limits.
-LINES_PER_PART = (20_000, 1_000_000)
 
 # Names that are safe to create: dotless folders and then a file with an ending, so nothing can escape or clash.
+# Any other delivery is stored under a stand-in, with a hidden file from which readers take its real name.
 _SAFE_NAME = r"^([A-Za-z0-9][\w -]{0,99}/){0,9}[A-Za-z0-9][\w .()-]{0,99}\.\w{1,9}\z"
 
 
-def restore_folders(
-    files: DataFrame, lines: DataFrame, path: str, part_limits: tuple[int, int] = LINES_PER_PART
-) -> dict[str, str]:
+def restore_folders(files: DataFrame, lines: DataFrame, path: str) -> dict[str, str]:
     """Lay out each feed's folder as it stands after all deliveries: a day sent again overwrites its file.
 
     Returns the folder of each feed.
     """
-    name = _safe_name()
-    slot = F.coalesce(file_date(name).cast("string"), name)
+    name = F.col("file_name")
+    slot = F.coalesce(F.concat(F.lit("day "), file_date(name)), F.concat(F.lit("name "), name))
     newest_first = Window.partitionBy("feed", slot).orderBy(F.desc("delivered_at"), F.desc("file_id"))
     current = files.withColumn("age", F.row_number().over(newest_first)).filter(F.col("age") == 1)
-    return _restore(current.withColumn("entry", name), lines, path, part_limits)
+    return _restore(current.withColumn("entry", _stored_name()), lines, path)
 
 
-def restore_deliveries(
-    files: DataFrame, lines: DataFrame, path: str, part_limits: tuple[int, int] = LINES_PER_PART
-) -> dict[str, str]:
+def restore_deliveries(files: DataFrame, lines: DataFrame, path: str) -> dict[str, str]:
     """Add every delivery in ``files`` to its feed's folder, under a stamped name. Returns those folders."""
-    entry = stamped_name(_safe_name(), F.col("delivered_at"), F.col("file_id"))
-    return _restore(files.withColumn("entry", entry), lines, path, part_limits)
+    entry = stamped_name(_stored_name(), F.col("delivered_at"), F.col("file_id"))
+    return _restore(files.withColumn("entry", entry), lines, path)
 
 
-def _safe_name() -> Column:
-    """The archived name or, for one that cannot be created safely and is no date anyway, a stand-in."""
+def _stored_name() -> Column:
     name = F.col("file_name")
-    return F.when(name.rlike(_SAFE_NAME), name).otherwise(F.format_string("unsafe name %d.csv", "file_id"))
-
+    return F.when(name.rlike(_SAFE_NAME), name).otherwise(F.format_string("renamed~%d", "file_id"))
 
-def _count_parts(files: DataFrame, lines: DataFrame, part_limits: tuple[int, int]) -> DataFrame:
-    """Add the number of ``parts`` in which each file is to be written."""
-    least, most = part_limits
-    part_size = min(max(lines.count() // files.sparkSession.sparkContext.defaultParallelism, least), most)
-    parts = F.when(F.isnotnull("header_line"), F.ceil(F.col("count") / part_size))
-    sized = files.join(lines.groupBy("file_id").count(), "file_id", "left")
-    return sized.withColumn("parts", F.coalesce(parts, F.lit(1)))
 
-
-def _restore(files: DataFrame, lines: DataFrame, path: str, part_limits: tuple[int, int]) -> dict[str, str]:
+def _restore(files: DataFrame, lines: DataFrame, path: str) -> dict[str, str]:
     root = to_uri(files.sparkSession, path)
     folders = {feed: f"{root}/{feed}" for feed in (GLOBAL_FEED, US_FEED)}
-    parts = F.col("parts")
-    targets = materialize(
-        _count_parts(files.filter(F.col("feed").isin(*folders)), lines, part_limits).select(
-            "file_id", F.concat_ws("/", F.lit(root), "feed", "entry").alias("uri"), parts, "header_line"
-        )
-    )
+    files = files.filter(F.col("feed").isin(*folders))
 
-    def target(part: Column) -> Column:
-        in_folder = F.format_string(f"%s/{PART_PREFIX}%05d.csv", "uri", part)
-        return F.when(parts > 1, in_folder).otherwise(F.col("uri")).alias("target")
+    def target(entry: Column) -> Column:
+        return F.concat_ws("/", "feed", entry).alias("target")
 
     def terminated(line: str) -> Column:
         return F.coalesce(F.concat(line, F.lit("\n")), F.lit("")).alias("text")
 
-    headers = targets.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).select(
-        target(F.col("part")), terminated("header_line")
+    real_names = files.filter(~F.col("file_name").rlike(_SAFE_NAME)).select(
+        target(F.format_string(NAME_FILE, "entry")), F.col("file_name").alias("text")
     )
-    bodies = lines.join(broadcast_if_small(targets.filter(F.isnotnull("header_line"))), "file_id").select(
-        target(F.pmod(F.xxhash64("line_id"), parts)), terminated("line_text"), "line_id"
-    )
-    in_order = union_all(headers, bodies).repartition("target").sortWithinPartitions("target", "line_id")
-    in_order.drop("line_id").mapInArrow(_write_files, "target string").write.save(format="noop", mode="append")
-
-    split_deliveries = [row.uri for row in targets.filter(parts > 1).select("uri").collect()]
-    for folder in [*split_deliveries, *folders.values()]:
-        touch(f"{folder}/{COMPLETE_MARKER}")
+    headers = files.select(target(F.col("entry")), terminated("header_line"))
+    # There is about one file per feed and day, so Spark finds their table small enough to broadcast.
+    targets = files.filter(F.isnotnull("header_line")).select("file_id", target(F.col("entry")))
+    bodies = lines.join(targets, "file_id").select("target", terminated("line_text"), "line_id")
+    in_order = union_all(real_names, headers, bodies).repartition("target").sortWithinPartitions("target", "line_id")
+    written = in_order.drop("line_id").mapInArrow(lambda batches: _write_files(root, batches), "target string")
+    written.write.save(format="noop", mode="append")
+    for folder in folders.values():
+        touch(f"{folder}/_SUCCESS")
     return folders
 
 
-def _write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream texts, sorted by target, into their files. A task that runs again writes the same files."""
 
-    def pieces() -> Iterator[tuple[str, bytes]]:
+    def pieces() -> Iterator[tuple[str, pa.Buffer]]:
         for batch in batches:
-            runs, texts, start = pc.run_end_encode(batch["target"]), batch["text"].to_pylist(), 0
-            for uri, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
-                yield uri, "".join(texts[start:end]).encode()
-                start = end
+            runs = pc.run_end_encode(batch["target"])
+            texts = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"].cast(pa.string()))
+            yield from zip(runs.values.to_pylist(), (text.as_buffer() for text in pc.binary_join(texts, "")))
 
-    for uri, file_pieces in groupby(pieces(), key=itemgetter(0)):
-        with publish(uri) as file:
+    for target, file_pieces in groupby(pieces(), key=itemgetter(0)):
+        with publish(f"{root}/{target}") as file:
             for _, piece in file_pieces:
                 file.write(piece)
-        yield pa.record_batch({"target": [uri]})
+        yield pa.record_batch({"target": [target]})

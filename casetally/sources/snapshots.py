@@ -1,17 +1,15 @@
 """Folders of daily CSV snapshots, one folder per feed.
 
-A snapshot is a file named for its day, such as ``03-22-2020.csv``. One too large for a single file may be a
-folder of that name, holding ``part-*`` files that each start with the header, and a ``_SUCCESS`` marker: what
-``df.write.csv`` produces. In a folder that keeps every delivery rather than the latest of each day, names
-start with the time of delivery in microseconds and a serial number: ``1584921600000000_61_03-22-2020.csv``.
+A snapshot is a file named for its day, such as ``03-22-2020.csv``. Subfolders are never read, whatever their names.
+In a folder that keeps every delivery rather than the latest of each day, names start with the time of delivery in
+microseconds and a serial number: ``1584921600000000_61_03-22-2020.csv``.
 """
 
 import codecs
 import hashlib
-import posixpath
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
 
@@ -22,11 +20,11 @@ from pyspark.sql import functions as F
 
 from casetally.operators.combining import union_all
 from casetally.session import default_settings, listing_settings, small_table
-from casetally.storage.files import depth, first_line, list_folder, to_uri
+from casetally.storage.files import first_line, list_folder, read_bytes, to_uri
 
-PART_PREFIX = "part-"
-COMPLETE_MARKER = "_SUCCESS"
 LINE_SCHEMA = "line_text string"
+# The hidden file that holds an entry's real name, if a file system could not be trusted with that name.
+NAME_FILE = ".%s.name"
 
 _STAMPED_NAME = re.compile(r"(?P<micros>-?[0-9]{15,18})_(?P<id>-?[0-9]{1,19})_(?P<name>[^/]+)")
 
@@ -38,11 +36,10 @@ class Delivery(NamedTuple):
         file_id: What tells it from every other delivery, also from a later one under the same name.
         feed: The feed whose folder it lies in.
         entry: Its name in that folder.
-        file_name: That name without a stamp. A folder that is no snapshot ends in a slash.
+        file_name: The name that it was delivered under. That of a subfolder ends in a slash.
         delivered_micros: When it was delivered, in microseconds since 1970.
         uri: Where it lies.
-        header_uri: The file to read its header from; ``None`` if it is empty.
-        part_count: The number of its files, each of which starts with the header.
+        has_lines: Whether it is a file and not empty.
     """
 
     file_id: int
@@ -51,31 +48,19 @@ class Delivery(NamedTuple):
     file_name: str
     delivered_micros: int
     uri: str
-    header_uri: str | None
-    part_count: int
+    has_lines: bool
 
     @property
     def delivered_on(self) -> date:
         """The UTC date of its delivery."""
         return date(1970, 1, 1) + timedelta(microseconds=self.delivered_micros)
 
-    @property
-    def is_single_csv(self) -> bool:
-        """Whether it is one CSV file with at least one line."""
-        return self.header_uri == self.uri and self.entry.endswith(".csv")
-
 
 def stamped_name(file_name: Column, delivered_at: Column, file_id: Column) -> Column:
     """The name of a delivery in a folder that keeps all of them."""
     return F.format_string("%016d_%d_%s", F.unix_micros(delivered_at), file_id, file_name)
 
 
-def _complete_parts(folder: str) -> list[fs.FileInfo]:
-    """The parts in a folder that is marked complete."""
-    inside = {entry.base_name: entry for entry in list_folder(folder)}
-    return [entry for name, entry in inside.items() if name.startswith(PART_PREFIX) and COMPLETE_MARKER in inside]
-
-
 def _identify(feed: str, name: str, file: fs.FileInfo) -> tuple[int, str, int]:
     """A delivery's id, name and time, from its stamp or else from what the file system knows."""
     if stamp := _STAMPED_NAME.fullmatch(name):
@@ -85,14 +70,16 @@ def _identify(feed: str, name: str, file: fs.FileInfo) -> tuple[int, str, int]:
     return int.from_bytes(digest, "big"), name, micros
 
 
-def _describe(feed: str, folder: str, entry: fs.FileInfo) -> Delivery:
-    name, uri = entry.base_name, f"{folder}/{entry.base_name}"
-    parts = [entry] if entry.is_file else _complete_parts(uri)
-    file_id, file_name, micros = _identify(feed, name, parts[0]) if parts else _identify(feed, f"{name}/", entry)
-    header_uri = None
-    if parts and parts[0].size > len(codecs.BOM_UTF8):
-        header_uri = uri if entry.is_file else f"{uri}/{parts[0].base_name}"
-    return Delivery(file_id, feed, name, file_name, micros, uri, header_uri, len(parts))
+def _deliveries_in(feed: str, folder: str) -> Iterator[Delivery]:
+    entries = {entry.base_name: entry for entry in list_folder(folder)}
+    for name, entry in entries.items():
+        if name.startswith((".", "_")):
+            continue
+        file_id, file_name, micros = _identify(feed, name if entry.is_file else f"{name}/", entry)
+        if NAME_FILE % name in entries:
+            file_name = read_bytes(f"{folder}/{NAME_FILE % name}").decode(errors="replace")
+        has_lines = entry.is_file and entry.size > len(codecs.BOM_UTF8)
+        yield Delivery(file_id, feed, name, file_name, micros, f"{folder}/{name}", has_lines)
 
 
 def list_deliveries(spark: SparkSession, folders: Mapping[str, str]) -> list[Delivery]:
@@ -101,13 +88,7 @@ def list_deliveries(spark: SparkSession, folders: Mapping[str, str]) -> list[Del
     Without a stamp in its name, a file counts as delivered when it was last modified, and gets a ``file_id``
     that changes when it is overwritten. Hidden files are passed over, as Spark passes them over.
     """
-    uris = {feed: to_uri(spark, folder) for feed, folder in folders.items()}
-    return [
-        _describe(feed, uri, entry)
-        for feed, uri in uris.items()
-        for entry in list_folder(uri)
-        if not entry.base_name.startswith((".", "_"))
-    ]
+    return [delivery for feed, folder in folders.items() for delivery in _deliveries_in(feed, to_uri(spark, folder))]
 
 
 def read_headers(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
@@ -119,36 +100,28 @@ def read_headers(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFra
 
     schema = """
         file_id bigint, feed string, entry string, file_name string,
-        delivered_micros bigint, uri string, header_uri string, part_count int
+        delivered_micros bigint, uri string, has_lines boolean
     """
     return small_table(spark, deliveries, schema).select(
         "file_id",
         "feed",
         "entry",
         "file_name",
-        "part_count",
-        header_of("header_uri").alias("header_line"),
+        header_of(F.when(F.col("has_lines"), F.col("uri"))).alias("header_line"),
         F.timestamp_micros("delivered_micros").alias("delivered_at"),
     )
 
 
-def with_origin(lines: DataFrame, feed: str, folder: str) -> DataFrame:
-    """Add to lines read as text from below a feed's folder where they come from.
-
-    That is the ``feed``, the ``entry`` of its folder, and ``is_part`` if that entry is a folder itself.
-    """
-    uri = F.col("_metadata.file_path")
-    pieces_before_path = F.when(uri.contains("://"), 3).otherwise(1)
-    entry = F.split_part(uri, F.lit("/"), pieces_before_path + depth(to_uri(lines.sparkSession, folder)) + 1)
-    is_part = entry != F.col("_metadata.file_name")
-    return lines.select(F.lit(feed).alias("feed"), entry.alias("entry"), is_part.alias("is_part"), "line_text")
+def with_origin(lines: DataFrame, feed: str) -> DataFrame:
+    """Add to lines read as text from a feed's folder the ``feed``, and the ``entry`` that they come from."""
+    return lines.select(F.lit(feed).alias("feed"), F.col("_metadata.file_name").alias("entry"), "line_text")
 
 
 def scan_snapshots(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
     """All lines of the deliveries, headers included, in one scan per feed. Large files are read in splits."""
     uris = defaultdict(list)
     for delivery in deliveries:
-        uris[delivery.feed, posixpath.dirname(delivery.uri)].append(delivery.uri)
+        uris[delivery.feed].append(delivery.uri)
     with default_settings(spark, listing_settings(spark)):
-        scans = [with_origin(spark.read.schema(LINE_SCHEMA).text(paths), *origin) for origin, paths in uris.items()]
+        scans = [with_origin(spark.read.schema(LINE_SCHEMA).text(paths), feed) for feed, paths in uris.items()]
     return union_all(*scans) if scans else small_table(spark, [], f"feed string, entry string, {LINE_SCHEMA}")

@@ -22,7 +22,11 @@ class Journal(Sequence):
         return json.loads(read_bytes(self._file(number)))
 
     def add(self, number: int, record: Any) -> None:
-        """Add a record as ``number``, the journal's length when the work began. Fails if it has grown since."""
+        """Add a record as ``number``, the journal's length when the work began.
+
+        This is no lock. It notices a journal that has grown meanwhile, but two writers that finish at the same moment
+        can both pass, and one's record is then lost. Whoever schedules the jobs must keep them from overlapping.
+        """
         if len(self) != number:
             raise RuntimeError(f"Another writer added to {self._uri} meanwhile")
         with publish(self._file(number)) as file:

@@ -4,12 +4,13 @@ Overwriting Parquet in place loses data if the job stops midway. So a change wri
 to a new folder, and then publishes a small file that says in which folder each shard now lies::
 
     versions/00000002.json
-    data/<attempt>/changes/deleted=false/shard=202004/
-    data/<attempt>/merged/shard=202003/
+    data/<attempt>/changes/deleted=false/shard=202004-7/
+    data/<attempt>/merged/shard=202003-7/
 
-A table has one writer at a time. Nothing is ever removed, so earlier versions stay readable.
+A table must have only one writer at a time. Nothing is ever removed, so earlier versions stay readable.
 """
 
+import math
 import uuid
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
@@ -21,6 +22,9 @@ from casetally.session import small_table
 from casetally.storage.files import list_folder, to_uri
 from casetally.storage.journal import Journal
 
+# A month of this many daily series makes a shard of about half a million rows.
+SERIES_PER_BUCKET = 16_384
+
 # The folder of each shard, below the table's own.
 Shards = dict[str, str]
 
@@ -30,6 +34,7 @@ class _Change(NamedTuple):
 
     number: int
     folder: str
+    buckets: int
     upserts: Shards
     deletes: Shards
 
@@ -42,19 +47,36 @@ class StoredTable:
         path: Its folder.
         schema: Its columns, as DDL.
         shard: An integer, computed from a row's keys, that groups the rows that are rewritten together.
+        series: Key columns by whose hash those groups are split into buckets. Their number is chosen from the rows
+            that fill an empty table, or replace it, and is stored with the table.
+        series_per_bucket: About how many series a bucket gets then.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, shard: Column | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        shard: Column | None = None,
+        series: Sequence[str] = (),
+        series_per_bucket: int = SERIES_PER_BUCKET,
+    ) -> None:
         self.spark = spark
         self._uri = to_uri(spark, path)
         self._schema = schema
         self._shard = F.lit(0) if shard is None else shard
+        self._series, self._series_per_bucket = series, series_per_bucket
         self._versions = Journal(f"{self._uri}/versions")
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they now stand, or as they stood after so many changes. Later ones do not affect the result."""
-        shards = self._shards_after(len(self._versions) if version is None else version)
-        return self._read(shards.values(), self._schema)
+        return self._read(self._layout(version)[0].values(), self._schema)
+
+    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`read`, without the buckets that hold none of the series in ``rows``."""
+        shards, buckets = self._layout()
+        wanted = {row[0] for row in rows.select(self._bucket(buckets)).distinct().collect()} if buckets > 1 else {0}
+        return self._read([shards[name] for name in shards if int(name.rpartition("-")[2]) in wanted], self._schema)
 
     def change_log(self, schema: str) -> DataFrame:
         """The rows given to all published changes, with any further columns that ``schema`` declares."""
@@ -62,13 +84,13 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        change = self._stage(rows, self._shard)
+        change = self._fit_buckets(self._stage(rows, self._shard, buckets=1))
         self._publish(change, change.upserts)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as a shard of their own. This is for tables that take no merges."""
-        change = self._stage(rows, F.lit(len(self._versions)))
-        self._publish(change, self._shards_after(change.number) | change.upserts)
+        change = self._stage(rows, F.lit(len(self._versions)), buckets=1)
+        self._publish(change, self._layout(change.number)[0] | change.upserts)
 
     def merge(self, rows: DataFrame, keys: Sequence[str], delete: Column | None = None) -> None:
         """Put ``rows`` in place of the stored rows with the same keys, which must not be null.
@@ -76,8 +98,10 @@ class StoredTable:
         A row for which ``delete`` holds only removes. Shards without such keys are neither read nor written.
         Merging the same rows again changes nothing, which makes it safe to repeat a batch after a stop.
         """
-        change = self._stage(rows, self._shard, delete)
-        stored = self._shards_after(change.number)
+        stored, buckets = self._layout()
+        change = self._stage(rows, self._shard, buckets, delete)
+        if not stored:
+            change = self._fit_buckets(change)
         touched = stored.keys() & (change.upserts.keys() | change.deletes.keys())
         # The staged rows of a shard that is new to the table already are that shard.
         shards = {shard: folder for shard, folder in (stored | change.upserts).items() if shard not in touched}
@@ -89,20 +113,38 @@ class StoredTable:
         if touched:
             changed_keys = read_touched(change.upserts, change.deletes).select(*keys).distinct()
             kept = read_touched(stored).join(changed_keys, list(keys), "left_anti")
-            merged = f"{change.folder}/merged"
-            self._write(kept.unionByName(read_touched(change.upserts)), merged, {"shard": self._shard})
+            merged, layout = f"{change.folder}/merged", {"shard": self._shard_name(self._shard, buckets)}
+            self._write(kept.unionByName(read_touched(change.upserts)), merged, layout)
             shards |= self._shards_in(merged)
         self._publish(change, shards)
 
-    def _stage(self, rows: DataFrame, shard: Column, delete: Column | None = None) -> _Change:
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._series), buckets) if buckets > 1 else F.lit(0)
+
+    def _shard_name(self, shard: Column, buckets: int) -> Column:
+        return F.concat_ws("-", shard, self._bucket(buckets))
+
+    def _stage(self, rows: DataFrame, shard: Column, buckets: int, delete: Column | None = None) -> _Change:
         number, folder = len(self._versions), f"data/{uuid.uuid4().hex}"
         deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
-        self._write(rows, f"{folder}/changes", {"deleted": deleted, "shard": shard})
+        self._write(rows, f"{folder}/changes", {"deleted": deleted, "shard": self._shard_name(shard, buckets)})
         upserts, deletes = (self._shards_in(f"{folder}/changes/deleted={flag}") for flag in ("false", "true"))
-        return _Change(number, folder, upserts, deletes)
+        return _Change(number, folder, buckets, upserts, deletes)
+
+    def _fit_buckets(self, change: _Change) -> _Change:
+        """Count the staged series, and stage them again if they call for another number of buckets."""
+        if not (self._series and change.upserts):
+            return change
+        series = self._read(change.upserts.values(), self._schema).select(*self._series).distinct().count()
+        buckets = math.ceil(series / self._series_per_bucket)
+        if buckets == change.buckets:
+            return change
+        staged = self.spark.read.parquet(f"{self._uri}/{change.folder}/changes")
+        return self._stage(staged, self._shard, buckets, F.col("deleted").cast("boolean"))
 
     def _publish(self, change: _Change, shards: Shards) -> None:
-        self._versions.add(change.number, {"changes": f"{change.folder}/changes", "shards": shards})
+        record = {"changes": f"{change.folder}/changes", "buckets": change.buckets, "shards": shards}
+        self._versions.add(change.number, record)
 
     def _write(self, rows: DataFrame, folder: str, layout: dict[str, Column]) -> None:
         laid_out = rows.withColumns(layout)
@@ -122,5 +164,8 @@ class StoredTable:
         names = [entry.base_name for entry in list_folder(f"{self._uri}/{folder}", missing_ok=True)]
         return {name: f"{folder}/{name}" for name in names if name.startswith("shard=")}
 
-    def _shards_after(self, changes: int) -> Shards:
-        return self._versions[changes - 1]["shards"] if changes else {}
+    def _layout(self, changes: int | None = None) -> tuple[Shards, int]:
+        """The shards and the number of buckets, now or after so many changes."""
+        changes = len(self._versions) if changes is None else changes
+        version = self._versions[changes - 1] if changes else {"shards": {}, "buckets": 1}
+        return version["shards"], version["buckets"]

@@ -12,9 +12,10 @@ from casetally.plans.ledger import LoadLedger
 from casetally.plans.panel import panel_of_snapshots
 from casetally.rules import PANEL_RULES, PanelRules
 from casetally.session import small_table
-from casetally.sources.snapshots import LINE_SCHEMA, with_origin
+from casetally.sources.snapshots import LINE_SCHEMA, Delivery, scan_snapshots, with_origin
+from casetally.storage.files import depth, to_uri
 from casetally.storage.stored_table import StoredTable
-from casetally.streaming.job import StreamJob, each_batch
+from casetally.streaming.job import EVERY_FILE, StreamJob, each_batch
 
 _PANEL_SCHEMA = """
     feed string, country string, state string, report_date date,
@@ -27,29 +28,37 @@ def keep_panel(
 ) -> StreamJob:
     """Watch each feed's folder and keep the panel current, each row with the ``file_id`` that it came from.
 
-    Spark never reads a path twice, so a day that is sent again must come under a new, stamped name. It then
-    replaces all rows of its feed and day, and leaves none if its layout is bad. Under ``output`` lie the table,
-    the checkpoint and the :class:`LoadLedger` with the rejected files and bad lines.
+    A day that is sent again, under a new name or its old one, replaces all rows of its feed and day, and leaves none
+    if its layout is bad. Under ``output`` lie the table, the checkpoint and the :class:`LoadLedger` with the rejected
+    files and bad lines. Every trigger lists the folders, so start the job with an interval.
     """
     table = StoredTable(spark, f"{output}/table", _PANEL_SCHEMA, month_number("report_date"))
     ledger = LoadLedger(spark, output)
 
-    def apply(lines: DataFrame) -> None:
-        in_batch = {(feed, unquote(entry)) for feed, entry in lines.select("feed", "entry").distinct().collect()}
-        # An empty file has no line to show up by, and a folder of parts is read once it is marked complete.
-        deliveries = [
-            delivery
-            for delivery in ledger.pending(folders)
-            if (delivery.feed, delivery.entry) in in_batch or not delivery.is_single_csv
-        ]
-        if not deliveries:
-            return
-        with ledger.loading(deliveries, streamed=lines.filter("NOT is_part")) as load:
-            rows = panel_of_snapshots(load.rows, rules).join(load.sources, ["feed", "report_date"])
-            # A day may be left without rows, so each is also named alone, to clear it.
-            cleared = small_table(spark, zip(load.days), "report_date date")
-            table.merge(union_all(rows, cleared), ["report_date"], delete=F.isnull("file_id"))
-
-    reader = spark.readStream.schema(LINE_SCHEMA).options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-    arriving = union_all(*[with_origin(reader.text(folder), feed, folder) for feed, folder in folders.items()])
+    def apply(streamed: DataFrame) -> None:
+        def lines_of(deliveries: list[Delivery]) -> DataFrame:
+            entries = streamed.select("feed", "entry").dropna().distinct().collect()
+            in_batch = {(feed, unquote(entry)) for feed, entry in entries}
+            overwritten = [delivery for delivery in deliveries if (delivery.feed, delivery.entry) not in in_batch]
+            return union_all(streamed, scan_snapshots(spark, overwritten))
+
+        if deliveries := ledger.pending(folders):
+            with ledger.loading(deliveries, lines_of) as load:
+                rows = panel_of_snapshots(load.rows, rules).join(load.sources, ["feed", "report_date"])
+                # A day may be left without rows, so each is also named alone, to clear it.
+                cleared = small_table(spark, zip(load.days), "report_date date")
+                table.merge(union_all(rows, cleared), ["report_date"], delete=F.isnull("file_id"))
+
+    # Spark never reads a path twice, so an overwritten file starts no batch. An empty row per trigger does.
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1).select()
+    arriving = union_all(*[_new_files(spark, feed, folder) for feed, folder in folders.items()], ticks)
     return StreamJob(table, (each_batch(arriving, apply, output),))
+
+
+def _new_files(spark: SparkSession, feed: str, folder: str) -> DataFrame:
+    """The lines of the CSV files that appear directly in a folder."""
+    lines = spark.readStream.schema(LINE_SCHEMA).options(**EVERY_FILE, pathGlobFilter="*.csv").text(folder)
+    path = F.col("_metadata.file_path")
+    pieces_before_path = F.when(path.contains("://"), 3).otherwise(1)
+    below_entry = F.split_part(path, F.lit("/"), pieces_before_path + depth(to_uri(spark, folder)) + 2)
+    return with_origin(lines.filter(below_entry == ""), feed)

@@ -14,6 +14,10 @@ from casetally.session import default_settings, is_local, listing_settings
 from casetally.sources.tables import SCHEMAS
 from casetally.storage.stored_table import StoredTable
 
+# Unless told otherwise, Spark silently skips a file that was last modified a week before the newest it has seen,
+# and moving or copying a file often keeps its old time.
+EVERY_FILE = {"maxFileAge": "36500d", "recursiveFileLookup": True}
+
 
 def _state_settings(spark: SparkSession) -> dict[str, str | int | bool]:
     """How state is kept. Reports come weeks late and none may be dropped, so no watermark ever clears it.
@@ -36,7 +40,7 @@ def _state_settings(spark: SparkSession) -> dict[str, str | int | bool]:
 
 def read_inbox(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The rows of a table as a stream, from the Parquet files that land in or below a folder."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(folder, recursiveFileLookup=True)
+    return spark.readStream.schema(SCHEMAS[table]).options(**EVERY_FILE).parquet(folder)
 
 
 def each_batch(

@@ -3,15 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetally.functions.calendar import arrival_delay, month_number, utc_date
+from casetally.functions.calendar import arrival_delay, utc_date
 from casetally.names import GLOBAL_FEED, STATE, US_FEED
-from casetally.operators.cleaning import dedupe_rows
 from casetally.operators.combining import union_all
 from casetally.plans.panel import US_IDENTITY, from_feed
 from casetally.rules import PANEL_RULES, PanelRules
 from casetally.storage.stored_table import StoredTable
-from casetally.streaming.job import StreamJob, each_batch, upsert_job
-from casetally.streaming.totals import comparable
+from casetally.streaming.counting import count_once_job, with_digest
+from casetally.streaming.job import StreamJob, each_batch
 
 THRESHOLDS_PCT = (1, 2, 5, 10)
 
@@ -66,14 +65,17 @@ def watch_mismatches(
     def cases_in(feed: str) -> Column:
         return F.sum(F.when(F.col("feed") == feed, F.zeroifnull("confirmed"))).alias(f"{feed}_confirmed")
 
-    both = union_all(
-        from_feed(comparable(global_reports), GLOBAL_FEED), from_feed(us_reports.select(*US_IDENTITY), US_FEED)
-    )
-    states = both.filter((F.col("country") == rules.handover_country) & F.isnotnull("state"))
-    sums = dedupe_rows(states).groupBy(*key).agg(cases_in(GLOBAL_FEED), cases_in(US_FEED))
+    def countable(reports: DataFrame, feed: str) -> DataFrame:
+        states = reports.filter((F.col("country") == rules.handover_country) & F.isnotnull("state"))
+        return with_digest(from_feed(states, feed), "feed", *key, "confirmed")
+
+    def sums(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(cases_in(GLOBAL_FEED), cases_in(US_FEED)).dropna()
+
+    both = union_all(countable(global_reports, GLOBAL_FEED), countable(us_reports.select(*US_IDENTITY), US_FEED))
     us_cases = F.col("us_confirmed")
     mismatch = 100 * F.abs(F.col("global_confirmed") - us_cases) > tolerance_pct * F.abs(us_cases)
-    return upsert_job(sums.dropna(), key, month_number("report_date"), output, delete=~mismatch)
+    return count_once_job(both, key, sums, output, delete=~mismatch)
 
 
 def first_crossings(reports: DataFrame, demographics: DataFrame, thresholds_pct: tuple[int, ...]) -> DataFrame:

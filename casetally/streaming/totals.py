@@ -6,35 +6,29 @@ from pyspark.sql import functions as F
 from casetally.functions.calendar import month_number
 from casetally.functions.predicates import none_null
 from casetally.names import MEASURES, PLACE, PLACE_DAY, STATE, STATE_DAY
-from casetally.operators.cleaning import dedupe_rows, fill_measures
+from casetally.operators.cleaning import fill_measures
 from casetally.operators.combining import union_all
-from casetally.operators.series import along, last_rows
+from casetally.operators.restating import rows_around_changes
+from casetally.operators.series import along
 from casetally.plans.levels import place_days, place_reports
-from casetally.storage.stored_table import StoredTable
+from casetally.storage.stored_table import SERIES_PER_BUCKET, StoredTable
+from casetally.streaming.counting import count_once_job, with_digest
 from casetally.streaming.job import StreamJob, each_batch, upsert_job
 
 
-def comparable(reports: DataFrame) -> DataFrame:
-    """Global reports in the form in which a stream remembers them, to tell repeats in later batches.
-
-    State is compared byte by byte, so adding 0.0 makes -0.0 equal 0.0. A long note is kept as its digest.
-    """
-    coordinates = {name: F.col(name) + 0.0 for name in ("latitude", "longitude")}
-    return reports.withColumns({**coordinates, "note": F.sha2("note", 256)})
-
-
 def keep_state_day_totals(reports: DataFrame, output: str) -> StreamJob:
     """Sum each state's day as reports arrive. A repeated row counts once, however much later it comes."""
-    totals = (
-        dedupe_rows(comparable(reports.filter(none_null(STATE))))
-        .groupBy(*STATE_DAY)
-        .agg(
+
+    def summarize(rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy(*STATE_DAY).agg(
             F.count("*").alias("report_count"),
             *[F.sum(measure).alias(measure) for measure in MEASURES],
             F.max("received_at").alias("last_received_at"),
         )
-    )
-    return upsert_job(fill_measures(totals, MEASURES), STATE_DAY, month_number("report_date"), output)
+        return fill_measures(totals, MEASURES)
+
+    rows = with_digest(reports.filter(none_null(STATE)), *STATE_DAY, *MEASURES, "received_at")
+    return count_once_job(rows, STATE_DAY, summarize, output)
 
 
 def keep_latest_counts(reports: DataFrame, output: str) -> StreamJob:
@@ -53,40 +47,37 @@ def keep_latest_counts(reports: DataFrame, output: str) -> StreamJob:
 def restated_increments(stored: DataFrame, reports: DataFrame) -> DataFrame:
     """The rows of a table of place increments that new reports add or change.
 
-    A report that lands between two known days, or raises a known count, also changes the next day's row. Of
-    the history before the earliest new report, only each place's last row is shuffled.
+    A report that lands between two known days, or raises a known count, also changes the next day's row. Only the
+    stored rows next to the new reports are shuffled.
     """
     day, count = F.col("report_date"), F.col("confirmed_cumulative")
     arrived = place_days(reports).withColumnRenamed("confirmed", "confirmed_cumulative")
-    (first_day,) = place_reports(reports).agg(F.min(day)).first()
-    if first_day is None:
-        return stored.limit(0)
     figures = F.struct("previous_date", "confirmed", count)
-    recent = stored.filter(day >= first_day).select(*PLACE_DAY, count, figures.alias("stored"))
-    baselines = last_rows(stored.filter(day < first_day), PLACE, ["confirmed_cumulative"])
+    nearby = rows_around_changes(stored, place_reports(reports), PLACE)
     # Of a day's stored and new count the greater wins, and on a tie the stored one.
     winner_last = Window.partitionBy(*PLACE).orderBy(day, count, F.isnotnull("stored"))
     place = along(PLACE)
     return (
-        union_all(recent, baselines, arrived)
+        union_all(nearby.select(*PLACE_DAY, count, "is_baseline", figures.alias("stored")), arrived)
         .withColumn("beaten", F.lead(day).over(winner_last).eqNullSafe(day))
         .filter("NOT beaten")
         .withColumn("previous_date", F.lag(day).over(place))
         .withColumn("confirmed", count - F.lag(count, default=0).over(place))
-        .filter((day >= first_day) & ~figures.eqNullSafe(F.col("stored")))
+        .filter(~F.col("is_baseline").eqNullSafe(True) & ~figures.eqNullSafe(F.col("stored")))
         .select(*stored.columns)
     )
 
 
-def keep_place_increments(reports: DataFrame, output: str) -> StreamJob:
+def keep_place_increments(reports: DataFrame, output: str, places_per_bucket: int = SERIES_PER_BUCKET) -> StreamJob:
     """Turn each place's cumulative counts into increments, restating earlier rows when a report comes late.
 
     The table itself is all the state that this needs.
     """
     schema = "place_id bigint, report_date date, previous_date date, confirmed bigint, confirmed_cumulative bigint"
-    table = StoredTable(reports.sparkSession, f"{output}/table", schema, month_number("report_date"))
+    month = month_number("report_date")
+    table = StoredTable(reports.sparkSession, f"{output}/table", schema, month, PLACE, places_per_bucket)
 
     def apply(batch: DataFrame) -> None:
-        table.merge(restated_increments(table.read(), batch), PLACE_DAY)
+        table.merge(restated_increments(table.read_buckets_of(batch), batch), PLACE_DAY)
 
-    return StreamJob(table, (each_batch(reports.select(*PLACE_DAY, "confirmed"), apply, output),))
+    return StreamJob(table, (each_batch(place_reports(reports).select(*PLACE_DAY, "confirmed"), apply, output),))

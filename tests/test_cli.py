@@ -1,5 +1,8 @@
 """The command line. The ``run`` command is covered by the worked example."""
 
+import pyarrow.compute as pc
+import pytest
+
 from casetally import cli
 from casetally.catalog import QUERIES
 from tests.support import assert_same_rows, run_statement, write_files
@@ -28,3 +31,25 @@ def test_a_load_names_a_rejected_file_and_a_second_one_finds_nothing_new(spark,
         cli.main(["load", *folders, "--output", str(tmp_path / "store")])
     assert capsys.readouterr().out.splitlines() == ["Dealt with 2 new files", "Dealt with 0 new files"]
     assert caplog.messages == ["Rejected '05-01-2020.csv' in the us feed: bad_layout"]
+
+
+def test_a_strict_load_leaves_its_files_pending(spark, tmp_path, capsys):
+    write_files(tmp_path, {"global/notes.csv": ["No date"], "us/readme.txt": []})
+    command = ["load", "--global-folder", str(tmp_path / "global"), "--us-folder", str(tmp_path / "us")]
+    with pytest.raises(SystemExit, match="'notes.csv' in the global feed: bad_name"):
+        cli.main([*command, "--output", str(tmp_path / "store"), "--strict"])
+    cli.main([*command, "--output", str(tmp_path / "store")])
+    assert capsys.readouterr().out == "Dealt with 2 new files\n"
+
+
+@pytest.mark.parametrize("choice", [["--all-countries"], ["--countries", "India", "Nowhere"]])
+def test_a_query_takes_a_choice_of_countries(spark, awkward_dir, tmp_path, choice):
+    cli.main(["query", "daily_summary", awkward_dir, "--output", str(tmp_path), *choice])
+    expected = run_statement("summary_of_all_countries", awkward_dir)
+    chosen = expected.filter(pc.field("country").isin(choice[1:])) if choice[1:] else expected
+    assert_same_rows(spark.read.parquet(str(tmp_path / "result")).toArrow(), chosen)
+
+
+def test_a_choice_that_a_query_does_not_have_is_refused(awkward_dir):
+    with pytest.raises(SystemExit, match="spike_days has no choice of countries"):
+        cli.main(["query", "spike_days", awkward_dir, "--countries", "India"])

@@ -23,7 +23,7 @@ def test_union_matches_columns_by_name_and_keeps_repeats(left, right):
 
 
 def test_stitching_takes_from_each_feed_its_valid_rows(left, right):
-    stitched = combining.stitch([(left, F.col("key") < "b"), (right, F.col("key") >= "b")])
+    stitched = combining.stitch([combining.Feed(left, F.col("key") < "b"), combining.Feed(right, F.col("key") >= "b")])
     assert rows(stitched, "key", "cases") == [("a", 10), ("b", 5), ("d", 4)]
 
 

@@ -4,9 +4,11 @@ from pyspark.sql import functions as F
 
 from casetally.names import CUMULATIVES, MEASURES, STATE_DAY
 from casetally.plans import corrections
+from casetally.plans.panel import build_panel
 from casetally.plans.queries import correction_history, daily_summary
+from casetally.plans.summary import summarize
 from casetally.sources.tables import read_table
-from tests.support import assert_same_rows, rows, run_statement
+from tests.support import assert_same_rows, day, instant, rows, run_statement, table
 
 
 def test_a_merge_equals_applying_each_correction_in_turn_and_can_be_repeated(spark, awkward_dir, tmp_path):
@@ -18,14 +20,31 @@ def test_a_merge_equals_applying_each_correction_in_turn_and_can_be_repeated(spa
         if not correction.withdrawn:
             expected[key] = tuple(kept if given is None else given for kept, given in zip(old, new))
 
-    table = corrections.corrected_summary_table(spark, str(tmp_path))
-    table.replace(summary.withColumn("corrected", F.lit(False)))
-    corrections.merge_into_summary(table, issued)
-    once = table.read()
+    stored = corrections.corrected_summary_table(spark, str(tmp_path))
+    stored.replace(summary.withColumn("corrected", F.lit(False)))
+    corrections.merge_into_summary(stored, issued)
+    once = stored.read()
     assert {row[:3]: row[3:] for row in rows(once, *STATE_DAY, *CUMULATIVES)} == expected
-    corrections.merge_into_summary(table, issued)
-    assert rows(table.read()) == rows(once)
+    corrections.merge_into_summary(stored, issued)
+    assert rows(stored.read()) == rows(once)
 
 
 def test_history_is_right_when_a_key_is_cut_across_ranges(spark, awkward_dir, scattered):
     assert_same_rows(correction_history(spark, awkward_dir).toArrow(), run_statement("correction_history", awkward_dir))
+
+
+def test_one_correction_rewrites_one_month_of_one_bucket(spark, tmp_path):
+    def report(state, offset):
+        return {"country": "US", "state": f"S{state}", "report_date": day(offset), "confirmed": offset}
+
+    reports = table(spark, "us_reports", [report(state, offset) for state in range(12) for offset in range(0, 90, 5)])
+    summary = summarize(build_panel(table(spark, "global_reports", []), reports)).withColumn("corrected", F.lit(False))
+    corrections.corrected_summary_table(spark, str(tmp_path), states_per_bucket=3).replace(summary)
+
+    reopened = corrections.corrected_summary_table(spark, str(tmp_path))
+    before = set(reopened.read().inputFiles())
+    issued = report(4, 5) | {"correction_id": 1, "issued_at": instant(0), "withdrawn": False, "confirmed": 7}
+    corrections.merge_into_summary(reopened, table(spark, "corrections", [issued]))
+    assert len(before) > 3
+    assert len(before - set(reopened.read().inputFiles())) == 1
+    assert rows(reopened.read().exceptAll(summary), "report_date", "confirmed") == [(day(5), 7), (day(10), 3)]

@@ -159,3 +159,22 @@ def test_the_matrix_is_one_labelled_file_that_agrees_with_the_heatmap(spark, out
     heatmap = {(x, y): r for x, y, r in report_table(spark, output, "heatmap").collect()}
     assert len(heatmap) == 49
     assert heatmap["deaths", "confirmed"] == float(lines[0][2])
+
+
+def test_a_strict_run_fails_by_name_and_publishes_nothing_until_the_files_are_mended(spark, output, tmp_path):
+    def run_strictly():
+        feeds = ["--global-folder", str(tmp_path / "global"), "--us-folder", str(tmp_path / "us")]
+        sheet = str(tmp_path / "demographics.csv")
+        cli.main(["run", *feeds, "--demographics", sheet, "--output", str(output), "--strict"])
+
+    def published():
+        return [sorted((output / name).rglob("*")) for name in ("panel", "summary", "summary_csv", "report")]
+
+    before = published()
+    write_files(tmp_path, FILES | {"us/05-01-2020.csv": [US, "Ohio,US,a,,,pending"], "us/05-02-2020.csv": ["Unknown"]})
+    with pytest.raises(SystemExit, match="(?s)'05-01-2020.csv' in the us feed: bad_lines.*05-02-2020.*bad_layout"):
+        run_strictly()
+    assert published() == before
+    write_files(tmp_path, {"us/05-01-2020.csv": [US], "us/05-02-2020.csv": [US]})
+    run_strictly()
+    assert csv_lines(output / "summary_csv") == EXPORT

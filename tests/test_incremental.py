@@ -62,3 +62,22 @@ def test_late_and_overwritten_files_are_merged_once_despite_a_stop(spark, tmp_pa
         (day(1), "Ohio", date(2020, 5, 2), "update", 25),
         (day(1), "Utah", april(11), "delete", None),
     ]
+
+
+def test_an_old_file_sent_again_reworks_only_the_state_that_differs(spark, tmp_path):
+    def deliver(month, day_of_month, amended=0):
+        lines = [f"S{state},US,a,,,{100 * month + day_of_month + amended * (state == 4)},0,0" for state in range(12)]
+        write_files(tmp_path, {f"us/{month}-{day_of_month}-2020.csv": [US, *lines]})
+
+    summary = IncrementalSummary(spark, str(tmp_path / "store"), states_per_bucket=3)
+    for month in (5, 6, 7):
+        deliver(month, 1)
+        deliver(month, 9)
+    summary.load({"us": str(tmp_path / "us")}, day(0))
+    before = set(summary.read().inputFiles())
+    deliver(5, 1, amended=3)
+    summary.load({"us": str(tmp_path / "us")}, day(1))
+    assert len(before) > 3
+    assert len(before - set(summary.read().inputFiles())) == 1
+    changes = rows(summary.change_log(), "batch_start", "state", "confirmed")
+    assert changes[72:] == [(day(1), "S4", 5), (day(1), "S4", 504)]

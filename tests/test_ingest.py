@@ -1,15 +1,18 @@
 """Reading folders of snapshots. The damaged names, headers and lines are made up for these tests."""
 
 import os
+from dataclasses import replace
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from casetally.plans import ingest
-from casetally.sources.archive import restore_folders
+from casetally.plans import details, ingest
+from casetally.quality.queries import gate_snapshot_load
+from casetally.rules import LAYOUTS
+from casetally.sources.archive import restore_deliveries, restore_folders
 from casetally.sources.tables import read_tables
-from tests.support import assert_same_rows, instant, rows, run_statement, table, write_files
+from tests.support import assert_same_rows, instant, rows, run_statement, table, write_data_folder, write_files
 
 NARROW = "Province/State,Country/Region,Updated,Confirmed,Deaths,Recovered"
 US = "Province_State,Country_Region,Updated,Lat,Lon,Confirmed,Deaths,Recovered"
@@ -40,9 +43,10 @@ FILES = {
     "global/01-07-2020.txt": [NARROW, LINE],
     "global/year=2020/01-03-2020.csv": [NARROW, LINE],
     "global/01-08-2020.csv/part-0.csv": [NARROW, LINE],
-    "us/01-03-2020.csv/part-0.csv": [US, "Ohio,US,a,,,5,,", "Ohio,US,a,,,6,,"],
-    "us/01-03-2020.csv/part-1.csv": [US, "Ohio,US,b,,,5,,"],
-    "us/01-03-2020.csv/_SUCCESS": [],
+    "us/01-03-2020.csv": [US, "Ohio,US,a,,,5,,", "Ohio,US,a,,,6,,", "Ohio,US,b,,,5,,"],
+    "us/1-3-2020.csv/part-0.csv": [US, "Ohio,US,a,,,500,3,"],
+    "us/1-3-2020.csv/part-1.csv": [US.replace("Confirmed,Deaths", "Deaths,Confirmed"), "Utah,US,a,,,3,500,"],
+    "us/1-3-2020.csv/_SUCCESS": [],
 }
 
 
@@ -68,6 +72,7 @@ def test_every_file_is_named_with_its_status(spark, output):
         ("global", "notes.csv", "bad_name"),
         ("global", "year=2020/", "ignored"),
         ("us", "01-03-2020.csv", "accepted"),
+        ("us", "1-3-2020.csv/", "ignored"),
     ]
 
 
@@ -94,15 +99,16 @@ def test_bad_lines_are_set_aside_but_first_lines_are_not(spark, output):
 
 
 def test_any_cell_can_be_read_by_position_and_is_null_past_the_end_of_a_line(spark, output):
-    cells = ingest.scan_columns(spark, "us", str(output.parent / "us"), {"updated": 2, "cases": 5, "beyond": 30})
-    assert [row[1:] for row in rows(cells)] == [("a", "5", None), ("a", "6", None), ("b", "5", None)]
+    layout = replace(LAYOUTS[-1], details={"updated": 2, "cases": 5, "beyond": 30})
+    cells = details.scan_columns(spark, {"us": str(output.parent / "us")}, [layout])
+    assert rows(cells, *layout.details) == [("a", "5", None), ("a", "6", None), ("b", "5", None)]
 
 
 @pytest.mark.parametrize("spelling", ["{}/a #1?/", "file:{}//a #1?", "file://{}/./other/../a #1?"])
 def test_a_folder_is_read_however_its_path_is_spelt(spark, tmp_path, spelling):
     write_files(tmp_path, {"a #1?/01-02-2020.csv": [NARROW, LINE]})
-    cells = ingest.scan_columns(spark, "global", spelling.format(tmp_path), {"state": 0})
-    assert rows(cells) == [(date(2020, 1, 2), "Goa")]
+    cells = details.scan_columns(spark, {"global": spelling.format(tmp_path)})
+    assert rows(cells, "report_date", "state") == [(date(2020, 1, 2), "Goa")]
 
 
 def test_a_missing_folder_is_an_error(spark, tmp_path):
@@ -119,20 +125,68 @@ def test_restoring_keeps_line_order_and_stays_inside_its_folder(spark, tmp_path)
     lines = [{"line_id": -number, "file_id": 0, "line_text": text} for number, text in enumerate(["z", "", "州"])]
     archive = table(spark, "snapshot_files", files), table(spark, "snapshot_lines", lines)
     restore_folders(*archive, str(tmp_path / "feeds"))
-    assert sorted(str(path.relative_to(tmp_path / "feeds/global")) for path in tmp_path.rglob("*.csv")) == [
+    visible = [path for path in tmp_path.rglob("[!._]*") if path.is_file()]
+    assert sorted(str(path.relative_to(tmp_path / "feeds/global")) for path in visible) == [
         "01-02-2020.csv",
         "old/01-02-2020.csv",
-        "unsafe name 2.csv",
+        "renamed~2",
     ]
     assert (tmp_path / "feeds/global/01-02-2020.csv").read_text(encoding="utf-8") == "head\n州\n\nz\n"
 
 
-def test_deliveries_restored_in_parts_load_like_whole_files(spark, awkward_dir, tmp_path):
+def test_restored_deliveries_load_like_the_archive(spark, awkward_dir, tmp_path):
     files, lines = read_tables(spark, awkward_dir, "snapshot_files", "snapshot_lines")
-    folders = restore_folders(files, lines, str(tmp_path / "feeds"), part_limits=(10, 10))
-    assert list(tmp_path.glob("feeds/global/*.csv/part-00002.csv"))
+    folders = restore_folders(files, lines, str(tmp_path / "feeds"))
     loaded = ingest.ingest_folders(spark, folders, str(tmp_path / "out")).filter("feed = 'global'")
     expected = run_statement("ingest_global_snapshots", awkward_dir)
     assert_same_rows(loaded.select(*expected.column_names).toArrow(), expected)
     (set_aside,) = ingest.read_quarantined(spark, str(tmp_path / "out/lines")).agg(F.sum("copies")).first()
     assert set_aside == run_statement("quarantine_bad_lines", awkward_dir).num_rows
+
+
+@pytest.mark.parametrize("restore", [restore_folders, restore_deliveries])
+def test_files_are_judged_by_their_own_names_however_they_are_stored(spark, tmp_path, restore):
+    statuses = dict.fromkeys(["résumé.csv", "_hidden.csv", "x" * 300 + ".csv", "line\nbreak.csv"], "bad_name")
+    statuses |= dict.fromkeys(["a+b.txt", "README", "../01-02-2020.csv", ""], "ignored")
+    files = [
+        {"file_id": number, "feed": "us", "file_name": name, "header_line": US, "delivered_at": instant(0)}
+        for number, name in enumerate(statuses)
+    ]
+    folders = restore(table(spark, "snapshot_files", files), table(spark, "snapshot_lines", []), str(tmp_path))
+    ingest.ingest_folders(spark, folders, str(tmp_path / "out"))
+    assert rows(spark.read.parquet(str(tmp_path / "out/manifest")), "file_name", "status") == sorted(statuses.items())
+
+
+def test_details_are_null_unless_written_exactly(spark, tmp_path):
+    stamps = ["2020-06-01 00:00:00", "06/01/20 00:00", "2020-02-30 00:00:00", "06/01/20 24:00", "6/1/20 0:00"]
+    lines = [f"Ohio,US,{stamp},-4.50,7,1,,,28.0" for stamp in stamps] + ["Utah,US,2020-06-01T00:00:00,.5,1e3,1,,,17.5"]
+    write_files(tmp_path, {"06-01-2020.csv": [US + ",Tests", *lines, "Iowa,US,,,,pending"]})
+    found = details.read_details(spark, {"us": str(tmp_path)}).withColumn("last_update", F.unix_seconds("last_update"))
+    assert rows(found, "state", "last_update", "latitude", "longitude", "tested", "line_count") == [
+        ("Ohio", None, -4.5, 7, 28, 3),
+        ("Ohio", instant(0).timestamp(), -4.5, 7, 28, 2),
+        ("Utah", None, None, None, None, 1),
+    ]
+
+
+def test_the_gate_judges_every_day_and_blocks_only_when_strict(spark, tmp_path):
+    names = ["5-1-2020.csv", "05-01-2020.csv", "05-03-2020.csv", "05-04-2020.csv", "05-05-2020.csv", "x.csv", "x.txt"]
+    files = [
+        {"file_id": number, "feed": "us", "file_name": name, "header_line": US, "delivered_at": instant(0)}
+        for number, name in enumerate(names)
+    ]
+    files[4]["header_line"] = None
+    texts = [(0, 'a"'), (1, "Ohio,US"), (1, "Ohio,US"), (2, "Ohio,US"), (2, 'a"'), (3, " "), (4, "Ohio,US")]
+    lines = [{"line_id": at, "file_id": number, "line_text": text} for at, (number, text) in enumerate(texts)]
+    data_dir = write_data_folder(tmp_path, {"snapshot_files": files, "snapshot_lines": lines})
+    assert rows(gate_snapshot_load(spark, data_dir).drop("feed", "file_name")) == [
+        (None, 5, None, None, "bad_name", True),
+        (date(2020, 5, 1), 1, 2, 0, "ok", False),
+        (date(2020, 5, 2), None, None, None, "missing", False),
+        (date(2020, 5, 3), 2, 1, 1, "bad_lines", True),
+        (date(2020, 5, 4), 3, 0, 0, "empty", False),
+        (date(2020, 5, 5), 4, None, None, "bad_layout", True),
+    ]
+    with pytest.raises(ingest.BlockedLoad) as blocked:
+        gate_snapshot_load(spark, data_dir, strict=True)
+    assert [name for _, name, _ in blocked.value.files] == ["05-03-2020.csv", "05-05-2020.csv", "x.csv"]

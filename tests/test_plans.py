@@ -3,9 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from casetally.catalog import QUERIES
 from casetally.operators.evaluation import broadcast_if_small
+from casetally.operators.ordering import row_difference
+from casetally.plans.panel import build_panel
+from casetally.rules import PanelRules
+from tests.support import day, rows, table
 
 
 @pytest.fixture
@@ -34,6 +39,34 @@ def test_the_choice_of_countries_reaches_both_scans(plan_of):
     assert len(re.findall(r"PushedFilters: \[.*In\(country", plan_of("daily_summary"))) == 2
 
 
+def test_the_hand_over_reaches_the_scan_of_the_global_feed(plan_of):
+    pushed = re.search(r"global_reports.*PushedFilters: (.*), ReadSchema", plan_of("daily_summary"))[1]
+    assert "GreaterThanOrEqual(report_date,2020-01-22),LessThanOrEqual(report_date,2020-04-11)" in pushed
+
+
+def test_an_alias_of_the_country_that_changes_feeds_is_handed_over_too(spark):
+    names = ["US", "USA", "Peru"]
+    reports = [{"country": name, "state": name, "report_date": day(offset)} for name in names for offset in (-51, -50)]
+    rules = PanelRules(countries=None, country_aliases={"USA": "US"})
+    panel = build_panel(table(spark, "global_reports", reports), table(spark, "us_reports", []), rules)
+    assert rows(panel, "country", "state", "report_date") == [
+        ("Peru", "Peru", day(-51)),
+        ("Peru", "Peru", day(-50)),
+        ("US", "US", day(-51)),
+        ("US", "USA", day(-51)),
+    ]
+
+
+def test_notes_are_digested_before_the_first_shuffle(plan_of):
+    assert "sha2(" in plan_of("rolling_incidence").split("global_reports")[0].rsplit("Exchange", 1)[1]
+
+
+def test_an_ordered_scan_deals_its_rows_out_once(spark, plan_of):
+    plan = plan_of(row_difference(spark.range(100).withColumn("cases", F.col("id")), ["id"], ["cases"]))
+    assert "rangepartitioning" not in plan
+    assert plan.split("BroadcastExchange")[0].count("Exchange hashpartitioning") == 1
+
+
 def test_the_profile_needs_no_window_and_forces_no_broadcast(plan_of):
     assert not re.search("Window|Broadcast", plan_of("state_profile"))
 
