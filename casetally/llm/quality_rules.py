@@ -68,7 +68,7 @@ RULES = (
     Rule("too_few_words", ("n_words",), lambda words: words < 50),
     Rule("repeated_words", ("n_repeat_words", "n_words"), lambda repeated, words: repeated > 0.5 * words),
     Rule("repeated_lines", ("n_dup_lines", "n_lines"), lambda repeated, lines: repeated > 0.5 * lines),
-    Rule("symbols", ("n_symbols", "word_chars"), lambda symbols, characters: symbols > 0.1 * characters),
+    Rule("symbols", ("n_symbols", "n_words"), lambda symbols, words: symbols > 0.25 * words),
     Rule("word_length", ("word_chars", "n_words"), lambda chars, words: ~chars.between(2.0 * words, 20.0 * words)),
 )
 
