@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetally.llm.chat_template import BEGIN, split_markers, turn_parts
-from casetally.llm.frames import batch_udf, checkpoint, map_groups
+from casetally.llm.frames import batch_udf, map_groups
 from casetally.llm.spans import SPANS
 from casetally.llm.vocabulary import SPLIT_PATTERN, read_ranks
 from casetally.operators.ordering import scan_in_order
@@ -59,9 +59,9 @@ class _Turn(NamedTuple):
 def format_conversations(turns: DataFrame, ranks_path: str, budget: Budget = Budget()) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into :data:`WINDOWS`. Other columns are dropped.
 
-    Rows are ordered by ``turn``, nulls last, and then by role and text; repeated rows are turns of their own. A null
-    role or text is empty, and the rows without a ``conv_id`` form one conversation. No text is ever cut: a turn that
-    does not fit beside the system turn gets a window that is ``over_budget``.
+    Rows are ordered by ``turn``, nulls last, and then by role and by how their texts begin; repeated rows are turns
+    of their own. A null role or text is empty, and the rows without a ``conv_id`` form one conversation. No text is
+    ever cut: a turn that does not fit beside the system turn gets a window that is ``over_budget``.
 
     In the result, ``first_turn`` counts the conversation's turns before the window's first new one, and so orders
     its windows. The first ``n_context_turns`` of ``text`` are repeats. ``loss_spans`` bound, in code points, the
@@ -73,9 +73,11 @@ def format_conversations(turns: DataFrame, ranks_path: str, budget: Budget = Bud
         "turn",
         *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")],
     )
+    # Sort keys are sampled and shared between tasks, so a whole text is no part of one.
+    tie_break = F.struct(F.substring("text", 1, 32), F.xxhash64("text"))
     summed = scan_in_order(
-        checkpoint(_count_tokens(rows, ranks_path)),
-        ["unnumbered", "turn", "role", "text"],
+        _count_tokens(rows, ranks_path).withColumn("tie_break", tie_break),
+        ["unnumbered", "turn", "role", "tie_break"],
         ["conv_id"],
         total_before={"position": F.lit(1), "offset": F.col("n_tokens")},
         last_before={

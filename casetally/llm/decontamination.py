@@ -67,12 +67,12 @@ def decontaminate(
 
 
 def _sharded(items: DataFrame, shard_bytes: int) -> list[DataFrame]:
-    items = items.select(F.col("item_id").cast("string"), "text").dropna(subset="text")
+    items = items.select(F.col("item_id").cast("string"), "text").dropna(subset="text").distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if total <= shard_bytes:
         return [items]
-    placed = scan_in_order(items.distinct(), ["text", "item_id"], total_before={"offset": F.octet_length("text")})
-    placed = checkpoint(placed)
+    shuffled = items.withColumn("draw", F.xxhash64("item_id", "text"))
+    placed = checkpoint(scan_in_order(shuffled, ["draw"], total_before={"offset": F.octet_length("text")}))
     return [placed.filter(F.col("offset").between(at, at + shard_bytes - 1)) for at in range(0, total, shard_bytes)]
 
 
