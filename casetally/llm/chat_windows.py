@@ -6,6 +6,7 @@ as context. Every assistant turn is a target in exactly one window, and is maske
 """
 
 import bisect
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -27,6 +28,9 @@ WINDOWS = f"""
     loss_spans {SPANS}
 """
 
+# The tokenizer fails on a run of a million like characters. Cutting a text before a space changes no token.
+_STRETCH = re.compile(r".{1,20000}(?= \S|\Z)|.{1,20000}", re.DOTALL)
+
 
 @dataclass(frozen=True)
 class Budget:
@@ -111,7 +115,8 @@ def _count_tokens(rows: DataFrame, ranks_path: str) -> DataFrame:
 
         def tokens_in(role: str, text: str) -> int:
             parts = split_markers("".join(turn_parts(role, text)))
-            return len(parts[1::2]) + sum(len(encoding.encode_ordinary(plain)) for plain in parts[::2] if plain)
+            stretches = (stretch for plain in parts[::2] for stretch in _STRETCH.findall(plain))
+            return len(parts[1::2]) + sum(len(encoding.encode_ordinary(stretch)) for stretch in stretches)
 
         for roles, texts in batches:
             yield pa.array(map(tokens_in, roles.to_pylist(), texts.to_pylist()), pa.int64())

@@ -75,6 +75,12 @@ def test_a_long_conversation_keeps_every_promise(spark, scattered, section_windo
     assert done == len(said)
 
 
+def test_a_turn_that_is_one_enormous_run_is_kept_whole(spark):
+    texts = ["a" * 1_200_000, " " * 1_200_000]
+    windows = windows_of(spark, [(1, at, "assistant", text) for at, text in enumerate(texts)])
+    assert [(window.over_budget, targets(window)) for window in windows] == [(True, [text]) for text in texts]
+
+
 def test_nulls_ties_and_repeated_rows(spark):
     turns = [(None, None, "user", "last"), (None, 1, "user", "b"), (None, 1, "user", "a"), (None, 1, "user", "a")]
     turns += [(None, -1, None, None), *[(2, at, "assistant", text) for at, text in enumerate(AWKWARD_TEXTS)]]
