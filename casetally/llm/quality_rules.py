@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from casetally.llm.frames import with_fields
 from casetally.llm.text_measures import (
     count_characters,
+    count_lettered,
     count_repeated_words,
     count_repeats,
     count_symbols,
@@ -57,6 +58,7 @@ MEASURES = {
     "n_words": Measure("words", F.size, lambda words: F.lit(1)),
     "n_lines": Measure("lines", F.size, lambda lines: F.lit(1)),
     "word_chars": Measure("words", count_characters, lambda words: 8.0 * F.size(words)),
+    "n_lettered_words": Measure("words", count_lettered, lambda words: 25.0 * F.size(words)),
     "n_symbols": Measure("text", count_symbols, F.octet_length),
     "n_dup_lines": Measure("lines", count_repeats, lambda lines: 40.0 * F.size(lines)),
     "n_repeat_words": Measure(
@@ -70,6 +72,7 @@ RULES = (
     Rule("repeated_lines", ("n_dup_lines", "n_lines"), lambda repeated, lines: repeated > 0.5 * lines),
     Rule("symbols", ("n_symbols", "n_words"), lambda symbols, words: symbols > 0.25 * words),
     Rule("word_length", ("word_chars", "n_words"), lambda chars, words: ~chars.between(2.0 * words, 20.0 * words)),
+    Rule("few_letters", ("n_lettered_words", "n_words"), lambda lettered, words: lettered < 0.5 * words),
 )
 
 

@@ -34,6 +34,11 @@ def count_characters(words: Column) -> Column:
     return F.length(F.concat_ws("", words))
 
 
+def count_lettered(words: Column) -> Column:
+    """The number of words that hold a letter of any script."""
+    return F.size(F.filter(words, lambda word: word.rlike(r"\p{L}")))
+
+
 def count_repeats(items: Column) -> Column:
     """The number of items that equal an earlier one."""
     return let(items, lambda bound: F.size(bound) - F.size(F.array_distinct(bound)))

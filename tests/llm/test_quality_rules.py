@@ -48,6 +48,7 @@ def test_each_rule_rejects_its_kind_and_prose_stays(spark):
         "repeated_lines": "\n".join([prose(3, 200), *["Menu"] * 5]),
         "symbols": prose(4, 80).replace(" ", "### "),
         "word_length": " ".join(prose(at, 5).replace(" ", "") for at in range(60)),
+        "few_letters": " ".join([prose(5, 29), *map(str, range(1000, 1031))]),
     }
     judged = judge_quality(with_clashing_columns(documents(spark, [(None, text) for text in texts.values()]), "kept"))
     assert in_order(judged, "rejected_by", "kept") == [(reason, reason is None) for reason in texts]
