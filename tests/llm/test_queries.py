@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from casetally.llm import queries, reference_sql
+from casetally.llm import queries, statements
 from casetally.llm.vocabulary import tokenizer_file
 from tests.llm.support import AWKWARD_TEXTS
 from tests.llm.test_byte_bpe import library_encoding
@@ -50,9 +50,9 @@ def sha256(content: bytes) -> str:
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
-        (queries.archive_pages, reference_sql.ARCHIVED_PAGES),
-        (queries.near_duplicate_groups, reference_sql.NEAR_DUPLICATE_GROUPS),
-        (queries.benchmark_overlap, reference_sql.BENCHMARK_OVERLAP),
+        (queries.archive_pages, statements.ARCHIVED_PAGES),
+        (queries.near_duplicate_groups, statements.NEAR_DUPLICATE_GROUPS),
+        (queries.benchmark_overlap, statements.BENCHMARK_OVERLAP),
     ],
     ids=["archives", "near duplicates", "benchmark"],
 )

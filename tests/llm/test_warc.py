@@ -62,7 +62,8 @@ def test_links_in_any_direction_and_across_archives(spark, tmp_path):
     first = [record("warcinfo", "<info>"), answer, record("request", "<ask-b>", "<b>"), record("request", "<failed>")]
     second = [record("request", "<ask-a>"), record("metadata", "<note-a>", "<ask-a>"), answer, record("revisit", "<b>")]
     second += [record("metadata", "<z>", "<b>", "<ask-b>"), record("metadata", "<y>", "<b>", "<gone>")]
-    second += [record("metadata", "<why>", "<failed>"), record("metadata", "<lost>", "<gone>"), record("resource", None)]
+    second += [record("metadata", "<why>", "<failed>"), record("metadata", "<lost>", "<gone>")]
+    second.append(record("resource", None))
     (tmp_path / "1.warc").write_bytes(b"".join(first))
     (tmp_path / "2.warc.gz").write_bytes(b"".join(map(gzip.compress, second)))
     (tmp_path / "3.warc").touch()
