@@ -26,6 +26,7 @@ from casetally.llm.components import connected_components
 from casetally.llm.frames import attach, batch_udf, checkpoint, map_groups, store, with_fields
 from casetally.llm.set_sketch import SetSketch, shingle_sets
 
+_PASSIVE_PER_ACTIVE = 32
 _TILE = ["group", "left", "right"]
 _CANDIDATES = (
     "group long, left long, right long, block long, band int, component long, "
@@ -131,7 +132,7 @@ def _bucket_members(sets: DataFrame, search: NearDuplicateSearch) -> DataFrame:
 def _star_tiles(members: DataFrame, search: NearDuplicateSearch) -> DataFrame:
     """Tiles that put each leader against the members of all the buckets that it leads."""
     rows = checkpoint(members.select(F.col("leader").alias("group"), "doc_id", "weight").distinct())
-    sizes = rows.groupBy("group").agg(F.lit(1).alias("active_weight"), F.sum("weight").alias("passive_weight"))
+    sizes = rows.groupBy("group").agg(F.max("weight").alias("active_weight"), F.sum("weight").alias("passive_weight"))
     rows = rows.withColumns({"band": F.lit(0), "component": F.col("doc_id")})
     return _tiles(rows, sizes, F.col("doc_id") == F.col("group"), search)
 
@@ -163,7 +164,10 @@ def _tiles(rows: DataFrame, sizes: DataFrame, active: Column, search: NearDuplic
 
     Passive rows never meet each other, so a group's work grows with its size times that of its active part.
     """
-    actives, passives = (F.ceil(F.col(name) / search.block_shingles) for name in ("active_weight", "passive_weight"))
+    actives = F.ceil(F.col("active_weight") / search.block_shingles)
+    # A small active part is cheap to copy, so its group is spread over many small tiles.
+    passive_block = F.least(F.lit(search.block_shingles), _PASSIVE_PER_ACTIVE * F.col("active_weight"))
+    passives = F.ceil(F.col("passive_weight") / passive_block)
     draw = F.xxhash64("doc_id", "group")
     block = F.when(active, F.pmod(draw, actives)).otherwise(actives + F.pmod(draw, passives))
     others = F.sequence(F.lit(0).cast("long"), F.when(active, actives + passives).otherwise(actives) - 1)
