@@ -5,9 +5,10 @@ Documents with equal shingle sets are first folded into one. Sets that agree in
 
 1. Each bucket's members are compared with its first member. That joins even a huge group of near copies.
 2. Where a bucket still holds several components, whatever lies outside the largest is compared with all the rest.
+   Documents take no part in this if too few of their shingles occur in any other component.
 
-So every pair that shares a bucket is either compared or connected already. No list of pairs is ever built: the
-comparisons run in *tiles* of bounded size, which return only the links that join two components.
+So every pair that shares a bucket is compared, connected already or proven unlike. No list of pairs is ever built:
+the comparisons run in *tiles* of bounded size, which return only the links that join two components.
 """
 
 import math
@@ -92,7 +93,8 @@ def group_near_duplicates(docs: DataFrame, search: NearDuplicateSearch = NearDup
         return map_groups(with_texts, _TILE, ["block", "doc_id"], partial(_verify, search=search), "a long, b long")
 
     early = connected_components(links_in(_star_tiles(members, search)).union(copies.select("a", "doc_id")))
-    components = connected_components(links_in(_remaining_tiles(members, early, search)).union(early))
+    remaining = _remaining_tiles(members, early, needed.drop("registers"), search)
+    components = connected_components(links_in(remaining).union(early))
 
     documents = sketches.select("doc_id", "version", "n_shingles").distinct()
     component = F.coalesce("component", "doc_id")
@@ -137,14 +139,16 @@ def _star_tiles(members: DataFrame, search: NearDuplicateSearch) -> DataFrame:
     return _tiles(rows, sizes, F.col("doc_id") == F.col("group"), search)
 
 
-def _remaining_tiles(members: DataFrame, components: DataFrame, search: NearDuplicateSearch) -> DataFrame:
+def _remaining_tiles(members: DataFrame, early: DataFrame, texts: DataFrame, search: NearDuplicateSearch) -> DataFrame:
     """Tiles that put the members outside a bucket's largest component against all others but the leader."""
-    rows = checkpoint(
+    labelled = (
         members.filter("size > 2 AND doc_id != leader")
-        .join(components, F.col("doc_id") == F.col("node"), "left")
+        .join(early, F.col("doc_id") == F.col("node"), "left")
         .withColumns({"group": F.col("bucket"), "component": F.coalesce("component", "doc_id")})
         .select("group", "band", "component", "doc_id", "weight")
     )
+    documents = checkpoint(labelled.select("doc_id", "component").distinct().join(texts, "doc_id"))
+    rows = checkpoint(labelled.join(_sharing_enough(documents, search), "doc_id", "left_semi"))
     sizes = (
         rows.groupBy("group", "component")
         .agg(F.sum("weight").alias("weight"))
@@ -159,6 +163,24 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, search: NearDupl
     return _tiles(rows, sizes, F.col("component") != F.col("largest"), search)
 
 
+def _sharing_enough(documents: DataFrame, search: NearDuplicateSearch) -> DataFrame:
+    """The documents that have enough shingles in common with all other components together to link with one.
+
+    Boilerplate fills buckets with documents that are not alike. This count, which compares no pairs, clears them out.
+    """
+
+    def shingle(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in text_slices(columns):
+            yield pa.array([hashes.view(np.int64) for hashes in shingle_sets(texts, search.shingle_words)])
+
+    key = ["doc_id", "version", "n_shingles"]
+    listed = documents.select(*key, "component", batch_udf(shingle, "array<long>")("text").alias("shingles"))
+    shingles = listed.select(*key, "component", F.explode("shingles").alias("shingle"))
+    crossing = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("crosses"))
+    counts = shingles.join(checkpoint(crossing.filter("crosses")), "shingle", "left_semi").groupBy(*key).count()
+    return counts.filter(100 * F.col("count") >= search.min_percent * F.col("n_shingles"))
+
+
 def _tiles(rows: DataFrame, sizes: DataFrame, active: Column, search: NearDuplicateSearch) -> DataFrame:
     """Deal each group into blocks, the active rows' first, and pair each active block with every later one.
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from casetally.llm.components import connected_components
-from casetally.llm.near_duplicates import NearDuplicateSearch, group_near_duplicates
+from casetally.llm.near_duplicates import NearDuplicateSearch, _sharing_enough, group_near_duplicates
 from casetally.llm.set_sketch import SetSketch, shingle_sets
 from casetally.session import small_table
 from tests.llm.support import (
@@ -108,6 +108,17 @@ def test_groups_equal_those_of_all_pairs(spark, block_shingles):
     assert in_order(result, "n_shingles", "component_id", "kept") == all_pairs_groups(rows)
 
 
+def test_documents_that_share_only_boilerplate_are_cleared_out_without_comparisons(spark):
+    def shared_in_part(doc_id, component, own_words):
+        text = f"{prose(1, 104)} {prose(100 + component, own_words)}"
+        return doc_id, 0, len(shingles(text)), component, text
+
+    # The passage has 100 shingles. The last two documents have all of theirs in common, but are linked already.
+    given = [shared_in_part(*numbers) for numbers in [(1, 1, 0), (2, 2, 33), (3, 3, 34), (4, 4, 60), (5, 4, 60)]]
+    table = small_table(spark, given, "doc_id long, version int, n_shingles long, component long, text string")
+    assert sorted(row.doc_id for row in _sharing_enough(table, NearDuplicateSearch()).collect()) == [1, 2]
+
+
 def test_the_limit_is_inclusive_and_odd_ids_and_columns_are_defined(spark):
     words = [f"w{at}" for at in range(104)]
     whole, three_quarters, less = " ".join(words), " ".join(words[:79]), " ".join(words[26:])
