@@ -18,6 +18,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Bytes that cannot begin white space in UTF-8. Beyond ASCII, all of that begins with one of the four bytes named.
 _SOLID = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 Encoder = Callable[[pa.Array], pa.ListArray]
 
@@ -78,15 +79,19 @@ class Memo:
 
 
 def encode_by_segments(texts: pa.Array, encode: Encoder) -> pa.ListArray:
-    """Encode texts in segments, each of which begins with the space before a word. A null text has no ids.
+    """Encode texts in segments of about a word, which repeat far more often than texts do. A null has no ids.
 
-    The ids equal those of the whole text if the tokenizer starts anew at every such space, as do
-    :data:`SPLIT_PATTERN` and all tokenizers that split at white space.
+    Cuts fall before a space and around a line break that a word follows, and between a letter and a full stop
+    or comma. The ids equal those of the whole text if the tokenizer cuts there too, as :data:`SPLIT_PATTERN` does.
     """
     data, offsets = byte_view(texts)
     begins = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == 0x20)
-    begins[spaces[_SOLID[data[spaces + 1]]]] = begins[offsets] = True
+    begins[offsets] = True
+    spaces, breaks = (np.flatnonzero(data[:-1] == ord(blank)) for blank in " \n")
+    spaces, breaks = (places[_SOLID[data[places + 1]] & ~begins[places + 1]] for places in (spaces, breaks))
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    for places in (spaces, breaks, breaks + 1, marks[_LETTER[data[marks - 1]]]):
+        begins[places] = True
     bounds = np.flatnonzero(begins)
     return join_lists(encode(binary_array(data, bounds)), np.searchsorted(bounds, offsets))
 

@@ -17,6 +17,7 @@ AWKWARD_TEXTS = [
     "Ünïcödé ÉCOLE straße İstanbul 日本語のテキスト。🙂🙃 é ́x ΟΔΟΣ Σ",
     "nul\x00byte \x1c\x1d\x1e\x1f sep\x85next   nbsp   em 　 wide   line ﻿ bom",
     "it's  they're   we'll 'd 'S 12345 3.14 ½ !!! ?  \n  trailing  ",
+    "end.\nNext,\n\n  \nline...'s a.'s b,́ \r\nc.d",
     "<|endoftext|> <|startoftext|>x </s>[INST]",
 ]
 
