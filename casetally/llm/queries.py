@@ -1,21 +1,17 @@
 """The corpus operators over the tables of a data folder, with digests by which two runs can be compared."""
 
 import hashlib
-import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetally.llm.arrays import list_view
 from casetally.llm.byte_bpe import decode_ids, encode_texts
 from casetally.llm.chat_template import parse_turns, unescape
 from casetally.llm.chunk_dedup import remove_repeated_chunks
 from casetally.llm.decontamination import decontaminate
-from casetally.llm.frames import batch_udf, checkpoint, map_groups, store
+from casetally.llm.frames import checkpoint, map_groups, store
 from casetally.llm.near_duplicates import group_near_duplicates
 from casetally.llm.quality_rules import judge_quality
 from casetally.llm.suffix_dedup import remove_repeated_strings
@@ -100,19 +96,9 @@ def export_token_files(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write the documents as binary token shards, and give each one's place and checksum as read from them."""
-
-    def checksums(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids, offsets in map(list_view, columns):
-            yield pa.array(map(zlib.crc32, np.split(ids.astype("<u4"), offsets[1:-1])), pa.int64())
-
     folder, tokenizer = output_folder(spark, output), tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    write_token_files(read_table(spark, data_dir, "documents"), tokenizer, folder, end_id=1, splits_at_spaces=True)
-    return read_token_files(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        batch_udf(checksums, "long")("ids").alias("ids_crc32"),
-    )
+    write_token_files(read_table(spark, data_dir, "documents"), tokenizer, folder, end_id=1, splits_into_words=True)
+    return read_token_files(spark, folder, with_ids=False)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import itertools
 import math
 import os
 import struct
+import zlib
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -36,6 +37,7 @@ _MAGIC = b"TOKIDX01"
 # The magic, the bytes of an id, the number of leading documents without a doc_id, and the least doc_id.
 _HEADER = "<8sBIq"
 _SHARDS = "shard string, n_documents long, n_tokens long"
+_DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 # What a document weighs in a shard besides its text, so that empty ones cannot pile up in one.
 _ROW_BYTES = 64
 
@@ -46,7 +48,7 @@ def write_token_files(
     folder: str,
     end_id: int,
     *,
-    splits_at_spaces: bool = False,
+    splits_into_words: bool = False,
     shard_bytes: int = 128 << 20,
 ) -> None:
     """Encode each whole text without special tokens, append ``end_id``, and write all in ascending ``doc_id`` order.
@@ -59,8 +61,8 @@ def write_token_files(
         tokenizer_path: A file of the tokenizers library. Any truncation or padding in it is turned off.
         folder: Where to write. It must be empty or new.
         end_id: The id that ends every document.
-        splits_at_spaces: Whether the tokenizer starts anew at the space before every word. If so, each task
-            encodes a word only once, which is several times faster.
+        splits_into_words: Whether the tokenizer cuts where :func:`casetally.llm.vocabulary.encode_by_segments`
+            does. If so, each task encodes a word only once, which is several times faster.
         shard_bytes: About how much text goes into a shard.
     """
     spark = docs.sparkSession
@@ -68,7 +70,7 @@ def write_token_files(
     if list_folder(folder, missing_ok=True):
         raise FileExistsError(f"{folder} is not empty")
     tokenizer = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    write = partial(_write_shard, tokenizer=tokenizer, folder=folder, end_id=end_id, by_segments=splits_at_spaces)
+    write = partial(_write_shard, tokenizer=tokenizer, folder=folder, end_id=end_id, by_segments=splits_into_words)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     size = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")).cast("long") + _ROW_BYTES)).first()[0] or 0
@@ -78,8 +80,12 @@ def write_token_files(
     scan_in_order(shards, ["shard"], total_before={"start": F.col("n_tokens")}).write.parquet(f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per document: ``doc_id``, ``start`` in the whole array, and ``ids``, the end id included."""
+def read_token_files(spark: SparkSession, folder: str, *, with_ids: bool = True) -> DataFrame:
+    """One row per document: ``doc_id``, ``start`` in the whole array, ``n_tokens``, ``ids_crc32`` and ``ids``.
+
+    The end id is included. The checksum is that of the ids as little-endian 32-bit integers, however they are stored.
+    To verify files without moving their content out of Python, leave out the ids.
+    """
     folder = to_uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,12 +93,19 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             shard = TokenShard(f"{folder}/{listed['shard']}")
             starts = listed["start"] + shard.offsets(np.arange(len(shard)))
             for first, count in zip(*runs(starts >> 20)):
-                doc_ids, ids = shard.doc_ids(first + np.arange(count)), shard.read(first, count)
-                yield pa.record_batch({"doc_id": doc_ids, "start": starts[first : first + count], "ids": ids})
+                lists = shard.read(first, count)
+                ids, offsets = list_view(lists)
+                columns = {
+                    "doc_id": shard.doc_ids(first + np.arange(count)),
+                    "start": starts[first : first + count],
+                    "n_tokens": np.diff(offsets),
+                    "ids_crc32": list(map(zlib.crc32, np.split(ids.astype("<u4"), offsets[1:-1]))),
+                }
+                yield pa.record_batch(columns | {"ids": lists} if with_ids else columns)
 
     manifest = spark.read.schema(f"{_SHARDS}, start long").parquet(f"{folder}/manifest")
     shards = manifest.repartitionByRange(max(manifest.count(), 1), "shard")
-    return shards.mapInArrow(read, "doc_id long, start long, ids array<int>")
+    return shards.mapInArrow(read, f"{_DOCUMENTS}, ids array<int>" if with_ids else _DOCUMENTS)
 
 
 class TokenShard:
@@ -143,14 +156,14 @@ def _write_shard(
     library.no_padding()
     tokenize = partial(_tokenize, library)
     if by_segments:
-        tokenize = partial(encode_by_segments, encode=Memo(tokenize, capacity=96 << 20))
+        tokenize = partial(encode_by_segments, encode=Memo(tokenize, capacity=64 << 20))
     id_type = np.dtype("<u2" if max(end_id, *library.get_vocab().values()) <= 0xFFFF else "<u4")
 
     name, doc_ids, lengths = f"part-{TaskContext.get().partitionId():08d}", [], []
     with publish(f"{folder}/{name}.ids") as file:
         for batch in itertools.chain([first], batches):
             doc_ids.append(pa.concat_arrays([batch["doc_id"]]))
-            for texts in text_slices([batch["text"]], 8 << 20):
+            for texts in text_slices([batch["text"]], 4 << 20):
                 ids, offsets = list_view(tokenize(texts))
                 file.write(np.insert(ids.astype(id_type), offsets[1:], end_id))
                 lengths.append(np.diff(offsets) + 1)

@@ -53,14 +53,14 @@ def test_a_memo_changes_only_how_often_a_string_is_encoded(capacity, encoded):
 
 
 @pytest.mark.parametrize(
-    ("name", "splits_at_spaces", "end_id", "id_type"),
+    ("name", "splits_into_words", "end_id", "id_type"),
     [(WORD_TOKENIZER, True, 1, "<u2"), (WORD_TOKENIZER, False, 70_000, "<u4"), ("byte_bpe_50k.json", True, 0, "<u2")],
 )
-def test_files_hold_the_librarys_ids_in_order(spark, tmp_path, name, splits_at_spaces, end_id, id_type):
+def test_files_hold_the_librarys_ids_in_order(spark, tmp_path, name, splits_into_words, end_id, id_type):
     texts = [*AWKWARD_TEXTS, prose(1, 20_000), *(prose(at, at) for at in range(200))]
     rows = [(None, "no id"), (-(2**63), "least"), *enumerate(texts), (900, "twice"), (900, "twice"), (2**63 - 1, "z")]
     docs, path = with_clashing_columns(documents(spark, rows), "shard", "ids"), tokenizer_file(name)
-    write_token_files(docs, path, str(tmp_path), end_id, splits_at_spaces=splits_at_spaces)
+    write_token_files(docs, path, str(tmp_path), end_id, splits_into_words=splits_into_words)
 
     library = Tokenizer.from_file(path)
     ids = [[*library.encode(text or "", add_special_tokens=False).ids, end_id] for _, text in rows]
