@@ -40,7 +40,8 @@ def store(df: DataFrame) -> DataFrame:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into a checkpoint in the shared folder."""
     with default_settings(df.sparkSession, _RELEASE_SHUFFLES):
-        return materialize(df)
+        # A DataFrame reads that setting when it is made, not when it runs.
+        return materialize(df.select("*"))
 
 
 def unused_name(df: DataFrame, name: str) -> str:
