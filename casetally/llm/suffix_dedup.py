@@ -28,12 +28,14 @@ from casetally.llm.arrays import byte_view, eight_bytes_at, ranges, runs, slidin
 from casetally.llm.frames import DOCUMENT_KEY, checkpoint, document_key, map_rows, store
 from casetally.llm.spans import remove_spans
 from casetally.llm.suffix_sort import Substrings
-from casetally.session import shuffle_partitions
+from casetally.session import default_settings, shuffle_partitions
 
 _ANCHORS = "doc long, version int, start long, stop long, anchor long, lead_hash long"
 _STRETCHES = "doc long, version int, start long, stop long, anchor long, stretch binary"
 # Windows that are anchored at a time. Their working arrays fit the processor's cache, however long a text is.
 _BLOCK = 1 << 16
+# Suffixes are long keys, and the splitters are chosen from a sample of them on one machine.
+_SMALL_SAMPLE = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": 20}
 
 
 def remove_repeated_strings(
@@ -77,7 +79,8 @@ def repeated_spans(docs: DataFrame, length: int, bucket_bytes: int) -> DataFrame
         needed = math.ceil((sizes.agg(F.sum("size")).first()[0] or 0) / bucket_bytes)
         suffix = F.substr("stretch", F.col("anchor").cast("int") + 1)
         buckets = rows.repartitionByRange(max(needed, shuffle_partitions(docs.sparkSession)), suffix, "doc", "start")
-        return checkpoint(buckets.mapInArrow(partial(_search_bucket, length=length, lead=lead), _STRETCHES))
+        with default_settings(docs.sparkSession, _SMALL_SAMPLE):
+            return checkpoint(buckets.mapInArrow(partial(_search_bucket, length=length, lead=lead), _STRETCHES))
 
     forwards = search(stretches, shared_leads)
     mirrored = forwards.dropna(subset="stretch")
