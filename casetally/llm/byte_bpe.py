@@ -7,6 +7,7 @@ tiktoken library without special tokens.
 
 import re
 from collections.abc import Generator, Iterator
+from functools import partial
 
 import duckdb
 import numpy as np
@@ -15,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from casetally.llm.arrays import byte_view, list_array, offsets_of, slice_by_size, text_slices
-from casetally.llm.frames import batch_udf
-from casetally.llm.vocabulary import Memo, compile_split_pattern, encode_by_segments, join_lists, read_ranks
+from casetally.llm.frames import batch_udf, with_fields
+from casetally.llm.vocabulary import Encoder, Memo, compile_split_pattern, encode_by_segments, join_lists, read_ranks
 
 # A row holds a token, its bounds in bytes and the token after it. To find the leftmost pair of least rank in one
 # aggregation, rank and bounds are packed into 21 bits each. The pair's second row becomes the merged token.
@@ -44,29 +45,38 @@ SELECT start, token FROM state WHERE finished ORDER BY start
 
 # Bytes are aggregated as hexadecimal text, since a token need not be valid UTF-8.
 DECODE_SQL = """
-SELECT line, unhex(string_agg(hex, '' ORDER BY position)) AS bytes, count(*) = count(hex) AS known
+SELECT line, CASE WHEN count(hex) = count(*) THEN unhex(string_agg(hex, '' ORDER BY position)) END
 FROM token_rows LEFT JOIN tokens USING (token)
 GROUP BY line
 """
 
 # A word takes one pass of the query per merge, so longer words are worked through in parts of this many bytes.
 _PART_BYTES = 256
-_QUERY_BYTES = 1 << 18
+# The bytes or ids in one query, which bounds its memory.
+_QUERY_ROWS = 1 << 17
 _PACKED_LIMIT = 1 << 21
 
 
-def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Add ``ids``, the tokens of each whole ``text``. Null and empty texts have none; other columns play no part."""
+def encode_texts(docs: DataFrame, ranks_path: str, *, round_trip: bool = False) -> DataFrame:
+    """Add ``ids``, the tokens of each whole ``text``. Null and empty texts have none; other columns play no part.
+
+    ``round_trip`` also adds ``decoded`` as :func:`decode_ids` would, but without a second Python process per task.
+    """
     tokens, merges = _vocabulary_tables(read_ranks(ranks_path))
     model = docs.sparkSession.sparkContext.broadcast((tokens, merges, compile_split_pattern()))
 
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        with _database() as database:
-            segments = Memo(_Merger(database, *model.value).encode_segments)
-            for texts in text_slices(columns, 4 << 20):
-                yield encode_by_segments(texts, segments)
+        with _database(model.value[0]) as database:
+            merger = _Merger(database, *model.value)
+            segments = Memo(partial(merger.encode_segments, encode_words=Memo(merger.encode_words)))
+            for texts in text_slices(columns, 2 << 20):
+                fields = {"ids": encode_by_segments(texts, segments)}
+                if round_trip:
+                    fields["decoded"] = _decode(database, fields["ids"])
+                yield pa.StructArray.from_arrays(fields.values(), list(fields))
 
-    return docs.withColumn("ids", batch_udf(encode, "array<int>")("text"))
+    returns = "ids array<int>, decoded binary" if round_trip else "ids array<int>"
+    return with_fields(docs, batch_udf(encode, returns)("text"))
 
 
 def decode_ids(rows: DataFrame, ranks_path: str) -> DataFrame:
@@ -74,17 +84,18 @@ def decode_ids(rows: DataFrame, ranks_path: str) -> DataFrame:
     tokens = rows.sparkSession.sparkContext.broadcast(_token_table(read_ranks(ranks_path)))
 
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        with _database() as database:
-            database.from_arrow(tokens.value).select("token, hex(bytes) AS hex").create("tokens")
+        with _database(tokens.value) as database:
             for lists in columns:
-                for part in slice_by_size(lists, lists.offsets.to_numpy(), 1 << 18):
-                    yield _decode(database, part)
+                yield _decode(database, lists)
 
     return rows.withColumn("decoded", batch_udf(decode, "binary")("ids"))
 
 
-def _database() -> duckdb.DuckDBPyConnection:
-    return duckdb.connect(config={"threads": 1, "temp_directory": ""})
+def _database(tokens: pa.Table) -> duckdb.DuckDBPyConnection:
+    """A database in the task's own memory, with the table ``tokens``."""
+    database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
+    database.from_arrow(tokens).select("token, hex(bytes) AS hex").create("tokens")
+    return database
 
 
 def _token_table(ranks: dict[bytes, int]) -> pa.Table:
@@ -106,14 +117,16 @@ def _vocabulary_tables(ranks: dict[bytes, int]) -> tuple[pa.Table, pa.Table]:
 
 
 def _decode(database: duckdb.DuckDBPyConnection, lists: pa.ListArray) -> pa.Array:
+    """Each query takes a fixed number of ids, so a long list is decoded in several pieces."""
     ids, counts = lists.flatten(), lists.value_lengths().fill_null(0).to_numpy()
     lines = np.repeat(np.arange(len(lists), dtype=np.int32), counts)
-    positions = np.arange(len(ids), dtype=np.int32)
-    database.register("token_rows", pa.table({"line": lines, "position": positions, "token": ids}))
-    decoded = [b""] * len(lists)
-    for line, content, known in database.sql(DECODE_SQL).fetchall():
-        decoded[line] = content if known else None
-    return pa.array(decoded, pa.binary())
+    token_rows = pa.table({"line": lines, "position": np.arange(len(ids), dtype=np.int32), "token": ids})
+    pieces: list[list[bytes | None]] = [[] for _ in range(len(lists))]
+    for at in range(0, len(ids), _QUERY_ROWS):
+        database.register("token_rows", token_rows.slice(at, _QUERY_ROWS))
+        for line, content in database.sql(DECODE_SQL).fetchall():
+            pieces[line].append(content)
+    return pa.array([None if None in own else b"".join(own) for own in pieces], pa.binary())
 
 
 class _Merger:
@@ -124,20 +137,19 @@ class _Merger:
         self._spellings, self._ids = tokens["bytes"].combine_chunks(), tokens["token"].to_numpy()
         single_bytes = pa.array([bytes([byte]) for byte in range(256)], pa.large_binary())
         self._byte_ids = self._ids[pc.index_in(single_bytes, self._spellings).to_numpy()]
-        self._words = Memo(self._encode_words)
         database.from_arrow(merges).create("merges")
 
-    def encode_segments(self, segments: pa.Array) -> pa.ListArray:
+    def encode_segments(self, segments: pa.Array, encode_words: Encoder) -> pa.ListArray:
         """The ids of pieces of text, each of which the pattern cuts into words."""
         words, counts = [], []
-        for part in text_slices([segments], _QUERY_BYTES):
+        for part in text_slices([segments], _QUERY_ROWS):
             texts = (segment.decode(errors="replace") for segment in part.to_numpy(zero_copy_only=False))
             found = list(map(self._pattern.findall, texts))
             words.append(pa.array([word for own in found for word in own], pa.large_string()))
             counts += map(len, found)
-        return join_lists(self._words(pa.concat_arrays(words).view(pa.large_binary())), offsets_of(counts))
+        return join_lists(encode_words(pa.concat_arrays(words).view(pa.large_binary())), offsets_of(counts))
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
         """A word that is a token stands for itself. The others are merged from their bytes."""
         listed = pc.index_in(words, self._spellings).fill_null(-1).to_numpy()
         is_long = pc.binary_length(words).to_numpy() > _PART_BYTES
@@ -150,7 +162,7 @@ class _Merger:
         return pa.concat_arrays(encoded).take(np.argsort(np.concatenate((whole, short, long))))
 
     def _merge(self, words: pa.Array) -> Iterator[pa.ListArray]:
-        for part in text_slices([words], _QUERY_BYTES):
+        for part in text_slices([words], _QUERY_ROWS):
             data, offsets = byte_view(part)
             if len(data) >= _PACKED_LIMIT:
                 raise ValueError("The vocabulary lets merges run back through megabytes of one word")

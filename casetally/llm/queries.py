@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetally.llm.byte_bpe import decode_ids, encode_texts
+from casetally.llm.byte_bpe import encode_texts
 from casetally.llm.chat_template import parse_turns, unescape
 from casetally.llm.chunk_dedup import remove_repeated_chunks
 from casetally.llm.decontamination import decontaminate
@@ -116,7 +116,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's ``ids``, with digests of them and of the bytes that they decode to."""
     ranks = tokenizer_file(BYTE_RANKS, tokenizer_dir)
-    return decode_ids(encode_texts(docs.select("doc_id", "text"), ranks), ranks).select(
+    return encode_texts(docs.select("doc_id", "text"), ranks, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
