@@ -6,8 +6,10 @@ tiktoken library without special tokens.
 """
 
 import re
-from collections.abc import Generator, Iterator
+from array import array
+from collections.abc import Iterator
 from functools import partial
+from itertools import chain, count
 
 import duckdb
 import numpy as np
@@ -15,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from casetally.llm.arrays import byte_view, list_array, offsets_of, slice_by_size, text_slices
+from casetally.llm.arrays import byte_view, list_array, offsets_of, text_slices
 from casetally.llm.frames import batch_udf, with_fields
 from casetally.llm.vocabulary import Encoder, Memo, compile_split_pattern, encode_by_segments, join_lists, read_ranks
 
@@ -51,7 +53,8 @@ GROUP BY line
 """
 
 # A word takes one pass of the query per merge, so longer words are worked through in parts of this many bytes.
-_PART_BYTES = 256
+_PART_BYTES = 128
+_OVERLAP = 6
 # The bytes or ids in one query, which bounds its memory.
 _QUERY_ROWS = 1 << 17
 _PACKED_LIMIT = 1 << 21
@@ -137,6 +140,8 @@ class _Merger:
         self._spellings, self._ids = tokens["bytes"].combine_chunks(), tokens["token"].to_numpy()
         single_bytes = pa.array([bytes([byte]) for byte in range(256)], pa.large_binary())
         self._byte_ids = self._ids[pc.index_in(single_bytes, self._spellings).to_numpy()]
+        self._widths = np.zeros(self._ids.max() + 1, np.int64)
+        self._widths[self._ids] = pc.binary_length(self._spellings)
         database.from_arrow(merges).create("merges")
 
     def encode_segments(self, segments: pa.Array, encode_words: Encoder) -> pa.ListArray:
@@ -178,34 +183,35 @@ class _Merger:
             yield list_array(merged["token"], np.searchsorted(merged["start"], offsets))
 
     def _merge_in_parts(self, words: list[bytes]) -> pa.ListArray:
-        """Encode long words side by side: each query merges the next part of every one of them."""
-        results: list[list[int]] = [[] for _ in words]
-        widths = dict(zip(self._ids.tolist(), pc.binary_length(self._spellings).to_pylist())) if words else {}
-        walks = [_walk_word(word, ids, widths) for word, ids in zip(words, results)]
-        asking, answers = {walk: next(walk) for walk in walks}, {}
-        while asking:
-            # In a run of one character the same part comes up again and again.
-            answers = {part: answers[part] for part in asking.values() if part in answers}
-            parts = list(set(asking.values()) - answers.keys())
-            merged = (ids for lists in self._merge(pa.array(parts, pa.large_binary())) for ids in lists.to_pylist())
-            answers.update(zip(parts, merged))
-            asking = {walk: wanted for walk, part in asking.items() if (wanted := walk.send(answers[part]))}
-        return pa.array(results, pa.list_(pa.int32()))
-
-
-def _walk_word(word: bytes, ids: list[int], widths: dict[int, int]) -> Generator[bytes, list[int], None]:
-    """Fill ``ids`` for a long word. It yields parts, is sent their ids, and yields no bytes when it is done.
-
-    A sequence of tokens is a word's encoding exactly if each two neighbours are the encoding of their own bytes.
-    So a part is merged together with the last few tokens; if the first of those survives, all before it are right.
-    """
-    for done in range(0, len(word), _PART_BYTES):
-        overlap = 4
-        while True:
-            kept = max(len(ids) - overlap, 0)
-            merged = yield word[done - sum(widths[token] for token in ids[kept:]) : done + _PART_BYTES]
-            if kept == 0 or merged[0] == ids[kept]:
-                break
-            overlap *= 2
-        ids[kept:] = merged
-    yield b""
+        """Encode long words from left to right, each part together with the last few tokens before it.
+
+        A sequence of tokens is a word's encoding exactly if each two neighbours are the encoding of their own bytes.
+        So if the first of those few tokens survives, all before it are right. If not, more of them are taken.
+        """
+        known: dict[bytes, array] = {}
+
+        def merged(*parts: bytes) -> list[array]:
+            if new := [part for part in dict.fromkeys(parts) if part not in known]:
+                lists = chain.from_iterable(self._merge(pa.array(new, pa.large_binary())))
+                known.update(zip(new, (array("i", ids.as_py()) for ids in lists)))
+            return [known[part] for part in parts]
+
+        def part_after(tokens: array, word: bytes, done: int) -> bytes:
+            return word[done - sum(self._widths[token] for token in tokens) : done + _PART_BYTES]
+
+        # The tokens before a part seldom depend on more than the part before, so most merging is done side by side.
+        seams = [(word, done) for word in words for done in range(_PART_BYTES, len(word), _PART_BYTES)]
+        guesses = merged(*[word[done - _PART_BYTES : done] for word, done in seams])
+        merged(*[part_after(guess[-_OVERLAP:], *seam) for guess, seam in zip(guesses, seams)])
+
+        ids, offsets = array("i"), [0]
+        for word in words:
+            for done in range(0, len(word), _PART_BYTES):
+                for doubling in count():
+                    kept = max(len(ids) - (_OVERLAP << doubling), offsets[-1])
+                    (part,) = merged(part_after(ids[kept:], word, done))
+                    if kept == offsets[-1] or part[0] == ids[kept]:
+                        break
+                ids[kept:] = part
+            offsets.append(len(ids))
+        return list_array(np.frombuffer(ids, np.int32), offsets)

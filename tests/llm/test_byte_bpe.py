@@ -25,7 +25,7 @@ def library_encoding(path: str) -> tiktoken.Encoding:
 
 
 def check(spark, texts, path):
-    result = decode_ids(encode_texts(documents(spark, [(None, text) for text in texts], partitions=2), path), path)
+    result = encode_texts(documents(spark, [(None, text) for text in texts], partitions=2), path, round_trip=True)
     library = library_encoding(path)
     expected = [(library.encode_ordinary(text or ""), (text or "").encode()) for text in texts]
     assert in_order(result, "ids", "decoded") == expected
@@ -44,10 +44,15 @@ def test_every_kind_of_character_is_split_like_the_library_does(spark):
     check(spark, texts, tokenizer_file(BYTE_RANKS))
 
 
+def test_white_space_at_the_end_of_a_text_ignores_the_next_text(spark):
+    check(spark, ["word\n\n"] * 9, tokenizer_file(BYTE_RANKS))
+
+
 def test_very_long_words(spark):
     draw = random.Random(1)
-    letters = ["".join(draw.choices(alphabet, k=900)) for alphabet in ("acgt", "etaoinsh", "日本語のテ")]
-    check(spark, [*letters, " " + "a" * 100_000, "=" * 20_001, " " * 5000, "7" * 1025], tokenizer_file(BYTE_RANKS))
+    letters = ["".join(draw.choices(alphabet, k=20_000)) for alphabet in ("acgt", "etaoinsh", "日本語のテ")]
+    runs = [" " + "a" * 100_000, "=" * 20_001, " " * 5000, "7" * 1025, "abc" * 9000]
+    check(spark, letters + runs, tokenizer_file(BYTE_RANKS))
 
 
 def test_a_vocabulary_whose_ranks_follow_no_training_order(spark, tmp_path):
@@ -57,7 +62,8 @@ def test_a_vocabulary_whose_ranks_follow_no_training_order(spark, tmp_path):
     tokens = [*(bytes([byte]) for byte in range(256)), *draw.sample(spellings, len(spellings))]
     path = tmp_path / "ranks"
     path.write_text("".join(f"{base64.b64encode(token).decode()} {rank}\n" for rank, token in enumerate(tokens)))
-    words = ["".join(draw.choices("ab", k=size)) for size in [*range(60), 255, 256, 257, 513, 700, 1100]]
+    sizes = [*range(60), 127, 128, 129, 255, 256, 257, 513, 700, 1100]
+    words = ["".join(draw.choices("ab", k=size)) for size in sizes]
     check(spark, [*words, *(spelling.decode() for spelling in spellings)], str(path))
 
 
