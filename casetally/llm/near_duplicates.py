@@ -27,7 +27,8 @@ from casetally.llm.components import connected_components
 from casetally.llm.frames import attach, batch_udf, checkpoint, map_groups, store, with_fields
 from casetally.llm.set_sketch import SetSketch, shingle_sets
 
-_PASSIVE_PER_ACTIVE = 32
+# A block of fewer shingles is not worth the fixed cost of a tile.
+_SMALLEST_BLOCK = 16_000
 _TILE = ["group", "left", "right"]
 _CANDIDATES = (
     "group long, left long, right long, block long, band int, component long, "
@@ -188,8 +189,8 @@ def _tiles(rows: DataFrame, sizes: DataFrame, active: Column, search: NearDuplic
     """
     actives = F.ceil(F.col("active_weight") / search.block_shingles)
     # A small active part is cheap to copy, so its group is spread over many small tiles.
-    passive_block = F.least(F.lit(search.block_shingles), _PASSIVE_PER_ACTIVE * F.col("active_weight"))
-    passives = F.ceil(F.col("passive_weight") / passive_block)
+    capacity = F.least(F.greatest(2 * F.col("active_weight"), F.lit(_SMALLEST_BLOCK)), F.lit(search.block_shingles))
+    passives = F.ceil(F.col("passive_weight") / capacity)
     draw = F.xxhash64("doc_id", "group")
     block = F.when(active, F.pmod(draw, actives)).otherwise(actives + F.pmod(draw, passives))
     others = F.sequence(F.lit(0).cast("long"), F.when(active, actives + passives).otherwise(actives) - 1)
