@@ -62,10 +62,12 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
 def attach(df: DataFrame, key: Sequence[Column], findings: DataFrame) -> DataFrame:
     """Left-join ``findings``, whose first columns match ``key``, and add its other columns. Null matches null."""
     keys, values = findings.columns[: len(key)], findings.columns[len(key) :]
-    on, found = unused_name(df, "key"), unused_name(df, "found")
+    own, on, found = (unused_name(df, name) for name in ("own_key", "key", "found"))
+    # As a column, the key is worked out once per row and not in every comparison of the join's sort.
+    keyed = df.withColumn(own, F.struct(*[column.alias(name) for column, name in zip(key, keys)]))
     packed = findings.select(F.struct(*keys).alias(on), F.struct(*values).alias(found))
-    matches = [column.eqNullSafe(F.col(on)[name]) for column, name in zip(key, keys)]
-    return with_fields(df.join(packed, matches, "left"), F.col(found)).drop(on, found)
+    matches = [F.col(own)[name].eqNullSafe(F.col(on)[name]) for name in keys]
+    return with_fields(keyed.join(packed, matches, "left"), F.col(found)).drop(own, on, found)
 
 
 def batch_udf(function: Callable, returns: str) -> Callable[..., Column]:
