@@ -10,17 +10,21 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetally.llm.chat_template import BEGIN, split_markers, turn_parts
-from casetally.llm.frames import batch_udf, map_groups
+from casetally.llm.frames import batch_udf, checkpoint, map_groups
 from casetally.llm.spans import SPANS
 from casetally.llm.vocabulary import SPLIT_PATTERN, read_ranks
+from casetally.operators.combining import union_all
+from casetally.operators.evaluation import broadcast_if_small
 from casetally.operators.ordering import scan_in_order
 
 WINDOWS = f"""
@@ -52,9 +56,13 @@ class Budget:
         if not 0 <= self.history_tokens < self.tokens or self.section_windows < 1:
             raise ValueError("The history must be smaller than the budget, and a section must hold a window")
 
+    @property
+    def section_tokens(self) -> int:
+        """The tokens between the starts of two sections."""
+        return self.tokens * self.section_windows
+
 
 class _Turn(NamedTuple):
-    position: int
     role: str
     text: str
     n_tokens: int
@@ -71,17 +79,33 @@ def format_conversations(turns: DataFrame, ranks_path: str, budget: Budget = Bud
     its windows. The first ``n_context_turns`` of ``text`` are repeats. ``loss_spans`` bound, in code points, the
     escaped texts of the new assistant turns.
     """
-    rows = turns.select(
-        F.col("conv_id").cast("long"),
-        F.isnull("turn").alias("unnumbered"),
-        "turn",
-        *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")],
-    )
+    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     # Sort keys are sampled and shared between tasks, so a whole text is no part of one.
-    tie_break = F.struct(F.substring("text", 1, 32), F.xxhash64("text"))
+    order = F.struct(F.isnull("turn"), "turn", role, F.substring(text, 1, 32), F.xxhash64(text))
+    rows = turns.select(F.col("conv_id").cast("long"), role.alias("role"), text.alias("text"), order.alias("order"))
+
+    # No turn has more tokens than this, even when escaped. Most conversations are thus known to be one section.
+    most_tokens = 2 * (F.octet_length("role").cast("long") + F.octet_length("text")) + 3
+    sizes = rows.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum(most_tokens).alias("most_tokens"))
+    long_ids = broadcast_if_small(checkpoint(sizes.filter(F.col("most_tokens") > budget.section_tokens)))
+    ranks = turns.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    short, long = (
+        _count_tokens(rows.join(long_ids, F.col("conv_id").eqNullSafe(F.col("long_id")), how), ranks)
+        for how in ("left_anti", "left_semi")
+    )
+    sections = union_all(short, _cut_into_sections(long, budget))
+    choose = partial(_windows, budget=budget)
+    return map_groups(sections, ["conv_id", "section"], ["position", "order"], choose, WINDOWS)
+
+
+def _cut_into_sections(rows: DataFrame, budget: Budget) -> DataFrame:
+    """Give each turn its ``position`` and its ``section``, by prefix sums that no task takes alone.
+
+    A section's first turn brings the ``system`` turn along, and the last turns before it are ``lent`` to it as history.
+    """
     summed = scan_in_order(
-        _count_tokens(rows, ranks_path).withColumn("tie_break", tie_break),
-        ["unnumbered", "turn", "role", "tie_break"],
+        rows,
+        ["order"],
         ["conv_id"],
         total_before={"position": F.lit(1), "offset": F.col("n_tokens")},
         last_before={
@@ -89,27 +113,14 @@ def format_conversations(turns: DataFrame, ranks_path: str, budget: Budget = Bud
             "system": F.when(F.col("role") == "system", F.struct("text", "n_tokens")),
         },
     )
+    shifts = (-F.col("previous_tokens"), 0, budget.history_tokens)
+    previous, own, borrower = (F.floor((F.col("offset") + shift) / budget.section_tokens) for shift in shifts)
+    copies = summed.withColumn("section", F.explode(F.sequence(own, borrower)))
+    system, lent = F.when(own != previous, F.col("system")), F.col("section") != own
+    return copies.select(*rows.columns, "position", "section", system.alias("system"), lent.alias("lent"))
 
-    def section_at(offset: Column) -> Column:
-        return F.floor(offset / (budget.tokens * budget.section_windows))
-
-    # A section's first turn brings the system turn along, and the last turns before it are lent to it as history.
-    own, next_one = section_at(F.col("offset")), section_at(F.col("offset") + budget.history_tokens)
-    opens = own != section_at(F.col("offset") - F.col("previous_tokens"))
-    sections = summed.select(
-        "conv_id",
-        *_Turn._fields,
-        "offset",
-        F.when(opens, F.col("system")).alias("system"),
-        own.alias("home"),
-        F.explode(F.sequence(own, next_one)).alias("section"),
-    )
-    return map_groups(sections, ["conv_id", "section"], ["position"], partial(_windows, budget=budget), WINDOWS)
-
-
-def _count_tokens(rows: DataFrame, ranks_path: str) -> DataFrame:
-    ranks = rows.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
+def _count_tokens(rows: DataFrame, ranks: Broadcast) -> DataFrame:
     def count(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         encoding = tiktoken.Encoding("chat", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
 
@@ -126,11 +137,11 @@ def _count_tokens(rows: DataFrame, ranks_path: str) -> DataFrame:
 
 def _windows(section: Iterator, budget: Budget) -> Iterator[tuple]:
     rows = list(section)
-    turns = [_Turn(row.position, row.role, row.text, row.n_tokens) for row in rows]
-    sums = [*(row.offset for row in rows), rows[-1].offset + rows[-1].n_tokens]
-    start, system = sum(row.home != row.section for row in rows), []
+    turns = [_Turn(row.role, row.text, row.n_tokens) for row in rows]
+    sums = list(accumulate((turn.n_tokens for turn in turns), initial=0))
+    start, system, skipped = sum(bool(row.lent) for row in rows), [], rows[0].position or 0
     if start < len(rows) and rows[start].system:
-        system = [_Turn(position=-1, role="system", **rows[start].system)]
+        system = [_Turn(role="system", **rows[start].system)]
 
     while start < len(turns):
         if turns[start].role == "system":
@@ -146,7 +157,7 @@ def _windows(section: Iterator, budget: Budget) -> Iterator[tuple]:
             # A question teaches nothing without its answer, so it opens the next window instead.
             stop = max((at + 1 for at in range(start, stop) if turns[at].role == "assistant"), default=stop)
 
-        yield rows[0].conv_id, turns[start].position, *_render(system + history, turns[start:stop], budget)
+        yield rows[0].conv_id, skipped + start, *_render(system + history, turns[start:stop], budget)
         system = [turn for turn in turns[start:stop] if turn.role == "system"][-1:] or system
         start = stop
 
