@@ -9,12 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from casetally.session import shuffle_partitions
 from casetally.storage.workspace import materialize
 
-# Sampled ranges differ in size. With several to a task, the differences even out.
-_RANGES_PER_PARTITION = 8
-
 
 def sort_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sort across all partitions: ascending, text by Unicode code point, and missing keys last."""
@@ -55,9 +51,12 @@ def scan_in_order(
             **{name: F.lead(F.struct(F.col(name).alias("value"))).over(window) for name in nexts},
         }
 
-    stored = materialize(df.withColumns({**totals, **wholes, **lasts, **nexts}))
-    ranges = _with_range(stored, F.struct(*groups, *order))
-    ranges = ranges.withColumn("_group", F.struct(*groups) if groups else F.lit(0))
+    # Range bounds come from a sample, so the ranges are stored once for both of their readers.
+    ranges = materialize(
+        df.withColumns({**totals, **wholes, **lasts, **nexts})
+        .repartitionByRange(*groups, *order)
+        .withColumns({"_group": F.struct(*groups) if groups else F.lit(0), "_range": F.spark_partition_id()})
+    )
 
     position = F.struct(*order)
     summaries = ranges.groupBy("_group", "_range").agg(
@@ -84,22 +83,6 @@ def scan_in_order(
     )
 
 
-def _with_range(stored: DataFrame, key: Column) -> DataFrame:
-    """Add ``_range``, the number of splitters below a row's key, by a binary search that moves no row.
-
-    A key's hash decides whether it is a splitter, so every reader and every repeated task finds the same ranges.
-    """
-    wanted = _RANGES_PER_PARTITION * shuffle_partitions(stored.sparkSession)
-    sampled = stored.filter(F.pmod(F.xxhash64(key), max(stored.count() // wanted, 1)) == 0)
-    splitters = sampled.agg(F.sort_array(F.collect_set(key))).scalar()
-    below = F.col("_range")
-    ranges = stored.withColumn("_range", F.lit(0))
-    for step in (1 << bit for bit in range(wanted.bit_length(), -1, -1)):
-        further = F.get(splitters, below + step - 1) < key
-        ranges = ranges.withColumn("_range", F.when(further, below + step).otherwise(below))
-    return ranges
-
-
 def row_difference(df: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Replace ``columns`` with each row's value minus that of the row before it in the whole table.
 

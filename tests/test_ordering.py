@@ -22,14 +22,12 @@ def test_a_scan_equals_a_plain_window(spark, groups):
     ]
     df = spark.createDataFrame(records, "team string, position int, value int")
     value = F.col("value")
-    scanned = scan_in_order(
-        df, ["position"], groups, total_before={"total": value}, last_before={"last": value}, next_after={"next": value}
-    )
+    sums = {"total_before": {"total": value}, "group_total": {"whole": value}}
+    scanned = scan_in_order(df, ["position"], groups, **sums, last_before={"last": value}, next_after={"next": value})
     window = Window.partitionBy(*groups).orderBy("position")
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    expected = df.select(
-        "*", F.zeroifnull(F.sum(value).over(earlier)), F.last(value, True).over(earlier), F.lead(value).over(window)
-    )
+    totals = [F.zeroifnull(F.sum(value).over(frame)) for frame in (earlier, Window.partitionBy(*groups))]
+    expected = df.select("*", *totals, F.last(value, True).over(earlier), F.lead(value).over(window))
     assert rows(scanned) == rows(expected)
 
 

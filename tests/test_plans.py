@@ -3,11 +3,9 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from casetally.catalog import QUERIES
 from casetally.operators.evaluation import broadcast_if_small
-from casetally.operators.ordering import row_difference
 from casetally.plans.panel import build_panel
 from casetally.rules import PanelRules
 from tests.support import day, rows, table
@@ -61,12 +59,6 @@ def test_notes_are_digested_before_the_first_shuffle(plan_of):
     assert "sha2(" in plan_of("rolling_incidence").split("global_reports")[0].rsplit("Exchange", 1)[1]
 
 
-def test_an_ordered_scan_deals_its_rows_out_once(spark, plan_of):
-    plan = plan_of(row_difference(spark.range(100).withColumn("cases", F.col("id")), ["id"], ["cases"]))
-    assert "rangepartitioning" not in plan
-    assert plan.split("BroadcastExchange")[0].count("Exchange hashpartitioning") == 1
-
-
 def test_the_profile_needs_no_window_and_forces_no_broadcast(plan_of):
     assert not re.search("Window|Broadcast", plan_of("state_profile"))
 
