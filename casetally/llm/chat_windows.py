@@ -93,7 +93,7 @@ def format_conversations(turns: DataFrame, ranks_path: str, budget: Budget = Bud
         _count_tokens(rows.join(long_ids, F.col("conv_id").eqNullSafe(F.col("long_id")), how), ranks)
         for how in ("left_anti", "left_semi")
     )
-    sections = union_all(short, _cut_into_sections(long, budget))
+    sections = union_all(short, _cut_into_sections(checkpoint(long), budget))
     choose = partial(_windows, budget=budget)
     return map_groups(sections, ["conv_id", "section"], ["position", "order"], choose, WINDOWS)
 
