@@ -31,6 +31,7 @@ from casetally.llm.elias_fano import EliasFano, encode
 from casetally.llm.frames import checkpoint
 from casetally.llm.vocabulary import Memo, encode_by_segments
 from casetally.operators.ordering import scan_in_order
+from casetally.session import default_settings
 from casetally.storage.files import list_folder, open_file, publish, read_bytes, to_uri
 
 _MAGIC = b"TOKIDX01"
@@ -40,6 +41,8 @@ _SHARDS = "shard string, n_documents long, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 # What a document weighs in a shard besides its text, so that empty ones cannot pile up in one.
 _ROW_BYTES = 64
+# The text that is encoded at a time. Larger Arrow batches would only be held, on both sides.
+_BATCH_BYTES = 4 << 20
 
 
 def write_token_files(
@@ -76,7 +79,8 @@ def write_token_files(
     size = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")).cast("long") + _ROW_BYTES)).first()[0] or 0
     order = ["doc_id", F.xxhash64("text")]
     ranges = texts.repartitionByRange(max(math.ceil(size / shard_bytes), spark.sparkContext.defaultParallelism), *order)
-    shards = checkpoint(ranges.sortWithinPartitions(*order).mapInArrow(write, _SHARDS))
+    with default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": _BATCH_BYTES}):
+        shards = checkpoint(ranges.sortWithinPartitions(*order).mapInArrow(write, _SHARDS))
     scan_in_order(shards, ["shard"], total_before={"start": F.col("n_tokens")}).write.parquet(f"{folder}/manifest")
 
 
@@ -163,7 +167,7 @@ def _write_shard(
     with publish(f"{folder}/{name}.ids") as file:
         for batch in itertools.chain([first], batches):
             doc_ids.append(pa.concat_arrays([batch["doc_id"]]))
-            for texts in text_slices([batch["text"]], 4 << 20):
+            for texts in text_slices([batch["text"]], _BATCH_BYTES):
                 ids, offsets = list_view(tokenize(texts))
                 file.write(np.insert(ids.astype(id_type), offsets[1:], end_id))
                 lengths.append(np.diff(offsets) + 1)
