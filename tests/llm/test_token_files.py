@@ -1,6 +1,7 @@
 """The Elias-Fano code, and token shards against the tokenizers library."""
 
 import itertools
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -65,7 +66,8 @@ def test_files_hold_the_librarys_ids_in_order(spark, tmp_path, name, splits_into
     library = Tokenizer.from_file(path)
     ids = [[*library.encode(text or "", add_special_tokens=False).ids, end_id] for _, text in rows]
     starts = itertools.accumulate(map(len, ids), initial=0)
-    expected = [(doc_id, start, own) for (doc_id, _), start, own in zip(rows, starts, ids)]
+    checksums = [zlib.crc32(np.array(own, "<u4")) for own in ids]
+    expected = list(zip([doc_id for doc_id, _ in rows], starts, map(len, ids), checksums, ids))
     assert read_token_files(spark, str(tmp_path)).orderBy("start").collect() == expected
 
     files = sorted(tmp_path.glob("*.ids"))
