@@ -17,7 +17,6 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import partial
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -72,7 +71,11 @@ def write_token_files(
     folder = to_uri(spark, folder)
     if list_folder(folder, missing_ok=True):
         raise FileExistsError(f"{folder} is not empty")
-    tokenizer = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    library = Tokenizer.from_file(tokenizer_path)
+    library.no_truncation()
+    library.no_padding()
+    # A Python process unpacks a broadcast once. Each further tokenizer would leave a cache behind in it.
+    tokenizer = spark.sparkContext.broadcast(library)
     write = partial(_write_shard, tokenizer=tokenizer, folder=folder, end_id=end_id, by_segments=splits_into_words)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
@@ -155,13 +158,10 @@ def _write_shard(
         return
     # A task has one core, and the library would otherwise start a thread for each core of the machine.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    library = Tokenizer.from_str(tokenizer.value)
-    library.no_truncation()
-    library.no_padding()
-    tokenize = partial(_tokenize, library)
+    tokenize = partial(_tokenize, tokenizer.value)
     if by_segments:
         tokenize = partial(encode_by_segments, encode=Memo(tokenize, capacity=64 << 20))
-    id_type = np.dtype("<u2" if max(end_id, *library.get_vocab().values()) <= 0xFFFF else "<u4")
+    id_type = np.dtype("<u2" if max(end_id, *tokenizer.value.get_vocab().values()) <= 0xFFFF else "<u4")
 
     name, doc_ids, lengths = f"part-{TaskContext.get().partitionId():08d}", [], []
     with publish(f"{folder}/{name}.ids") as file:
