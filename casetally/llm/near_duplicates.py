@@ -129,7 +129,8 @@ def _bucket_members(sets: DataFrame, search: NearDuplicateSearch) -> DataFrame:
     weight = F.col("n_shingles") + search.sketch.size
     bands = sets.select("doc_id", weight.alias("weight"), F.posexplode(F.array(*keys)).alias("band", "bucket"))
     shared = bands.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("leader")).filter("size > 1")
-    return checkpoint(bands.join(checkpoint(shared).hint("shuffle_hash"), "bucket"))
+    # Few rows survive the join, and those of a large bucket lie together, so they are spread out again.
+    return checkpoint(bands.join(checkpoint(shared).hint("shuffle_hash"), "bucket").repartition("doc_id"))
 
 
 def _star_tiles(members: DataFrame, search: NearDuplicateSearch) -> DataFrame:
