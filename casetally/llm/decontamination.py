@@ -1,7 +1,9 @@
 """Finding and removing passages of test sets in training documents.
 
 The test items become a suffix automaton, through which every task streams the words of its own documents. The
-corpus is never shuffled. A test set too large for one automaton is cut into shards, which take a pass each.
+corpus is never shuffled. A test set too large for one automaton is cut into shards. A filter of all their windows
+then picks out the documents that may hold one, and only these go through each shard's automaton. So the corpus is
+read at most twice, however many shards there are.
 """
 
 from collections import defaultdict
@@ -12,18 +14,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetally.llm.arrays import byte_view, runs, slice_by_size
-from casetally.llm.frames import batch_udf, checkpoint, with_fields
+from casetally.llm.arrays import byte_view, runs, slice_by_size, text_slices
+from casetally.llm.frames import batch_udf, checkpoint, store, with_fields
 from casetally.llm.spans import ARROW_SPANS, SPANS, Span, merge_spans, outside
 from casetally.llm.suffix_automaton import SuffixAutomaton
+from casetally.llm.text_measures import let
+from casetally.llm.window_filter import build_filter
 from casetally.llm.words import Words, byte_class
 from casetally.operators.ordering import scan_in_order
 
 # Words are runs of ASCII letters and digits and of any characters beyond ASCII.
-_WORD_BYTES = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_WORD_BYTES = byte_class(_WORD.encode())
 _FINDINGS = f"n_words long, n_hit long, hit_spans {SPANS}, item_ids array<string>, remainder string"
 
 
@@ -36,7 +41,12 @@ class _Shard:
 
 
 def decontaminate(
-    docs: DataFrame, items: DataFrame, window: int = 13, min_percent: int = 5, shard_bytes: int = 1 << 20
+    docs: DataFrame,
+    items: DataFrame,
+    window: int = 13,
+    min_percent: int = 5,
+    shard_bytes: int = 1 << 20,
+    filter_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Mark the words that documents share with test items, ignoring punctuation and the case of A to Z.
 
@@ -50,7 +60,10 @@ def decontaminate(
         window: The length limit. A word is hit if it lies in this many consecutive words of an item, or in the
             whole of a shorter item.
         min_percent: The coverage limit. A document is contaminated if at least this share of its words is hit.
-        shard_bytes: The most text of items, besides one last item, that is broadcast as one automaton.
+        shard_bytes: The most text of items, besides one last item, that is broadcast as one automaton. A longer
+            item is cut into overlapping pieces.
+        filter_bytes: The greatest size of the filter. It suspects few clean documents while it has about a byte for
+            each two bytes of items. Neither size changes the result.
 
     Returns:
         ``docs`` with ``n_words``, ``n_hit``, ``hit_spans`` (in bytes), ``item_ids`` (sorted as strings),
@@ -58,19 +71,38 @@ def decontaminate(
     """
     if window < 1:
         raise ValueError("window must be positive")
-    found = docs.withColumns({"hit_spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")})
-    for number, rows in enumerate(_sharded(items, shard_bytes)):
-        shard = docs.sparkSession.sparkContext.broadcast(_build(rows.toArrow(), window))
-        found = _scan(checkpoint(found) if number else found, shard)
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    pieces = F.explode(_pieces(F.col("text"), window, shard_bytes))
+    items = items.dropna(subset="text").select(F.col("item_id").cast("string"), pieces.alias("text")).distinct()
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    nothing = F.struct(F.lit(0), F.lit(0), F.array(), F.array(), F.lit(None)).cast(f"struct<{_FINDINGS}>")
+    found = with_fields(docs, nothing)
+
+    if size <= shard_bytes:
+        found = _scan(found, broadcast(_build(items.toArrow(), window)))
+    else:
+        screened = _screen(found, broadcast(build_filter(items, _WORD_BYTES, window, min(size, filter_bytes))))
+        suspects = screened.filter(F.isnull("n_hit"))
+        for shard in _sharded(items, size, shard_bytes):
+            suspects = _scan(store(suspects), broadcast(_build(shard.toArrow(), window)))
+        found = screened.filter(F.isnotnull("n_hit")).union(suspects)
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words"))
     return found.withColumns({"remainder": F.coalesce("remainder", "text"), "contaminated": contaminated})
 
 
-def _sharded(items: DataFrame, shard_bytes: int) -> list[DataFrame]:
-    items = items.select(F.col("item_id").cast("string"), "text").dropna(subset="text").distinct()
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if total <= shard_bytes:
-        return [items]
+def _pieces(text: Column, window: int, shard_bytes: int) -> Column:
+    """An item as texts that together have exactly its windows: itself, or overlapping runs of its words."""
+    step = max(shard_bytes // 32, window)
+
+    def cut(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - window + 1, F.lit(1)), F.lit(step))
+        return F.transform(starts, lambda start: F.array_join(F.slice(words, start, step + window - 1), " "))
+
+    words = F.regexp_extract_all(text, F.lit(_WORD), 0)
+    return F.when(F.octet_length(text) > shard_bytes, let(words, cut)).otherwise(F.array(text))
+
+
+def _sharded(items: DataFrame, total: int, shard_bytes: int) -> list[DataFrame]:
     shuffled = items.withColumn("draw", F.xxhash64("item_id", "text"))
     placed = checkpoint(scan_in_order(shuffled, ["draw"], total_before={"offset": F.octet_length("text")}))
     return [placed.filter(F.col("offset").between(at, at + shard_bytes - 1)) for at in range(0, total, shard_bytes)]
@@ -83,6 +115,18 @@ def _build(items: pa.Table, window: int) -> _Shard:
     return _Shard(coded.dictionary, SuffixAutomaton(zip(items["item_id"].to_pylist(), tokens), window))
 
 
+def _screen(docs: DataFrame, window_filter: Broadcast) -> DataFrame:
+    """Count the words. ``n_hit`` is 0 where the filter proves it, and otherwise null."""
+
+    def screen(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in text_slices(columns):
+            words = Words(texts, _WORD_BYTES)
+            hits = pa.array(np.zeros(len(texts), np.int64), mask=window_filter.value.suspects(words))
+            yield pa.StructArray.from_arrays([pa.array(np.diff(words.offsets)), hits], ["n_words", "n_hit"])
+
+    return with_fields(docs, batch_udf(screen, "n_words long, n_hit long")("text"))
+
+
 def _scan(docs: DataFrame, shard: Broadcast) -> DataFrame:
     """Add one shard's findings to those of the shards before it."""
 
@@ -122,7 +166,7 @@ def _occurrences(words: Words, shard: _Shard) -> dict[int, tuple[list[Span], set
     """For each text with any, the byte spans and the states of the windows that occur in it."""
     tokens = pc.index_in(words.values, shard.vocabulary).fill_null(-1).to_numpy()
     # A word that no item has returns the automaton to its start, so short runs between such words need no visit.
-    rows = np.where(tokens >= 0, np.repeat(np.arange(len(words.offsets) - 1), np.diff(words.offsets)), -1)
+    rows = np.where(tokens >= 0, words.text_indices(), -1)
     firsts, counts = runs(rows)
     worthwhile = (rows[firsts] >= 0) & (counts >= shard.automaton.shortest_window)
 

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
 from casetally.llm.arrays import mix, offsets_of, ranges, runs
 from casetally.llm.words import Words, byte_class
@@ -21,14 +20,12 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     A text of fewer words is one shingle. A null, or a text without words, has none.
     """
     words = Words(texts, _WORD_BYTES)
-    coded = words.values.dictionary_encode()
-    digests = b"".join(map(xxhash.xxh3_64_digest, coded.dictionary.to_numpy(zero_copy_only=False)))
     counts = np.diff(words.offsets)
 
     # Blanks after each text fill the shingle of a short one.
     firsts = words.offsets[:-1] + width * np.arange(len(counts))
     padded = np.zeros(len(words.values) + width * (len(counts) + 1), np.uint64)
-    padded[ranges(firsts, counts)] = np.frombuffer(digests, np.uint64)[coded.indices.to_numpy()]
+    padded[ranges(firsts, counts)] = words.digests()
     hashes = padded[:-width]
     for step in range(1, width):
         hashes = mix(hashes) + padded[step : step - width]

@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 from casetally.llm.arrays import binary_array, byte_view, offsets_of
 
@@ -37,3 +38,13 @@ class Words:
         self.values = binary_array(np.frombuffer(lowered, np.uint8)[inside[1:-1]], offsets_of(self.lengths))
         self.offsets = np.searchsorted(starts, bounds)
         self.starts = starts - np.repeat(bounds[:-1], np.diff(self.offsets))
+
+    def digests(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        coded = self.values.dictionary_encode()
+        distinct = b"".join(map(xxhash.xxh3_64_digest, coded.dictionary.to_numpy(zero_copy_only=False)))
+        return np.frombuffer(distinct, np.uint64)[coded.indices.to_numpy()]
+
+    def text_indices(self) -> np.ndarray:
+        """For each word, the index of its text."""
+        return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from casetally.llm import decontamination
 from casetally.llm.decontamination import decontaminate
 from casetally.llm.suffix_automaton import SuffixAutomaton
 from casetally.session import small_table
@@ -57,8 +58,8 @@ def test_the_automaton_finds_longest_matches_and_all_windows(items, stream, widt
     assert found == plain_search(tuple(stream), list(enumerate(items)), width)
 
 
-@pytest.mark.parametrize("shard_bytes", [1 << 20, 700])
-def test_findings_equal_a_plain_search_in_one_pass_or_several(spark, shard_bytes):
+@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 700}, {"shard_bytes": 700, "filter_bytes": 8}], ids=str)
+def test_findings_equal_a_plain_search_in_one_pass_or_several(spark, sizes):
     draw = random.Random(0)
     items = [(9, prose(1, 30)), (10, prose(1, 20)), (10, prose(1, 20)), (None, prose(2, 15)), (4, None), (5, "?!")]
     items += [(6, "It's"), (7, "École"), (8, prose(3, 40)), (11, prose(4, 13)), (11, prose(5, 12))]
@@ -66,16 +67,42 @@ def test_findings_equal_a_plain_search_in_one_pass_or_several(spark, shard_bytes
     for at in range(60):
         words = (draw.choice(items)[1] or "").split()[draw.randrange(3) :][: draw.randrange(10, 25)]
         texts.append(" ".join([prose(100 + at, draw.randrange(200)), *words, prose(200 + at, draw.randrange(200))]))
-    result = decontaminate(documents(spark, list(enumerate(texts))), items_table(spark, items), shard_bytes=shard_bytes)
+    result = decontaminate(documents(spark, list(enumerate(texts))), items_table(spark, items), **sizes)
     assert in_order(result, "n_words", "n_hit", "item_ids", "contaminated") == [
         plain_findings(text, items) for text in texts
     ]
 
 
-def test_spans_are_removed_and_matches_stay_inside_documents(spark):
+def test_only_documents_with_a_window_go_through_the_shards(spark, monkeypatch):
+    scanned, scan = [], decontamination._scan
+
+    def watched(docs, shard):
+        scanned.append(in_order(docs, "doc_id"))
+        return scan(docs, shard)
+
+    monkeypatch.setattr(decontamination, "_scan", watched)
+    items = [*((at, prose(at, 40)) for at in range(30)), (30, "a short item")]
+    texts = [f"{prose(50, 9)} {prose(3, 13)}", "A short item!", "a short", "item", *AWKWARD_TEXTS]
+    texts += [prose(100 + at, 100) for at in range(50)]
+    result = decontaminate(documents(spark, list(enumerate(texts)), 1), items_table(spark, items), shard_bytes=6000)
+    assert in_order(result, "n_hit") == [13, 3, *[0] * (len(texts) - 2)]
+    assert scanned == [[0, 1]] * 3
+
+
+def test_an_item_longer_than_a_shard_keeps_every_window_and_gains_none(spark):
+    words = prose(1, 120).upper().split()
+    items = [(1, ", ".join(words)), (2, "few" + "." * 1500 + "words")]
+    texts = [" ".join(words[at : at + width]) for at in range(120) for width in (12, 13)] + ["few words", "few"]
+    result = decontaminate(documents(spark, list(enumerate(texts))), items_table(spark, items), shard_bytes=1200)
+    expected = [plain_findings(text, items) for text in texts]
+    assert in_order(result, "n_words", "n_hit", "item_ids", "contaminated") == expected
+
+
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 10])
+def test_spans_are_removed_and_matches_stay_inside_documents(spark, shard_bytes):
     rows = [(1, "Él said: One, two; THREE! Done."), (1, "one two"), (None, "three"), (2, None)]
     docs = with_clashing_columns(documents(spark, rows, partitions=1), "hit_spans", "item_ids", "remainder")
-    result = decontaminate(docs, items_table(spark, [(1, "one two three")]), min_percent=50)
+    result = decontaminate(docs, items_table(spark, [(1, "one two three")]), min_percent=50, shard_bytes=shard_bytes)
     expected = [("Él said: ! Done.", True), ("one two", False), ("three", False), (None, False)]
     assert in_order(result, "remainder", "contaminated") == expected
     assert_own_columns_survive(result)
@@ -85,3 +112,4 @@ def test_no_items_and_no_documents(spark):
     nothing = items_table(spark, [])
     assert in_order(decontaminate(documents(spark, [(1, "a b")]), nothing), "n_words", "n_hit") == [(2, 0)]
     assert decontaminate(documents(spark, []), items_table(spark, [(1, "a")])).count() == 0
+    assert decontaminate(documents(spark, []), items_table(spark, [(1, "a b")]), shard_bytes=2).count() == 0
