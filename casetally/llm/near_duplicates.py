@@ -1,11 +1,15 @@
 """Groups of near-duplicate documents, found through bands of SetSketch registers.
 
 Documents with equal shingle sets are first folded into one. Sets that agree in a whole band of registers share a
-*bucket*. Candidates are screened by the likelihood of their sketches and then verified on their full sets, twice:
+*bucket*. Candidates are screened by the likelihood of their sketches and then verified on their full sets:
 
 1. Each bucket's members are compared with its first member. That joins even a huge group of near copies.
-2. Where a bucket still holds several components, whatever lies outside the largest is compared with all the rest.
-   Documents take no part in this if too few of their shingles occur in any other component.
+2. A document's *own* shingles are those that no other component has. Counting them compares no pairs, and clears
+   out the members that cannot reach the limit with anything in their bucket.
+3. The rest are compared with the member that has the fewest own shingles. Among pages made from one template,
+   whatever links with any page links with that one.
+4. Where a bucket still holds several components, its largest class of members that need not meet each other stays
+   passive, and the others are compared with everything.
 
 So every pair that shares a bucket is compared, connected already or proven unlike. No list of pairs is ever built:
 the comparisons run in *tiles* of bounded size, which return only the links that join two components.
@@ -26,6 +30,7 @@ from casetally.llm.arrays import text_slices
 from casetally.llm.components import connected_components
 from casetally.llm.frames import attach, batch_udf, checkpoint, map_groups, store, with_fields
 from casetally.llm.set_sketch import SetSketch, shingle_sets
+from casetally.operators.evaluation import broadcast_if_small
 
 # A block of fewer shingles is not worth the fixed cost of a tile.
 _SMALLEST_BLOCK = 16_000
@@ -59,6 +64,10 @@ class NearDuplicateSearch:
     doubt: float = 16.0
     block_shingles: int = 500_000
 
+    def __post_init__(self):
+        if not 0 < self.min_percent <= 100:
+            raise ValueError("min_percent must lie between 1 and 100")
+
     @property
     def sketch(self) -> SetSketch:
         """The sketch whose registers fill the bands."""
@@ -93,9 +102,12 @@ def group_near_duplicates(docs: DataFrame, search: NearDuplicateSearch = NearDup
         with_texts = screened.join(needed.select("doc_id", "version", "text"), ["doc_id", "version"])
         return map_groups(with_texts, _TILE, ["block", "doc_id"], partial(_verify, search=search), "a long, b long")
 
-    early = connected_components(links_in(_star_tiles(members, search)).union(copies.select("a", "doc_id")))
-    remaining = _remaining_tiles(members, early, needed.drop("registers"), search)
-    components = connected_components(links_in(remaining).union(early))
+    stars = _star_tiles(members.withColumn("component", F.col("doc_id")), search)
+    components = connected_components(links_in(stars).union(copies.select("a", "doc_id")))
+    unsettled = _unsettled(_followers(members, components), needed.drop("registers"), search)
+    if not unsettled.isEmpty():
+        components = _joined(components, links_in(_star_tiles(unsettled, search)))
+        components = _joined(components, links_in(_remaining_tiles(_followers(unsettled, components), search)))
 
     documents = sketches.select("doc_id", "version", "n_shingles").distinct()
     component = F.coalesce("component", "doc_id")
@@ -135,40 +147,72 @@ def _bucket_members(sets: DataFrame, search: NearDuplicateSearch) -> DataFrame:
 
 def _star_tiles(members: DataFrame, search: NearDuplicateSearch) -> DataFrame:
     """Tiles that put each leader against the members of all the buckets that it leads."""
-    rows = checkpoint(members.select(F.col("leader").alias("group"), "doc_id", "weight").distinct())
+    rows = checkpoint(members.select(F.col("leader").alias("group"), "component", "doc_id", "weight").distinct())
     sizes = rows.groupBy("group").agg(F.max("weight").alias("active_weight"), F.sum("weight").alias("passive_weight"))
-    rows = rows.withColumns({"band": F.lit(0), "component": F.col("doc_id")})
-    return _tiles(rows, sizes, F.col("doc_id") == F.col("group"), search)
+    return _tiles(rows.withColumn("band", F.lit(0)), sizes, F.col("doc_id") == F.col("group"), search)
+
+
+def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after further links between them. Only those links go through the search for components."""
+    merged = connected_components(links)
+    moved = components.join(broadcast_if_small(merged.toDF("component", "root")), "component", "left")
+    return checkpoint(merged.union(moved.select("node", F.coalesce("root", "component"))))
 
 
-def _remaining_tiles(members: DataFrame, early: DataFrame, texts: DataFrame, search: NearDuplicateSearch) -> DataFrame:
-    """Tiles that put the members outside a bucket's largest component against all others but the leader."""
-    labelled = (
+def _followers(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members that have met their leader but not each other, with the ``component`` that they are now in."""
+    return (
         members.filter("size > 2 AND doc_id != leader")
-        .join(early, F.col("doc_id") == F.col("node"), "left")
-        .withColumns({"group": F.col("bucket"), "component": F.coalesce("component", "doc_id")})
-        .select("group", "band", "component", "doc_id", "weight")
+        .drop("size", "leader", "component")
+        .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .withColumn("component", F.coalesce("component", "doc_id"))
     )
-    documents = checkpoint(labelled.select("doc_id", "component").distinct().join(texts, "doc_id"))
-    rows = checkpoint(labelled.join(_sharing_enough(documents, search), "doc_id", "left_semi"))
+
+
+def _unsettled(members: DataFrame, texts: DataFrame, search: NearDuplicateSearch) -> DataFrame:
+    """The members that may yet link with another component of their bucket, led by the one with least of its own."""
+    documents = checkpoint(members.select("doc_id", "component").distinct().join(texts, "doc_id"))
+    rows = checkpoint(members.join(_sharing_enough(documents, search), "doc_id"))
+    plainest = F.min(F.struct("own", "doc_id"))
+    buckets = rows.groupBy("bucket").agg(
+        F.count("*").alias("size"),
+        plainest["doc_id"].alias("leader"),
+        plainest["own"].alias("least_own"),
+        (F.min("component") < F.max("component")).alias("mixed"),
+    )
+    hopeful = rows.join(broadcast_if_small(checkpoint(buckets.filter("mixed"))), "bucket").filter("room >= least_own")
+    return checkpoint(hopeful.drop("least_own", "mixed").repartition("doc_id"))
+
+
+def _remaining_tiles(members: DataFrame, search: NearDuplicateSearch) -> DataFrame:
+    """Tiles that put the members outside a bucket's largest passive class against all others.
+
+    Each component is such a class. So are, together, the members that have no room for as many own shingles as they
+    have themselves: of any two, the one with fewer has no room for those of the other.
+    """
+    rows = checkpoint(members.withColumnRenamed("bucket", "group"))
+    component = F.array(F.col("component").cast("string"))
+    classes = F.when(F.col("room") < F.col("own"), F.array_append(component, "unlike")).otherwise(component)
     sizes = (
-        rows.groupBy("group", "component")
+        rows.select("group", "weight", F.explode(classes).alias("class"))
+        .groupBy("group", "class")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("group")
         .agg(
-            F.max_by("component", "weight").alias("largest"),
-            (F.sum("weight") - F.max("weight")).alias("active_weight"),
+            F.max_by("class", "weight").alias("largest"),
+            (F.sum(F.when(F.col("class") != "unlike", F.col("weight"))) - F.max("weight")).alias("active_weight"),
             F.max("weight").alias("passive_weight"),
         )
         .filter("active_weight > 0")
     )
-    return _tiles(rows, sizes, F.col("component") != F.col("largest"), search)
+    return _tiles(rows, sizes, ~F.array_contains(classes, F.col("largest")), search)
 
 
 def _sharing_enough(documents: DataFrame, search: NearDuplicateSearch) -> DataFrame:
     """The documents that have enough shingles in common with all other components together to link with one.
 
-    Boilerplate fills buckets with documents that are not alike. This count, which compares no pairs, clears them out.
+    Each comes with the number of its ``own`` shingles, and its ``room``: the most shingles that a partner may add to
+    their union. A partner adds at least its own ones.
     """
 
     def shingle(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -180,7 +224,8 @@ def _sharing_enough(documents: DataFrame, search: NearDuplicateSearch) -> DataFr
     shingles = listed.select(*key, "component", F.explode("shingles").alias("shingle"))
     crossing = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("crosses"))
     counts = shingles.join(checkpoint(crossing.filter("crosses")), "shingle", "left_semi").groupBy(*key).count()
-    return counts.filter(100 * F.col("count") >= search.min_percent * F.col("n_shingles"))
+    own, room = F.col("n_shingles") - F.col("count"), F.expr(f"100 * count DIV {search.min_percent} - n_shingles")
+    return counts.filter(room >= 0).groupBy("doc_id").agg(F.min(own).alias("own"), F.max(room).alias("room"))
 
 
 def _tiles(rows: DataFrame, sizes: DataFrame, active: Column, search: NearDuplicateSearch) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from casetally.llm import near_duplicates
 from casetally.llm.components import connected_components
 from casetally.llm.near_duplicates import NearDuplicateSearch, _sharing_enough, group_near_duplicates
 from casetally.llm.set_sketch import SetSketch, shingle_sets
@@ -119,6 +120,41 @@ def test_documents_that_share_only_boilerplate_are_cleared_out_without_compariso
     assert sorted(row.doc_id for row in _sharing_enough(table, NearDuplicateSearch()).collect()) == [1, 2]
 
 
+def templated_pages(own_words: list[int]) -> list[tuple[int, str]]:
+    template = prose(1, 154)
+    return [(at, template + "".join(f" p{at}w{word}" for word in range(count))) for at, count in enumerate(own_words)]
+
+
+@pytest.mark.parametrize("fewest_own_words", [15, 26], ids=["some linked", "none linked"])
+def test_pages_of_one_template_are_settled_without_meeting_each_other(spark, monkeypatch, fewest_own_words):
+    last_tiles, remaining_tiles = [], near_duplicates._remaining_tiles
+
+    def watched(*arguments):
+        last_tiles.append(remaining_tiles(*arguments))
+        return last_tiles[-1]
+
+    monkeypatch.setattr(near_duplicates, "_remaining_tiles", watched)
+    rows = templated_pages(random.Random(2).choices(range(fewest_own_words, 50), k=300))
+    result = group_near_duplicates(documents(spark, rows))
+    assert in_order(result, "n_shingles", "component_id", "kept") == all_pairs_groups(rows)
+    assert all(tiles.isEmpty() for tiles in last_tiles)
+
+
+def test_pairs_that_no_leader_links_with_are_found_among_pages_of_their_template(spark):
+    # With bands of one register, the pages that come first lead nearly every bucket.
+    rows = templated_pages([30] * 120)
+    rows += [(1000 + at, text.rsplit(" ", cut)[0] + " end") for (at, text), cut in zip(rows[60:], range(1, 29))]
+    result = group_near_duplicates(documents(spark, rows), NearDuplicateSearch(bands=12, band_registers=1))
+    assert in_order(result, "n_shingles", "component_id", "kept") == all_pairs_groups(rows)
+
+
+def test_members_without_room_for_each_other_meet_only_the_rest(spark):
+    members = [(7, 0, at, at, 100, 30, 40 if at == 0 else 20) for at in range(50)]
+    schema = "bucket long, band int, component long, doc_id long, weight long, own long, room long"
+    tiles = near_duplicates._remaining_tiles(small_table(spark, members, schema), NearDuplicateSearch()).collect()
+    assert sorted((row.doc_id, row.block) for row in tiles) == [(0, 0), *[(at, 1) for at in range(1, 50)]]
+
+
 def test_the_limit_is_inclusive_and_odd_ids_and_columns_are_defined(spark):
     words = [f"w{at}" for at in range(104)]
     whole, three_quarters, less = " ".join(words), " ".join(words[:79]), " ".join(words[26:])
