@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casetally.llm.frames import checkpoint, store
+from casetally.operators.evaluation import broadcast_if_small
+
 # The types of record that hold what a fetch brought back.
 _ANSWERS = ("response", "revisit", "resource")
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, part_records: int = 1000) -> DataFrame:
     """Join request, response and metadata records through their concurrent-to identifiers.
 
     The records may lie in different archives, and either end may hold the link. A request or metadata record belongs
@@ -17,43 +20,39 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     Args:
         records: The result of :func:`casetally.llm.warc_files.read_records`. It is read several times, so store it.
+        part_records: A capture with more linked records than this is dealt over several rows of about as many, so
+            that it need not fit in one task. They differ in ``part``. Part 0, mostly the only one, has the response.
 
     Returns:
-        ``capture_id``, ``target_uri``, ``date``, the record ``response``, and the lists ``requests`` and ``metadata``.
+        ``capture_id``, ``part``, ``target_uri``, ``date``, the record ``response``, and the lists ``requests`` and
+        ``metadata``.
     """
     place = F.concat_ws("#", "archive", "position")
     records = records.withColumn("record_id", F.coalesce("record_id", place))
-    is_answer, is_request = F.col("record_type").isin(*_ANSWERS), F.col("record_type") == "request"
+    records = records.filter(F.col("record_type").isin(*_ANSWERS, "request", "metadata"))
+    linked = store(_linked_records(records))
+    sizes = linked.groupBy("capture_id").agg(F.ceil(F.count("*") / part_records).alias("parts"))
+    crowded = broadcast_if_small(checkpoint(sizes.filter("parts > 1")))
+    placed = linked.join(crowded, "capture_id", "left").withColumn("part", F.pmod(F.xxhash64("record_id"), "parts"))
+
+    def of_type(*types: str) -> Column:
+        return F.when(F.col("record.record_type").isin(*types), F.col("record"))
 
-    pointers = records.select("record_id", F.explode("concurrent_to").alias("other"))
-    links = pointers.union(pointers.select("other", "record_id"))
-    answers = records.filter(is_answer).select(F.col("record_id").alias("other"))
-    direct = links.join(answers, "other", "left_semi").groupBy("record_id").agg(F.min("other").alias("direct"))
-    requests = records.filter(is_request).join(direct, "record_id", "left")
-    requests = requests.select(F.col("record_id").alias("other"), F.coalesce("direct", "record_id").alias("capture"))
-    indirect = links.join(requests.distinct(), "other").groupBy("record_id").agg(F.min("capture").alias("indirect"))
-
-    capture_id = F.coalesce(
-        F.when(~is_answer, F.col("direct")), F.when(~is_answer & ~is_request, F.col("indirect")), "record_id"
-    )
-    record = F.struct(*records.columns)
     captures = (
-        records.filter(F.col("record_type").isin(*_ANSWERS, "request", "metadata"))
+        records.select("record_id", F.struct("*").alias("record"))
         .groupBy("record_id")
-        .agg(F.min_by(record, F.struct("archive", "position")).alias("record"))
-        .withColumn("record_type", F.col("record.record_type"))
-        .join(direct, "record_id", "left")
-        .join(indirect, "record_id", "left")
-        .groupBy(capture_id.alias("capture_id"))
+        .agg(F.min_by("record", F.struct("record.archive", "record.position")).alias("record"))
+        .join(placed, "record_id", "left")
+        .groupBy(F.coalesce("capture_id", "record_id").alias("capture_id"), F.zeroifnull("part").alias("part"))
         .agg(
-            F.any_value(F.when(is_answer, F.col("record")), True).alias("response"),
-            _in_archive_order(F.when(is_request, F.col("record"))).alias("requests"),
-            _in_archive_order(F.when(~is_answer & ~is_request, F.col("record"))).alias("metadata"),
+            F.any_value(of_type(*_ANSWERS), True).alias("response"),
+            _in_archive_order(of_type("request")).alias("requests"),
+            _in_archive_order(of_type("metadata")).alias("metadata"),
         )
     )
     leading = F.coalesce("response", F.get("requests", 0), F.get("metadata", 0))
     shared = [leading[name].alias(name) for name in ("target_uri", "date")]
-    return captures.select("capture_id", *shared, "response", "requests", "metadata")
+    return captures.select("capture_id", "part", *shared, "response", "requests", "metadata")
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
@@ -64,6 +63,26 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     return captures.drop("original").join(originals, wanted == F.col("original.capture_id"), "left")
 
 
+def _linked_records(records: DataFrame) -> DataFrame:
+    """The ``capture_id`` of each request and metadata record that belongs with another record."""
+    is_answer, is_request = F.col("record_type").isin(*_ANSWERS), F.col("record_type") == "request"
+    answers, requests = (records.filter(kind).select("record_id") for kind in (is_answer, is_request))
+    pointers = records.select("record_id", F.explode("concurrent_to").alias("other"))
+    links = pointers.union(pointers.select("other", "record_id"))
+
+    to_answers = links.join(answers.toDF("other"), "other", "left_semi")
+    direct = to_answers.groupBy("record_id").agg(F.min("other").alias("direct"))
+    followed = requests.join(direct, "record_id", "left").select("record_id", F.coalesce("direct", "record_id"))
+    indirect = (
+        links.join(followed.toDF("other", "capture").distinct(), "other")
+        .groupBy("record_id")
+        .agg(F.min("capture").alias("indirect"))
+        .join(requests, "record_id", "left_anti")
+    )
+    either = direct.join(indirect, "record_id", "full").join(answers, "record_id", "left_anti")
+    return either.select("record_id", F.coalesce("direct", "indirect").alias("capture_id"))
+
+
 def _in_archive_order(record: Column) -> Column:
     def compare(first: Column, second: Column) -> Column:
         places = [F.struct(each["archive"].alias("archive"), each["position"].alias("at")) for each in (first, second)]

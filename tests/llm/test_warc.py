@@ -83,6 +83,22 @@ def test_links_in_any_direction_and_across_archives(spark, tmp_path):
     assert rows(resolve_revisits(captures), "original") == [(None,)] * 5
 
 
+def test_a_crowded_capture_is_dealt_over_rows_and_loses_nothing(spark, tmp_path):
+    notes = [f"<note-{at}>" for at in range(600)]
+    written = [record("response", "<hot>"), record("request", "<ask>", "<hot>"), record("response", "<calm>")]
+    written += [record("metadata", name, "<hot>" if at % 2 else "<ask>") for at, name in enumerate(notes)]
+    (tmp_path / "1.warc").write_bytes(b"".join(written))
+    records = with_clashing_columns(read_records(spark, str(tmp_path)), "part", "capture_id", "record", "other")
+    captures = assemble_captures(store(records), part_records=100)
+
+    calm, *hot = rows(captures, "capture_id", "part", "response.record_id", "requests.record_id", "metadata.record_id")
+    assert calm == ("<calm>", 0, "<calm>", [], [])
+    assert [row[:3] for row in hot] == [("<hot>", part, None if part else "<hot>") for part in range(7)]
+    members = [requests + metadata for *_, requests, metadata in hot]
+    assert sorted(name for part in members for name in part) == sorted(["<ask>", *notes])
+    assert max(map(len, members)) < 130
+
+
 @pytest.mark.parametrize("damage", [record("response", "<a>", block="0123456789")[:-9], b"no archive at all\n"])
 def test_a_damaged_archive_is_named(spark, tmp_path, damage):
     (tmp_path / "damaged.warc").write_bytes(damage)
