@@ -48,7 +48,8 @@ class StoredTable:
         schema: Its columns, as DDL.
         shard: An integer, computed from a row's keys, that groups the rows that are rewritten together.
         series: Key columns by whose hash those groups are split into buckets. Their number is chosen from the rows
-            that fill an empty table, or replace it, and is stored with the table.
+            that fill an empty table, or replace it, and is stored with the table. It is chosen again by the merge
+            with which the series have doubled; all these rewrites together cost less than two of the final table.
         series_per_bucket: About how many series a bucket gets then.
     """
 
@@ -76,7 +77,7 @@ class StoredTable:
         """Like :meth:`read`, without the buckets that hold none of the series in ``rows``."""
         shards, buckets = self._layout()
         wanted = {row[0] for row in rows.select(self._bucket(buckets)).distinct().collect()} if buckets > 1 else {0}
-        return self._read([shards[name] for name in shards if int(name.rpartition("-")[2]) in wanted], self._schema)
+        return self._read([shards[name] for name in shards if _bucket_of(name) in wanted], self._schema)
 
     def change_log(self, schema: str) -> DataFrame:
         """The rows given to all published changes, with any further columns that ``schema`` declares."""
@@ -95,8 +96,9 @@ class StoredTable:
     def merge(self, rows: DataFrame, keys: Sequence[str], delete: Column | None = None) -> None:
         """Put ``rows`` in place of the stored rows with the same keys, which must not be null.
 
-        A row for which ``delete`` holds only removes. Shards without such keys are neither read nor written.
-        Merging the same rows again changes nothing, which makes it safe to repeat a batch after a stop.
+        A row for which ``delete`` holds only removes. Shards without such keys are neither read nor written, unless
+        the table outgrows its buckets. Merging the same rows again changes nothing, which makes it safe to repeat a
+        batch after a stop.
         """
         stored, buckets = self._layout()
         change = self._stage(rows, self._shard, buckets, delete)
@@ -116,6 +118,10 @@ class StoredTable:
             merged, layout = f"{change.folder}/merged", {"shard": self._shard_name(self._shard, buckets)}
             self._write(kept.unionByName(read_touched(change.upserts)), merged, layout)
             shards |= self._shards_in(merged)
+        if stored and (wanted := self._buckets_after(change, shards)) > buckets:
+            spread, layout = f"{change.folder}/spread", {"shard": self._shard_name(self._shard, wanted)}
+            self._write(self._read(shards.values(), self._schema), spread, layout)
+            change, shards = change._replace(buckets=wanted), self._shards_in(spread)
         self._publish(change, shards)
 
     def _bucket(self, buckets: int) -> Column:
@@ -135,13 +141,26 @@ class StoredTable:
         """Count the staged series, and stage them again if they call for another number of buckets."""
         if not (self._series and change.upserts):
             return change
-        series = self._read(change.upserts.values(), self._schema).select(*self._series).distinct().count()
-        buckets = math.ceil(series / self._series_per_bucket)
+        buckets = self._buckets_for(change.upserts.values())
         if buckets == change.buckets:
             return change
         staged = self.spark.read.parquet(f"{self._uri}/{change.folder}/changes")
         return self._stage(staged, self._shard, buckets, F.col("deleted").cast("boolean"))
 
+    def _buckets_after(self, change: _Change, shards: Shards) -> int:
+        """The number of buckets that a merge leaves. They fill evenly, so one tells whether to count them all."""
+        if not (self._series and change.upserts):
+            return change.buckets
+        probed = min(map(_bucket_of, change.upserts))
+        if self._buckets_for(shards[name] for name in change.upserts if _bucket_of(name) == probed) <= 2:
+            return change.buckets
+        wanted = self._buckets_for(shards.values())
+        return wanted if wanted >= 2 * change.buckets else change.buckets
+
+    def _buckets_for(self, folders: Iterable[str]) -> int:
+        series = self._read(folders, self._schema).select(*self._series).distinct().count()
+        return math.ceil(series / self._series_per_bucket)
+
     def _publish(self, change: _Change, shards: Shards) -> None:
         record = {"changes": f"{change.folder}/changes", "buckets": change.buckets, "shards": shards}
         self._versions.add(change.number, record)
@@ -169,3 +188,7 @@ class StoredTable:
         changes = len(self._versions) if changes is None else changes
         version = self._versions[changes - 1] if changes else {"shards": {}, "buckets": 1}
         return version["shards"], version["buckets"]
+
+
+def _bucket_of(shard: str) -> int:
+    return int(shard.rpartition("-")[2])

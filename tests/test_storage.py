@@ -76,6 +76,25 @@ def test_a_merge_leaves_the_files_of_other_shards_alone(spark, stored):
     assert before & set(stored.read().inputFiles()) == {file for file in before if "shard=0" not in file}
 
 
+def test_a_table_that_began_small_gains_buckets_when_its_series_have_doubled(spark, tmp_path):
+    def keyed(start, stop):
+        return spark.range(start, stop).selectExpr("int(id) AS key", "string(id) AS value")
+
+    table = StoredTable(spark, str(tmp_path), SCHEMA, series=["key"], series_per_bucket=20)
+    table.merge(keyed(0, 5), ["key"])
+    table.merge(keyed(5, 40), ["key"])
+    assert table.read_buckets_of(keyed(0, 1)).count() == 40
+    table.merge(keyed(30, 100), ["key"], delete=F.col("key") == 30)
+    assert table.read_buckets_of(keyed(0, 1)).count() < 40
+
+    before = set(table.read().inputFiles())
+    table.merge(keyed(30, 31), ["key"])
+    assert (len(before), len(before - set(table.read().inputFiles()))) == (5, 1)
+    assert rows(table.read()) == rows(keyed(0, 100))
+    assert rows(table.read(version=2)) == rows(keyed(0, 40))
+    assert table.change_log(SCHEMA).count() == 5 + 35 + 70 + 1
+
+
 def test_a_merge_that_stops_before_publishing_leaves_the_old_table(spark, stored, monkeypatch):
     def stop(_):
         raise InterruptedError
