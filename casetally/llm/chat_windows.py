@@ -7,7 +7,7 @@ as context. Every assistant turn is a target in exactly one window, and is maske
 
 import bisect
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -23,7 +23,6 @@ from casetally.llm.chat_template import BEGIN, split_markers, turn_parts
 from casetally.llm.frames import batch_udf, checkpoint, map_groups
 from casetally.llm.spans import SPANS
 from casetally.llm.vocabulary import SPLIT_PATTERN, read_ranks
-from casetally.operators.combining import union_all
 from casetally.operators.evaluation import broadcast_if_small
 from casetally.operators.ordering import scan_in_order
 
@@ -68,7 +67,9 @@ class _Turn(NamedTuple):
     n_tokens: int
 
 
-def format_conversations(turns: DataFrame, ranks_path: str, budget: Budget = Budget()) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, ranks_path: str, budget: Budget = Budget(), *, together: bool = False
+) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into :data:`WINDOWS`. Other columns are dropped.
 
     Rows are ordered by ``turn``, nulls last, and then by role and by how their texts begin; repeated rows are turns
@@ -78,11 +79,14 @@ def format_conversations(turns: DataFrame, ranks_path: str, budget: Budget = Bud
     In the result, ``first_turn`` counts the conversation's turns before the window's first new one, and so orders
     its windows. The first ``n_context_turns`` of ``text`` are repeats. ``loss_spans`` bound, in code points, the
     escaped texts of the new assistant turns.
+
+    With ``together``, each conversation's windows follow one another in order, for a reader that must stream them.
+    That shuffles only the windows of conversations with several sections again.
     """
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
+    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    rows = turns.select(F.col("conv_id").cast("long"), "turn", role, text)
     # Sort keys are sampled and shared between tasks, so a whole text is no part of one.
-    order = F.struct(F.isnull("turn"), "turn", role, F.substring(text, 1, 32), F.xxhash64(text))
-    rows = turns.select(F.col("conv_id").cast("long"), role.alias("role"), text.alias("text"), order.alias("order"))
+    order = F.struct(F.isnull("turn"), "turn", "role", F.substring("text", 1, 32), F.xxhash64("text"))
 
     # No turn has more tokens than this, even when escaped. Most conversations are thus known to be one section.
     most_tokens = 2 * (F.octet_length("role").cast("long") + F.octet_length("text")) + 3
@@ -93,9 +97,10 @@ def format_conversations(turns: DataFrame, ranks_path: str, budget: Budget = Bud
         _count_tokens(rows.join(long_ids, F.col("conv_id").eqNullSafe(F.col("long_id")), how), ranks)
         for how in ("left_anti", "left_semi")
     )
-    sections = union_all(short, _cut_into_sections(checkpoint(long), budget))
-    choose = partial(_windows, budget=budget)
-    return map_groups(sections, ["conv_id", "section"], ["position", "order"], choose, WINDOWS)
+    whole = map_groups(short, ["conv_id"], [order], partial(_windows, budget=budget), WINDOWS)
+    sections = _cut_into_sections(checkpoint(long.withColumn("order", order).drop("turn")), budget)
+    cut = map_groups(sections, ["conv_id", "section"], ["position"], partial(_section_windows, budget=budget), WINDOWS)
+    return whole.union(cut.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn") if together else cut)
 
 
 def _cut_into_sections(rows: DataFrame, budget: Budget) -> DataFrame:
@@ -117,7 +122,7 @@ def _cut_into_sections(rows: DataFrame, budget: Budget) -> DataFrame:
     previous, own, borrower = (F.floor((F.col("offset") + shift) / budget.section_tokens) for shift in shifts)
     copies = summed.withColumn("section", F.explode(F.sequence(own, borrower)))
     system, lent = F.when(own != previous, F.col("system")), F.col("section") != own
-    return copies.select(*rows.columns, "position", "section", system.alias("system"), lent.alias("lent"))
+    return copies.select("conv_id", *_Turn._fields, "position", "section", system.alias("system"), lent.alias("lent"))
 
 
 def _count_tokens(rows: DataFrame, ranks: Broadcast) -> DataFrame:
@@ -135,13 +140,20 @@ def _count_tokens(rows: DataFrame, ranks: Broadcast) -> DataFrame:
     return rows.withColumn("n_tokens", batch_udf(count, "long")("role", "text"))
 
 
-def _windows(section: Iterator, budget: Budget) -> Iterator[tuple]:
+def _section_windows(section: Iterator, budget: Budget) -> Iterator[tuple]:
     rows = list(section)
+    start = sum(row.lent for row in rows)
+    system = [_Turn(role="system", **row.system) for row in rows[start : start + 1] if row.system]
+    return _windows(rows, budget, start, system, skipped=rows[0].position)
+
+
+def _windows(
+    rows: Iterable, budget: Budget, start: int = 0, system: Sequence[_Turn] = (), skipped: int = 0
+) -> Iterator[tuple]:
+    """The windows from row ``start`` on, under the ``system`` turn if any. ``skipped`` turns came before the rows."""
+    rows = list(rows)
     turns = [_Turn(row.role, row.text, row.n_tokens) for row in rows]
     sums = list(accumulate((turn.n_tokens for turn in turns), initial=0))
-    start, system, skipped = sum(bool(row.lent) for row in rows), [], rows[0].position or 0
-    if start < len(rows) and rows[start].system:
-        system = [_Turn(role="system", **rows[start].system)]
 
     while start < len(turns):
         if turns[start].role == "system":
@@ -157,7 +169,7 @@ def _windows(section: Iterator, budget: Budget) -> Iterator[tuple]:
             # A question teaches nothing without its answer, so it opens the next window instead.
             stop = max((at + 1 for at in range(start, stop) if turns[at].role == "assistant"), default=stop)
 
-        yield rows[0].conv_id, skipped + start, *_render(system + history, turns[start:stop], budget)
+        yield rows[0].conv_id, skipped + start, *_render([*system, *history], turns[start:stop], budget)
         system = [turn for turn in turns[start:stop] if turn.role == "system"][-1:] or system
         start = stop
 

@@ -102,6 +102,19 @@ def map_rows(df: DataFrame, function: Callable[[Iterator], Iterable[tuple]], sch
     return df.mapInArrow(apply, schema)
 
 
+def map_runs(
+    df: DataFrame, keys: Sequence[str], function: Callable[[Iterator], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Stream each run of neighbouring rows with equal keys through ``function``, without a shuffle."""
+    key_of = attrgetter(*keys)
+
+    def each_run(rows: Iterator) -> Iterator[tuple]:
+        for _, run in itertools.groupby(rows, key_of):
+            yield from function(run)
+
+    return map_rows(df, each_run, schema)
+
+
 def map_groups(
     df: DataFrame,
     keys: Sequence[str],
@@ -110,10 +123,4 @@ def map_groups(
     schema: str,
 ) -> DataFrame:
     """Stream each group's rows through ``function`` in order. No group is held in memory unless it does so."""
-    key_of = attrgetter(*keys)
-
-    def each_group(rows: Iterator) -> Iterator[tuple]:
-        for _, group in itertools.groupby(rows, key_of):
-            yield from function(group)
-
-    return map_rows(df.repartition(*keys).sortWithinPartitions(*keys, *order), each_group, schema)
+    return map_runs(df.repartition(*keys).sortWithinPartitions(*keys, *order), keys, function, schema)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from casetally.llm.byte_bpe import encode_texts
 from casetally.llm.chat_template import parse_turns, unescape
+from casetally.llm.chat_windows import Budget, format_conversations
 from casetally.llm.chunk_dedup import remove_repeated_chunks
 from casetally.llm.decontamination import decontaminate
-from casetally.llm.frames import checkpoint, map_groups, store
+from casetally.llm.frames import checkpoint, map_runs, store
 from casetally.llm.near_duplicates import group_near_duplicates
 from casetally.llm.quality_rules import judge_quality
 from casetally.llm.suffix_dedup import remove_repeated_strings
@@ -125,13 +126,13 @@ def token_round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     )
 
 
-def conversation_digests(windows: DataFrame) -> DataFrame:
-    """Read formatted windows back, and digest each conversation's turns and the text under its loss mask."""
+def conversation_digests(rows: DataFrame, budget: Budget = Budget(), tokenizer_dir: str | None = None) -> DataFrame:
+    """Format turns as windows, read those back, and digest each conversation's turns and the text under its mask."""
 
-    def digest(rows: Iterator) -> Iterator[tuple]:
+    def digest(windows: Iterator) -> Iterator[tuple]:
         turns, loss = hashlib.sha256(), hashlib.sha256()
         n_turns = loss_chars = formatted_chars = n_windows = 0
-        for window in rows:
+        for window in windows:
             for role, text in list(parse_turns(window.text))[window.n_context_turns :]:
                 turns.update(f"{role}\n{text}\n".encode())
                 n_turns += 1
@@ -146,7 +147,8 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
         conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long,
         n_windows long
     """
-    return map_groups(windows, ["conv_id"], ["first_turn"], digest, schema)
+    formatted = format_conversations(rows, tokenizer_file(BYTE_RANKS, tokenizer_dir), budget, together=True)
+    return map_runs(formatted, ["conv_id"], digest, schema)
 
 
 def _removal_counts() -> list[Column]:

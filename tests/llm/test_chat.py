@@ -1,5 +1,6 @@
 """The chat template and budgeted windows. All conversations are made up for the test."""
 
+import hashlib
 import random
 
 import pytest
@@ -8,11 +9,12 @@ from hypothesis import strategies as st
 
 from casetally.llm.chat_template import CONTROL_STRINGS, escape, parse_turns, split_markers, turn_parts, unescape
 from casetally.llm.chat_windows import Budget, format_conversations
-from casetally.llm.queries import BYTE_RANKS, SCHEMAS
+from casetally.llm.queries import BYTE_RANKS, SCHEMAS, conversation_digests
 from casetally.llm.vocabulary import tokenizer_file
 from casetally.session import small_table
 from tests.llm.support import AWKWARD_TEXTS, prose, with_clashing_columns
 from tests.llm.test_byte_bpe import library_encoding
+from tests.support import rows
 
 HOSTILE = st.lists(st.sampled_from([*CONTROL_STRINGS, *"<[\\/]>s\n", "INST", "/s>", "ROLE]"]), max_size=8).map("".join)
 
@@ -75,6 +77,22 @@ def test_a_long_conversation_keeps_every_promise(spark, scattered, section_windo
     assert done == len(said)
 
 
+def test_short_and_sectioned_conversations_are_each_digested_once_and_in_order(spark, scattered):
+    def sha256(texts) -> str:
+        return hashlib.sha256("".join(texts).encode()).hexdigest()
+
+    lengths = {None: 90, **{conv_id: 120 if conv_id % 10 == 0 else 1 + conv_id % 6 for conv_id in range(40)}}
+    turns, expected = [], []
+    for conv_id, length in lengths.items():
+        said = [("assistant" if at % 2 else "user", f"{conv_id} {at}") for at in range(length)]
+        turns += [(conv_id, at, *turn) for at, turn in enumerate(said)]
+        answers = [text for role, text in said if role == "assistant"]
+        expected.append((conv_id, length, sha256(f"{role}\n{text}\n" for role, text in said), sha256(answers)))
+    table = small_table(spark, turns, SCHEMAS["conversations"]).repartition(5)
+    digests = conversation_digests(table, Budget(20, 1, 6, section_windows=10))
+    assert rows(digests, "conv_id", "n_turns", "turns_sha256", "loss_sha256") == expected
+
+
 def test_a_turn_that_is_one_enormous_run_is_kept_whole(spark):
     texts = ["a" * 1_200_000, " " * 1_200_000]
     windows = windows_of(spark, [(1, at, "assistant", text) for at, text in enumerate(texts)])
