@@ -30,6 +30,7 @@ from casetally.llm.arrays import text_slices
 from casetally.llm.components import connected_components
 from casetally.llm.frames import attach, batch_udf, checkpoint, map_groups, store, with_fields
 from casetally.llm.set_sketch import SetSketch, shingle_sets
+from casetally.llm.skew import join_groups
 from casetally.operators.evaluation import broadcast_if_small
 
 # A block of fewer shingles is not worth the fixed cost of a tile.
@@ -84,14 +85,11 @@ def group_near_duplicates(docs: DataFrame, search: NearDuplicateSearch = NearDup
     texts = docs.select(ids[0].alias("doc_id"), ids[1].alias("version"), "text")
     sketches = store(sketch_documents(texts, search).drop("text"))
     linkable = sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL")
-    first = F.min(F.struct("doc_id", "version", "n_shingles", "registers"))
-    sets = checkpoint(linkable.groupBy("set_digest").agg(first.alias("first")).select("set_digest", "first.*"))
-    copies = linkable.select("set_digest", F.col("doc_id").alias("a")).join(sets, "set_digest")
+    sets, copies = _fold_copies(linkable)
 
     members = _bucket_members(sets, search)
     needed = checkpoint(
-        sets.drop("set_digest")
-        .join(members.select("doc_id").distinct(), "doc_id")
+        sets.join(members.select("doc_id").distinct(), "doc_id")
         .join(texts, ["doc_id", "version"])
         .dropDuplicates(["doc_id", "version"])
     )
@@ -103,7 +101,7 @@ def group_near_duplicates(docs: DataFrame, search: NearDuplicateSearch = NearDup
         return map_groups(with_texts, _TILE, ["block", "doc_id"], partial(_verify, search=search), "a long, b long")
 
     stars = _star_tiles(members.withColumn("component", F.col("doc_id")), search)
-    components = connected_components(links_in(stars).union(copies.select("a", "doc_id")))
+    components = connected_components(links_in(stars).union(copies))
     unsettled = _unsettled(_followers(members, components), needed.drop("registers"), search)
     if not unsettled.isEmpty():
         components = _joined(components, links_in(_star_tiles(unsettled, search)))
@@ -134,6 +132,16 @@ def sketch_documents(docs: DataFrame, search: NearDuplicateSearch = NearDuplicat
     return with_fields(docs, batch_udf(sketch, "n_shingles long, set_digest binary, registers binary")("text"))
 
 
+def _fold_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first document with each shingle set, and the links to it from the others with that set."""
+    first = F.min(F.struct("doc_id", "version", "n_shingles", "registers"))
+    folded = sketches.groupBy("set_digest").agg(first.alias("first"), F.count("*").alias("size"))
+    sets = checkpoint(folded.select("set_digest", "size", "first.*"))
+    copied = sets.filter("size > 1").select("set_digest", "size", F.col("doc_id").alias("b"))
+    links = join_groups(sketches.select("set_digest", F.col("doc_id").alias("a")), copied, "set_digest", "a")
+    return sets.drop("set_digest", "size"), links.select("a", "b")
+
+
 def _bucket_members(sets: DataFrame, search: NearDuplicateSearch) -> DataFrame:
     """The members of all buckets of several sets, each with its bucket's ``size`` and first member, the ``leader``."""
     width = 2 * search.band_registers
@@ -142,7 +150,7 @@ def _bucket_members(sets: DataFrame, search: NearDuplicateSearch) -> DataFrame:
     bands = sets.select("doc_id", weight.alias("weight"), F.posexplode(F.array(*keys)).alias("band", "bucket"))
     shared = bands.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("leader")).filter("size > 1")
     # Few rows survive the join, and those of a large bucket lie together, so they are spread out again.
-    return checkpoint(bands.join(checkpoint(shared).hint("shuffle_hash"), "bucket").repartition("doc_id"))
+    return checkpoint(join_groups(bands, checkpoint(shared), "bucket", "doc_id").repartition("doc_id"))
 
 
 def _star_tiles(members: DataFrame, search: NearDuplicateSearch) -> DataFrame:
