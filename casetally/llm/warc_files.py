@@ -69,7 +69,9 @@ def write_archives(
         .drop("copies")
     )
     write = partial(_write_partition, folder=folder, date=date, archive_bytes=archive_bytes, level=level)
-    archives = checkpoint(map_rows(captures.join(originals, "sha1", "left"), write, _ARCHIVES))
+    # In a fixed order, all attempts of a task put a page into the same archive, so their files can stand side by side.
+    ordered = captures.join(originals, "sha1", "left").sortWithinPartitions("sha1", "page_id", "url")
+    archives = checkpoint(map_rows(ordered, write, _ARCHIVES))
     touch(f"{folder}/_SUCCESS")
     return archives
 

@@ -56,6 +56,17 @@ def test_pages_come_back_as_whole_transactions(spark, tmp_path):
     assert (request.first_line, request.fields) == ("GET /p?q HTTP/1.1", {"host": "c.example"})
 
 
+def test_a_task_writes_the_same_archives_in_whatever_order_its_pages_come(spark, tmp_path):
+    pages = [(at, f"http://a.example/{at}", prose(at % 7, 400)) for at in range(20)]
+    attempts = []
+    for name, arrived in ("first", pages), ("second", pages[::-1]):
+        table = store(small_table(spark, arrived, SCHEMAS["pages"]).coalesce(1))
+        write_archives(table, str(tmp_path / name), FETCHED_AT, archive_bytes=4000)
+        attempts.append({file.name: file.read_bytes() for file in (tmp_path / name).glob("*.warc.gz")})
+    assert len(attempts[0]) > 2
+    assert attempts[0] == attempts[1]
+
+
 def test_links_in_any_direction_and_across_archives(spark, tmp_path):
     http = "Content-Type: application/http;\r\n msgtype=response\r\n"
     answer = record("response", "<a>", "<ask-a>", block="HTTP/1.0 404 No\nVia: 1\nVIA: 2\n\nbody", more=http)
