@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetally.llm.frames import checkpoint, store
+from casetally.llm.frames import checkpoint
 from casetally.operators.evaluation import broadcast_if_small
 
 # The types of record that hold what a fetch brought back.
 _ANSWERS = ("response", "revisit", "resource")
+# A link leads from the record of the higher rank to that of the lower, whichever of the two holds it.
+_ANSWER, _REQUEST, _METADATA = range(3)
 
 
 def assemble_captures(records: DataFrame, part_records: int = 1000) -> DataFrame:
@@ -30,10 +32,10 @@ def assemble_captures(records: DataFrame, part_records: int = 1000) -> DataFrame
     place = F.concat_ws("#", "archive", "position")
     records = records.withColumn("record_id", F.coalesce("record_id", place))
     records = records.filter(F.col("record_type").isin(*_ANSWERS, "request", "metadata"))
-    linked = store(_linked_records(records))
+    linked = checkpoint(_linked_records(records))
     sizes = linked.groupBy("capture_id").agg(F.ceil(F.count("*") / part_records).alias("parts"))
     crowded = broadcast_if_small(checkpoint(sizes.filter("parts > 1")))
-    placed = linked.join(crowded, "capture_id", "left").withColumn("part", F.pmod(F.xxhash64("record_id"), "parts"))
+    placed = linked.join(crowded, "capture_id", "left").withColumn("part", F.pmod(F.xxhash64("member"), "parts"))
 
     def of_type(*types: str) -> Column:
         return F.when(F.col("record.record_type").isin(*types), F.col("record"))
@@ -42,7 +44,7 @@ def assemble_captures(records: DataFrame, part_records: int = 1000) -> DataFrame
         records.select("record_id", F.struct("*").alias("record"))
         .groupBy("record_id")
         .agg(F.min_by("record", F.struct("record.archive", "record.position")).alias("record"))
-        .join(placed, "record_id", "left")
+        .join(placed, (F.col("record_id") == F.col("member")) & F.isnull(of_type(*_ANSWERS)), "left")
         .groupBy(F.coalesce("capture_id", "record_id").alias("capture_id"), F.zeroifnull("part").alias("part"))
         .agg(
             F.any_value(of_type(*_ANSWERS), True).alias("response"),
@@ -64,23 +66,31 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
 
 
 def _linked_records(records: DataFrame) -> DataFrame:
-    """The ``capture_id`` of each request and metadata record that belongs with another record."""
-    is_answer, is_request = F.col("record_type").isin(*_ANSWERS), F.col("record_type") == "request"
-    answers, requests = (records.filter(kind).select("record_id") for kind in (is_answer, is_request))
-    pointers = records.select("record_id", F.explode("concurrent_to").alias("other"))
-    links = pointers.union(pointers.select("other", "record_id"))
-
-    to_answers = links.join(answers.toDF("other"), "other", "left_semi")
-    direct = to_answers.groupBy("record_id").agg(F.min("other").alias("direct"))
-    followed = requests.join(direct, "record_id", "left").select("record_id", F.coalesce("direct", "record_id"))
+    """The ``capture_id`` of each ``member``, a request or metadata record that belongs with another record."""
+    kind = F.col("record_type")
+    rank = F.when(kind == "metadata", _METADATA).when(kind == "request", _REQUEST).otherwise(_ANSWER)
+    pointers = records.select("record_id", rank.alias("rank"), F.explode("concurrent_to").alias("other"))
+    targets = records.groupBy(F.col("record_id").alias("other")).agg(F.min(rank).alias("other_rank"))
+    holds_it = F.col("rank") > F.col("other_rank")
+    links = checkpoint(
+        pointers.join(targets.hint("shuffle_hash"), "other")
+        .filter("rank != other_rank")
+        .select(
+            F.when(holds_it, F.col("record_id")).otherwise(F.col("other")).alias("member"),
+            F.when(holds_it, F.col("other")).otherwise(F.col("record_id")).alias("leader"),
+            (F.least("rank", "other_rank") == _REQUEST).alias("to_request"),
+        )
+    )
+    direct = links.filter("NOT to_request").groupBy("member").agg(F.min("leader").alias("capture_id"))
+    if links.filter("to_request").isEmpty():
+        return direct
     indirect = (
-        links.join(followed.toDF("other", "capture").distinct(), "other")
-        .groupBy("record_id")
-        .agg(F.min("capture").alias("indirect"))
-        .join(requests, "record_id", "left_anti")
+        links.filter("to_request")
+        .join(direct.toDF("leader", "answer"), "leader", "left")
+        .groupBy("member")
+        .agg(F.min(F.coalesce("answer", "leader")).alias("capture_id"))
     )
-    either = direct.join(indirect, "record_id", "full").join(answers, "record_id", "left_anti")
-    return either.select("record_id", F.coalesce("direct", "indirect").alias("capture_id"))
+    return direct.union(indirect.join(direct, "member", "left_anti"))
 
 
 def _in_archive_order(record: Column) -> Column:

@@ -2,7 +2,6 @@
 
 import hashlib
 import itertools
-import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
@@ -135,12 +134,16 @@ def _write_partition(pages: Iterator, folder: str, date: str, archive_bytes: int
         yield name, count, size
 
 
+def _record_ids(sha1: str, date: str, page_id: int | None, url: str | None) -> list[str]:
+    """The ids of a page's request, response and metadata: UUIDs of the free-form version 8, from one digest."""
+    digits = hashlib.sha1(ascii((sha1, date, page_id, url)).encode()).hexdigest()
+    stem = f"{digits[:8]}-{digits[8:12]}-8{digits[12:15]}-8{digits[15:18]}-{digits[18:29]}"
+    return [f"<urn:uuid:{stem}{number}>" for number in "012"]
+
+
 def _transaction(page, date: str) -> Iterator[tuple[dict, bytes]]:
     """The headers and blocks of one page's records. Their ids follow from the page, so a revisit can name one."""
 
-    def record_id(kind: str, page_id: int | None, url: str | None) -> str:
-        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, ascii((kind, page_id, url, page.sha1, date))).urn}>"
-
     def header(kind: str, own_id: str, content_type: str) -> dict:
         return {
             "WARC-Type": kind,
@@ -151,7 +154,7 @@ def _transaction(page, date: str) -> Iterator[tuple[dict, bytes]]:
         }
 
     uri = page.url and quote(page.url, safe=_URI_CHARACTERS)
-    request, response, metadata = (record_id(kind, page.page_id, page.url) for kind in ("request", "response", "meta"))
+    request, response, metadata = _record_ids(page.sha1, date, page.page_id, page.url)
     concurrent = {"WARC-Concurrent-To": response}
 
     host, _, path = (uri or "").partition("#")[0].split("//", 1)[-1].partition("/")
@@ -162,7 +165,7 @@ def _transaction(page, date: str) -> Iterator[tuple[dict, bytes]]:
     answer = b"HTTP/1.1 200 OK\r\n" + format_fields(head) + b"\r\n"
     fields = header("response", response, "application/http; msgtype=response")
     fields["WARC-Payload-Digest"] = f"sha1:{page.sha1}"
-    original = record_id("response", **page.original) if page.original else response
+    original = _record_ids(page.sha1, date, **page.original)[1] if page.original else response
     if original == response:
         yield fields, answer + page.payload
     else:

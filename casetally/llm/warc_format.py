@@ -1,7 +1,9 @@
 """The syntax of WARC 1.1 records (ISO 28500)."""
 
-import gzip
 import io
+import itertools
+import re
+import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
@@ -10,6 +12,11 @@ import pyarrow as pa
 Fields = list[tuple[str, str]]
 
 _GZIP_MAGIC = b"\x1f\x8b"
+# Added to the bits of its window, this makes zlib write a gzip member.
+_AS_GZIP = 16
+# Shorter records are mostly ids, which hardly shrink, so their members are stored without compression.
+_SHORTEST_DEFLATED = 512
+_FOLD = re.compile(r"\r?\n[ \t]+")
 
 
 def format_fields(fields: Mapping[str, object]) -> bytes:
@@ -20,19 +27,21 @@ def format_fields(fields: Mapping[str, object]) -> bytes:
 def format_record(fields: Mapping[str, object], block: bytes, level: int) -> bytes:
     """A record as a gzip member of its own, so that a reader can start at any record."""
     header = format_fields({**fields, "Content-Length": len(block)})
-    return gzip.compress(b"".join((b"WARC/1.1\r\n", header, b"\r\n", block, b"\r\n\r\n")), level, mtime=0)
+    record = b"".join((b"WARC/1.1\r\n", header, b"\r\n", block, b"\r\n\r\n"))
+    # Tables for the full window take longer to set up than a small record takes to compress.
+    bits = min(max(len(record).bit_length(), 9), zlib.MAX_WBITS)
+    effort = level if len(record) >= _SHORTEST_DEFLATED else 0
+    packer = zlib.compressobj(effort, wbits=_AS_GZIP + bits, memLevel=bits - 7)
+    return packer.compress(record) + packer.flush()
 
 
 def parse_fields(content: bytes) -> Fields:
     """Names, in lower case, and values. A line that begins with white space continues the one before."""
-    fields: Fields = []
-    for line in content.decode(errors="replace").split("\n"):
-        name, colon, value = line.partition(":")
-        if fields and line.startswith((" ", "\t")):
-            fields[-1] = (fields[-1][0], f"{fields[-1][1]} {line.strip()}")
-        elif colon:
-            fields.append((name.strip().lower(), value.strip(" \t\r")))
-    return fields
+    text = content.decode(errors="replace")
+    if "\n " in text or "\n\t" in text:
+        text = _FOLD.sub(" ", text)
+    lines = [line.partition(":") for line in text.split("\n")]
+    return [(name.strip().lower(), value.strip(" \t\r")) for name, colon, value in lines if colon]
 
 
 def parse_http(block: bytes) -> tuple[str, Fields, bytes]:
@@ -61,7 +70,5 @@ def parse_records(file: pa.NativeFile) -> Iterator[tuple[Fields, bytes]]:
 
 
 def _header_lines(stream: BinaryIO) -> bytes:
-    lines = []
-    while (line := stream.readline()) not in (b"\r\n", b"\n", b""):
-        lines.append(line)
-    return b"".join(lines)
+    """The lines before the next blank one, which is consumed too."""
+    return b"".join(itertools.takewhile(bytes.strip, stream))
