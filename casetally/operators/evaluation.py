@@ -1,9 +1,18 @@
 """Ways to steer how Spark does its work. None of them changes a result."""
 
+import math
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casetally.functions.predicates import is_among
+
 MAX_BROADCAST_ROWS = 500_000
+ROWS_PER_TASK = 500_000
+# Fewer rows than this are not worth a task of their own, even if a core is idle.
+_LEAST_ROWS_PER_TASK = 10_000
+_SAMPLED_ROWS_PER_TASK = 50
 
 
 def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -21,6 +30,34 @@ def use_all_cores(scan: DataFrame, unique_key: str) -> DataFrame:
     return scan.repartition(cores, unique_key) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def deal(df: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle by ``keys`` into so many partitions that each gets about :data:`ROWS_PER_TASK` of ``row_count`` rows.
+
+    Spark sizes tasks by compressed bytes, and so gives one of them millions of narrow rows to sort and group.
+    """
+    busy_cores = min(df.sparkSession.sparkContext.defaultParallelism, row_count // _LEAST_ROWS_PER_TASK)
+    return df.repartition(max(math.ceil(row_count / ROWS_PER_TASK), busy_cores, 2), *keys)
+
+
+def aggregate_dealt(
+    df: DataFrame, keys: Sequence[str], row_count: int, aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply an aggregation that merges few rows, and groups by ``keys`` at least, to the partitions of :func:`deal`.
+
+    Started before the shuffle, it would hold a whole split of the scan in memory for next to no gain. That pays only
+    for keys with more rows than suit one task, so their rows are aggregated in that way. A sample finds such keys;
+    it decides which way a row takes, and every row takes one.
+    """
+    hashed = df.withColumn("_key_hash", F.xxhash64(*keys))
+    crowded = []
+    if row_count > 2 * ROWS_PER_TASK:
+        sizes = hashed.sample(_SAMPLED_ROWS_PER_TASK / ROWS_PER_TASK, seed=0).groupBy("_key_hash").count()
+        crowded = [row[0] for row in sizes.filter(F.col("count") > _SAMPLED_ROWS_PER_TASK).collect()]
+    is_crowded = is_among("_key_hash", crowded)
+    few, many = (hashed.filter(chosen).drop("_key_hash") for chosen in (~is_crowded, is_crowded))
+    return aggregate(deal(few, keys, row_count)).unionByName(aggregate(many))
+
+
 def broadcast_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Count a stored table of narrow rows, and have joins broadcast it if it is small.
 

@@ -1,7 +1,7 @@
 """The global feed reduced to one row per state or place and day, which most analyses start from.
 
-Unlike the panel, these keep all countries under their names as written. Each is an aggregation that Spark
-starts before the shuffle, so a state or place with a large share of the rows weighs on no single task.
+Unlike the panel, these keep all countries under their names as written. A state or place with a large share of
+the rows weighs on no single task: its days are spread, and a day with very many rows is reduced before the shuffle.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from casetally.functions.predicates import none_null
 from casetally.names import MEASURES, NATIONAL, PLACE, PLACE_DAY, STATE, STATE_DAY
 from casetally.operators.cleaning import dedupe_rows
 from casetally.operators.combining import sum_by
+from casetally.operators.evaluation import deal
 from casetally.operators.series import last_rows, to_increments
 
 
@@ -45,11 +46,18 @@ def place_reports(reports: DataFrame) -> DataFrame:
     return reports.filter(none_null(["place_id", "confirmed"]))
 
 
-def place_days(reports: DataFrame) -> DataFrame:
+def greatest_counts(reports: DataFrame) -> DataFrame:
     """Each place's cumulative ``confirmed`` per day. Of several versions, the greatest counts."""
     return place_reports(reports).groupBy(*PLACE_DAY).agg(F.max("confirmed").alias("confirmed"))
 
 
+def place_days(reports: DataFrame) -> DataFrame:
+    """:func:`greatest_counts` for steps along each place's series, in tasks that do not grow with the feed."""
+    row_count = reports.count()
+    # Spark leaves out the second shuffle unless some place has very many rows.
+    return deal(aggregate_dealt(place_reports(reports), PLACE, row_count, greatest_counts), PLACE, row_count)
+
+
 def place_new_cases(reports: DataFrame) -> DataFrame:
     """:func:`place_days` as increments, with ``confirmed_cumulative`` alongside."""
     return to_increments(place_days(reports), PLACE, ["confirmed"])

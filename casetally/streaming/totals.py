@@ -10,7 +10,7 @@ from casetally.operators.cleaning import fill_measures
 from casetally.operators.combining import union_all
 from casetally.operators.restating import rows_around_changes
 from casetally.operators.series import along
-from casetally.plans.levels import place_days, place_reports
+from casetally.plans.levels import greatest_counts, place_reports
 from casetally.storage.stored_table import SERIES_PER_BUCKET, StoredTable
 from casetally.streaming.counting import count_once_job, with_digest
 from casetally.streaming.job import StreamJob, each_batch, upsert_job
@@ -51,7 +51,7 @@ def restated_increments(stored: DataFrame, reports: DataFrame) -> DataFrame:
     stored rows next to the new reports are shuffled.
     """
     day, count = F.col("report_date"), F.col("confirmed_cumulative")
-    arrived = place_days(reports).withColumnRenamed("confirmed", "confirmed_cumulative")
+    arrived = greatest_counts(reports).withColumnRenamed("confirmed", "confirmed_cumulative")
     figures = F.struct("previous_date", "confirmed", count)
     nearby = rows_around_changes(stored, place_reports(reports), PLACE)
     # Of a day's stored and new count the greater wins, and on a tie the stored one.

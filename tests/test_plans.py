@@ -63,10 +63,15 @@ def test_the_profile_needs_no_window_and_forces_no_broadcast(plan_of):
     assert not re.search("Window|Broadcast", plan_of("state_profile"))
 
 
-def test_place_series_read_three_columns_and_are_reduced_before_the_shuffle(plan_of):
+def test_place_series_read_three_columns_and_are_reduced_before_the_shuffle(plan_of, monkeypatch):
     plan = plan_of("stale_count_runs")
     assert "ReadSchema: struct<report_date:date,place_id:bigint,confirmed:bigint>" in plan
-    assert plan.count("Exchange") == 2
+    assert plan.count("Exchange") == 1
+    assert "partial_max" not in plan.rsplit("Exchange", 1)[1]
+    # Only places with more rows than suit one task are reduced that early.
+    monkeypatch.setattr("casetally.operators.evaluation.ROWS_PER_TASK", 100)
+    plan = plan_of("stale_count_runs")
+    assert plan.count("Exchange") == 3
     assert "partial_max" in plan.rsplit("Exchange", 1)[1]
 
 
