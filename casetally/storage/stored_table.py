@@ -88,9 +88,12 @@ class StoredTable:
         change = self._fit_buckets(self._stage(rows, self._shard, buckets=1))
         self._publish(change, change.upserts)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` as a shard of their own. This is for tables that take no merges."""
-        change = self._stage(rows, F.lit(len(self._versions)), buckets=1)
+    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add ``rows`` as a shard of their own. This is for tables that take no merges.
+
+        Without ``rebalance``, each of their partitions becomes a file as it is, which saves a shuffle.
+        """
+        change = self._stage(rows, F.lit(len(self._versions)), buckets=1, rebalance=rebalance)
         self._publish(change, self._layout(change.number)[0] | change.upserts)
 
     def merge(self, rows: DataFrame, keys: Sequence[str], delete: Column | None = None) -> None:
@@ -130,10 +133,13 @@ class StoredTable:
     def _shard_name(self, shard: Column, buckets: int) -> Column:
         return F.concat_ws("-", shard, self._bucket(buckets))
 
-    def _stage(self, rows: DataFrame, shard: Column, buckets: int, delete: Column | None = None) -> _Change:
+    def _stage(
+        self, rows: DataFrame, shard: Column, buckets: int, delete: Column | None = None, rebalance: bool = True
+    ) -> _Change:
         number, folder = len(self._versions), f"data/{uuid.uuid4().hex}"
         deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
-        self._write(rows, f"{folder}/changes", {"deleted": deleted, "shard": self._shard_name(shard, buckets)})
+        layout = {"deleted": deleted, "shard": self._shard_name(shard, buckets)}
+        self._write(rows, f"{folder}/changes", layout, rebalance)
         upserts, deletes = (self._shards_in(f"{folder}/changes/deleted={flag}") for flag in ("false", "true"))
         return _Change(number, folder, buckets, upserts, deletes)
 
@@ -165,11 +171,11 @@ class StoredTable:
         record = {"changes": f"{change.folder}/changes", "buckets": change.buckets, "shards": shards}
         self._versions.add(change.number, record)
 
-    def _write(self, rows: DataFrame, folder: str, layout: dict[str, Column]) -> None:
+    def _write(self, rows: DataFrame, folder: str, layout: dict[str, Column], rebalance: bool = True) -> None:
         laid_out = rows.withColumns(layout)
         # Rebalancing gives a small shard one file and splits a large one over many tasks. Without adaptive
         # execution, as in the batches of a stateful stream, it would not split.
-        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        if rebalance and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             laid_out = laid_out.hint("rebalance", "shard")
         laid_out.write.partitionBy(*layout).parquet(f"{self._uri}/{folder}")
 

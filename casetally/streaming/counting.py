@@ -2,18 +2,19 @@
 
 No watermark may forget a row, so Spark's state would grow into a copy of the feed. Instead, each counted row is
 appended to a table as a digest of 32 bytes beside the few columns that are summed. A batch reads that table only for
-the days that it has rows for, and its own copies collapse before any shuffle.
+the days that it has rows for. Digests do not compress, so one shuffle finds its own copies and the known rows alike.
 """
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions.calendar import month_number
 from casetally.functions.predicates import is_among
-from casetally.operators.cleaning import dedupe_rows
-from casetally.operators.combining import enrich
+from casetally.operators.combining import union_all
+from casetally.operators.evaluation import aggregate_dealt
 from casetally.storage.stored_table import StoredTable
 from casetally.streaming.job import StreamJob, each_batch
 
@@ -30,6 +31,20 @@ def with_digest(rows: DataFrame, *kept: str) -> DataFrame:
     return rows.select(*kept, F.unhex(F.sha2(whole, 256)).alias("digest"))
 
 
+def _rows_per_day(rows: DataFrame) -> dict[date, int]:
+    return dict(rows.groupBy("report_date").count().collect())
+
+
+def _new_rows(arrived: DataFrame, known: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """One copy of each row that has arrived and is not known."""
+
+    def mark_known(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*arrived.columns).agg(F.bool_or("known").alias("known"))
+
+    both = union_all(arrived, known.withColumn("known", F.lit(True)))
+    return aggregate_dealt(both, keys, row_count, mark_known).filter(F.isnull("known")).drop("known")
+
+
 def count_once_job(
     rows: DataFrame,
     keys: Sequence[str],
@@ -48,11 +63,17 @@ def count_once_job(
     table = StoredTable(spark, f"{output}/table", schema, month_number("report_date"), series)
 
     def apply(batch: DataFrame) -> None:
-        on_its_days = is_among("report_date", batch.agg(F.collect_set("report_date")).first()[0])
-        known = counted.read().filter(on_its_days).select("digest", F.lit(True).alias("known"))
-        # Spark would push an anti-join below the removal of copies, and so send all copies of a row to one task.
-        counted.append(enrich(dedupe_rows(batch), known, ["digest"]).filter(F.isnull("known")).drop("known"))
-        touched = summarize(counted.read().filter(on_its_days)).join(batch.select(*keys).distinct(), list(keys))
-        table.merge(touched, keys, delete)
+        batch_days = _rows_per_day(batch)
+        known = counted.read().filter(is_among("report_date", batch_days))
+        known_days = _rows_per_day(known)
+        row_count = sum(batch_days.values()) + sum(known_days.values())
+        counted.append(_new_rows(batch, known, keys, row_count), rebalance=False)
+
+        # All sums of a new day are new, so only on known days are the batch's keys needed to pick those it touched.
+        on_new_days = is_among("report_date", batch_days.keys() - known_days.keys())
+        on_known_days = is_among("report_date", known_days)
+        stored, touched = counted.read(), batch.filter(on_known_days).select(*keys).distinct()
+        restated = summarize(stored.filter(on_known_days)).join(touched, list(keys))
+        table.merge(union_all(summarize(stored.filter(on_new_days)), restated), keys, delete)
 
     return StreamJob(table, (each_batch(rows, apply, output),))

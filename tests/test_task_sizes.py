@@ -1,11 +1,15 @@
 """A growing feed makes more tasks, not larger ones. All reports are made up."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from casetally.operators import evaluation
 from casetally.quality import series
-from tests.support import day, rows, table
+from casetally.storage.stored_table import StoredTable
+from casetally.streaming import totals
+from casetally.streaming.job import read_inbox
+from tests.support import arrow_table, day, rows, table
 
 PLACES, DAYS, ROWS_PER_TASK = 120, 10, 100
 
@@ -33,7 +37,57 @@ def reports(spark):
     return table(spark, "global_reports", history())
 
 
+@pytest.fixture
+def plan_of(capsys):
+    def explain(df):
+        df.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Put a file into a table's inbox, and give the inbox's stream."""
+
+    def write_and_read(name, file, records):
+        (tmp_path / name).mkdir(exist_ok=True)
+        pq.write_table(arrow_table(name, records), tmp_path / name / f"{file}.parquet")
+        return read_inbox(spark, str(tmp_path / name), name)
+
+    return write_and_read
+
+
 def test_stale_runs_are_found_for_a_few_places_at_a_time(reports):
     runs = series.find_stale_runs(reports)
     assert rows(runs) == [(place, day(0), day(DAYS - 1), DAYS, 7, None) for place in range(PLACES)]
     assert most_in_a_task(runs, "place_id") * DAYS <= 2 * ROWS_PER_TASK
+
+
+def test_a_batch_shuffles_its_digests_once_and_rewrites_only_its_own_sums(deliver, plan_of, monkeypatch, tmp_path):
+    plans, append = [], StoredTable.append
+
+    def explain_and_append(stored, new_rows, **options):
+        plans.append(plan_of(new_rows))
+        append(stored, new_rows, **options)
+
+    monkeypatch.setattr(StoredTable, "append", explain_and_append)
+    early = history([0, 1])
+    for number, records in enumerate([early, [early[0], early[0] | {"confirmed": 1}, *history([2])]]):
+        job = totals.keep_state_day_totals(deliver("global_reports", number, records), str(tmp_path / "out"))
+        sums = job.catch_up()
+    assert rows(sums, "report_count", "confirmed") == [(1, 7)] * (3 * PLACES - 1) + [(2, 8)]
+    assert job.table.change_log("state string").count() == 3 * PLACES + 1
+    assert [(plan.count("Exchange"), plan.count("Join")) for plan in plans] == [(1, 0), (1, 0)]
+    assert len(list((tmp_path / "out/counted").rglob("*.parquet"))) > len(plans)
+
+
+def test_a_key_with_very_many_rows_is_not_dealt_to_one_task(spark):
+    numbers = spark.range(3000).select(F.least("id", F.lit(1000)).alias("key"))
+
+    def count_by_task(df):
+        return df.withColumn("task", F.spark_partition_id()).groupBy("key", "task").count()
+
+    counts = rows(evaluation.aggregate_dealt(numbers.repartition(10), ["key"], 3000, count_by_task), "count")
+    assert sum(count for count, in counts) == 3000
+    assert max(counts) <= (3 * ROWS_PER_TASK,)
