@@ -17,7 +17,7 @@ from casetally.operators.cleaning import between_dates
 from casetally.operators.combining import enrich
 from casetally.operators.series import along, running_median, within_days
 from casetally.operators.statistics import spread_by
-from casetally.plans.levels import place_days
+from casetally.plans.levels import greatest_counts, place_days
 from casetally.storage.workspace import materialize
 
 LAST_TRAINING_DAY = date(2021, 2, 28)
@@ -114,7 +114,7 @@ def forecast_cases(
     )
     rise = F.col("pace") * F.col("days_ahead") * F.coalesce("kept_pct", F.lit(100.0)) / 100
     never_falling = F.max(F.col("level") + rise).over(along(PLACE, "target_date"))
-    actuals = place_days(between_dates(reports, "report_date", first_target, last_target))
+    actuals = greatest_counts(between_dates(reports, "report_date", first_target, last_target))
     # The model has one row per trend and number of days ahead: a few hundred, however many places there are.
     expected = enrich(targets, F.broadcast(_learn_kept_pace(situations, model.min_precedents)), ["trend", "days_ahead"])
     return enrich(expected, actuals.toDF("place_id", "target_date", "actual"), ["place_id", "target_date"]).select(

@@ -4,9 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from casetally.models import forecast
 from casetally.operators import evaluation
 from casetally.quality import series
 from casetally.storage.stored_table import StoredTable
+from casetally.storage.workspace import materialize
 from casetally.streaming import totals
 from casetally.streaming.job import read_inbox
 from tests.support import arrow_table, day, rows, table
@@ -91,3 +93,17 @@ def test_a_key_with_very_many_rows_is_not_dealt_to_one_task(spark):
     counts = rows(evaluation.aggregate_dealt(numbers.repartition(10), ["key"], 3000, count_by_task), "count")
     assert sum(count for count, in counts) == 3000
     assert max(counts) <= (3 * ROWS_PER_TASK,)
+
+
+def test_a_forecast_studies_a_few_places_at_a_time(reports, monkeypatch):
+    largest = []
+
+    def measure_and_materialize(situations):
+        stored = materialize(situations)
+        largest.append(most_in_a_task(stored, "place_id"))
+        return stored
+
+    monkeypatch.setattr(forecast, "materialize", measure_and_materialize)
+    expected = forecast.forecast_cases(reports, last_day=day(DAYS - 2), horizon=1)
+    assert rows(expected) == [(place, day(DAYS - 1), 7, 7.0, 7) for place in range(PLACES)]
+    assert max(largest) * (DAYS - 1) <= 2 * ROWS_PER_TASK
