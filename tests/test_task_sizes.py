@@ -107,3 +107,15 @@ def test_a_forecast_studies_a_few_places_at_a_time(reports, monkeypatch):
     expected = forecast.forecast_cases(reports, last_day=day(DAYS - 2), horizon=1)
     assert rows(expected) == [(place, day(DAYS - 1), 7, 7.0, 7) for place in range(PLACES)]
     assert max(largest) * (DAYS - 1) <= 2 * ROWS_PER_TASK
+
+
+def test_corrupt_points_are_dropped_for_a_few_places_at_a_time(spark, reports):
+    verdicts = [(0, 0, True), (0, 3, True), (1, 0, True), (1, 0, False), (2, DAYS, True)]
+    reviews = [
+        {"review_id": number, "place_id": place, "report_date": day(offset), "corrupt": corrupt}
+        for number, (place, offset, corrupt) in enumerate(verdicts)
+    ]
+    kept = series.without_corrupt_points(reports, table(spark, "point_reviews", reviews))
+    points = rows(kept)
+    assert (len(points), points[0]) == (PLACES * DAYS - 2, (0, day(1), 7, 0, 7))
+    assert most_in_a_task(kept.filter("confirmed_bridged >= 0"), "place_id") * DAYS <= 2 * ROWS_PER_TASK
