@@ -4,6 +4,9 @@ Unlike the panel, these keep all countries under their names as written. A state
 the rows weighs on no single task: its days are spread, and a day with very many rows is reduced before the shuffle.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +15,17 @@ from casetally.functions.predicates import none_null
 from casetally.names import MEASURES, NATIONAL, PLACE, PLACE_DAY, STATE, STATE_DAY
 from casetally.operators.cleaning import dedupe_rows
 from casetally.operators.combining import sum_by
-from casetally.operators.evaluation import deal
+from casetally.operators.evaluation import aggregate_dealt, deal
 from casetally.operators.series import last_rows, to_increments
 
 
-def distinct_reports(reports: DataFrame, copies: str | None = None) -> DataFrame:
-    """The feed's distinct rows. A ``note`` may be thousands of characters long, so its digest stands in for it."""
-    return dedupe_rows(reports.withColumn("note", F.unhex(F.sha2("note", 256))), copies)
+def distinct_reports(reports: DataFrame, copies: str | None = None, by: Sequence[str] = STATE_DAY) -> DataFrame:
+    """The feed's distinct rows. A ``note`` may be thousands of characters long, so its digest stands in for it.
+
+    The rows are dealt ``by`` some of their columns, so as a rule grouping them by these takes no further shuffle.
+    """
+    digested = reports.withColumn("note", F.unhex(F.sha2("note", 256)))
+    return aggregate_dealt(digested, by, reports.count(), partial(dedupe_rows, copies=copies))
 
 
 def state_days(reports: DataFrame) -> DataFrame:

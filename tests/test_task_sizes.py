@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from casetally.models import forecast
 from casetally.operators import evaluation
-from casetally.quality import series
+from casetally.quality import feeds, series
 from casetally.storage.stored_table import StoredTable
 from casetally.storage.workspace import materialize
 from casetally.streaming import totals
@@ -119,3 +119,15 @@ def test_corrupt_points_are_dropped_for_a_few_places_at_a_time(spark, reports):
     points = rows(kept)
     assert (len(points), points[0]) == (PLACES * DAYS - 2, (0, day(1), 7, 0, 7))
     assert most_in_a_task(kept.filter("confirmed_bridged >= 0"), "place_id") * DAYS <= 2 * ROWS_PER_TASK
+
+
+def test_the_ledger_holds_no_whole_reports_in_memory_while_it_scans(spark, reports, plan_of):
+    ledger = feeds.row_fates(reports, table(spark, "us_reports", []))
+    assert "Aggregate" not in plan_of(ledger).rsplit("Exchange", 1)[1]
+
+
+def test_the_ledger_counts_rare_and_very_frequent_repeats(spark):
+    first, second, *others = history([-60])
+    reports = table(spark, "global_reports", [first] * 1000 + [second] * 2 + others)
+    ledger = feeds.row_fates(reports, table(spark, "us_reports", []))
+    assert rows(ledger, "fate", "row_count", "confirmed") == [("counted", PLACES, 7 * PLACES), ("repeat", 1000, 7000)]
