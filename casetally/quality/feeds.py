@@ -76,7 +76,7 @@ def conflicting_versions(reports: DataFrame) -> DataFrame:
         return partly_missing | ~F.min(measure).eqNullSafe(F.max(measure))
 
     return (
-        distinct_reports(reports.filter(F.isnotnull("place_id")), "copies")
+        distinct_reports(reports.filter(F.isnotnull("place_id")), "copies", by=PLACE_DAY)
         .groupBy(*PLACE_DAY)
         .agg(
             F.sum("copies").alias("row_count"),

@@ -131,3 +131,11 @@ def test_the_ledger_counts_rare_and_very_frequent_repeats(spark):
     reports = table(spark, "global_reports", [first] * 1000 + [second] * 2 + others)
     ledger = feeds.row_fates(reports, table(spark, "us_reports", []))
     assert rows(ledger, "fate", "row_count", "confirmed") == [("counted", PLACES, 7 * PLACES), ("repeat", 1000, 7000)]
+
+
+def test_versions_are_told_apart_and_compared_in_one_shuffle(spark, plan_of):
+    first, *others = history()
+    reports = table(spark, "global_reports", [first, first, first | {"confirmed": 9}, *others])
+    conflicts = feeds.conflicting_versions(reports)
+    assert plan_of(conflicts).count("Exchange") == 1
+    assert rows(conflicts) == [(0, day(0), 3, 2, 7, 9, 7, True)]
