@@ -19,8 +19,8 @@ from casetally.storage.stored_table import StoredTable
 from casetally.streaming.job import StreamJob, each_batch
 
 
-def with_digest(rows: DataFrame, *kept: str) -> DataFrame:
-    """The columns ``kept``, and a SHA-256 ``digest`` that two rows share only if they are equal in all columns."""
+def digest_of(rows: DataFrame) -> Column:
+    """A SHA-256 digest that two rows share only if they are equal in all columns that ``rows`` have."""
 
     def exact(name: str, kind: str) -> Column:
         # JSON would round a time to milliseconds, and tell -0.0 from 0.0.
@@ -28,7 +28,7 @@ def with_digest(rows: DataFrame, *kept: str) -> DataFrame:
         return forms.get(kind, F.col(name)).alias(name)
 
     whole = F.to_json(F.struct(*[exact(name, kind) for name, kind in rows.dtypes]))
-    return rows.select(*kept, F.unhex(F.sha2(whole, 256)).alias("digest"))
+    return F.unhex(F.sha2(whole, 256))
 
 
 def _rows_per_day(rows: DataFrame) -> dict[date, int]:
@@ -47,19 +47,27 @@ def _new_rows(arrived: DataFrame, known: DataFrame, keys: Sequence[str], row_cou
 
 def count_once_job(
     rows: DataFrame,
+    digest: Column,
     keys: Sequence[str],
+    values: Sequence[str],
     summarize: Callable[[DataFrame], DataFrame],
     output: str,
     delete: Column | None = None,
 ) -> StreamJob:
     """Keep ``summarize`` of the distinct rows in ``<output>/table``, one row per ``keys``, which hold the date.
 
-    ``rows`` come from :func:`with_digest`. A batch sums its keys anew from ``<output>/counted``, so it can be repeated
-    after a stop at any point. A sum for which ``delete`` holds is taken out of the table.
+    Rows are told apart by ``digest``, from :func:`digest_of`, and ``summarize`` gets their ``keys`` and ``values``.
+    A batch sums its keys anew from ``<output>/counted``, so it can be repeated after a stop at any point. A sum for
+    which ``delete`` holds is taken out of the table.
     """
+
+    # As a column of the stream, the digest would be worked out anew in every pass over a batch, needed or not.
+    def digested(reports: DataFrame) -> DataFrame:
+        return reports.select(*keys, *values, digest.alias("digest"))
+
     spark, series = rows.sparkSession, [key for key in keys if key != "report_date"]
-    counted = StoredTable(spark, f"{output}/counted", rows.schema.toNullable().toDDL())
-    schema = summarize(rows).schema.toNullable().toDDL()
+    counted = StoredTable(spark, f"{output}/counted", digested(rows).schema.toNullable().toDDL())
+    schema = summarize(digested(rows)).schema.toNullable().toDDL()
     table = StoredTable(spark, f"{output}/table", schema, month_number("report_date"), series)
 
     def apply(batch: DataFrame) -> None:
@@ -67,7 +75,7 @@ def count_once_job(
         known = counted.read().filter(is_among("report_date", batch_days))
         known_days = _rows_per_day(known)
         row_count = sum(batch_days.values()) + sum(known_days.values())
-        counted.append(_new_rows(batch, known, keys, row_count), rebalance=False)
+        counted.append(_new_rows(digested(batch), known, keys, row_count), rebalance=False)
 
         # All sums of a new day are new, so only on known days are the batch's keys needed to pick those it touched.
         on_new_days = is_among("report_date", batch_days.keys() - known_days.keys())

@@ -9,7 +9,7 @@ from casetally.operators.combining import union_all
 from casetally.plans.panel import US_IDENTITY, from_feed
 from casetally.rules import PANEL_RULES, PanelRules
 from casetally.storage.stored_table import StoredTable
-from casetally.streaming.counting import count_once_job, with_digest
+from casetally.streaming.counting import count_once_job, digest_of
 from casetally.streaming.job import StreamJob, each_batch
 
 THRESHOLDS_PCT = (1, 2, 5, 10)
@@ -67,15 +67,17 @@ def watch_mismatches(
 
     def countable(reports: DataFrame, feed: str) -> DataFrame:
         states = reports.filter((F.col("country") == rules.handover_country) & F.isnotnull("state"))
-        return with_digest(from_feed(states, feed), "feed", *key, "confirmed")
+        return from_feed(states, feed)
 
     def sums(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*key).agg(cases_in(GLOBAL_FEED), cases_in(US_FEED)).dropna()
 
-    both = union_all(countable(global_reports, GLOBAL_FEED), countable(us_reports.select(*US_IDENTITY), US_FEED))
+    global_rows, us_rows = countable(global_reports, GLOBAL_FEED), countable(us_reports.select(*US_IDENTITY), US_FEED)
+    digest = F.when(F.col("feed") == GLOBAL_FEED, digest_of(global_rows)).otherwise(digest_of(us_rows))
+    both = union_all(global_rows, us_rows)
     us_cases = F.col("us_confirmed")
     mismatch = 100 * F.abs(F.col("global_confirmed") - us_cases) > tolerance_pct * F.abs(us_cases)
-    return count_once_job(both, key, sums, output, delete=~mismatch)
+    return count_once_job(both, digest, key, ["feed", "confirmed"], sums, output, delete=~mismatch)
 
 
 def first_crossings(reports: DataFrame, demographics: DataFrame, thresholds_pct: tuple[int, ...]) -> DataFrame:

@@ -12,7 +12,7 @@ from casetally.operators.restating import rows_around_changes
 from casetally.operators.series import along
 from casetally.plans.levels import greatest_counts, place_reports
 from casetally.storage.stored_table import SERIES_PER_BUCKET, StoredTable
-from casetally.streaming.counting import count_once_job, with_digest
+from casetally.streaming.counting import count_once_job, digest_of
 from casetally.streaming.job import StreamJob, each_batch, upsert_job
 
 
@@ -27,8 +27,8 @@ def keep_state_day_totals(reports: DataFrame, output: str) -> StreamJob:
         )
         return fill_measures(totals, MEASURES)
 
-    rows = with_digest(reports.filter(none_null(STATE)), *STATE_DAY, *MEASURES, "received_at")
-    return count_once_job(rows, STATE_DAY, summarize, output)
+    rows = reports.filter(none_null(STATE))
+    return count_once_job(rows, digest_of(rows), STATE_DAY, [*MEASURES, "received_at"], summarize, output)
 
 
 def keep_latest_counts(reports: DataFrame, output: str) -> StreamJob:

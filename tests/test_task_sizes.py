@@ -9,7 +9,7 @@ from casetally.operators import evaluation
 from casetally.quality import feeds, series
 from casetally.storage.stored_table import StoredTable
 from casetally.storage.workspace import materialize
-from casetally.streaming import totals
+from casetally.streaming import counting, monitors, totals
 from casetally.streaming.job import read_inbox
 from tests.support import arrow_table, day, rows, table
 
@@ -139,3 +139,11 @@ def test_versions_are_told_apart_and_compared_in_one_shuffle(spark, plan_of):
     conflicts = feeds.conflicting_versions(reports)
     assert plan_of(conflicts).count("Exchange") == 1
     assert rows(conflicts) == [(0, day(0), 3, 2, 7, 9, 7, True)]
+
+
+def test_a_pass_over_a_batch_of_both_feeds_does_not_digest_its_rows(deliver, plan_of, monkeypatch, tmp_path):
+    monkeypatch.setattr(counting, "each_batch", lambda stream, *_: stream)
+    inboxes = [deliver(name, 0, history([0])) for name in ("global_reports", "us_reports")]
+    (stream,) = monitors.watch_mismatches(*inboxes, str(tmp_path / "out")).writers
+    plan = plan_of(stream)
+    assert (plan.count("StreamingRelation"), plan.count("sha2(")) == (2, 0)
