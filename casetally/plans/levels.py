@@ -29,8 +29,8 @@ def distinct_reports(reports: DataFrame, copies: str | None = None, by: Sequence
 
 
 def state_days(reports: DataFrame) -> DataFrame:
-    """Each state's cumulative measures per day, summed over the feed's distinct rows."""
-    return sum_by(distinct_reports(reports), STATE_DAY, MEASURES)
+    """Each state's cumulative measures per day, summed over the feed's distinct rows and dealt by state."""
+    return deal(sum_by(distinct_reports(reports), STATE_DAY, MEASURES), STATE, reports.count())
 
 
 def state_increments(reports: DataFrame, measures: tuple[str, ...] = ("confirmed",)) -> DataFrame:

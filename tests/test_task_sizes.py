@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from casetally.models import forecast
 from casetally.operators import evaluation
+from casetally.plans import levels
 from casetally.quality import feeds, series
 from casetally.storage.stored_table import StoredTable
 from casetally.storage.workspace import materialize
@@ -147,3 +148,9 @@ def test_a_pass_over_a_batch_of_both_feeds_does_not_digest_its_rows(deliver, pla
     (stream,) = monitors.watch_mismatches(*inboxes, str(tmp_path / "out")).writers
     plan = plan_of(stream)
     assert (plan.count("StreamingRelation"), plan.count("sha2(")) == (2, 0)
+
+
+def test_latest_figures_are_found_for_a_few_states_at_a_time(reports):
+    latest = levels.latest_state_days(reports)
+    assert rows(latest, "report_date", "confirmed") == [(day(DAYS - 1), 7)] * PLACES
+    assert most_in_a_task(latest, "state") * DAYS <= 2 * ROWS_PER_TASK
