@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from casetally.indicators import comparisons
 from casetally.models import forecast
 from casetally.operators import evaluation
 from casetally.plans import levels
@@ -154,3 +155,16 @@ def test_latest_figures_are_found_for_a_few_states_at_a_time(reports):
     latest = levels.latest_state_days(reports)
     assert rows(latest, "report_date", "confirmed") == [(day(DAYS - 1), 7)] * PLACES
     assert most_in_a_task(latest, "state") * DAYS <= 2 * ROWS_PER_TASK
+
+
+def test_curves_are_aligned_for_a_few_states_at_a_time(reports, monkeypatch):
+    largest, spread_by = [], comparisons.spread_by
+
+    def measure_and_spread(aligned, *arguments):
+        largest.append(most_in_a_task(aligned, "state"))
+        return spread_by(aligned, *arguments)
+
+    monkeypatch.setattr(comparisons, "spread_by", measure_and_spread)
+    curves = comparisons.align_curves(reports, threshold=7)
+    assert rows(curves) == [("US", offset, PLACES, 7, 7.0, 7) for offset in range(DAYS)]
+    assert max(largest) * DAYS <= 2 * ROWS_PER_TASK
