@@ -1,11 +1,13 @@
 """A growing feed makes more tasks, not larger ones. All reports are made up."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from casetally.indicators import comparisons
-from casetally.models import forecast
+from casetally.models import curve_fits, forecast
 from casetally.operators import evaluation
 from casetally.plans import levels
 from casetally.quality import feeds, series
@@ -31,6 +33,10 @@ def most_in_a_task(df, key):
     return tasks.agg(F.count_distinct(key).alias("keys")).agg(F.max("keys")).first()[0]
 
 
+def assert_dealt_by_state(plan):
+    assert re.search(rf"hashpartitioning\(country#\d+, state#\d+, {PLACES * DAYS // ROWS_PER_TASK}\)", plan)
+
+
 @pytest.fixture(autouse=True)
 def small_tasks(monkeypatch):
     monkeypatch.setattr(evaluation, "ROWS_PER_TASK", ROWS_PER_TASK)
@@ -168,3 +174,7 @@ def test_curves_are_aligned_for_a_few_states_at_a_time(reports, monkeypatch):
     curves = comparisons.align_curves(reports, threshold=7)
     assert rows(curves) == [("US", offset, PLACES, 7, 7.0, 7) for offset in range(DAYS)]
     assert max(largest) * DAYS <= 2 * ROWS_PER_TASK
+
+
+def test_growth_curves_are_fitted_in_tasks_sized_by_rows(reports, plan_of):
+    assert_dealt_by_state(plan_of(curve_fits.growth_curves(reports)))
