@@ -178,3 +178,9 @@ def test_curves_are_aligned_for_a_few_states_at_a_time(reports, monkeypatch):
 
 def test_growth_curves_are_fitted_in_tasks_sized_by_rows(reports, plan_of):
     assert_dealt_by_state(plan_of(curve_fits.growth_curves(reports)))
+
+
+def test_increments_are_taken_for_a_few_states_at_a_time(reports):
+    rises = levels.state_increments(reports).filter("confirmed > 0")
+    assert rows(rises, "report_date", "confirmed") == [(day(0), 7)] * PLACES
+    assert most_in_a_task(rises, "state") * DAYS <= 2 * ROWS_PER_TASK
