@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from casetally.indicators import comparisons
+from casetally.indicators import comparisons, trends
 from casetally.models import curve_fits, forecast
 from casetally.operators import evaluation
 from casetally.plans import levels
@@ -184,3 +184,7 @@ def test_increments_are_taken_for_a_few_states_at_a_time(reports):
     rises = levels.state_increments(reports).filter("confirmed > 0")
     assert rows(rises, "report_date", "confirmed") == [(day(0), 7)] * PLACES
     assert most_in_a_task(rises, "state") * DAYS <= 2 * ROWS_PER_TASK
+
+
+def test_fatality_is_tracked_in_tasks_sized_by_rows(reports, plan_of):
+    assert_dealt_by_state(plan_of(trends.case_fatality(reports)))
