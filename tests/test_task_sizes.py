@@ -188,3 +188,7 @@ def test_increments_are_taken_for_a_few_states_at_a_time(reports):
 
 def test_fatality_is_tracked_in_tasks_sized_by_rows(reports, plan_of):
     assert_dealt_by_state(plan_of(trends.case_fatality(reports)))
+
+
+def test_latest_figures_hold_no_whole_reports_in_memory_while_they_scan(reports, plan_of):
+    assert "Aggregate" not in plan_of(levels.latest_state_days(reports)).rsplit("Exchange", 1)[1]
