@@ -192,3 +192,7 @@ def test_fatality_is_tracked_in_tasks_sized_by_rows(reports, plan_of):
 
 def test_latest_figures_hold_no_whole_reports_in_memory_while_they_scan(reports, plan_of):
     assert "Aggregate" not in plan_of(levels.latest_state_days(reports)).rsplit("Exchange", 1)[1]
+
+
+def test_incidence_is_summed_in_tasks_sized_by_rows(spark, reports, plan_of):
+    assert_dealt_by_state(plan_of(trends.recent_incidence(reports, table(spark, "demographics", []))))
