@@ -196,3 +196,7 @@ def test_latest_figures_hold_no_whole_reports_in_memory_while_they_scan(reports,
 
 def test_incidence_is_summed_in_tasks_sized_by_rows(spark, reports, plan_of):
     assert_dealt_by_state(plan_of(trends.recent_incidence(reports, table(spark, "demographics", []))))
+
+
+def test_spikes_are_sought_in_tasks_sized_by_rows(reports, plan_of):
+    assert_dealt_by_state(plan_of(series.find_spikes(reports)))
