@@ -20,7 +20,7 @@ def align_curves(reports: DataFrame, threshold: int = 100) -> DataFrame:
     day_zero = F.min(F.when(F.col("confirmed") >= threshold, F.col("report_date"))).over(along(STATE))
     aligned = levels.state_days(reports).withColumn("days_since", F.datediff("report_date", day_zero))
     key = ["country", "days_since"]
-    spread = spread_by(aligned.filter(F.isnotnull("days_since")), key, "confirmed")
+    spread = spread_by(aligned.filter(F.isnotnull("days_since")), key, "confirmed", reports.count())
     return spread.toDF(*key, "state_count", "min_confirmed", "median_confirmed", "max_confirmed")
 
 

@@ -30,13 +30,18 @@ def use_all_cores(scan: DataFrame, unique_key: str) -> DataFrame:
     return scan.repartition(cores, unique_key) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def task_count(df: DataFrame, row_count: int) -> int:
+    """How many tasks get about :data:`ROWS_PER_TASK` of ``row_count`` rows each, or fewer while cores are idle."""
+    busy_cores = min(df.sparkSession.sparkContext.defaultParallelism, row_count // _LEAST_ROWS_PER_TASK)
+    return max(math.ceil(row_count / ROWS_PER_TASK), busy_cores, 2)
+
+
 def deal(df: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     """Shuffle by ``keys`` into so many partitions that each gets about :data:`ROWS_PER_TASK` of ``row_count`` rows.
 
     Spark sizes tasks by compressed bytes, and so gives one of them millions of narrow rows to sort and group.
     """
-    busy_cores = min(df.sparkSession.sparkContext.defaultParallelism, row_count // _LEAST_ROWS_PER_TASK)
-    return df.repartition(max(math.ceil(row_count / ROWS_PER_TASK), busy_cores, 2), *keys)
+    return df.repartition(task_count(df, row_count), *keys)
 
 
 def aggregate_dealt(

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from casetally.operators.evaluation import deal, task_count
 from casetally.storage.workspace import materialize
 
 
@@ -26,6 +27,7 @@ def scan_in_order(
     group_total: Mapping[str, Column] | None = None,
     last_before: Mapping[str, Column] | None = None,
     next_after: Mapping[str, Column] | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add columns that look along ``order``, which must be unique within each group.
 
@@ -37,6 +39,7 @@ def scan_in_order(
         group_total: Columns to add, each the sum of an expression over the whole group, or 0.
         last_before: Columns to add, each the last non-null value of an expression on the earlier rows.
         next_after: Columns to add, each the value of an expression on the next row.
+        row_count: At most how many rows there are. If given, it sets the number of tasks in place of the session.
     """
     totals, wholes, lasts, nexts = total_before or {}, group_total or {}, last_before or {}, next_after or {}
 
@@ -51,10 +54,11 @@ def scan_in_order(
             **{name: F.lead(F.struct(F.col(name).alias("value"))).over(window) for name in nexts},
         }
 
+    tasks = [] if row_count is None else [task_count(df, row_count)]
     # Range bounds come from a sample, so the ranges are stored once for both of their readers.
     ranges = materialize(
         df.withColumns({**totals, **wholes, **lasts, **nexts})
-        .repartitionByRange(*groups, *order)
+        .repartitionByRange(*tasks, *groups, *order)
         .withColumns({"_group": F.struct(*groups) if groups else F.lit(0), "_range": F.spark_partition_id()})
     )
 
@@ -72,6 +76,8 @@ def scan_in_order(
         .select("_group", "_range", *across)
     )
 
+    if row_count is not None:
+        ranges = deal(ranges, ["_group", "_range"], row_count)
     # Only the first and the last group of a range can be cut, so this broadcasts at most two rows per range.
     within = ranges.withColumns(look(Window.partitionBy("_group", "_range").orderBy(*order)))
     return within.join(F.broadcast(carried), ["_group", "_range"], "left").select(

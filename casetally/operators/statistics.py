@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions.numbers import finite, pearson
-from casetally.operators.evaluation import broadcast_if_small
+from casetally.operators.evaluation import broadcast_if_small, deal
 from casetally.operators.ordering import scan_in_order
 from casetally.storage.workspace import materialize
 
@@ -129,14 +129,21 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 50, groups: Seq
     )
 
 
-def spread_by(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+def spread_by(df: DataFrame, keys: Sequence[str], column: str, row_count: int | None = None) -> DataFrame:
     """The ``count``, ``min``, exact ``median`` and ``max`` of a column of counts per key. Nulls are skipped.
 
     Equal values collapse before the shuffle, and the distinct ones are ranked in ranges, so no task sorts a group.
+    Where few values are equal, give an upper bound as ``row_count``: they then collapse after the shuffle, and more
+    rows make more tasks instead of larger ones.
     """
     value, copies = F.col(column), F.col("copies")
-    tiers = df.filter(value.isNotNull()).groupBy(*keys, column).agg(F.count("*").alias("copies"))
-    ranked = scan_in_order(tiers, [column], keys, total_before={"below": copies}, group_total={"size": copies})
+    known = df.filter(value.isNotNull())
+    if row_count is not None:
+        known = deal(known, [*keys, column], row_count)
+    tiers = known.groupBy(*keys, column).agg(F.count("*").alias("copies"))
+    ranked = scan_in_order(
+        tiers, [column], keys, total_before={"below": copies}, group_total={"size": copies}, row_count=row_count
+    )
     touches_middle = (F.col("size") / 2).between(F.col("below"), F.col("below") + copies)
     return ranked.groupBy(*keys).agg(
         F.sum(copies).alias("count"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from casetally.indicators import comparisons, trends
 from casetally.models import curve_fits, forecast
-from casetally.operators import evaluation
+from casetally.operators import evaluation, statistics
 from casetally.plans import levels
 from casetally.quality import feeds, series
 from casetally.storage.stored_table import StoredTable
@@ -176,6 +176,21 @@ def test_curves_are_aligned_for_a_few_states_at_a_time(reports, monkeypatch):
     assert max(largest) * DAYS <= 2 * ROWS_PER_TASK
 
 
+def test_the_medians_of_curves_rank_a_few_counts_at_a_time(spark, monkeypatch):
+    largest, scan_in_order = [], statistics.scan_in_order
+
+    def scan_and_measure(*arguments, **options):
+        ranked = scan_in_order(*arguments, **options)
+        largest.append(most_in_a_task(ranked.filter("below >= 0"), "confirmed"))
+        return ranked
+
+    monkeypatch.setattr(statistics, "scan_in_order", scan_and_measure)
+    unlike = [report | {"confirmed": 100 + number} for number, report in enumerate(history())]
+    curves = comparisons.align_curves(table(spark, "global_reports", unlike))
+    assert rows(curves) == [("US", at, PLACES, 100 + at, 695.0 + at, 1290 + at) for at in range(DAYS)]
+    assert max(largest) <= 4 * ROWS_PER_TASK
+
+
 def test_growth_curves_are_fitted_in_tasks_sized_by_rows(reports, plan_of):
     assert_dealt_by_state(plan_of(curve_fits.growth_curves(reports)))
 
