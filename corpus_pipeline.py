@@ -29,8 +29,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_long_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every string of 400 bytes that occurs more than once. All documents stay, even if emptied."""
-    return _apply(docs, lambda rows: _keep_remainder(remove_repeated_strings(rows)))
+    """Cut out every repeated string of 400 bytes or passage of 50 words. All documents stay, even if emptied."""
+    return _apply(docs, lambda rows: _keep_remainder(remove_repeated_strings(rows, words=50)))
 
 
 def remove_test_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

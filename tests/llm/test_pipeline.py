@@ -62,3 +62,11 @@ def test_a_run_ends_with_the_ids_of_what_is_left(spark, data_dir, given, final):
     library = library_encoding(tokenizer_file(BYTE_RANKS))
     expected = [(doc_id, library.encode_ordinary(text)) for doc_id, text in final]
     assert rows(corpus_pipeline.run(spark, data_dir), "doc_id", "ids") == expected
+
+
+def test_a_repeated_passage_of_fifty_short_words_is_cut(spark, data_dir):
+    fifty, fewer = (" ".join(f"{letter}{at}" for at in range(count)) for letter, count in [("é", 50), ("b", 49)])
+    assert len(fifty.encode()) < 400
+    texts = [f"one {fifty} two", f"{fifty}\nthree", f"four {fewer} five", f"six {fewer}"]
+    cut = corpus_pipeline.cut_long_repeats(spark, documents(spark, list(enumerate(texts))), data_dir)
+    assert rows(cut, "doc_id", "text") == list(enumerate(["one  two", "\nthree", *texts[2:]]))

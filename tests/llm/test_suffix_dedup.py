@@ -2,7 +2,9 @@
 
 import os
 import random
+import re
 from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -35,6 +37,19 @@ def without_repeats(texts: list[str | None], length: int) -> list[bytes | None]:
     return remainders
 
 
+def passage_spans(texts: list[str | None], length: int) -> list[list[tuple[int, int]]]:
+    matches = [list(re.finditer(rb"\S+", (text or "").encode().lower())) for text in texts]
+    sequences = [[word[0] for word in words] for words in matches]
+    windows = [[tuple(words[at : at + length]) for at in range(len(words) - length + 1)] for words in sequences]
+    counts = Counter(window for own in windows for window in own)
+    spans = []
+    for words, own in zip(matches, windows):
+        hit = {at + step for at, window in enumerate(own) if counts[window] > 1 for step in range(length)}
+        passages = [list(run) for is_hit, run in groupby(range(len(words)), hit.__contains__) if is_hit]
+        spans.append([(words[run[0]].start(), words[run[-1]].end()) for run in passages])
+    return spans
+
+
 def check(spark, rows, length, **options):
     result = remove_repeated_strings(documents(spark, rows), length, as_bytes=True, **options)
     assert in_order(result, "remainder") == without_repeats([text for _, text in rows], length)
@@ -96,3 +111,20 @@ def test_cut_characters_leave_valid_text_and_other_columns_stay(spark):
 
 def test_no_documents(spark):
     assert remove_repeated_strings(documents(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("words", [1, 7, 50])
+def test_passages_are_matched_by_their_words_in_many_small_buckets(spark, words):
+    draw = random.Random(words)
+    blocks = [draw.choices(["a", "A", "é", "b\0", "cc"], k=draw.randrange(1, words + 2)) for _ in range(12)]
+    sequences = [sum(draw.choices(blocks, k=draw.randrange(5)), []) for _ in range(60)]
+    texts = ["".join(word + draw.choice([" ", "\n", " \t"]) for word in sequence) for sequence in sequences]
+    rows = [*enumerate(texts), *enumerate(AWKWARD_TEXTS), *[(None, prose(1, 55))] * 2, (None, prose(2, 55))]
+    result = remove_repeated_strings(documents(spark, rows), 10_000, words=words, bucket_bytes=200 * words)
+    assert in_order(result, "removed_spans") == passage_spans([text for _, text in rows], words)
+
+
+def test_long_texts_with_too_few_words_hold_no_passage(spark):
+    texts = [" " * 300, prose(1, 30), prose(1, 30), prose(1, 30), "\n" * 300]
+    result = remove_repeated_strings(documents(spark, list(enumerate(texts)), partitions=1), 1000, words=50)
+    assert in_order(result, "remainder") == texts
