@@ -73,9 +73,18 @@ def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 
 def remove_long_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure what is left of each document without the 400-byte strings that occur more than once."""
-    return remove_repeated_strings(read_table(spark, data_dir, "documents"), as_bytes=True).select(
-        "doc_id", *_removal_counts(), F.sha2(F.coalesce("remainder", F.lit(b"")), 256).alias("kept_sha256")
+    """Measure what is left of each document without the 400-byte strings that occur more than once.
+
+    A repeated passage of 50 words can be shorter than that. ``text`` is the document without both kinds of repeat,
+    and ``n_repeated`` the number of bytes that they cover together.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    return remove_repeated_strings(docs, words=50, apart=True, as_bytes=True).select(
+        "doc_id",
+        *_removal_counts(),
+        F.sha2(F.coalesce("remainder", F.lit(b"")), 256).alias("kept_sha256"),
+        F.col("cleaned.n_removed").alias("n_repeated"),
+        F.col("cleaned.remainder").alias("text"),
     )
 
 

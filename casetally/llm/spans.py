@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetally.llm.frames import DOCUMENT_KEY, attach, batch_udf, checkpoint, document_key, with_fields
@@ -50,12 +50,44 @@ def remove_spans(docs: DataFrame, spans: DataFrame, *, min_run: int = 1, as_byte
             for at in range(0, len(texts), 256):
                 yield _cut(texts.slice(at, 256), found.slice(at, 256), min_run, as_bytes)
 
-    packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("stop")
-    by_document = checkpoint(spans.groupBy(*DOCUMENT_KEY).agg(F.collect_set(packed).alias("removed_spans")))
-    returns = f"remainder {'binary' if as_bytes else 'string'}, removed_spans {SPANS}, n_removed long"
+    by_document = checkpoint(spans.groupBy(*DOCUMENT_KEY).agg(F.collect_set(_packed()).alias("removed_spans")))
+    returns = _cut_fields(as_bytes)
     return with_fields(attach(docs, document_key(), by_document), batch_udf(cut, returns)("text", "removed_spans"))
 
 
+def remove_span_tiers(docs: DataFrame, spans: DataFrame, further: DataFrame, *, as_bytes: bool = False) -> DataFrame:
+    """Cut ``spans`` out of their documents, alone and along with ``further`` ones. The corpus is joined only once.
+
+    Returns:
+        What :func:`remove_spans` gives for ``spans``, and a struct ``cleaned`` with the same three fields for both
+        kinds together. Its ``remainder`` is always text.
+    """
+
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for at in range(0, len(batch[0]), 256):
+                texts, first, both = (column.slice(at, 256) for column in batch)
+                alone, cleaned = _cut(texts, first, 1, as_bytes), _cut(texts, both, 1, as_bytes=False)
+                names = [field.name for field in alone.type]
+                yield pa.StructArray.from_arrays([*alone.flatten(), cleaned], [*names, "cleaned"])
+
+    tiers = spans.select(*DOCUMENT_KEY, _packed().alias("removed_spans")).unionByName(
+        further.select(*DOCUMENT_KEY, _packed().alias("cleaned")), allowMissingColumns=True
+    )
+    collected = [F.collect_set(name).alias(name) for name in ("removed_spans", "cleaned")]
+    joined = attach(docs, document_key(), checkpoint(tiers.groupBy(*DOCUMENT_KEY).agg(*collected)))
+    returns = f"{_cut_fields(as_bytes)}, cleaned struct<{_cut_fields(as_bytes=False)}>"
+    return with_fields(joined, batch_udf(cut, returns)("text", "removed_spans", F.concat("removed_spans", "cleaned")))
+
+
+def _packed() -> Column:
+    return F.shiftleft(F.col("start").cast("long"), 32) + F.col("stop")
+
+
+def _cut_fields(as_bytes: bool) -> str:
+    return f"remainder {'binary' if as_bytes else 'string'}, removed_spans {SPANS}, n_removed long"
+
+
 def _cut(texts: pa.Array, found: pa.Array, min_run: int, as_bytes: bool) -> pa.StructArray:
     remainders, removed = [], []
     for text, packed in zip(texts.cast(pa.large_binary()).to_pylist(), found.to_pylist()):

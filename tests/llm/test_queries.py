@@ -17,7 +17,7 @@ from casetally.llm.vocabulary import tokenizer_file
 from tests.llm.support import AWKWARD_TEXTS
 from tests.llm.test_byte_bpe import library_encoding
 from tests.llm.test_quality_rules import COUNTS, plain_counts
-from tests.llm.test_suffix_dedup import without_repeats
+from tests.llm.test_suffix_dedup import without_both_kinds, without_repeats
 from tests.support import assert_same_rows, rows
 
 
@@ -81,10 +81,21 @@ def test_export_token_files(spark, data_dir, texts):
 
 def test_remove_long_repeats(spark, data_dir, texts):
     sizes, remainders = [len(text.encode()) for text in texts.values()], without_repeats(list(texts.values()), 400)
+    with_nulls = pq.read_table(f"{data_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     found = queries.remove_long_repeats(spark, data_dir)
     assert rows(found.withColumn("n_spans", found.n_spans > 0)) == [
-        (doc_id, size, size - len(rest), size > len(rest), sha256(rest))
-        for doc_id, size, rest in zip(texts, sizes, remainders)
+        (doc_id, size, size - len(rest), size > len(rest), sha256(rest), *cleaned)
+        for doc_id, size, rest, cleaned in zip(texts, sizes, remainders, without_both_kinds(with_nulls, 400, 50))
+    ]
+
+
+def test_remove_long_repeats_cuts_passages_of_short_words_from_the_text(spark, tmp_path):
+    passage, too_few = " ".join(f"a{at}" for at in range(51)), " ".join(f"b{at}" for at in range(49))
+    made_up = [f"one {passage} two", f"three {passage} four", f"five {too_few}", f"six {too_few}"]
+    pq.write_table(pa.table({"doc_id": range(4), "text": made_up}), tmp_path / "documents.parquet")
+    cleaned = [(len(passage), "one  two"), (len(passage), "three  four"), (0, made_up[2]), (0, made_up[3])]
+    assert rows(queries.remove_long_repeats(spark, str(tmp_path))) == [
+        (at, len(text), 0, 0, sha256(text.encode()), *cleaned[at]) for at, text in enumerate(made_up)
     ]
 
 

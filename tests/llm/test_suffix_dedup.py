@@ -12,7 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from casetally.llm.arrays import offsets_of
-from casetally.llm.suffix_dedup import remove_repeated_strings, repeated_spans
+from casetally.llm.suffix_dedup import remove_repeated_strings, repeated_passages, repeated_spans
 from casetally.llm.suffix_sort import Substrings
 from tests.llm.support import (
     AWKWARD_TEXTS,
@@ -50,6 +50,20 @@ def passage_spans(texts: list[str | None], length: int) -> list[list[tuple[int,
     return spans
 
 
+def without_both_kinds(texts: list[str | None], length: int, words: int) -> list[tuple[int, str | None]]:
+    contents = [(text or "").encode() for text in texts]
+    windows = Counter(content[at : at + length] for content in contents for at in range(len(content) - length + 1))
+    cleaned = []
+    for text, content, passages in zip(texts, contents, passage_spans(texts, words)):
+        strings = [(at, at + length) for at in range(len(content)) if windows[content[at : at + length]] > 1]
+        # No UTF-8 text has the byte 255, so decoding drops it, along with the stumps of characters beside it.
+        marked = bytearray(content)
+        for start, stop in strings + passages:
+            marked[start:stop] = b"\xff" * (stop - start)
+        cleaned.append((marked.count(255), None if text is None else marked.decode(errors="ignore")))
+    return cleaned
+
+
 def check(spark, rows, length, **options):
     result = remove_repeated_strings(documents(spark, rows), length, as_bytes=True, **options)
     assert in_order(result, "remainder") == without_repeats([text for _, text in rows], length)
@@ -128,3 +142,30 @@ def test_long_texts_with_too_few_words_hold_no_passage(spark):
     texts = [" " * 300, prose(1, 30), prose(1, 30), prose(1, 30), "\n" * 300]
     result = remove_repeated_strings(documents(spark, list(enumerate(texts)), partitions=1), 1000, words=50)
     assert in_order(result, "remainder") == texts
+
+
+def test_passages_are_found_all_along_a_text_of_several_blocks(spark):
+    words = prose(1, 140_000).split()
+    quoted = [words[:50], words[65_500:65_560], words[70_000:70_049], words[131_071:131_121], words[-50:]]
+    texts = [" ".join(words), *(" ".join(passage) for passage in quoted), "so " * 70_000]
+    found = repeated_passages(documents(spark, list(enumerate(texts)), partitions=1), 50, 1 << 20)
+    expected = [(at, *span) for at, spans in enumerate(passage_spans(texts, 50)) for span in spans]
+    assert sorted(found.select("doc", "start", "stop").collect()) == expected
+
+
+def test_windows_of_words_start_and_stop_at_whole_hashes(spark):
+    # Among so many neighbours of one passage, some have hashes that begin or end with the same byte.
+    docs = documents(spark, [(at, f"x{at} a b c y{at}") for at in range(200)])
+    spans = repeated_spans(docs, 24, 1 << 20, hashed=True).select("start", "stop").distinct()
+    assert spans.collect() == [(8, 32)]
+
+
+def test_strings_and_passages_can_be_told_apart(spark):
+    texts = [*AWKWARD_TEXTS, "1 a b c d 2", "3 A  b c\nd 4", "012345678901é! e f g h", "012345678901è? e f g h i"]
+    docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]), "cleaned")
+    result = remove_repeated_strings(docs, 12, words=4, apart=True, as_bytes=True)
+    assert in_order(result, "remainder") == without_repeats(texts, 12)
+    assert in_order(result, "cleaned.n_removed", "cleaned.remainder") == without_both_kinds(texts, 12, 4)
+    assert_own_columns_survive(result)
+    with pytest.raises(ValueError, match="needs words"):
+        remove_repeated_strings(docs, apart=True)
