@@ -96,6 +96,13 @@ def test_a_passage_in_most_documents_is_matched_across_buckets(spark):
     check(spark, rows, 400, bucket_bytes=8000)
 
 
+@pytest.mark.parametrize("bucket_bytes", [3000, 1 << 20])
+def test_parts_of_a_text_with_many_copies_are_matched_too(spark, bucket_bytes):
+    copied = prose(1, 300)
+    quotes = [prose(at + 2, 40) + copied[at : at + 410] + prose(at + 3, 40) for at in range(0, 2500, 500)]
+    check(spark, list(enumerate([copied] * 20 + quotes)), 400, bucket_bytes=bucket_bytes)
+
+
 def test_the_limit_is_exact_and_matches_stay_inside_documents(spark):
     letters = "".join(random.Random(2).choices("abcdefgh", k=2000))
     exact, short, halves = letters[:400], letters[400:799], letters[800:1200]
