@@ -12,7 +12,7 @@ A table must have only one writer at a time. Nothing is ever removed, so earlier
 
 import math
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -88,12 +88,17 @@ class StoredTable:
         change = self._fit_buckets(self._stage(rows, self._shard, buckets=1))
         self._publish(change, change.upserts)
 
-    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
+    def append(
+        self, rows: DataFrame, rebalance: bool = True, before_publishing: Callable[[DataFrame], None] | None = None
+    ) -> None:
         """Add ``rows`` as a shard of their own. This is for tables that take no merges.
 
         Without ``rebalance``, each of their partitions becomes a file as it is, which saves a shuffle.
+        ``before_publishing`` gets the rows as written. If it fails, they do not become part of the table.
         """
         change = self._stage(rows, F.lit(len(self._versions)), buckets=1, rebalance=rebalance)
+        if before_publishing is not None:
+            before_publishing(self._read(change.upserts.values(), self._schema))
         self._publish(change, self._layout(change.number)[0] | change.upserts)
 
     def merge(self, rows: DataFrame, keys: Sequence[str], delete: Column | None = None) -> None:

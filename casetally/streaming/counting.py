@@ -50,15 +50,18 @@ def count_once_job(
     digest: Column,
     keys: Sequence[str],
     values: Sequence[str],
-    summarize: Callable[[DataFrame], DataFrame],
+    summarize: Callable[..., DataFrame],
     output: str,
     delete: Column | None = None,
 ) -> StreamJob:
     """Keep ``summarize`` of the distinct rows in ``<output>/table``, one row per ``keys``, which hold the date.
 
     Rows are told apart by ``digest``, from :func:`digest_of`, and ``summarize`` gets their ``keys`` and ``values``.
-    A batch sums its keys anew from ``<output>/counted``, so it can be repeated after a stop at any point. A sum for
-    which ``delete`` holds is taken out of the table.
+    Any further arguments that it gets are aggregates to put beside its own. A sum for which ``delete`` holds is taken
+    out of the table.
+
+    A batch sums anew the keys that it has new rows for. Those rows become part of ``<output>/counted`` only once
+    their sums are merged, so a batch can be repeated after a stop at any point.
     """
 
     # As a column of the stream, the digest would be worked out anew in every pass over a batch, needed or not.
@@ -73,15 +76,14 @@ def count_once_job(
     def apply(batch: DataFrame) -> None:
         batch_days = _rows_per_day(batch)
         known = counted.read().filter(is_among("report_date", batch_days))
-        known_days = _rows_per_day(known)
-        row_count = sum(batch_days.values()) + sum(known_days.values())
-        counted.append(_new_rows(digested(batch), known, keys, row_count), rebalance=False)
-
-        # All sums of a new day are new, so only on known days are the batch's keys needed to pick those it touched.
-        on_new_days = is_among("report_date", batch_days.keys() - known_days.keys())
-        on_known_days = is_among("report_date", known_days)
-        stored, touched = counted.read(), batch.filter(on_known_days).select(*keys).distinct()
-        restated = summarize(stored.filter(on_known_days)).join(touched, list(keys))
-        table.merge(union_all(summarize(stored.filter(on_new_days)), restated), keys, delete)
+        row_count = sum(batch_days.values()) + known.count()
+
+        def merge_sums(new: DataFrame) -> None:
+            both = union_all(known.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True)))
+            sums = summarize(both, F.bool_or("is_new").alias("has_new_rows"))
+            table.merge(sums.filter("has_new_rows").drop("has_new_rows"), keys, delete)
+
+        new_rows = _new_rows(digested(batch), known, keys, row_count)
+        counted.append(new_rows, rebalance=False, before_publishing=merge_sums)
 
     return StreamJob(table, (each_batch(rows, apply, output),))

@@ -69,8 +69,8 @@ def watch_mismatches(
         states = reports.filter((F.col("country") == rules.handover_country) & F.isnotnull("state"))
         return from_feed(states, feed)
 
-    def sums(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key).agg(cases_in(GLOBAL_FEED), cases_in(US_FEED)).dropna()
+    def sums(rows: DataFrame, *further: Column) -> DataFrame:
+        return rows.groupBy(*key).agg(cases_in(GLOBAL_FEED), cases_in(US_FEED), *further).dropna()
 
     global_rows, us_rows = countable(global_reports, GLOBAL_FEED), countable(us_reports.select(*US_IDENTITY), US_FEED)
     digest = F.when(F.col("feed") == GLOBAL_FEED, digest_of(global_rows)).otherwise(digest_of(us_rows))

@@ -1,6 +1,6 @@
 """Streaming jobs that keep the global feed's figures current. Each keeps its table and checkpoint under ``output``."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetally.functions.calendar import month_number
@@ -19,11 +19,12 @@ from casetally.streaming.job import StreamJob, each_batch, upsert_job
 def keep_state_day_totals(reports: DataFrame, output: str) -> StreamJob:
     """Sum each state's day as reports arrive. A repeated row counts once, however much later it comes."""
 
-    def summarize(rows: DataFrame) -> DataFrame:
+    def summarize(rows: DataFrame, *further: Column) -> DataFrame:
         totals = rows.groupBy(*STATE_DAY).agg(
             F.count("*").alias("report_count"),
             *[F.sum(measure).alias(measure) for measure in MEASURES],
             F.max("received_at").alias("last_received_at"),
+            *further,
         )
         return fill_measures(totals, MEASURES)
 
