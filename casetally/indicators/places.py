@@ -1,10 +1,11 @@
 """How cases spread over places: within states, across the map and across the whole feed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetally.functions.predicates import none_null
+from casetally.functions.predicates import is_among, none_null
 from casetally.names import PLACE, STATE, STATE_DAY
+from casetally.operators.evaluation import deal, estimate_load
 from casetally.operators.ordering import scan_in_order
 from casetally.operators.spatial import connect_points
 from casetally.plans import levels
@@ -17,24 +18,50 @@ def concentration(reports: DataFrame) -> DataFrame:
     """How unevenly each state's cases are spread over its places on each day.
 
     Gives the Gini coefficient, the largest place and its share, and the fewest places that hold half of the
-    cases. Places with equal counts collapse first, and the rest are ranked in ranges, so no task sorts a state.
+    cases. A state's day is shuffled once and ranked where it lands. Only one with more reports than suit a task is
+    reduced first and ranked in ranges. A sample decides which way a day takes; both use all of its reports.
     """
-    count, places = F.col("count"), F.col("places")
-    tiers = (
-        reports.filter(none_null([*STATE, "place_id"]) & (F.col("confirmed") >= 0))
-        .groupBy(*STATE_DAY, "place_id")
-        .agg(F.max("confirmed").alias("count"))
-        .groupBy(*STATE_DAY, count)
+    counts = reports.filter(none_null([*STATE, "place_id"]) & (F.col("confirmed") >= 0)).select(
+        *STATE_DAY, "place_id", F.col("confirmed").alias("count"), F.xxhash64(*STATE_DAY).alias("key_hash")
+    )
+    row_count, crowded = estimate_load(counts, F.col("key_hash"))
+    is_crowded = is_among("key_hash", crowded)
+    few, many = (counts.filter(chosen).drop("key_hash") for chosen in (~is_crowded, is_crowded))
+
+    # A task holds its rows twice: sorted by place, and sorted by count.
+    result = _unevenness(_single_places(deal(few, STATE_DAY, 2 * row_count)), cut_groups=False)
+    return result.unionByName(_unevenness(_equal_places(many), cut_groups=True)) if crowded else result
+
+
+def _single_places(counts: DataFrame) -> DataFrame:
+    """A tier for each place of a state's day, with its greatest count."""
+    greatest_first = Window.partitionBy(*STATE_DAY, "place_id").orderBy(F.desc("count"))
+    greatest = counts.withColumn("rank", F.row_number().over(greatest_first)).filter("rank = 1")
+    return greatest.select(*counts.columns, F.lit(1).alias("places"))
+
+
+def _equal_places(counts: DataFrame) -> DataFrame:
+    """A tier for all places of a state's day whose greatest counts are equal, with the least of their ids."""
+    return (
+        counts.groupBy(*STATE_DAY, "place_id")
+        .agg(F.max("count").alias("count"))
+        .groupBy(*STATE_DAY, "count")
         .agg(F.count("*").alias("places"), F.min("place_id").alias("place_id"))
     )
+
+
+def _unevenness(tiers: DataFrame, cut_groups: bool) -> DataFrame:
+    """The figures of :func:`concentration`, from tiers of so many ``places`` with the same ``count``."""
+    count, places, order = F.col("count"), F.col("places"), ["largest_first", "place_id"]
     place_count, total = F.col("place_count"), F.col("confirmed")
     ranked = scan_in_order(
         tiers.withColumn("largest_first", -count),
-        ["largest_first"],
+        order,
         STATE_DAY,
         total_before={"places_before": places, "cases_before": count * places},
         group_total={"place_count": places, "confirmed": count * places},
         next_after={"next_count": count},
+        cut_groups=cut_groups,
     ).filter((place_count >= 2) & (total > 0))
     places_so_far, cases_so_far = F.col("places_before") + places, F.col("cases_before") + count * places
 
@@ -42,10 +69,12 @@ def concentration(reports: DataFrame) -> DataFrame:
     differences = (count - F.col("next_count")).cast("double") * places_so_far * (place_count - places_so_far)
     beyond_half = 2 * cases_so_far - total
     places_to_spare = F.least(F.call_function("div", beyond_half, F.nullifzero(2 * count)), places)
-    return ranked.groupBy(*STATE_DAY, place_count, total).agg(
-        (F.zeroifnull(F.sum(differences)) / place_count / total).alias("gini"),
-        (F.max(count) / total).alias("top_share"),
-        F.max_by("place_id", count).alias("top_place_id"),
+    return ranked.groupBy(*STATE_DAY).agg(
+        F.max(place_count).alias("place_count"),
+        F.max(total).alias("confirmed"),
+        (F.zeroifnull(F.sum(differences)) / F.max(place_count) / F.max(total)).alias("gini"),
+        (F.max(count) / F.max(total)).alias("top_share"),
+        F.min_by("place_id", F.struct(*order)).alias("top_place_id"),
         F.min(F.when(beyond_half >= 0, places_so_far - places_to_spare)).alias("places_for_half"),
     )
 

@@ -44,6 +44,18 @@ def deal(df: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     return df.repartition(task_count(df, row_count), *keys)
 
 
+def estimate_load(df: DataFrame, key_hash: Column) -> tuple[int, list[int]]:
+    """About how many rows there are, and the values of ``key_hash`` that have more of them than suit one task.
+
+    One sample gives both, so they are fit only for choosing how the rows are dealt.
+    """
+    share, size = _SAMPLED_ROWS_PER_TASK / ROWS_PER_TASK, F.col("count")
+    sizes = df.select(key_hash.alias("key_hash")).sample(share, seed=0).groupBy("key_hash").count()
+    is_crowded = size > _SAMPLED_ROWS_PER_TASK
+    sampled, crowded = sizes.agg(F.zeroifnull(F.sum(size)), F.collect_list(F.when(is_crowded, sizes.key_hash))).first()
+    return round(sampled / share), crowded
+
+
 def aggregate_dealt(
     df: DataFrame, keys: Sequence[str], row_count: int, aggregate: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -28,6 +28,7 @@ def scan_in_order(
     last_before: Mapping[str, Column] | None = None,
     next_after: Mapping[str, Column] | None = None,
     row_count: int | None = None,
+    cut_groups: bool = True,
 ) -> DataFrame:
     """Add columns that look along ``order``, which must be unique within each group.
 
@@ -40,6 +41,8 @@ def scan_in_order(
         last_before: Columns to add, each the last non-null value of an expression on the earlier rows.
         next_after: Columns to add, each the value of an expression on the next row.
         row_count: At most how many rows there are. If given, it sets the number of tasks in place of the session.
+        cut_groups: False if every group is known to suit one task. No ranges are needed then, and rows that are
+            already dealt by their groups stay where they are.
     """
     totals, wholes, lasts, nexts = total_before or {}, group_total or {}, last_before or {}, next_after or {}
 
@@ -54,12 +57,22 @@ def scan_in_order(
             **{name: F.lead(F.struct(F.col(name).alias("value"))).over(window) for name in nexts},
         }
 
+    measured = df.withColumns({**totals, **wholes, **lasts, **nexts})
+    if not cut_groups:
+        dealt = measured if row_count is None else deal(measured, groups, row_count)
+        return dealt.withColumns(look(Window.partitionBy(*groups).orderBy(*order))).select(
+            *df.columns,
+            *[F.zeroifnull(name).alias(name) for name in (*totals, *wholes)],
+            *lasts,
+            *[F.col(name)["value"].alias(name) for name in nexts],
+        )
+
     tasks = [] if row_count is None else [task_count(df, row_count)]
     # Range bounds come from a sample, so the ranges are stored once for both of their readers.
     ranges = materialize(
-        df.withColumns({**totals, **wholes, **lasts, **nexts})
-        .repartitionByRange(*tasks, *groups, *order)
-        .withColumns({"_group": F.struct(*groups) if groups else F.lit(0), "_range": F.spark_partition_id()})
+        measured.repartitionByRange(*tasks, *groups, *order).withColumns(
+            {"_group": F.struct(*groups) if groups else F.lit(0), "_range": F.spark_partition_id()}
+        )
     )
 
     position = F.struct(*order)

@@ -13,7 +13,8 @@ pytestmark = pytest.mark.usefixtures("scattered")
 
 
 @pytest.mark.parametrize("groups", [[], ["team"]])
-def test_a_scan_equals_a_plain_window(spark, groups):
+@pytest.mark.parametrize("cut_groups", [True, False])
+def test_a_scan_equals_a_plain_window(spark, groups, cut_groups):
     random = Random(0)
     # One group holds most rows, and long stretches have no value, so carries must cross whole ranges.
     records = [
@@ -23,7 +24,8 @@ def test_a_scan_equals_a_plain_window(spark, groups):
     df = spark.createDataFrame(records, "team string, position int, value int")
     value = F.col("value")
     sums = {"total_before": {"total": value}, "group_total": {"whole": value}}
-    scanned = scan_in_order(df, ["position"], groups, **sums, last_before={"last": value}, next_after={"next": value})
+    neighbours = {"last_before": {"last": value}, "next_after": {"next": value}}
+    scanned = scan_in_order(df, ["position"], groups, **sums, **neighbours, cut_groups=cut_groups)
     window = Window.partitionBy(*groups).orderBy("position")
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     totals = [F.zeroifnull(F.sum(value).over(frame)) for frame in (earlier, Window.partitionBy(*groups))]
