merge_corrections: restate only the rows near a correction

Symptom: The whole history of every corrected state was shuffled three times, to select it, join it and take its increments.
Evidence: On 0.51 million reports the job wrote and read 49.9 MB of shuffle, with at most 55 MB in a task.
Fix: One pass by state keeps the corrected days and their neighbours, and only these are joined and restated. The list of states is broadcast only up to 16,384 names.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1226 -> 873 s, shuffle 6.69 -> 5.79 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.79 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4676 -> 3567 s, shuffle 43.88 -> 36.14 GB, spill 0.00 -> 0.00 GB, read 10.76 -> 10.76 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1146 -> 812 s, shuffle 6.28 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.78 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 302 -> 275 MB.

@@ -4,14 +4,14 @@ They apply in order of ``issued_at`` and then ``correction_id``, whenever they a
 worked out with aggregates alone, so it is the same for a table and for a stream, in any order of arrival.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetally.functions.calendar import month_number
 from casetally.functions.predicates import all_null, none_null
 from casetally.names import MEASURES, STATE, STATE_DAY
 from casetally.operators.cleaning import dedupe_columns
-from casetally.operators.combining import join_suffixed, patch
+from casetally.operators.combining import join_suffixed, patch, union_all
 from casetally.operators.ordering import scan_in_order
 from casetally.plans.summary import SUMMARY_COLUMNS, SUMMARY_SCHEMA, reopen, restate
 from casetally.storage.stored_table import SERIES_PER_BUCKET, StoredTable
@@ -102,14 +102,35 @@ def corrected_summary_table(spark: SparkSession, path: str, states_per_bucket: i
     return StoredTable(spark, path, schema, month_number("report_date"), STATE, states_per_bucket)
 
 
+def _rows_near_corrections(table: StoredTable, overrides: DataFrame) -> DataFrame:
+    """The stored rows on corrected days and next to them, however long the gap.
+
+    A row that ``follows_correction`` needs new increments. Those before one only supply the counts to subtract.
+    """
+    series = overrides.select(*STATE).distinct()
+    # A merge join would hold the rows in a second sort. A task's share of the series is never more than its marks.
+    strategy = "broadcast" if series.count() <= SERIES_PER_BUCKET else "shuffle_hash"
+    marks = overrides.select(*STATE_DAY, F.lit(True).alias("is_mark"))
+    stored = table.read_buckets_of(series).withColumn("is_mark", F.lit(False))
+    mark_last = Window.partitionBy(*STATE).orderBy("report_date", "is_mark")
+    # A mark comes after the stored row of its day, if there is one, so the day before is one or two rows from it.
+    leads_up = F.lead("is_mark", 1, False).over(mark_last) | F.lead("is_mark", 2, False).over(mark_last)
+    return (
+        union_all(stored, marks)
+        .join(series.hint(strategy), list(STATE))
+        .withColumns({"leads_up": leads_up, "follows_correction": F.lag("is_mark", 1, False).over(mark_last)})
+        .filter("NOT is_mark AND (leads_up OR follows_correction)")
+        .drop("is_mark", "leads_up")
+    )
+
+
 def merge_into_summary(table: StoredTable, corrections: DataFrame) -> None:
     """Apply corrections to a stored summary as updates, inserts and deletes, in one atomic change.
 
-    Only the series that have corrections are worked out anew, and only the rows that change are merged.
+    Only the rows on and next to corrected days are worked out anew, and only the rows that change are merged.
     """
     overrides = materialize(overrides_in_force(corrections))
-    series = overrides.select(*STATE).distinct()
-    stored = reopen(table.read_buckets_of(series).join(series, list(STATE), "left_semi"))
+    stored = reopen(_rows_near_corrections(table, overrides))
     has_correction = F.isnotnull("last_correction_id")
 
     def final(measure: str) -> Column:
@@ -120,5 +141,6 @@ def merge_into_summary(table: StoredTable, corrections: DataFrame) -> None:
     amended = join_suffixed(stored, overrides, STATE_DAY, right_suffix="_override", how="full").withColumns(
         {**{measure: final(measure) for measure in MEASURES}, "corrected": has_correction | F.col("corrected")}
     )
-    changes = restate(amended).filter(has_correction | F.isnotnull("change")).select(*SUMMARY_COLUMNS, "corrected")
+    is_repaired = F.col("follows_correction") & F.isnotnull("change")
+    changes = restate(amended).filter(has_correction | is_repaired).select(*SUMMARY_COLUMNS, "corrected")
     table.merge(changes, STATE_DAY, delete=all_null(MEASURES))

@@ -48,3 +48,37 @@ def test_one_correction_rewrites_one_month_of_one_bucket(spark, tmp_path):
     assert len(before) > 3
     assert len(before - set(reopened.read().inputFiles())) == 1
     assert rows(reopened.read().exceptAll(summary), "report_date", "confirmed") == [(day(5), 7), (day(10), 3)]
+
+
+def test_only_rows_near_corrections_are_restated(spark, tmp_path, monkeypatch):
+    def report(offset, state="Ohio"):
+        return {"country": "US", "state": state, "report_date": day(offset), "confirmed": offset}
+
+    reports = [report(offset, state) for state in ("Ohio", "Utah") for offset in range(0, 200, 2)]
+    panel = build_panel(table(spark, "global_reports", []), table(spark, "us_reports", reports))
+    stored = corrections.corrected_summary_table(spark, str(tmp_path))
+    stored.replace(summarize(panel).withColumn("corrected", F.lit(False)))
+    before = stored.read()
+
+    # Made up: two withdrawals in a row, days in a gap and at both ends, no measure, a new state and no state.
+    amendments = [report(offset) | {"withdrawn": True} for offset in (20, 22)] + [report(-3), report(101), report(300)]
+    amendments += [report(50) | {"confirmed": None}, report(7, "Iowa"), report(8, None)]
+    issued = [
+        {"correction_id": number, "issued_at": instant(0), "withdrawn": False} | amendment
+        for number, amendment in enumerate(amendments)
+    ]
+    restated, restate = [], corrections.restate
+
+    def count_and_restate(days):
+        restated.append(days.count())
+        return restate(days)
+
+    monkeypatch.setattr(corrections, "restate", count_and_restate)
+    corrections.merge_into_summary(stored, table(spark, "corrections", issued * 2))
+    corrections.merge_into_summary(stored, table(spark, "corrections", []))
+
+    increments = {-3: -3, 0: 3, 7: 7, 24: 6, 50: 2, 101: 1, 102: 1, 300: 102}
+    changed = rows(stored.read().exceptAll(before), "report_date", "confirmed")
+    assert changed == [(day(offset), increment) for offset, increment in increments.items()]
+    assert stored.read().count() == len(reports) + 2
+    assert max(restated) <= 4 * len(issued)
